@@ -1,0 +1,200 @@
+"""Checks to run before anything is regenerated: which groups count, and what is broken."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from musterline.functions import bitsets
+from musterline.functions.text import loose_name
+from musterline.keys import CATEGORY, GROUP, GROUP_NAME, MEETING, OPTION, UNIT, UNIT_LEVEL
+from musterline.operators.groups import (
+    attendance_categories,
+    group_name_for,
+    meets_on_rollup_days,
+    named_units,
+    rollup_groups,
+    unit_group_map,
+)
+from musterline.operators.joins import add_up, lookup_join, union_all
+from musterline.operators.registers import BLOCK, merge, pack, rosters, unpack
+from musterline.operators.secondary import in_secondary_field, secondary_fields
+from musterline.operators.statuses import member_statuses, person_statuses
+from musterline.sources.tables import Source, Tables, open_tables
+
+
+def list_attendance_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """The groups that count as attendance groups, each with the unit or units it is named after."""
+    return unit_group_map(open_tables(spark, source))
+
+
+def rollup_group_set(spark: SparkSession, source: Source) -> DataFrame:
+    """The groups whose marks are rolled up into unit attendance, with the reasons as flags."""
+    tables = open_tables(spark, source)
+    return rollup_groups(tables, meets_on_rollup_days(tables.rules).alias("is_sunday_group"))
+
+
+def near_miss_group_names(spark: SparkSession, source: Source) -> DataFrame:
+    """Groups that would be attendance groups but for case, spacing or Unicode form.
+
+    Renaming one to ``wanted_name`` before the setup keeps its history; ``unit_has_group`` warns
+    that the name is already taken.
+    """
+    tables = open_tables(spark, source)
+    taken = tables.grp.select(*GROUP_NAME, F.lit(True).alias("is_taken")).distinct()
+    units = (
+        named_units(tables)
+        .join(taken, GROUP_NAME, "left")
+        .select(
+            *UNIT,
+            loose_name("group_name").alias("loose_name"),
+            F.col("group_name").alias("wanted_name"),
+            F.col("is_taken").isNotNull().alias("unit_has_group"),
+        )
+    )
+    groups = tables.grp.select(*GROUP, "group_name", loose_name("group_name").alias("loose_name"))
+    return (
+        groups.join(units, ["tenant_id", "loose_name"])
+        .where(F.col("group_name") != F.col("wanted_name"))
+        .select(*UNIT, "group_id", "group_name", "wanted_name", "unit_has_group")
+    )
+
+
+def check_setup(spark: SparkSession, source: Source) -> DataFrame:
+    """Missing, ambiguous and left-over groups, options and names; a sound tenant has no rows.
+
+    Each row names an ``issue`` and, as ``subject_id``, the unit, group, option, category, field or
+    status that has it.
+    """
+    tables = open_tables(spark, source)
+    return union_all(*_naming_issues(tables), _repeated_names(tables))
+
+
+def _issues(rows: DataFrame, subject: str, **tests: Column) -> DataFrame:
+    found = F.explode(F.array(*(F.when(test, issue) for issue, test in tests.items())))
+    return rows.select("tenant_id", found.alias("issue"), F.col(subject).alias("subject_id")).where(
+        F.col("issue").isNotNull()
+    )
+
+
+def _naming_issues(tables: Tables) -> list[DataFrame]:
+    """Units, groups and options, each judged by how many units and groups share its name."""
+    units = named_units(tables)
+    unrecorded = F.coalesce("recording_days", F.lit(0)) == 0
+    names = add_up(
+        GROUP_NAME,
+        units.select(*GROUP_NAME, F.lit(1).alias("units"), unrecorded.cast("int").alias("idle")),
+        tables.grp.select(*GROUP_NAME, F.lit(1).alias("groups")),
+    )
+    groups = lookup_join(
+        tables.grp.select(*GROUP, "group_name", "category_id"),
+        attendance_categories(tables).withColumn("is_filed", F.lit(True)),
+        CATEGORY,
+        "left",
+    )
+    options = in_secondary_field(tables, tables.custom_field_option).select(
+        *OPTION, group_name_for("option_value", tables.rules)
+    )
+    units, groups, options = (
+        lookup_join(rows, names, GROUP_NAME, "left", salts=2).fillna(0, ["units", "groups"])
+        for rows in (units, groups, options)
+    )
+    return [
+        _issues(
+            units,
+            "unit_id",
+            unit_without_group=~unrecorded & (F.col("groups") == 0),
+            unit_with_several_groups=F.col("groups") > 1,
+        ),
+        _issues(
+            groups,
+            "group_id",
+            group_with_several_units=F.col("units") > 1,
+            group_of_unrecorded_unit=F.col("idle") > 0,
+            group_without_unit=F.col("is_filed") & (F.col("units") == 0),
+        ),
+        _issues(options, "option_id", option_without_unit=F.col("units") == 0),
+    ]
+
+
+def _repeated_names(tables: Tables) -> DataFrame:
+    """All rows but the first of each name that a tenant should have only once."""
+    singles = {
+        "second_category": (attendance_categories(tables), "category_id", F.lit("")),
+        "second_field": (secondary_fields(tables), "field_id", F.lit("")),
+        "second_member_status": (member_statuses(tables), "status_id", F.col("status_label")),
+    }
+    key = ["tenant_id", "issue", "name"]
+    named = union_all(
+        *(
+            rows.select("tenant_id", F.lit(issue), name, subject).toDF(*key, "subject_id")
+            for issue, (rows, subject, name) in singles.items()
+        )
+    )
+    repeated = (
+        named.groupBy(key)
+        .agg(F.min("subject_id").alias("first_id"), F.count("*").alias("uses"))
+        .where(F.col("uses") > 1)
+    )
+    return (
+        lookup_join(named, repeated, key)
+        .where(F.col("subject_id") > F.col("first_id"))
+        .select("tenant_id", "issue", "subject_id")
+    )
+
+
+def check_references(spark: SparkSession, source: Source) -> DataFrame:
+    """Per tenant and ``link``, the distinct rows and ids that point nowhere.
+
+    The jobs drop such rows without a word. Null ids, and the group id of a mark on a unit, are not
+    broken.
+    """
+    tables = open_tables(spark, source)
+    targets = {
+        "membership.person_id": tables.person,
+        "membership.group_id": tables.grp,
+        "membership.status_id": member_statuses(tables),
+        "person.unit_id": tables.unit,
+        "person.status_id": person_statuses(tables),
+        "group_headcount.group_id": tables.grp,
+        "unit_headcount.unit_id": tables.unit,
+        "custom_field_value.person_id": tables.person,
+        "custom_field_value.option_id": tables.custom_field_option,
+    }
+    strays = union_all(*(_stray_rows(tables, link, target) for link, target in targets.items()))
+    broken = union_all(
+        strays.distinct().drop("cells").withColumn("rows", F.lit(1)), *_stray_marks(tables)
+    )
+    return broken.groupBy("tenant_id", "link").agg(
+        F.sum("rows").alias("broken_rows"), F.count_distinct("id").alias("broken_ids")
+    )
+
+
+def _stray_rows(tables: Tables, link: str, target: DataFrame) -> DataFrame:
+    """The rows whose id misses ``target``, with all their ``cells`` to tell repeats by."""
+    table, column = link.split(".")
+    key = ["tenant_id", column]
+    rows = tables[table].where(F.col(column).isNotNull())
+    cells = F.array(*(F.col(name).cast("string") for name in rows.columns))
+    return lookup_join(rows, target.select(key), key, "anti", salts=2).select(
+        "tenant_id", F.lit(link).alias("link"), F.col(column).alias("id"), cells.alias("cells")
+    )
+
+
+def _stray_marks(tables: Tables) -> list[DataFrame]:
+    """The same for both links of ``attendance``, which is only ever joined in packed form."""
+    registers = merge(pack(tables.attendance), *MEETING).select(*MEETING, "person_block", "marked")
+    strangers = registers.join(rosters(tables.person), BLOCK, "left").withColumn(
+        "marked", bitsets.without("marked", "roster")
+    )
+    in_groups = registers.where(F.col("group_id") != UNIT_LEVEL)
+    homeless = lookup_join(in_groups, tables.grp.select(GROUP), GROUP, "anti")
+    columns = ["tenant_id", "link", "id", "rows"]
+    return [
+        unpack(strangers, "marked")
+        .select("tenant_id", F.lit("attendance.person_id"), "person_id", F.lit(1))
+        .toDF(*columns),
+        homeless.select(
+            "tenant_id", F.lit("attendance.group_id"), "group_id", F.bit_count("marked")
+        ).toDF(*columns),
+    ]
