@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterline.functions.text import loose_name
 from musterline.keys import CATEGORY, GROUP, GROUP_NAME, TENANT, UNIT
 from musterline.operators.joins import lookup_join
 from musterline.operators.numbering import with_new_ids
@@ -45,6 +46,27 @@ def unit_group_map(tables: Tables) -> DataFrame:
     return pairs.select(*GROUP, "unit_id", "group_name")
 
 
+def near_misses(tables: Tables) -> DataFrame:
+    """Every pair of a unit and a group whose name is close to its ``wanted_name``, yet not equal."""
+    taken = tables.grp.select(*GROUP_NAME, F.lit(True).alias("is_taken")).distinct()
+    units = (
+        named_units(tables)
+        .join(taken, GROUP_NAME, "left")
+        .select(
+            *UNIT,
+            loose_name("group_name").alias("loose_name"),
+            F.col("group_name").alias("wanted_name"),
+            F.col("is_taken").isNotNull().alias("unit_has_group"),
+        )
+    )
+    groups = tables.grp.select(*GROUP, "group_name", loose_name("group_name").alias("loose_name"))
+    return (
+        groups.join(units, ["tenant_id", "loose_name"])
+        .where(F.col("group_name") != F.col("wanted_name"))
+        .select(*UNIT, "group_id", "group_name", "wanted_name", "unit_has_group")
+    )
+
+
 def attendance_groups_and(tables: Tables, others: Column) -> DataFrame:
     """The ``grp`` rows of attendance groups and of those ``others``, with ``is_attendance_group``."""
     named = _matching_a_unit(tables, tables.grp, "semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterline.keys import MEMBER, PERSON, STATUS, TENANT, UNIT
+from musterline.keys import GROUP, MEMBER, PERSON, STATUS, TENANT, UNIT
 from musterline.operators.groups import (
     attendance_groups,
     in_attendance_groups,
@@ -13,8 +13,13 @@ from musterline.operators.groups import (
     outside_attendance_groups,
 )
 from musterline.operators.joins import lookup_join
-from musterline.operators.secondary import secondary_group_names
-from musterline.operators.statuses import placement_statuses, unit_statuses, with_member_status
+from musterline.operators.secondary import secondary_group_names, unpicked_units
+from musterline.operators.statuses import (
+    member_statuses,
+    placement_statuses,
+    unit_statuses,
+    with_member_status,
+)
 from musterline.sources.tables import Tables
 
 
@@ -66,3 +71,16 @@ def stored_statuses(tables: Tables) -> DataFrame:
         .agg(F.max(F.struct("created_at", "status_id"))["status_id"].alias("status_id"))
     )
     return with_member_status(tables, latest).select(*MEMBER, "status_label")
+
+
+def implied_secondary_units(tables: Tables) -> DataFrame:
+    """The further units in whose groups people are listed as regulars, with the text to pick."""
+    is_other = F.col("status_label") == tables.rules.other_status
+    other_statuses = member_statuses(tables).where(is_other).select(STATUS)
+    members = tables.membership.select(*MEMBER, "status_id")
+    regulars = lookup_join(members, other_statuses, STATUS, "anti")
+    listed = lookup_join(regulars, attendance_groups(tables, "group_name"), GROUP)
+    ties = listed.select(*PERSON, "group_name").distinct()
+    return unpicked_units(tables, ties, tables.person).select(
+        *PERSON, "unit_id", F.col("unit_name").alias("option_value")
+    )

@@ -71,6 +71,18 @@ def secondary_units(tables: Tables) -> DataFrame:
     return lookup_join(secondary_group_names(tables), units, GROUP_NAME).select(*PERSON, "unit_id")
 
 
+def unpicked_units(tables: Tables, ties: DataFrame, people: DataFrame) -> DataFrame:
+    """Turn ties of ``people`` to a ``group_name`` into the recording units they could still pick."""
+    units = tables.unit.where(F.col("recording_days") > 0).select(
+        *UNIT, "unit_name", group_name_for("unit_name", tables.rules)
+    )
+    unpicked = ties.join(secondary_group_names(tables), [*PERSON, "group_name"], "anti")
+    homes = people.select(*PERSON, F.col("unit_id").alias("home_unit_id"))
+    return lookup_join(unpicked.join(homes, PERSON), units, GROUP_NAME).where(
+        F.col("unit_id") != F.col("home_unit_id")
+    )
+
+
 def secondary_sentences(tables: Tables) -> DataFrame:
     """One sentence per known person and picked option; null if a name or the option has no text."""
     picked = (

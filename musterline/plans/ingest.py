@@ -9,9 +9,7 @@ from musterline.functions.calendar import is_after_day
 from musterline.keys import DAY, GROUP, PERSON, UNIT_LEVEL
 from musterline.operators.joins import lookup_join
 from musterline.sources.people_dump import read_people_dump
-from musterline.sources.schemas import SCHEMAS
-from musterline.sources.scratch import materialize, scratch_folder
-from musterline.sources.store import TableStore
+from musterline.sources.scratch import materialize
 from musterline.sources.tables import Tables
 from musterline.sources.warehouse import Target, open_warehouse
 
@@ -69,16 +67,18 @@ def ingest_attendance(spark: SparkSession, source: Target, output: str | None =
     return counts
 
 
-def ingest_people_dump(spark: SparkSession, dump: str, output: str | None = None) -> DataFrame:
-    """Read a tab-separated dump of people into the table ``person``, and return that.
+def ingest_people_dump(
+    spark: SparkSession, source: Target, dump: str, output: str | None = None
+) -> DataFrame:
+    """Make the tab-separated files in the folder ``dump`` the table ``person``, and return that.
 
     Lines with a wrong field count or an unreadable value go, unchanged and with their ``problem``,
     to ``person_quarantine``.
     """
-    store = TableStore(spark, output or scratch_folder(spark))
+    warehouse = open_warehouse(spark, source, output)
     lines = materialize(read_people_dump(spark, dump))
     sound = F.col("problem").isNull()
-    with store.transaction():
-        store.write("person", lines.where(sound).select(SCHEMAS["person"].names))
-        store.write(QUARANTINED_PEOPLE, lines.where(~sound).select("line", "problem"))
-    return store.read("person")
+    with warehouse.transaction():
+        warehouse.write_table("person", lines.where(sound))
+        warehouse.write(QUARANTINED_PEOPLE, lines.where(~sound).select("line", "problem"))
+    return warehouse.read("person")

@@ -12,7 +12,7 @@ from musterline.keys import DAY, MEETING, TENANT, UNIT_LEVEL
 from musterline.operators.groups import attendance_groups, in_attendance_groups
 from musterline.operators.joins import add_up
 from musterline.operators.registers import merge, pack, registers_of
-from musterline.plans import backport, memberships, rollup, setup
+from musterline.plans import backport, memberships, refresh, rollup, setup
 from musterline.sources.schemas import SCHEMAS
 from musterline.sources.tables import Tables
 from musterline.sources.warehouse import Target, Warehouse, open_warehouse
@@ -23,15 +23,15 @@ INSTALLED_STEPS = "installed_steps"
 log = logging.getLogger(__name__)
 
 
-def backup_name(table: str) -> str:
-    """The name under which a table is kept as it was before the installation."""
+def _backup_name(table: str) -> str:
     return f"{table}_before_install"
 
 
 def _back_up(warehouse: Warehouse) -> None:
+    """Keep the first backup for good: any later state is already partly derived."""
     for table in SCHEMAS:
-        if backup_name(table) not in warehouse:
-            warehouse.write(backup_name(table), warehouse.read(table))
+        if _backup_name(table) not in warehouse:
+            warehouse.write(_backup_name(table), warehouse.read(table))
 
 
 def _create_groups(warehouse: Warehouse) -> None:
@@ -102,6 +102,27 @@ def install_all_steps(
     return installation_figures(warehouse.tables())
 
 
+def forget_installation(warehouse: Warehouse) -> None:
+    """Withdraw what only makes sense while the groups exist, so that one can install anew."""
+    with warehouse.transaction():
+        warehouse.drop(setup.UNIT_GROUP_MAP)
+        warehouse.drop(refresh.REFRESH_STATE)
+        warehouse.note(INSTALLED_STEPS, [])
+
+
+def restore_backup(spark: SparkSession, source: Target, output: str | None = None) -> DataFrame:
+    """Put all twelve tables back as they were before the first installation; return the figures."""
+    warehouse = open_warehouse(spark, source, output)
+    backups = {table: warehouse.read(_backup_name(table)) for table in SCHEMAS}
+    with warehouse.transaction():
+        for table, rows in backups.items():
+            warehouse.write_table(table, rows)
+        warehouse.drop(setup.SAVED_REPORTS)
+        warehouse.note(rollup.ROLLED_UP, False)
+        forget_installation(warehouse)
+    return installation_figures(warehouse.tables())
+
+
 def installation_figures(tables: Tables) -> DataFrame:
     """For each tenant with units, how many groups, members, marks and headcounts it has."""
     groups = attendance_groups(tables)

@@ -9,9 +9,7 @@ from musterline.keys import CATEGORY, FIELD, PERSON, TENANT
 from musterline.operators.groups import attendance_categories, outside_attendance_groups
 from musterline.operators.joins import add_up, lookup_join
 from musterline.operators.secondary import secondary_fields, secondary_sentences
-from musterline.plans.install import INSTALLED_STEPS
-from musterline.plans.refresh import REFRESH_STATE
-from musterline.plans.setup import UNIT_GROUP_MAP
+from musterline.plans.install import forget_installation
 from musterline.sources.tables import Tables
 from musterline.sources.warehouse import Target, Warehouse, open_warehouse
 
@@ -88,9 +86,7 @@ def teardown_attendance_groups(
         _record_sentences(warehouse)
         for name, rows in reduced.items():
             warehouse.write_table(name, rows)
-        warehouse.drop(UNIT_GROUP_MAP)
-        warehouse.drop(REFRESH_STATE)
-        warehouse.note(INSTALLED_STEPS, [])
+        forget_installation(warehouse)
     counts = [
         tables[name].select("tenant_id", F.lit(name).alias("table_name"), F.lit(1).alias(figure))
         for figure, tables in (("rows_before", before), ("rows_kept", warehouse.tables()))

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterline.keys import GROUP, GROUP_NAME, MEMBER, PERSON, STATUS, TENANT, UNIT
+from musterline.keys import PERSON, STATUS, TENANT, UNIT
 from musterline.operators import secondary
-from musterline.operators.groups import attendance_groups, group_name_for
+from musterline.operators.groups import attendance_groups
 from musterline.operators.joins import lookup_join
-from musterline.operators.memberships import eligible_people
+from musterline.operators.memberships import eligible_people, implied_secondary_units
 from musterline.operators.numbering import with_positions
 from musterline.operators.registers import PERSON_IN_BLOCK, by_person, presence_in
-from musterline.operators.statuses import member_statuses, person_statuses
-from musterline.sources.tables import Source, Tables, open_tables
+from musterline.operators.statuses import person_statuses
+from musterline.sources.tables import Source, open_tables
 
 
 def person_count(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,33 +58,13 @@ def people_with_secondary_units(spark: SparkSession, source: Source) -> DataFram
     return with_positions(rows, "list_position", TENANT, ["last_name", "person_id", "option_id"])
 
 
-def _as_new_secondary_units(tables: Tables, ties: DataFrame, people: DataFrame) -> DataFrame:
-    """Turn ties of ``people`` to a ``group_name`` into the recording units they could still pick."""
-    units = tables.unit.where(F.col("recording_days") > 0).select(
-        *UNIT, "unit_name", group_name_for("unit_name", tables.rules)
-    )
-    unpicked = ties.join(secondary.secondary_group_names(tables), [*PERSON, "group_name"], "anti")
-    homes = people.select(*PERSON, F.col("unit_id").alias("home_unit_id"))
-    return lookup_join(unpicked.join(homes, PERSON), units, GROUP_NAME).where(
-        F.col("unit_id") != F.col("home_unit_id")
-    )
-
-
 def seed_secondary_units(spark: SparkSession, source: Source) -> DataFrame:
     """The secondary units that hand-kept member lists imply, to enter before those are wiped.
 
     Someone who has a unit and is listed in another unit's group, at any status but 'Other Unit',
     evidently goes there too. ``option_value`` is the text to pick in their field.
     """
-    tables = open_tables(spark, source)
-    is_other = F.col("status_label") == tables.rules.other_status
-    other_statuses = member_statuses(tables).where(is_other).select(STATUS)
-    members = tables.membership.select(*MEMBER, "status_id")
-    regulars = lookup_join(members, other_statuses, STATUS, "anti")
-    ties = lookup_join(regulars, attendance_groups(tables, "group_name"), GROUP)
-    return _as_new_secondary_units(
-        tables, ties.select(*PERSON, "group_name").distinct(), tables.person
-    ).select(*PERSON, "unit_id", F.col("unit_name").alias("option_value"))
+    return implied_secondary_units(open_tables(spark, source))
 
 
 def suggest_secondary_units(
@@ -107,6 +87,6 @@ def suggest_secondary_units(
         .where((there >= min_days) & (there >= F.col("days_anywhere") * min_share))
         .select(*PERSON, "group_name", "days_there", "days_anywhere")
     )
-    return _as_new_secondary_units(tables, habits, eligible_people(tables)).select(
+    return secondary.unpicked_units(tables, habits, eligible_people(tables)).select(
         *PERSON, "unit_id", "days_there", "days_anywhere"
     )

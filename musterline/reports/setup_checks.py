@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.functions import bitsets
-from musterline.functions.text import loose_name
-from musterline.keys import CATEGORY, GROUP, GROUP_NAME, MEETING, OPTION, UNIT, UNIT_LEVEL
+from musterline.keys import CATEGORY, GROUP, GROUP_NAME, MEETING, OPTION, UNIT_LEVEL
 from musterline.operators.groups import (
     attendance_categories,
     group_name_for,
     meets_on_rollup_days,
     named_units,
+    near_misses,
     rollup_groups,
     unit_group_map,
 )
@@ -40,24 +40,7 @@ def near_miss_group_names(spark: SparkSession, source: Source) -> DataFrame:
     Renaming one to ``wanted_name`` before the setup keeps its history; ``unit_has_group`` warns
     that the name is already taken.
     """
-    tables = open_tables(spark, source)
-    taken = tables.grp.select(*GROUP_NAME, F.lit(True).alias("is_taken")).distinct()
-    units = (
-        named_units(tables)
-        .join(taken, GROUP_NAME, "left")
-        .select(
-            *UNIT,
-            loose_name("group_name").alias("loose_name"),
-            F.col("group_name").alias("wanted_name"),
-            F.col("is_taken").isNotNull().alias("unit_has_group"),
-        )
-    )
-    groups = tables.grp.select(*GROUP, "group_name", loose_name("group_name").alias("loose_name"))
-    return (
-        groups.join(units, ["tenant_id", "loose_name"])
-        .where(F.col("group_name") != F.col("wanted_name"))
-        .select(*UNIT, "group_id", "group_name", "wanted_name", "unit_has_group")
-    )
+    return near_misses(open_tables(spark, source))
 
 
 def check_setup(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,14 +1 @@
-WITH names AS (
-    SELECT tenant_id, unit_id, NULL AS group_id, unit_name || ' Attendance' AS name FROM unit
-    UNION ALL
-    SELECT tenant_id, NULL, group_id, group_name FROM grp
-),
-loose AS (
-    SELECT *, trim(regexp_replace(lower(nfc_normalize(name)), '[ \t\n\r]+', ' ', 'g'), ' ') AS form
-    FROM names
-)
-SELECT u.tenant_id, u.unit_id, g.group_id, g.name AS group_name, u.name AS wanted_name,
-       u.unit_id IN (SELECT unit_id FROM unit_groups) AS unit_has_group
-FROM loose u
-JOIN loose g ON g.tenant_id = u.tenant_id AND g.form = u.form AND g.name <> u.name
-WHERE u.unit_id IS NOT NULL AND g.group_id IS NOT NULL
+SELECT * FROM near_misses

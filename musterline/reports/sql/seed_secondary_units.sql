@@ -1,8 +1 @@
-SELECT DISTINCT tenant_id, person_id, unit_id, unit_name AS option_value
-FROM membership
-JOIN unit_groups USING (tenant_id, group_id)
-JOIN unit USING (tenant_id, unit_id)
-JOIN (SELECT tenant_id, person_id, unit_id AS home_id FROM person) USING (tenant_id, person_id)
-LEFT JOIN member_statuses USING (tenant_id, status_id)
-ANTI JOIN secondary_units USING (tenant_id, person_id, unit_id)
-WHERE recording_days > 0 AND unit_id <> home_id AND status_label IS DISTINCT FROM 'Other Unit'
+SELECT * FROM implied_units

@@ -8,12 +8,12 @@ Nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from musterline.errors import ConcurrentChange, JobRefused
-from musterline.operators.joins import lookup_join
+from musterline.operators.joins import lookup_join, union_all
 from musterline.sources import files
 
 # A table that has gathered this many parts is written afresh: daily, at a change every ten minutes.
@@ -30,7 +30,7 @@ MAX_PARTS = 144
 PARALLEL_WRITES = 8
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Listing:
     """A table's entry in the commit file. Parts after the first replace older rows by ``key``."""
 
@@ -102,22 +102,21 @@ class TableStore:
         must not be null. Only the change is written, so the cost does not grow with the table.
         ``partition_by`` lays out a table that is new.
         """
-        listing = self._listings.get(name)
-        change = rows
-        if vacate is not None:
-            markers = vacate.select(*key, F.lit(True).alias("_vacated"))
-            change = rows.unionByName(markers, allowMissingColumns=True)
-        if listing and self._can_grow(name, rows, key):
-            grown = _Listing(listing.schema, listing.partition_by, listing.parts, key)
-            self._add_part(name, change, grown)
+        if name not in self and self.find(name) is None:
+            self.write(name, rows, partition_by)
             return
-        kept = self.find(name)
-        if kept is not None:
-            if key:
-                gone = (rows if vacate is None else vacate).select(key).distinct()
-                kept = lookup_join(kept, gone, key, "anti", salts=2).select(kept.columns)
-            rows = kept.unionByName(rows, allowMissingColumns=True)
-        self.write(name, rows, listing.partition_by if listing else partition_by)
+        with self.transaction():
+            if not self._can_grow(name, rows, key):
+                # No row is added yet: the union only widens the table to the new rows' types.
+                widened = union_all(self.read(name), rows.where(F.lit(False)))
+                self.write(name, widened, self._layout(name) or partition_by)
+            types = {field.name: field.dataType for field in self._schema(name)}
+            change = rows.select([F.col(column).cast(types[column]) for column in rows.columns])
+            if vacate is not None:
+                change = union_all(change, vacate.select(*key, F.lit(True).alias("_vacated")))
+            self._add_part(name, change, dataclasses.replace(self._listings[name], key=key))
+            if len(self.folders(name)) > MAX_PARTS:
+                self.write(name, self.read(name), self._layout(name))
 
     def drop(self, name: str) -> None:
         """Stop listing a table, if it is there. Its files stay."""
@@ -152,12 +151,15 @@ class TableStore:
             self._pool = None
 
     def _can_grow(self, name: str, rows: DataFrame, key: list[str]) -> bool:
-        """Whether ``rows`` can be one more part, or the table has to be written afresh."""
-        listing = self._listings[name]
+        """Whether ``rows`` can be one more part, or the table has to be written afresh first."""
+        listing = self._listings.get(name)
+        if listing is None or (len(listing.parts) > 1 and listing.key != key):
+            return False
         stored_types = {field.name: field.dataType.simpleString() for field in self._schema(name)}
-        same_types = all(stored_types.get(column) == kind for column, kind in rows.dtypes)
-        same_key = len(listing.parts) == 1 or listing.key == key
-        return same_types and same_key and len(listing.parts) < MAX_PARTS
+        return all(stored_types.get(column) == kind for column, kind in rows.dtypes)
+
+    def _layout(self, name: str) -> list[str]:
+        return self._listings[name].partition_by if name in self else []
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._listings[name].schema)
@@ -179,7 +181,7 @@ class TableStore:
             rows.write.partitionBy(listing.partition_by).parquet
         )
         with self.transaction():
-            grown = _Listing(listing.schema, listing.partition_by, parts, listing.key)
+            grown = dataclasses.replace(listing, parts=parts)
             self._listings = {**self._listings, name: grown}
             folder = self.folders(name)[-1]
             self._writes[folder] = self._pool.submit(save, folder)
@@ -194,7 +196,7 @@ class TableStore:
 
     def _commit(self) -> None:
         version = self.version + 1
-        tables = {name: asdict(listing) for name, listing in self._listings.items()}
+        tables = {name: dataclasses.asdict(listing) for name, listing in self._listings.items()}
         text = json.dumps({"version": version, "notes": self.notes, "tables": tables})
         if not files.create_text(self.spark, f"{self.folder}/_commits/{version:012d}.json", text):
             raise ConcurrentChange(f"{self.folder} was changed while this job ran")

@@ -75,13 +75,14 @@ class Export(Tables):
         self.spark = spark
         self.folder = folder
 
-    def _location(self, name: str) -> str:
+    def location(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str) -> DataFrame | None:
-        if not files.exists(self.spark, self._location(name)):
+        if not files.exists(self.spark, self.location(name)):
             return None
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream: every file added to its folder is more input."""
@@ -101,9 +102,9 @@ class Export(Tables):
 
         @inheritable_thread_target(self.spark)
         def misfits_of(name: str) -> list[str]:
-            if not files.exists(self.spark, self._location(name)):
+            if not files.exists(self.spark, self.location(name)):
                 return []
-            return misfits(name, self.spark.read.parquet(self._location(name)).schema)
+            return misfits(name, self.spark.read.parquet(self.location(name)).schema)
 
         with ThreadPoolExecutor(len(SCHEMAS)) as pool:
             problems = [problem for found in pool.map(misfits_of, SCHEMAS) for problem in found]

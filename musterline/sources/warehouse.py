@@ -57,6 +57,12 @@ class Warehouse(TableStore):
             else:
                 self.write(name, rows)
 
+    def drop_table(self, name: str) -> None:
+        """Give up the written version of one of the twelve tables, so that the source's shows."""
+        with self.transaction():
+            for stored in (GROUP_MARKS, UNIT_MARKS) if name == "attendance" else (name,):
+                self.drop(stored)
+
     def add_rows(self, name: str, rows: DataFrame) -> None:
         """Append to one of the twelve tables, leaving out the columns that it does not declare."""
         self.append(name, rows.select([it for it in SCHEMAS[name].names if it in rows.columns]))

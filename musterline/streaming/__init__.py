@@ -4,6 +4,7 @@ Marks can be saved many weeks after their day and none may be dropped, so there
 Every update is idempotent instead: repeats, arrival order, batch boundaries and restarts cannot
 change a result.
 
-Each job is a ``LiveTable``. Its ``start`` leaves the query running, while the ``stream_*`` function
-beside it takes in what has arrived so far and returns the table.
+Each job is a ``LiveTable``, whose ``start`` returns the running query. The ``stream_*`` function
+beside it takes in what has arrived so far and returns the table; given an interval as ``every``,
+it keeps following the export instead.
 """

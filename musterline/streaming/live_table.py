@@ -88,9 +88,9 @@ class LiveTable(ABC):
         with _state_on_disk(self.spark):
             return writer.start()
 
-    def catch_up(self) -> DataFrame:
-        """Take in everything that has arrived, and return the table."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Like ``start``, but wait for the query to end and return the table."""
+        self.start(every).awaitTermination()
         return self.store.read(self.name)
 
 

@@ -47,7 +47,7 @@ class LiveMemberships(LiveTable):
 
 
 def stream_memberships(
-    spark: SparkSession, source: str | Export, output: str | None = None
+    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Put people into the attendance groups as soon as they or their secondary units are entered."""
-    return LiveMemberships(spark, source, output).catch_up()
+    return LiveMemberships(spark, source, output).run(every)

@@ -28,10 +28,10 @@ class LiveRollup(LiveTable):
 
 
 def stream_rollup_attendance(
-    spark: SparkSession, source: str | Export, output: str | None = None
+    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Roll marks up as they arrive: ``present`` turns 1 with a person's first presence of the day."""
-    return LiveRollup(spark, source, output).catch_up()
+    return LiveRollup(spark, source, output).run(every)
 
 
 class LiveAbsenceAlerts(LiveTable):
@@ -64,7 +64,7 @@ class LiveAbsenceAlerts(LiveTable):
 
 
 def stream_absence_alerts(
-    spark: SparkSession, source: str | Export, output: str | None = None
+    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """List who has missed three or more times since last coming; a late mark withdraws an alert."""
-    return LiveAbsenceAlerts(spark, source, output).catch_up()
+    return LiveAbsenceAlerts(spark, source, output).run(every)

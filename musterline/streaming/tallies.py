@@ -50,10 +50,10 @@ class LiveGroupTotals(LedgerTable):
 
 
 def stream_group_totals(
-    spark: SparkSession, source: str | Export, output: str | None = None
+    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Tally the present, absent, undecided and checked-in of each meeting while marks come in."""
-    return LiveGroupTotals(spark, source, output).catch_up()
+    return LiveGroupTotals(spark, source, output).run(every)
 
 
 class LiveUnitHeadcounts(LedgerTable):
@@ -80,10 +80,10 @@ class LiveUnitHeadcounts(LedgerTable):
 
 
 def stream_unit_headcounts(
-    spark: SparkSession, source: str | Export, output: str | None = None
+    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep estimated unit headcounts current while marks and group headcounts arrive separately."""
-    return LiveUnitHeadcounts(spark, source, output).catch_up()
+    return LiveUnitHeadcounts(spark, source, output).run(every)
 
 
 class LiveRefreshWindows(LedgerTable):
@@ -109,7 +109,7 @@ class LiveRefreshWindows(LedgerTable):
 
 
 def stream_refresh_windows(
-    spark: SparkSession, source: str | Export, output: str | None = None
+    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Turn arriving marks into a ten-minute work list of the days whose roll-up needs refreshing."""
-    return LiveRefreshWindows(spark, source, output).catch_up()
+    return LiveRefreshWindows(spark, source, output).run(every)

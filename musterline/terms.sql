@@ -6,6 +6,21 @@ unit_groups AS (
     JOIN unit u ON u.tenant_id = g.tenant_id AND g.group_name = u.unit_name || ' Attendance'
 ),
 attendance_groups AS (SELECT DISTINCT tenant_id, group_id FROM unit_groups),
+loose_names AS (
+    SELECT *, trim(regexp_replace(lower(nfc_normalize(name)), '[ \t\n\r]+', ' ', 'g'), ' ') AS form
+    FROM (
+        SELECT tenant_id, unit_id, NULL AS group_id, unit_name || ' Attendance' AS name FROM unit
+        UNION ALL
+        SELECT tenant_id, NULL, group_id, group_name FROM grp
+    )
+),
+near_misses AS (
+    SELECT u.tenant_id, u.unit_id, g.group_id, g.name AS group_name, u.name AS wanted_name,
+           u.unit_id IN (SELECT unit_id FROM unit_groups) AS unit_has_group
+    FROM loose_names u
+    JOIN loose_names g ON g.tenant_id = u.tenant_id AND g.form = u.form AND g.name <> u.name
+    WHERE u.unit_id IS NOT NULL AND g.group_id IS NOT NULL
+),
 rollup_groups AS (
     SELECT tenant_id, group_id FROM attendance_groups
     UNION
@@ -81,6 +96,16 @@ secondary_units AS (
     JOIN custom_field_option o ON (o.tenant_id = v.tenant_id AND o.option_id = v.option_id)
     JOIN unit u ON (u.tenant_id = v.tenant_id AND u.unit_name = o.option_value)
 ),
+implied_units AS (
+    SELECT DISTINCT tenant_id, person_id, unit_id, unit_name AS option_value
+    FROM membership
+    JOIN unit_groups USING (tenant_id, group_id)
+    JOIN unit USING (tenant_id, unit_id)
+    JOIN (SELECT tenant_id, person_id, unit_id AS home_id FROM person) USING (tenant_id, person_id)
+    LEFT JOIN member_statuses USING (tenant_id, status_id)
+    ANTI JOIN secondary_units USING (tenant_id, person_id, unit_id)
+    WHERE recording_days > 0 AND unit_id <> home_id AND status_label IS DISTINCT FROM 'Other Unit'
+),
 eligible_people AS (
     SELECT tenant_id, person_id, unit_id, created_at, status_label, sort_rank
     FROM person
