@@ -33,6 +33,13 @@ OPTION_KINDS = {
 log = logging.getLogger("musterline")
 
 
+def _rules_file(path: str) -> Rules:
+    try:
+        return Rules.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, KeyError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(f"{path}: {problem}") from problem
+
+
 def _options(query: catalog.Query) -> list[inspect.Parameter]:
     """The parameters of a query that become options of its command."""
     parameters = inspect.signature(query).parameters.values()
@@ -54,7 +61,9 @@ def _add_command(commands: argparse._SubParsersAction, name: str, query: catalog
         where = command.add_mutually_exclusive_group(required=True)
         where.add_argument("--output", help="the folder for written tables and progress")
         where.add_argument("--rehearse", action="store_true", help="do the work but keep nothing")
-    command.add_argument("--rules", type=Path, help="a JSON file that changes names and mappings")
+    command.add_argument(
+        "--rules", type=_rules_file, default=DEFAULT_RULES, help="a JSON file of names and mappings"
+    )
     command.add_argument("--save", help="write the result to this new folder instead of showing it")
     for option in _options(query):
         required = option.default is option.empty
@@ -81,8 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     query = catalog.ALL[arguments.name]
     options = {option.name: getattr(arguments, option.name) for option in _options(query)}
-    rules = Rules.from_json(arguments.rules.read_text("utf-8")) if arguments.rules else DEFAULT_RULES
-    export = Export(spark, arguments.input, rules)
+    export = Export(spark, arguments.input, arguments.rules)
     if arguments.name in catalog.REPORTS:
         return query(spark, open_warehouse(spark, export, arguments.output).tables(), **options)
     return query(spark, export, output=arguments.output, **options)

@@ -39,9 +39,12 @@ def both(left: str, right: str) -> Column:
     return F.col(left).bitwiseAND(F.col(right))
 
 
-def without(left: str, right: str) -> Column:
-    """The numbers of ``left`` that are not in ``right``, where a null ``right`` is empty."""
-    return F.col(left).bitwiseAND(F.bitwise_not(F.coalesce(right, F.lit(0))))
+def without(bits: Column | str, *others: Column | str) -> Column:
+    """The numbers of a word that are in none of the ``others``, where null counts as empty."""
+    rest = F.col(bits) if isinstance(bits, str) else bits
+    for other in others:
+        rest = rest.bitwiseAND(F.bitwise_not(F.zeroifnull(other)))
+    return rest
 
 
 def merged(*names: str) -> list[Column]:

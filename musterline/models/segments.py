@@ -72,7 +72,9 @@ def _spread_centres(
     return points[chosen]
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _settle(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
     """Lloyd's iteration: the cost reached, and labels numbered in the order of their centres."""
     labels = None
     for _ in range(MAX_ITERATIONS):
@@ -98,7 +100,7 @@ def weighted_kmeans(points: np.ndarray, weights: np.ndarray, clusters: int) -> n
 def cluster_attendance_patterns(
     spark: SparkSession, source: Source, segments: int = 4, min_days: int = 4
 ) -> DataFrame:
-    """Give each known person with ``min_days`` marked days a ``segment``, as a guide to their status.
+    """Give each known person with ``min_days`` marked days a ``segment`` by their habits.
 
     ``home_share`` is the part of those days on which they attended their own unit's groups, and
     ``away_share`` any other rolled-up group. One clustering covers all tenants, and its segments

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterline.keys import GROUP, GROUP_NAME, MARK, MEETING, PERSON, UNIT, UNIT_LEVEL
+from musterline.functions import bitsets
+from musterline.keys import GROUP, GROUP_NAME, MEETING, UNIT, UNIT_LEVEL
 from musterline.operators.groups import named_units
-from musterline.operators.joins import lookup_join
+from musterline.operators.joins import lookup_join, union_all
+from musterline.operators.marks import from_sheets, to_sheets
+from musterline.operators.registers import BLOCK, WORDS, rosters
 from musterline.sources.tables import Tables
 
 
@@ -17,32 +20,42 @@ def _for_each_group_of_unit(tables: Tables, rows: DataFrame) -> DataFrame:
     return lookup_join(named, groups, GROUP_NAME).drop("unit_id", "group_name")
 
 
-def hand_entered_marks(tables: Tables) -> DataFrame:
-    """The marks made on units, each once."""
-    return tables.attendance.where(F.col("group_id") == UNIT_LEVEL).distinct()
+def _copied_sheets(tables: Tables) -> DataFrame:
+    """The sheets of unit marks, split up among the groups of their people's current units."""
+    on_units = to_sheets(tables.attendance.where(F.col("group_id") == UNIT_LEVEL))
+    own_groups = _for_each_group_of_unit(tables, rosters(tables.person, "unit_id"))
+    return (
+        on_units.drop("group_id")
+        .join(own_groups, BLOCK)
+        .withColumns({word: bitsets.both(word, "roster") for word in WORDS})
+        .where(F.col("marked") != 0)
+    )
 
 
 def merged_group_marks(tables: Tables) -> DataFrame:
     """The group marks, each once, with every unit mark merged into its person's own groups.
 
     Where a copy meets a stored mark, only ``present`` changes: to the OR of both, or to null if
-    either is undecided. A single aggregation removes repeats and does the upsert.
+    either is undecided. Any other copy becomes a mark of its own.
     """
-    own_groups = _for_each_group_of_unit(tables, tables.person.select(*PERSON, "unit_id"))
-    copies = hand_entered_marks(tables).drop("group_id").join(own_groups, PERSON)
-    stored = tables.attendance.where(F.col("group_id") != UNIT_LEVEL)
-    decided = F.bool_and(F.col("present").isNotNull())
-    return (
-        stored.withColumn("is_stored", F.lit(True))
-        .unionByName(copies.withColumn("is_stored", F.lit(False)))
-        .groupBy(MARK)
-        .agg(
-            F.when(decided, F.bit_or("present")).alias("present"),
-            F.max_by("checkin_id", "is_stored").alias("checkin_id"),
-            F.max_by("marked_at", "is_stored").alias("marked_at"),
-        )
-        .select(stored.columns)
+    stored = to_sheets(tables.attendance.where(F.col("group_id") != UNIT_LEVEL))
+    sheets = union_all(stored.withColumn("is_stored", F.lit(True)), _copied_sheets(tables))
+    # Each of a block's people is on at most one stored and one copied sheet of a meeting.
+    same_people = Window.partitionBy(*MEETING, "person_block")
+    marked, present, absent = map(F.col, WORDS)
+    pooled = sheets.withColumns(
+        {
+            "taken": F.bit_or(F.when(F.col("is_stored"), marked)).over(same_people),
+            "came": F.bit_or(present).over(same_people),
+            "undecided": F.bit_or(bitsets.without(marked, present, absent)).over(same_people),
+        }
     )
+    merged = {
+        "marked": F.when(F.col("is_stored"), marked).otherwise(bitsets.without(marked, "taken")),
+        "present": bitsets.without("came", "undecided"),
+        "absent": bitsets.without(marked, "came", "undecided"),
+    }
+    return from_sheets(pooled.withColumns(merged))
 
 
 def extended_group_headcounts(tables: Tables) -> DataFrame:

@@ -55,7 +55,7 @@ def _distinct_links(edges: DataFrame, graph: list[str]) -> DataFrame:
 
 
 def _delegates(edges: DataFrame, graph: list[str], seed: int) -> DataFrame:
-    """Each node picks, as ``component``, the first of itself and its neighbours in a random order."""
+    """Each node picks, as ``component``, the first of itself and its neighbours in hash order."""
     ends = [F.col("node"), F.col("neighbour")]
     first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), end.alias("id")) for end in ends))
     return (

@@ -32,7 +32,8 @@ def ordered_md5(rows: DataFrame, text: Column, order: list[str]) -> DataFrame:
             entries = pa.ListArray.from_arrays(offsets, batch["text"])
             pieces = pc.binary_join(entries, pa.scalar(SEPARATOR, batch["text"].type))
             firsts = batch.select(["tenant_id", "serial"]).take(offsets[:-1])
-            yield firsts.append_column("size", entries.value_lengths()).append_column("text", pieces)
+            sizes = entries.value_lengths()
+            yield firsts.append_column("size", sizes).append_column("text", pieces)
 
     def hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in batch.to_pylist())

@@ -47,7 +47,7 @@ def unit_group_map(tables: Tables) -> DataFrame:
 
 
 def near_misses(tables: Tables) -> DataFrame:
-    """Every pair of a unit and a group whose name is close to its ``wanted_name``, yet not equal."""
+    """Every pair of a unit and a group whose name only comes close to its ``wanted_name``."""
     taken = tables.grp.select(*GROUP_NAME, F.lit(True).alias("is_taken")).distinct()
     units = (
         named_units(tables)
@@ -68,7 +68,7 @@ def near_misses(tables: Tables) -> DataFrame:
 
 
 def attendance_groups_and(tables: Tables, others: Column) -> DataFrame:
-    """The ``grp`` rows of attendance groups and of those ``others``, with ``is_attendance_group``."""
+    """The ``grp`` rows of attendance groups and of ``others``, with ``is_attendance_group``."""
     named = _matching_a_unit(tables, tables.grp, "semi")
     rest = _matching_a_unit(tables, tables.grp.where(others), "anti")
     return named.withColumn("is_attendance_group", F.lit(True)).unionByName(

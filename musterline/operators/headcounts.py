@@ -49,7 +49,9 @@ def extras_per_day(registers: DataFrame, group_headcount: DataFrame) -> DataFram
     """The attendance groups' extras as ``sum_extras``, spelled out in ``sum_explained``."""
     extras = extras_per_count(present_per_attendance_group(registers), group_headcount)
     terms = F.expr("listagg(string(extras), '+') WITHIN GROUP (ORDER BY group_id, extras)")
-    return extras.groupBy(DAY).agg(F.sum("extras").alias("sum_extras"), terms.alias("sum_explained"))
+    return extras.groupBy(DAY).agg(
+        F.sum("extras").alias("sum_extras"), terms.alias("sum_explained")
+    )
 
 
 def explained_headcounts(
@@ -72,4 +74,5 @@ def estimated_headcounts(
 ) -> DataFrame:
     """The estimated ``headcount`` per unit and day. Attenders without a unit are left out."""
     with_unit = person.where(F.col("unit_id").isNotNull())
-    return explained_headcounts(registers, with_unit, group_headcount).select(*UNIT_DAY, "headcount")
+    explained = explained_headcounts(registers, with_unit, group_headcount)
+    return explained.select(*UNIT_DAY, "headcount")

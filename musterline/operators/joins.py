@@ -24,7 +24,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether ``lookup`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark takes a join to be as large as the product of its sides. A lookup has no more rows than
-    the tables it is made from, so the sum of their sizes is a bound too, and often a far tighter one.
+    the tables it is made from, so the sum of their sizes is a bound too, and often far tighter.
     """
     limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
     if limit < 0:

@@ -64,7 +64,7 @@ def refilled_memberships(tables: Tables) -> DataFrame:
 
 
 def stored_statuses(tables: Tables) -> DataFrame:
-    """The ``status_label`` of each stored member of an attendance group; their latest row counts."""
+    """The ``status_label`` of each stored member of an attendance group, by their latest row."""
     latest = (
         in_attendance_groups(tables, tables.membership)
         .groupBy(MEMBER)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterline.functions import bitsets
-from musterline.keys import DAY, GROUP, GROUP_NAME, MEETING, PERSON, UNIT, UNIT_LEVEL
+from musterline.keys import GROUP, GROUP_NAME, MEETING, PERSON, UNIT, UNIT_LEVEL
 from musterline.operators.groups import named_units
 from musterline.operators.joins import fits_broadcast, lookup_join
 from musterline.sources.tables import Tables
@@ -54,13 +54,24 @@ def merge(registers: DataFrame, *keys: Column | str) -> DataFrame:
     return registers.groupBy(*keys, "person_block").agg(*bitsets.merged(*words))
 
 
-def registers_of(marks: DataFrame, groups: DataFrame) -> DataFrame:
-    """The registers of the given groups, which also get the other columns of ``groups``."""
-    registers = pack(marks.where(F.col("group_id") != UNIT_LEVEL))
-    if not marks.isStreaming and not fits_broadcast(groups):
-        # The join has to shuffle, so give it whole blocks rather than single marks.
+def join_packed(
+    registers: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup_join`` for freshly packed marks, which are merged first if it has to shuffle."""
+    if not registers.isStreaming and not fits_broadcast(lookup):
         registers = merge(registers, *MEETING)
-    return lookup_join(registers, groups, GROUP)
+    return lookup_join(registers, lookup, on, how)
+
+
+def registers_of(marks: DataFrame, groups: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+    """The registers of the given groups, which also get the other columns of ``groups``.
+
+    ``scope`` narrows them to the tenants, or the tenants and dates, that it lists.
+    """
+    registers = pack(marks.where(F.col("group_id") != UNIT_LEVEL))
+    if scope is not None:
+        registers = join_packed(registers, scope, scope.columns, "semi")
+    return join_packed(registers, groups, GROUP)
 
 
 def presence_in(marks: DataFrame, groups: DataFrame) -> DataFrame:
@@ -68,14 +79,13 @@ def presence_in(marks: DataFrame, groups: DataFrame) -> DataFrame:
     return registers_of(marks.where(F.col("present") == 1), groups)
 
 
-def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows of the listed tenants and dates.
+def on_dates_of(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows whose ``meet_date`` occurs in ``days``, for any tenant.
 
-    The dates, of which there are few however many tenants there are, also become a plain filter,
-    so that the scan skips the files of all other dates.
+    The calendar bounds the dates, so they become a plain filter by which the scan skips files.
     """
     dates = [day.meet_date for day in days.select("meet_date").distinct().collect()]
-    return lookup_join(rows.where(F.col("meet_date").isin(dates)), days, DAY, "semi")
+    return rows.where(F.col("meet_date").isin(dates))
 
 
 def unpack(registers: DataFrame, people: str, *flags: str) -> DataFrame:
@@ -142,6 +152,20 @@ def with_residents(registers: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def with_unknowns(registers: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``strangers``, the marked but unknown people, and ``is_stray`` for unknown groups."""
+    groups = tables.grp.select(*GROUP, F.lit(True).alias("is_known"))
+    return (
+        lookup_join(registers, groups, GROUP, "left")
+        .join(rosters(tables.person), BLOCK, "left")
+        .select(
+            *registers.columns,
+            bitsets.without("marked", "roster").alias("strangers"),
+            (F.isnull("is_known") & (F.col("group_id") != UNIT_LEVEL)).alias("is_stray"),
+        )
+    )
+
+
 def set_sizes(rows: DataFrame, keys: list[str], **sets: tuple[Column, Column]) -> DataFrame:
     """Exact distinct counts of several sets per ``keys``, in one pass.
 

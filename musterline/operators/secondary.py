@@ -72,7 +72,7 @@ def secondary_units(tables: Tables) -> DataFrame:
 
 
 def unpicked_units(tables: Tables, ties: DataFrame, people: DataFrame) -> DataFrame:
-    """Turn ties of ``people`` to a ``group_name`` into the recording units they could still pick."""
+    """Turn ties of ``people`` to a ``group_name`` into recording units they could still pick."""
     units = tables.unit.where(F.col("recording_days") > 0).select(
         *UNIT, "unit_name", group_name_for("unit_name", tables.rules)
     )
@@ -132,8 +132,8 @@ def missing_options(tables: Tables) -> DataFrame:
     numbered = with_new_ids(lacking, "option_id", tables, UNIT)
     # A tenant's new ids are consecutive, so their distance from its first one is the rank.
     firsts = numbered.groupBy(TENANT).agg(F.min("option_id").alias("first_id"))
-    rank = (F.col("option_id") - F.col("first_id")).cast("int")
-    return lookup_join(numbered, firsts, TENANT).select("option_id", *offer, rank.alias("sort_rank"))
+    rank = (F.col("option_id") - F.col("first_id")).cast("int").alias("sort_rank")
+    return lookup_join(numbered, firsts, TENANT).select("option_id", *offer, rank)
 
 
 def report_definitions(tables: Tables) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from musterline.errors import JobRefused
 from musterline.keys import MARK
 from musterline.operators import backport
+from musterline.operators.marks import distinct_marks
 from musterline.plans.rollup import ROLLED_UP
 from musterline.sources.tables import Tables
 from musterline.sources.warehouse import GROUP_MARKS, UNIT_MARKS, Target, Warehouse, open_warehouse
@@ -32,7 +33,7 @@ def backport_unit_history(
     tables = _tables_before_rollup(warehouse)
     with warehouse.transaction():
         warehouse.write(GROUP_MARKS, backport.merged_group_marks(tables))
-        warehouse.write(UNIT_MARKS, backport.hand_entered_marks(tables))
+        warehouse.write(UNIT_MARKS, distinct_marks(warehouse.read(UNIT_MARKS)))
         warehouse.write("group_headcount", backport.extended_group_headcounts(tables))
     return warehouse.read("attendance").select(*MARK, "present", "checkin_id")
 

@@ -11,7 +11,7 @@ from musterline.keys import DAY, GROUP, MEETING
 from musterline.operators import fingerprints
 from musterline.operators.groups import rollup_groups
 from musterline.operators.joins import lookup_join
-from musterline.operators.registers import on_days, registers_of
+from musterline.operators.registers import on_dates_of, registers_of
 from musterline.operators.rollup import roll_up
 from musterline.sources.scratch import materialize
 from musterline.sources.warehouse import Target, open_warehouse
@@ -49,11 +49,13 @@ def roll_up_new_marks(
     end = str(saved_before) if saved_before else _just_after_last_mark(tables.attendance) or start
     marks = tables.attendance.where(F.col("marked_at") < _time(end))
     groups = rollup_groups(tables)
+    touched_days = None
     if start:
         new_marks = marks.where(F.col("marked_at") >= _time(start))
         meetings = lookup_join(new_marks.select(MEETING).distinct(), groups, GROUP, "semi")
-        marks = on_days(marks, materialize(meetings.select(DAY).distinct()))
-    rows = roll_up(registers_of(marks, groups)).withColumn("run_no", F.lit(run_no))
+        touched_days = materialize(meetings.select(DAY).distinct())
+        marks = on_dates_of(marks, touched_days)
+    rows = roll_up(registers_of(marks, groups, touched_days)).withColumn("run_no", F.lit(run_no))
     with warehouse.transaction():
         warehouse.replace(DAILY_ROLLUP, rows, DAY)
         warehouse.note(DAILY_ROLLUP, {"runs": run_no, "saved_before": end})

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterline.functions import bitsets
 from musterline.functions.calendar import is_after_day
-from musterline.keys import DAY, GROUP, PERSON, UNIT_LEVEL
+from musterline.keys import DAY, MEETING
 from musterline.operators.joins import lookup_join
+from musterline.operators.marks import SHEET, from_sheets, to_sheets
+from musterline.operators.registers import WORDS, person_block, with_unknowns
 from musterline.sources.people_dump import read_people_dump
 from musterline.sources.scratch import materialize
 from musterline.sources.tables import Tables
@@ -16,23 +19,56 @@ from musterline.sources.warehouse import Target, open_warehouse
 LANDED_MARKS = "attendance_landed"
 QUARANTINED_MARKS = "attendance_quarantine"
 QUARANTINED_PEOPLE = "person_quarantine"
+UNKNOWN = ["unknown_person", "unknown_group"]
 
 
-def _judged_marks(tables: Tables) -> DataFrame:
-    """Each distinct mark with the ``outcome`` of its first copy and its number of ``copies``."""
-    columns = tables.attendance.columns
-    marks = tables.attendance.groupBy(columns).agg(F.count("*").alias("copies"))
-    people = tables.person.select(*PERSON, F.lit(True).alias("known_person"))
-    groups = tables.grp.select(*GROUP, F.lit(True).alias("known_group"))
-    outcome = (
-        F.when(F.isnull("known_person"), "unknown_person")
-        .when(F.isnull("known_group") & (F.col("group_id") != UNIT_LEVEL), "unknown_group")
-        .otherwise("accepted")
+def _judged_sheets(tables: Tables) -> DataFrame:
+    """The export's sheets, each with a word per outcome that holds the people who have it."""
+    known_people = bitsets.without("marked", "strangers")
+    return with_unknowns(to_sheets(tables.attendance), tables).select(
+        *SHEET,
+        *WORDS,
+        (F.col("row_count") - F.bit_count("marked")).alias("repeats"),
+        F.col("strangers").alias("unknown_person"),
+        F.when(F.col("is_stray"), known_people).otherwise(0).alias("unknown_group"),
+        F.when(F.col("is_stray"), 0).otherwise(known_people).alias("accepted"),
     )
+
+
+def _accepted_marks(sheets: DataFrame) -> DataFrame:
+    accepted = sheets.withColumn("marked", F.col("accepted"))
+    # This leaves few files per date, while adaptive execution still splits up a very large date.
+    return from_sheets(accepted.hint("rebalance", "meet_date"))
+
+
+def _quarantined_marks(marks: DataFrame, sheets: DataFrame) -> DataFrame:
+    strays = sheets.unpivot([*SHEET, "present", "absent"], UNKNOWN, "outcome", "marked")
+    # A sheet knows how many repeats it had but not whose, so those few are counted from the rows.
+    block = [*MEETING, "person_block"]
+    with_repeats = sheets.where(F.col("repeats") > 0).select(block)
+    repeats = (
+        lookup_join(marks.select("*", person_block()), materialize(with_repeats), block, "semi")
+        .groupBy(marks.columns)
+        .agg(F.lit("repeat").alias("outcome"), (F.count("*") - 1).alias("copies"))
+        .where(F.col("copies") > 0)
+    )
+    unknown = from_sheets(strays.where(F.col("marked") != 0), "outcome")
+    return repeats.unionByName(unknown.withColumn("copies", F.lit(1)))
+
+
+def _outcome_counts(sheets: DataFrame) -> DataFrame:
+    sizes = sheets.select(
+        *DAY,
+        is_after_day("marked_at", "meet_date").alias("is_late"),
+        F.col("repeats").alias("repeat"),
+        *(F.bit_count(outcome).alias(outcome) for outcome in (*UNKNOWN, "accepted")),
+    )
+    late_rows = F.when(F.col("is_late"), F.col("rows")).otherwise(0)
     return (
-        lookup_join(marks, groups, GROUP, "left")
-        .join(people, PERSON, "left")
-        .select(*columns, outcome.alias("outcome"), "copies")
+        sizes.unpivot([*DAY, "is_late"], None, "outcome", "rows")
+        .where(F.col("rows") > 0)
+        .groupBy(*DAY, "outcome")
+        .agg(F.sum("rows").alias("row_count"), F.sum(late_rows).alias("late_rows"))
     )
 
 
@@ -46,25 +82,13 @@ def ingest_attendance(spark: SparkSession, source: Target, output: str | None =
     """
     warehouse = open_warehouse(spark, source, output)
     warehouse.source.check_required_values("attendance")
-    tables = warehouse.tables().replacing(attendance=warehouse.source.attendance)
-    judged = materialize(_judged_marks(tables))
-    repeats = judged.where(F.col("copies") > 1).withColumns(
-        {"outcome": F.lit("repeat"), "copies": F.col("copies") - 1}
-    )
-    rows = judged.withColumn("copies", F.lit(1)).unionByName(repeats)
-    late_copies = F.when(is_after_day("marked_at", "meet_date"), F.col("copies")).otherwise(0)
-    counts = materialize(
-        rows.groupBy(*DAY, "outcome").agg(
-            F.sum("copies").alias("row_count"), F.sum(late_copies).alias("late_rows")
-        )
-    )
-    days = counts.select(DAY).distinct()
-    accepted = F.col("outcome") == "accepted"
+    marks = warehouse.source.attendance
+    sheets = materialize(_judged_sheets(warehouse.tables().replacing(attendance=marks)))
     with warehouse.transaction():
-        landed = rows.where(accepted).drop("outcome", "copies")
-        warehouse.replace(LANDED_MARKS, landed, DAY, vacate=days, partition_by=["meet_date"])
-        warehouse.replace(QUARANTINED_MARKS, rows.where(~accepted), DAY, vacate=days)
-    return counts
+        accepted = _accepted_marks(sheets)
+        warehouse.replace(LANDED_MARKS, accepted, DAY, vacate=sheets, partition_by=["meet_date"])
+        warehouse.replace(QUARANTINED_MARKS, _quarantined_marks(marks, sheets), DAY, vacate=sheets)
+    return _outcome_counts(sheets)
 
 
 def ingest_people_dump(

@@ -17,21 +17,16 @@ from musterline.sources.schemas import SCHEMAS
 from musterline.sources.tables import Tables
 from musterline.sources.warehouse import Target, Warehouse, open_warehouse
 
+BEFORE_INSTALL = "before_install"
 # The note that lists the steps that are complete.
 INSTALLED_STEPS = "installed_steps"
 
 log = logging.getLogger(__name__)
 
 
-def _backup_name(table: str) -> str:
-    return f"{table}_before_install"
-
-
 def _back_up(warehouse: Warehouse) -> None:
     """Keep the first backup for good: any later state is already partly derived."""
-    for table in SCHEMAS:
-        if _backup_name(table) not in warehouse:
-            warehouse.write(_backup_name(table), warehouse.read(table))
+    warehouse.keep_once(BEFORE_INSTALL, *SCHEMAS)
 
 
 def _create_groups(warehouse: Warehouse) -> None:
@@ -87,9 +82,9 @@ def install_all_steps(
     """Back up, create groups and field, fill the groups, backport history and roll up.
 
     Each step is published together with the note that it is done, so calling again resumes with the
-    first open step. Naming a ``step`` runs that one alone: the next open one, or a finished one once
-    more. The backport is never repeated and never follows the roll-up. Nothing is written unless all
-    tables fit their schemas. Returns each tenant's figures as they stand afterwards.
+    first open step. Naming a ``step`` runs that one alone: the next open one, or a finished one
+    once more. The backport is never repeated and never follows the roll-up. Nothing is written
+    unless all tables fit their schemas. Returns each tenant's figures as they stand afterwards.
     """
     warehouse = open_warehouse(spark, source, output)
     steps = _steps_to_run(warehouse, step)
@@ -106,14 +101,14 @@ def forget_installation(warehouse: Warehouse) -> None:
     """Withdraw what only makes sense while the groups exist, so that one can install anew."""
     with warehouse.transaction():
         warehouse.drop(setup.UNIT_GROUP_MAP)
-        warehouse.drop(refresh.REFRESH_STATE)
+        refresh.forget_fingerprints(warehouse)
         warehouse.note(INSTALLED_STEPS, [])
 
 
 def restore_backup(spark: SparkSession, source: Target, output: str | None = None) -> DataFrame:
     """Put all twelve tables back as they were before the first installation; return the figures."""
     warehouse = open_warehouse(spark, source, output)
-    backups = {table: warehouse.read(_backup_name(table)) for table in SCHEMAS}
+    backups = {table: warehouse.kept(BEFORE_INSTALL, table) for table in SCHEMAS}
     with warehouse.transaction():
         for table, rows in backups.items():
             warehouse.write_table(table, rows)

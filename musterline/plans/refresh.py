@@ -13,6 +13,7 @@ from musterline.functions.hashing import EMPTY_FINGERPRINT
 from musterline.keys import PERSON, TENANT
 from musterline.operators import fingerprints
 from musterline.operators.groups import attendance_groups, rollup_groups
+from musterline.operators.joins import union_all
 from musterline.operators.secondary import secondary_group_names
 from musterline.operators.statuses import unit_statuses
 from musterline.plans.memberships import refill_groups
@@ -21,7 +22,6 @@ from musterline.sources.scratch import materialize
 from musterline.sources.tables import Tables
 from musterline.sources.warehouse import Target, Warehouse, open_warehouse
 
-REFRESH_STATE = "refresh_state"
 REFRESH_LOG = "refresh_log"
 
 log = logging.getLogger(__name__)
@@ -63,6 +63,11 @@ class _Job:
     signal: Callable[[Tables], DataFrame]
     inputs: Callable[[Tables], DataFrame]
 
+    @property
+    def state_table(self) -> str:
+        """Where each tenant's fingerprint from the job's last success is kept."""
+        return f"refresh_state_{self.name}"
+
 
 JOBS = (
     _Job("members", refill_groups, _people_with_secondary_units, _membership_inputs),
@@ -87,43 +92,56 @@ def refresh(
     whether it ``ran`` and for what ``reason``; the runs are also added to ``refresh_log``.
     """
     warehouse = open_warehouse(spark, source, output)
-    tenants = (warehouse.tables().person if tenants is None else tenants).select(TENANT).distinct()
-    members, rollup = (_run_where_changed(warehouse, job, tenants, thorough) for job in JOBS)
-    return members.unionByName(rollup).select(
-        "tenant_id", "job", F.col("reason").isNotNull().alias("ran"), "reason"
+    tenants = warehouse.tables().person if tenants is None else tenants
+    decisions = [_run_where_changed(warehouse, job, tenants, thorough) for job in JOBS]
+    return (
+        union_all(*decisions)
+        .where("is_wanted")
+        .select("tenant_id", "job", F.col("reason").isNotNull().alias("ran"), "reason")
     )
 
 
-def _decide(warehouse: Warehouse, job: str, watched: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Each tenant's current fingerprint and the ``reason`` to run, null if there is none."""
-    current = tenants.join(watched, TENANT, "left").select(
-        "tenant_id",
-        F.lit(job).alias("job"),
-        F.coalesce("fingerprint", F.lit(EMPTY_FINGERPRINT)).alias("fingerprint"),
+def forget_fingerprints(warehouse: Warehouse) -> None:
+    """Have the next refresh run both jobs for every tenant."""
+    with warehouse.transaction():
+        for job in JOBS:
+            warehouse.drop(job.state_table)
+
+
+def _decide(tenants: DataFrame, watched: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Per tenant, the ``reason`` to run, if there is one, and the ``fingerprint`` to store then."""
+    state = watched.where("false") if state is None else state
+    facts = union_all(
+        tenants.select("tenant_id", F.lit(True).alias("is_wanted")).distinct(),
+        watched.select("tenant_id", F.col("fingerprint").alias("current")),
+        state.select("tenant_id", F.col("fingerprint").alias("stored")),
+    )
+    is_wanted, stored = F.max("is_wanted"), F.max("stored")
+    current = F.when(is_wanted, F.coalesce(F.max("current"), F.lit(EMPTY_FINGERPRINT)))
+    reason = F.when(is_wanted & stored.isNull(), "no_state").when(stored != current, "changed")
+    return facts.groupBy(TENANT).agg(
+        is_wanted.alias("is_wanted"),
+        reason.alias("reason"),
+        F.coalesce(current, stored).alias("fingerprint"),
     )
-    if REFRESH_STATE not in warehouse:
-        return current.withColumn("reason", F.lit("no_state"))
-    state = warehouse.read(REFRESH_STATE).where(F.col("job") == job)
-    stored = state.select("tenant_id", F.col("fingerprint").alias("stored"))
-    reason = F.when(F.isnull("stored"), "no_state")
-    reason = reason.when(F.col("stored") != F.col("fingerprint"), "changed")
-    return current.join(stored, TENANT, "left").select(*current.columns, reason.alias("reason"))
 
 
 def _run_where_changed(
     warehouse: Warehouse, job: _Job, tenants: DataFrame, thorough: bool
 ) -> DataFrame:
     watched = (job.inputs if thorough else job.signal)(warehouse.tables())
-    decisions = materialize(_decide(warehouse, job.name, watched, tenants))
-    due = decisions.where(F.col("reason").isNotNull())
+    decisions = materialize(_decide(tenants, watched, warehouse.find(job.state_table)))
+    decisions = decisions.withColumn("job", F.lit(job.name))
+    due = decisions.where(F.col("reason").isNotNull()).drop("is_wanted")
     reasons = dict(due.groupBy("reason").count().collect())
     if not reasons:
         log.info("%s: nothing has changed", job.name)
         return decisions
     # One commit holds the new rows and their fingerprints, so a stopped job stays due.
     with warehouse.transaction():
-        warehouse.replace(REFRESH_STATE, due.drop("reason"), ["tenant_id", "job"])
+        warehouse.write(job.state_table, decisions.select("tenant_id", "fingerprint").dropna())
         warehouse.append(REFRESH_LOG, due.withColumn("started_at", F.current_timestamp()))
-        job.run(warehouse, due)
+        # On their own, the few tenants that are usually due are small enough to broadcast.
+        job.run(warehouse, materialize(due.select(TENANT)))
     log.info("%s: regenerated tenants, by reason: %s", job.name, reasons)
     return decisions

@@ -6,33 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.keys import DAY, MARK, MEETING, UNIT_DAY, UNIT_LEVEL
+from musterline.operators.groups import rollup_groups
 from musterline.operators.headcounts import estimated_headcounts
 from musterline.operators.joins import add_up
-from musterline.operators.registers import merge, pack
+from musterline.operators.marks import distinct_marks
+from musterline.operators.registers import merge, pack, registers_of
 from musterline.operators.rollup import rollup_registers, unit_marks
-from musterline.plans.safety_copies import PROTECTED, keep_copies, safety_copy
+from musterline.plans.safety_copies import BEFORE_ROLLUP, PROTECTED
 from musterline.sources.scratch import materialize
 from musterline.sources.warehouse import GROUP_MARKS, UNIT_MARKS, Target, Warehouse, open_warehouse
 
 # The note that says the stored unit marks are derived, no longer entered by hand.
 ROLLED_UP = "rolled_up"
+# The note that names the folders of group marks that are known to hold no repeats.
+WITHOUT_REPEATS = "group_marks_without_repeats"
 
 
-def _take_over_group_marks(warehouse: Warehouse) -> None:
-    """Complete the stored attendance table. Only the first run has to write the group marks."""
-    if GROUP_MARKS not in warehouse:
-        warehouse.write(GROUP_MARKS, warehouse.read(GROUP_MARKS).distinct())
+def _drop_repeated_group_marks(warehouse: Warehouse) -> None:
+    """Store each group mark once. Later runs have nothing to write until these marks change."""
+    clean_folders = warehouse.notes.get(WITHOUT_REPEATS)
+    if GROUP_MARKS not in warehouse or warehouse.folders(GROUP_MARKS) != clean_folders:
+        warehouse.write(GROUP_MARKS, distinct_marks(warehouse.read(GROUP_MARKS)))
+        warehouse.note(WITHOUT_REPEATS, warehouse.folders(GROUP_MARKS))
 
 
 def derive_unit_tables(warehouse: Warehouse, tenants: DataFrame | None = None) -> None:
     """Replace the unit marks and unit headcounts, of the listed tenants or of all."""
-    tables = warehouse.tables().of_tenants(tenants)
+    marks, tables = warehouse.read(GROUP_MARKS), warehouse.tables().of_tenants(tenants)
     with warehouse.transaction():
-        keep_copies(warehouse, *PROTECTED)
+        warehouse.keep_once(BEFORE_ROLLUP, *PROTECTED)
         # The marks are read once; the roll-up and both halves of the estimate share this form.
-        registers = materialize(
-            merge(rollup_registers(tables), *MEETING, "is_attendance_group").drop("absent")
-        )
+        packed = registers_of(marks, rollup_groups(tables), scope=tenants).drop("absent")
+        registers = materialize(merge(packed, *MEETING, "is_attendance_group"))
         warehouse.replace_tenants(UNIT_MARKS, unit_marks(registers), tenants)
         headcounts = estimated_headcounts(registers, tables.person, tables.group_headcount)
         warehouse.replace_tenants("unit_headcount", headcounts, tenants)
@@ -50,8 +55,8 @@ def regenerate_unit_attendance(
     warehouse = open_warehouse(spark, source, output)
     registers = rollup_registers(warehouse.tables())
     with warehouse.transaction():
-        keep_copies(warehouse, "attendance")
-        _take_over_group_marks(warehouse)
+        warehouse.keep_once(BEFORE_ROLLUP, "attendance")
+        _drop_repeated_group_marks(warehouse)
         warehouse.write(UNIT_MARKS, unit_marks(registers))
         warehouse.note(ROLLED_UP, True)
     return warehouse.read("attendance").select(*MARK, "present", "checkin_id")
@@ -67,8 +72,10 @@ def regenerate_unit_headcounts(
     """
     warehouse = open_warehouse(spark, source, output)
     with warehouse.transaction():
+        if GROUP_MARKS not in warehouse:
+            # Written once, these serve both the new attendance table and the safety copy.
+            warehouse.write(GROUP_MARKS, warehouse.read(GROUP_MARKS))
         derive_unit_tables(warehouse)
-        _take_over_group_marks(warehouse)
     return warehouse.read("unit_headcount").select(*UNIT_DAY, "headcount")
 
 
@@ -80,8 +87,8 @@ def undo_rollup(spark: SparkSession, source: Target, output: str | None = None)
     """
     warehouse = open_warehouse(spark, source, output)
     derived = warehouse.read(UNIT_MARKS)
-    marks = safety_copy(warehouse, "attendance").where(F.col("group_id") == UNIT_LEVEL)
-    headcounts = safety_copy(warehouse, "unit_headcount")
+    marks = warehouse.kept(BEFORE_ROLLUP, "attendance").where(F.col("group_id") == UNIT_LEVEL)
+    headcounts = warehouse.kept(BEFORE_ROLLUP, "unit_headcount")
     with warehouse.transaction():
         warehouse.write(UNIT_MARKS, marks)
         warehouse.write("unit_headcount", headcounts)

@@ -5,43 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterline.errors import JobRefused
 from musterline.keys import DAY
 from musterline.operators.joins import union_all
-from musterline.sources.warehouse import Target, Warehouse, open_warehouse
+from musterline.sources.warehouse import Target, open_warehouse
 
+BEFORE_ROLLUP = "before_rollup"
 # The tables that the roll-up overwrites, each with the column that its copy is checked by.
 PROTECTED = {"attendance": "present", "unit_headcount": "headcount"}
 
 
-def _copy_name(table: str) -> str:
-    return f"{table}_before_rollup"
-
-
-def keep_copies(warehouse: Warehouse, *tables: str) -> None:
-    """Copy each table unless a copy exists. Only a published copy, hence a whole one, counts."""
-    with warehouse.transaction():
-        for table in tables:
-            if _copy_name(table) not in warehouse:
-                warehouse.write(_copy_name(table), warehouse.read(table))
-
-
-def safety_copy(warehouse: Warehouse, table: str) -> DataFrame:
-    """The kept copy of a table."""
-    if _copy_name(table) not in warehouse:
-        raise JobRefused(f"there is no safety copy of {table} in {warehouse.folder}")
-    return warehouse.read(_copy_name(table))
-
-
 def keep_safety_copies(spark: SparkSession, source: Target, output: str | None = None) -> DataFrame:
     """Copy ``attendance`` and ``unit_headcount`` once; later calls leave the first copies alone.
 
     Returns the copies' row counts and value sums per table, tenant and day.
     """
     warehouse = open_warehouse(spark, source, output)
-    keep_copies(warehouse, *PROTECTED)
+    warehouse.keep_once(BEFORE_ROLLUP, *PROTECTED)
     figures = [
-        safety_copy(warehouse, table)
+        warehouse.kept(BEFORE_ROLLUP, table)
         .groupBy(DAY)
         .agg(F.count("*").alias("row_count"), F.coalesce(F.sum(value), F.lit(0)).alias("value_sum"))
         .select(F.lit(table).alias("table_name"), "*")

@@ -16,7 +16,8 @@ merged AS (
     SELECT tenant_id, meet_date, person_id, group_key,
            CASE WHEN count(present) = count(*) THEN max(present) END AS present
     FROM (
-        SELECT tenant_id, meet_date, person_id, 'stored ' || group_id AS group_key, present FROM marks
+        SELECT tenant_id, meet_date, person_id, 'stored ' || group_id AS group_key, present
+        FROM marks
         UNION ALL
         SELECT tenant_id, meet_date, person_id, group_key, present
         FROM marks JOIN person USING (tenant_id, person_id) JOIN pairs USING (tenant_id, unit_id)

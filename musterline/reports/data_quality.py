@@ -59,8 +59,8 @@ def marking_delays(spark: SparkSession, source: Source) -> DataFrame:
 def unlisted_attenders(spark: SparkSession, source: Source) -> DataFrame:
     """People marked present in an attendance group that does not list them as members.
 
-    If they are ``eligible``, the list is merely stale and the next refill adds them. Otherwise their
-    own record needs attention first.
+    If they are ``eligible``, the list is merely stale and the next refill adds them. Otherwise
+    their own record needs attention first.
     """
     tables = open_tables(spark, source)
     presence = merge(presence_in(tables.attendance, attendance_groups(tables)), *MEETING)

@@ -63,9 +63,8 @@ def low_attendance_report(
         .agg(F.count("*").alias("days_marked"), F.sum("present").alias("days_attended"))
         .where(attended * 100 < marked * below_percent)
         .join(eligible_people(tables), PERSON)
-        .select(
-            *PERSON, "unit_id", marked, attended, (attended * 100 / marked).alias("attendance_percent")
-        )
+        .select(*PERSON, "unit_id", marked, attended)
+        .withColumn("attendance_percent", attended * 100 / marked)
     )
 
 

@@ -49,8 +49,8 @@ def group_overlap(spark: SparkSession, source: Source) -> DataFrame:
         key = ["tenant_id", f"group_{side}"]
         overlaps = lookup_join(overlaps, visits.toDF(*key, f"visits_{side}"), key, salts=2)
     either = F.col("visits_a") + F.col("visits_b") - F.col("double_visits")
-    overlap = F.col("double_visits") / either
-    return overlaps.select(*pair, "double_visits", "people", "shared_days", overlap.alias("overlap"))
+    overlap = (F.col("double_visits") / either).alias("overlap")
+    return overlaps.select(*pair, "double_visits", "people", "shared_days", overlap)
 
 
 def _shared_days(presence: DataFrame) -> DataFrame:

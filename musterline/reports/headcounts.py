@@ -12,7 +12,8 @@ from musterline.operators import headcounts
 from musterline.operators.groups import attendance_groups
 from musterline.operators.joins import add_up, lookup_join, union_all
 from musterline.operators.registers import merge
-from musterline.operators.rollup import rollup_presence, tenant_periods
+from musterline.operators.rollup import rollup_presence
+from musterline.sources.scratch import materialize
 from musterline.sources.tables import Source, open_tables
 
 
@@ -82,15 +83,15 @@ def incomplete_meetings(spark: SparkSession, source: Source) -> DataFrame:
     counts = tables.group_headcount.where(F.col("headcount").isNotNull())
     counted = counts.select(*GROUP, F.col("meet_date").alias("counted"))
     # A group's sets of dates are no larger than the calendar, however many marks it has.
-    diaries = (
+    diaries = materialize(
         union_all(marked.distinct(), counted)
         .groupBy(GROUP)
         .agg(F.collect_set("marked").alias("marked"), F.collect_set("counted").alias("counted"))
-        .join(groups, GROUP)
     )
+    last_days = diaries.groupBy(TENANT).agg(F.max(F.array_max("marked")).alias("last_day"))
     date = F.col("meet_date")
     return (
-        lookup_join(diaries, tenant_periods(tables.attendance), TENANT)
+        lookup_join(diaries.join(groups, GROUP), last_days, TENANT)
         .withColumn("meet_date", F.explode(F.sequence(F.array_min("marked"), "last_day")))
         .where(is_recording_day("recording_days", date))
         .select(

@@ -64,7 +64,7 @@ def _members_with(tables: Tables, status_column: str) -> DataFrame:
 
 
 def marking_sheets(spark: SparkSession, source: Source) -> DataFrame:
-    """Each attendance group's list for the marker: by rank of status, likeliest first, then name."""
+    """Each attendance group's marking list: by rank of status, likeliest first, then by name."""
     tables = open_tables(spark, source)
     rows = (
         _members_with(tables, "sort_rank")

@@ -11,7 +11,6 @@ from musterline.keys import (
     DAY,
     GROUP,
     GROUP_NAME,
-    MARK,
     MEETING,
     PERSON,
     PERSON_DAY,
@@ -19,37 +18,42 @@ from musterline.keys import (
     UNIT_DAY,
     UNIT_LEVEL,
 )
-from musterline.operators.groups import (
-    attendance_groups,
-    attendance_groups_and,
-    named_units,
-    rollup_groups,
-)
+from musterline.operators.groups import attendance_groups_and, named_units, rollup_groups
 from musterline.operators.headcounts import estimated_headcounts
-from musterline.operators.joins import lookup_join, union_all
+from musterline.operators.joins import lookup_join
 from musterline.operators.registers import (
     PERSON_IN_BLOCK,
     WORDS,
     by_person,
+    join_packed,
     merge,
     pack,
     registers_of,
     unpack,
     with_residents,
 )
-from musterline.operators.rollup import rollup_presence, rollup_registers
+from musterline.operators.rollup import rollup_presence
+from musterline.sources.scratch import materialize
 from musterline.sources.tables import Source, Tables, open_tables
 
 
-def _stored_beside_derived(tables: Tables) -> DataFrame:
+def _unit_and_rollup_registers(tables: Tables) -> DataFrame:
+    """The registers of the units and the rolled-up groups, with ``group_name``, from one scan."""
+    groups = rollup_groups(tables, "group_name")
+    return join_packed(pack(tables.attendance), groups, GROUP, "left").where(
+        (F.col("group_id") == UNIT_LEVEL) | F.col("is_attendance_group").isNotNull()
+    )
+
+
+def _stored_beside_derived(registers: DataFrame) -> DataFrame:
     """Per day and block, the words of the roll-up next to those of the ``stored_`` unit marks."""
-    stored = {word: f"stored_{word}" for word in WORDS}
-    on_units = pack(tables.attendance.where(F.col("group_id") == UNIT_LEVEL))
-    return (
-        union_all(rollup_registers(tables), on_units.withColumnsRenamed(stored))
-        .groupBy(*DAY, "person_block")
-        .agg(*bitsets.merged(*WORDS, *stored.values()))
-        .fillna(0)
+    on_unit = F.col("group_id") == UNIT_LEVEL
+    return registers.groupBy(*DAY, "person_block").agg(
+        *(
+            F.bit_or(F.when(side, F.col(word)).otherwise(0)).alias(prefix + word)
+            for prefix, side in (("", ~on_unit), ("stored_", on_unit))
+            for word in WORDS
+        )
     )
 
 
@@ -64,7 +68,7 @@ def rollup_drift(spark: SparkSession, source: Source) -> DataFrame:
     )
     in_both = F.bit_count(bitsets.both("marked", "stored_marked"))
     return (
-        _stored_beside_derived(open_tables(spark, source))
+        _stored_beside_derived(_unit_and_rollup_registers(open_tables(spark, source)))
         .groupBy(DAY)
         .agg(
             F.sum(agreeing).alias("agreeing"),
@@ -93,12 +97,13 @@ def migration_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     in a group of their unit without meeting an undecided mark, which would swallow it.
     """
     tables = open_tables(spark, source)
-    blocks = _stored_beside_derived(tables).select(
+    registers = materialize(merge(_unit_and_rollup_registers(tables), *MEETING, "group_name"))
+    blocks = _stored_beside_derived(registers).select(
         *DAY, "person_block", bitsets.without("stored_present", "present").alias("at_risk")
     )
-    undecided = tables.attendance.where(F.col("present").isNull()).select(MARK).distinct()
+    undecided = registers.withColumn("undecided", bitsets.without("marked", "present", "absent"))
     swallowing = (
-        lookup_join(undecided, attendance_groups(tables, "group_name"), GROUP)
+        unpack(undecided, "undecided")
         .groupBy(*PERSON_DAY, "group_name")
         .agg(F.count("*").alias("undecided_groups"))
     )
@@ -171,9 +176,10 @@ def unit_headcount_reconciliation(spark: SparkSession, source: Source) -> DataFr
     stored = tables.unit_headcount.groupBy(UNIT_DAY).agg(
         F.max("headcount").cast("bigint").alias("stored_count"), F.lit(True).alias("is_stored")
     )
-    estimated = estimated_headcounts(
-        rollup_presence(tables), tables.person, tables.group_headcount
-    ).select(*UNIT_DAY, F.col("headcount").alias("estimated_count"), F.lit(True).alias("is_estimated"))
+    estimates = estimated_headcounts(rollup_presence(tables), tables.person, tables.group_headcount)
+    estimated = estimates.select(
+        *UNIT_DAY, F.col("headcount").alias("estimated_count"), F.lit(True).alias("is_estimated")
+    )
     outcome = (
         F.when(F.isnull("is_estimated"), "lost")
         .when(F.isnull("is_stored"), "new")

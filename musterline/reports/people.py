@@ -72,7 +72,7 @@ def suggest_secondary_units(
 ) -> DataFrame:
     """Secondary units to propose for eligible people who routinely attend another unit.
 
-    They were there on at least ``min_days`` days, and on ``min_share`` of the days they came at all.
+    They were there on at least ``min_days`` days, and on ``min_share`` of all the days they came.
     """
     tables = open_tables(spark, source)
     presence = presence_in(tables.attendance, attendance_groups(tables, "group_name"))

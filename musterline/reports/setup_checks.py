@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterline.functions import bitsets
-from musterline.keys import CATEGORY, GROUP, GROUP_NAME, MEETING, OPTION, UNIT_LEVEL
+from musterline.keys import CATEGORY, GROUP, GROUP_NAME, MEETING, OPTION
 from musterline.operators.groups import (
     attendance_categories,
     group_name_for,
@@ -17,9 +16,10 @@ from musterline.operators.groups import (
     unit_group_map,
 )
 from musterline.operators.joins import add_up, lookup_join, union_all
-from musterline.operators.registers import BLOCK, merge, pack, rosters, unpack
+from musterline.operators.registers import merge, pack, unpack, with_unknowns
 from musterline.operators.secondary import in_secondary_field, secondary_fields
 from musterline.operators.statuses import member_statuses, person_statuses
+from musterline.sources.scratch import materialize
 from musterline.sources.tables import Source, Tables, open_tables
 
 
@@ -166,18 +166,13 @@ def _stray_rows(tables: Tables, link: str, target: DataFrame) -> DataFrame:
 
 def _stray_marks(tables: Tables) -> list[DataFrame]:
     """The same for both links of ``attendance``, which is only ever joined in packed form."""
-    registers = merge(pack(tables.attendance), *MEETING).select(*MEETING, "person_block", "marked")
-    strangers = registers.join(rosters(tables.person), BLOCK, "left").withColumn(
-        "marked", bitsets.without("marked", "roster")
+    packed = pack(tables.attendance).drop("present", "absent")
+    registers = with_unknowns(merge(packed, *MEETING), tables)
+    suspects = materialize(registers.where(F.col("is_stray") | (F.col("strangers") != 0)))
+    of_people = unpack(suspects, "strangers").select(
+        "tenant_id", F.lit("attendance.person_id"), "person_id", F.lit(1)
     )
-    in_groups = registers.where(F.col("group_id") != UNIT_LEVEL)
-    homeless = lookup_join(in_groups, tables.grp.select(GROUP), GROUP, "anti")
-    columns = ["tenant_id", "link", "id", "rows"]
-    return [
-        unpack(strangers, "marked")
-        .select("tenant_id", F.lit("attendance.person_id"), "person_id", F.lit(1))
-        .toDF(*columns),
-        homeless.select(
-            "tenant_id", F.lit("attendance.group_id"), "group_id", F.bit_count("marked")
-        ).toDF(*columns),
-    ]
+    of_groups = suspects.where("is_stray").select(
+        "tenant_id", F.lit("attendance.group_id"), "group_id", F.bit_count("marked")
+    )
+    return [rows.toDF("tenant_id", "link", "id", "rows") for rows in (of_people, of_groups)]

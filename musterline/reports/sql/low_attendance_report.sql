@@ -1,4 +1,5 @@
-SELECT tenant_id, person_id, unit_id, count(*) AS days_marked, sum(present)::BIGINT AS days_attended,
+SELECT tenant_id, person_id, unit_id, count(*) AS days_marked,
+       sum(present)::BIGINT AS days_attended,
        100 * sum(present) / count(*) AS attendance_percent
 FROM person_days
 JOIN eligible_people USING (tenant_id, person_id)

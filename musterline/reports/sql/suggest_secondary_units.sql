@@ -15,4 +15,5 @@ FROM there
 JOIN anywhere USING (tenant_id, person_id)
 JOIN unit USING (tenant_id, unit_id)
 ANTI JOIN secondary_units USING (tenant_id, person_id, unit_id)
-WHERE recording_days > 0 AND unit_id <> home_id AND days_there >= 4 AND 4 * days_there >= days_anywhere
+WHERE recording_days > 0 AND unit_id <> home_id
+  AND days_there >= 4 AND 4 * days_there >= days_anywhere

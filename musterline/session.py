@@ -27,7 +27,9 @@ def build_session(
     Leave ``master`` unset under ``spark-submit``, which also supplies the cluster's sizes and
     ``spark.checkpoint.dir``.
     """
-    builder = SparkSession.builder.appName("musterline").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("musterline").config(map=SETTINGS)
+    if settings:
+        builder = builder.config(map=dict(settings))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

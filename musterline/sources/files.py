@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,10 +43,22 @@ def create_text(spark: SparkSession, location: str, text: str) -> bool:
     return not system.exists(path) and system.rename(draft, path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def make_application_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name under ``parent`` that goes when the application ends."""
     location = f"{parent}/musterline-{uuid.uuid4().hex}"
     system, path = _resolve(spark, location)
     system.mkdirs(path)
     system.deleteOnExit(path)
     return location
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name under ``parent`` that goes when the block ends."""
+    location = f"{parent}/{uuid.uuid4().hex}"
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        system.delete(path, True)

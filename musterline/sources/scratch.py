@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-_application_folder = functools.cache(files.make_temporary_folder)
+_application_folder = functools.cache(files.make_application_folder)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -31,13 +33,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_application_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
+def _via_folder(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result.
 
     This cuts the lineage like a checkpoint, but later plans also get column pruning and the
     result's true size, which decides whether it may be broadcast.
     """
+    return _via_folder(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for just a block, so that an endless stream leaves nothing behind."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with files.temporary_folder(spark, _application_folder(spark, _shared_folder(spark))) as folder:
+        yield _via_folder(rows, f"{folder}/rows")

@@ -1,9 +1,9 @@
 """Parquet tables in an output folder that change together or not at all.
 
 Plain Parquet cannot overwrite a table that is being read, nor two tables at once. So every write
-goes to a new folder, ``<table>/part=<n>-<token>``, and one small commit file, written last, lists
-the folders that make up each table. A job that stops early leaves only unlisted folders behind.
-Nothing is ever overwritten or deleted.
+goes to a new folder, ``<table>/rows/part=<n>/attempt=<token>``, and one small commit file, written
+last, lists the folders that make up each table. A job that stops early leaves only unlisted folders
+behind. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -19,25 +19,29 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from musterline.errors import ConcurrentChange, JobRefused
 from musterline.operators.joins import lookup_join, union_all
 from musterline.sources import files
 
-# A table that has gathered this many parts is written afresh: daily, at a change every ten minutes.
+# A table with more parts than this is written afresh: daily, at one change every ten minutes.
 MAX_PARTS = 144
 PARALLEL_WRITES = 8
 
 
 @dataclasses.dataclass(frozen=True)
 class _Listing:
-    """A table's entry in the commit file. Parts after the first replace older rows by ``key``."""
+    """A table's entry in the commit file.
 
-    schema: dict
-    partition_by: list[str]
-    parts: list[str]
-    key: list[str]
+    With a ``key``, each part after the first replaces older rows, whose key values it lists in a
+    twin folder under ``<home>/keys``.
+    """
+
+    home: str
+    types: dict[str, str]
+    partition_by: Sequence[str]
+    tokens: Sequence[str] = ()
+    key: Sequence[str] = ()
 
 
 class TableStore:
@@ -52,22 +56,22 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._listings
 
-    def folders(self, name: str) -> list[str]:
+    def folders(self, name: str, kind: str = "rows") -> list[str]:
         """The folders that make up a table, oldest first."""
-        return [f"{self.folder}/{name}/part={part}" for part in self._listings[name].parts]
+        base, tokens = self._base(name, kind), self._listings[name].tokens
+        return [f"{base}/part={part}/attempt={token}" for part, token in enumerate(tokens)]
 
     def find(self, name: str) -> DataFrame | None:
         """A table's current rows, or None. Later changes do not affect the returned DataFrame."""
         if name not in self:
             return None
-        key, folders = self._listings[name].key, self.folders(name)
-        rows = self._scan(name, folders)
+        columns, key = list(self._listings[name].types), list(self._listings[name].key)
+        rows = self._scan(name, "rows", columns)
         if key:
-            newest = self._scan(name, folders[1:]).groupBy(key).agg(F.max("part").alias("_newest"))
-            rows = lookup_join(rows, newest, key, "left", salts=2).where(
-                "_vacated IS NULL AND part = coalesce(_newest, part)"
-            )
-        return rows.select(self._schema(name).names)
+            replaced = self._scan(name, "keys", key, from_part=1)
+            newest = replaced.groupBy(key).agg(F.max("part").alias("newest_part"))
+            rows = lookup_join(rows, newest, key, "left").where("part = ifnull(newest_part, 0)")
+        return rows.select(columns)
 
     def read(self, name: str) -> DataFrame:
         """Like ``find``, for a table that must exist."""
@@ -78,11 +82,12 @@ class TableStore:
 
     def last_appended(self, name: str) -> DataFrame:
         """The rows of a table's latest append; all rows if that wrote the table afresh."""
-        return self._scan(name, self.folders(name)[-1:]).select(self._schema(name).names)
+        columns = list(self._listings[name].types)
+        return self._scan(name, "rows", columns, from_part=-1).select(columns)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table."""
-        self._add_part(name, rows, _Listing(rows.schema.jsonValue(), list(partition_by), [], []))
+        """Make ``rows`` the whole table, optionally with a subfolder per value of some columns."""
+        self._add_part(name, _Listing(name, dict(rows.dtypes), partition_by), rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. Columns that they lack are null."""
@@ -100,7 +105,6 @@ class TableStore:
 
         Rows with a key listed in ``vacate`` go too, even if nothing takes their place. Key columns
         must not be null. Only the change is written, so the cost does not grow with the table.
-        ``partition_by`` lays out a table that is new.
         """
         if name not in self and self.find(name) is None:
             self.write(name, rows, partition_by)
@@ -108,15 +112,20 @@ class TableStore:
         with self.transaction():
             if not self._can_grow(name, rows, key):
                 # No row is added yet: the union only widens the table to the new rows' types.
-                widened = union_all(self.read(name), rows.where(F.lit(False)))
-                self.write(name, widened, self._layout(name) or partition_by)
-            types = {field.name: field.dataType for field in self._schema(name)}
-            change = rows.select([F.col(column).cast(types[column]) for column in rows.columns])
-            if vacate is not None:
-                change = union_all(change, vacate.select(*key, F.lit(True).alias("_vacated")))
-            self._add_part(name, change, dataclasses.replace(self._listings[name], key=key))
+                self.write(name, union_all(self.read(name), rows.where("false")), partition_by)
+            listing = dataclasses.replace(self._listings[name], key=key)
+            typed = rows.select([F.col(it).cast(listing.types[it]) for it in rows.columns])
+            self._add_part(name, listing, typed, vacate)
             if len(self.folders(name)) > MAX_PARTS:
-                self.write(name, self.read(name), self._layout(name))
+                self.write(name, self.read(name), listing.partition_by)
+
+    def copy(self, name: str, copy_name: str) -> None:
+        """Keep a table as it is now. Files never change, so a stored table shares its own."""
+        with self.transaction():
+            if name in self:
+                self._listings = {**self._listings, copy_name: self._listings[name]}
+            else:
+                self.write(copy_name, self.read(name))
 
     def drop(self, name: str) -> None:
         """Stop listing a table, if it is there. Its files stay."""
@@ -153,38 +162,39 @@ class TableStore:
     def _can_grow(self, name: str, rows: DataFrame, key: list[str]) -> bool:
         """Whether ``rows`` can be one more part, or the table has to be written afresh first."""
         listing = self._listings.get(name)
-        if listing is None or (len(listing.parts) > 1 and listing.key != key):
+        if listing is None or (len(listing.tokens) > 1 and listing.key != key):
             return False
-        stored_types = {field.name: field.dataType.simpleString() for field in self._schema(name)}
-        return all(stored_types.get(column) == kind for column, kind in rows.dtypes)
-
-    def _layout(self, name: str) -> list[str]:
-        return self._listings[name].partition_by if name in self else []
+        return set(rows.dtypes) <= listing.types.items()
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._listings[name].schema)
+    def _base(self, name: str, kind: str) -> str:
+        return f"{self.folder}/{self._listings[name].home}/{kind}"
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        for folder in self._writes.keys() & folders:
+    def _scan(self, name: str, kind: str, columns: list[str], from_part: int = 0) -> DataFrame:
+        for folder in self._writes.keys() & self.folders(name):
             self._writes[folder].result()
-        schema = self._schema(name).add("_vacated", "boolean").add("part", "string")
-        return self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}").parquet(
-            *folders
+        fields = [f"`{column}` {self._listings[name].types[column]}" for column in columns]
+        return (
+            self.spark.read.schema(", ".join([*fields, "part int", "attempt string"]))
+            .option("basePath", self._base(name, kind))
+            .parquet(*self.folders(name, kind)[from_part:])
         )
 
-    def _add_part(self, name: str, rows: DataFrame, listing: _Listing) -> None:
-        parts = [*listing.parts, f"{len(listing.parts):04d}-{uuid.uuid4().hex}"]
-        if listing.partition_by:
-            # Few files per folder, while adaptive execution still splits a very large one.
-            rows = rows.hint("rebalance", *listing.partition_by)
-        save = inheritable_thread_target(self.spark)(
-            rows.write.partitionBy(listing.partition_by).parquet
-        )
+    def _add_part(
+        self, name: str, listing: _Listing, rows: DataFrame, vacate: DataFrame | None = None
+    ) -> None:
+        @inheritable_thread_target(self.spark)
+        def save(rows_folder: str, keys_folder: str) -> None:
+            rows.write.partitionBy(*listing.partition_by).parquet(rows_folder)
+            if listing.key:
+                written = self.spark.read.schema(rows.schema).parquet(rows_folder)
+                keys = (it.select(*listing.key) for it in (written, vacate) if it is not None)
+                union_all(*keys).distinct().write.parquet(keys_folder)
+
         with self.transaction():
-            grown = dataclasses.replace(listing, parts=parts)
+            grown = dataclasses.replace(listing, tokens=[*listing.tokens, uuid.uuid4().hex])
             self._listings = {**self._listings, name: grown}
             folder = self.folders(name)[-1]
-            self._writes[folder] = self._pool.submit(save, folder)
+            self._writes[folder] = self._pool.submit(save, folder, self.folders(name, "keys")[-1])
 
     def _load_last_commit(self) -> None:
         latest = files.last_match(self.spark, f"{self.folder}/_commits/*.json")

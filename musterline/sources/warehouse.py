@@ -7,7 +7,9 @@ import copy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterline.errors import JobRefused
 from musterline.keys import TENANT, UNIT_LEVEL
+from musterline.operators.joins import union_all
 from musterline.sources.schemas import SCHEMAS
 from musterline.sources.scratch import scratch_folder
 from musterline.sources.store import TableStore
@@ -24,6 +26,10 @@ def _half(attendance: DataFrame, name: str) -> DataFrame:
     return attendance.where(on_unit if name == UNIT_MARKS else ~on_unit)
 
 
+def _stored_names(table: str) -> tuple[str, ...]:
+    return (GROUP_MARKS, UNIT_MARKS) if table == "attendance" else (table,)
+
+
 class Warehouse(TableStore):
     """An output folder in which a table that no job has written yet is read from ``source``."""
 
@@ -60,7 +66,7 @@ class Warehouse(TableStore):
     def drop_table(self, name: str) -> None:
         """Give up the written version of one of the twelve tables, so that the source's shows."""
         with self.transaction():
-            for stored in (GROUP_MARKS, UNIT_MARKS) if name == "attendance" else (name,):
+            for stored in _stored_names(name):
                 self.drop(stored)
 
     def add_rows(self, name: str, rows: DataFrame) -> None:
@@ -74,6 +80,23 @@ class Warehouse(TableStore):
         else:
             self.replace(name, rows, TENANT, vacate=tenants)
 
+    def keep_once(self, label: str, *names: str) -> None:
+        """Copy tables to ``<table>_<label>``, except those that have such a copy already.
+
+        Only a published copy, and hence a whole one, counts as existing.
+        """
+        with self.transaction():
+            for stored in (stored for name in names for stored in _stored_names(name)):
+                if f"{stored}_{label}" not in self:
+                    self.copy(stored, f"{stored}_{label}")
+
+    def kept(self, label: str, name: str) -> DataFrame:
+        """The copy that ``keep_once`` made of a table."""
+        copies = [f"{stored}_{label}" for stored in _stored_names(name)]
+        if not all(it in self for it in copies):
+            raise JobRefused(f"there is no safety copy of {name} ({label}) in {self.folder}")
+        return union_all(*map(self.read, copies))
+
     def _declared_columns(self, name: str) -> DataFrame | None:
         rows = self.find(name)
         return None if rows is None else rows.select(SCHEMAS[name].names)

@@ -4,43 +4,39 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from musterline.keys import DAY
-from musterline.operators.registers import on_days
-from musterline.sources.scratch import scratch_folder
+from musterline.operators.joins import lookup_join
+from musterline.operators.registers import on_dates_of
+from musterline.sources.scratch import materialized, scratch_folder
 from musterline.sources.store import TableStore
 from musterline.sources.tables import Export
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives off the heap, and a batch uploads only its changes to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in the block keep state off the heap, unless the user chose a store."""
-    if spark.conf.get(STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_PROVIDER)
-
-
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[None]:
-    """Cache a batch for the block, since every use of it would otherwise update the state again."""
-    batch.persist()
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session leaves open."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
     try:
-        batch.count()
+        for key in open_keys:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        batch.unpersist()
+        for key in open_keys:
+            spark.conf.unset(key)
 
 
 class LiveTable(ABC):
@@ -69,14 +65,17 @@ class LiveTable(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Bring the store up to date. After a restart, the same batch may come a second time."""
+        """Bring the store up to date. After a restart, the same batch may come a second time.
+
+        Computing a batch updates the stream's state, so materialize it to use it more than once.
+        """
 
     def arriving(self, table: str) -> DataFrame:
         """A table of the export as a stream."""
         return self.export.stream(table, self.files_per_batch)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as '1 minute', or by default until none is left."""
+        """Look for new files at an interval such as '1 minute', or else until none is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes()
@@ -85,7 +84,7 @@ class LiveTable(ABC):
             .foreachBatch(lambda batch, _batch_id: self.apply(batch))
             .trigger(**trigger)
         )
-        with _state_on_disk(self.spark):
+        with _defaults(self.spark, STATE_SETTINGS):
             return writer.start()
 
     def run(self, every: str | None = None) -> DataFrame:
@@ -115,10 +114,12 @@ class LedgerTable(LiveTable):
     def apply(self, batch: DataFrame) -> None:
         store = self.store
         has_history = self.LEDGER in store
-        with store.transaction():
+        with ExitStack() as scratch, store.transaction():
             # In date order, Parquet statistics let later batches skip the dates they do not touch.
             store.append(self.LEDGER, self.condense(batch).sortWithinPartitions("meet_date"))
             ledger = store.read(self.LEDGER)
             if has_history:
-                ledger = on_days(ledger, store.last_appended(self.LEDGER).select(DAY).distinct())
+                touched = store.last_appended(self.LEDGER).select(DAY).distinct()
+                days = scratch.enter_context(materialized(touched))
+                ledger = lookup_join(on_dates_of(ledger, days), days, DAY, "semi")
             store.replace(self.name, self.derive(ledger), DAY)

@@ -9,8 +9,9 @@ from musterline.keys import PERSON
 from musterline.operators.joins import union_all
 from musterline.operators.memberships import placements
 from musterline.operators.secondary import secondary_choices
+from musterline.sources.scratch import materialized
 from musterline.sources.tables import Export
-from musterline.streaming.live_table import LiveTable, computed_once
+from musterline.streaming.live_table import LiveTable
 
 
 class LiveMemberships(LiveTable):
@@ -23,7 +24,7 @@ class LiveMemberships(LiveTable):
     name = "live_memberships"
 
     def changes(self) -> DataFrame:
-        # The batch's time, which a replay repeats, lets a person's later row supersede earlier ones.
+        # The batch's time, which a replay repeats, lets a person's newest row win.
         details = F.struct(F.current_timestamp(), "unit_id", "status_id", "created_at")
         people = self.arriving("person").select(*PERSON, details.alias("details"))
         values = self.export.replacing(custom_field_value=self.arriving("custom_field_value"))
@@ -37,17 +38,17 @@ class LiveMemberships(LiveTable):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        with computed_once(batch):
+        with materialized(batch) as people:
             affected = self.export.replacing(
-                person=batch.select(*PERSON, "details.*"),
-                custom_field_value=batch.select(*PERSON, F.inline("picks")),
+                person=people.select(*PERSON, "details.*"),
+                custom_field_value=people.select(*PERSON, F.inline("picks")),
             )
             rows = placements(affected).drop("status_id")
-            self.store.replace(self.name, rows, PERSON, vacate=batch)
+            self.store.replace(self.name, rows, PERSON, vacate=people)
 
 
 def stream_memberships(
     spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Put people into the attendance groups as soon as they or their secondary units are entered."""
+    """Put people into the attendance groups as soon as they or their secondary units arrive."""
     return LiveMemberships(spark, source, output).run(every)

@@ -10,8 +10,9 @@ from musterline.operators.groups import rollup_groups
 from musterline.operators.joins import lookup_join
 from musterline.operators.registers import merge, registers_of
 from musterline.operators.rollup import day_flags
+from musterline.sources.scratch import materialized
 from musterline.sources.tables import Export
-from musterline.streaming.live_table import LiveTable, computed_once
+from musterline.streaming.live_table import LiveTable
 
 
 class LiveRollup(LiveTable):
@@ -30,7 +31,7 @@ class LiveRollup(LiveTable):
 def stream_rollup_attendance(
     spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Roll marks up as they arrive: ``present`` turns 1 with a person's first presence of the day."""
+    """Roll marks up as they arrive: ``present`` turns 1 at a person's first presence of a day."""
     return LiveRollup(spark, source, output).run(every)
 
 
@@ -57,10 +58,10 @@ class LiveAbsenceAlerts(LiveTable):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        with computed_once(batch):
-            alerts = batch.where(F.col("days_missed") >= self.min_days)
+        with materialized(batch) as people:
+            alerts = people.where(F.col("days_missed") >= self.min_days)
             known = alerts.join(self.export.person, PERSON, "semi")
-            self.store.replace(self.name, known, PERSON, vacate=batch)
+            self.store.replace(self.name, known, PERSON, vacate=people)
 
 
 def stream_absence_alerts(

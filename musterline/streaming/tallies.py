@@ -111,5 +111,5 @@ class LiveRefreshWindows(LedgerTable):
 def stream_refresh_windows(
     spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Turn arriving marks into a ten-minute work list of the days whose roll-up needs refreshing."""
+    """Turn arriving marks into a ten-minute work list of the days whose roll-up is out of date."""
     return LiveRefreshWindows(spark, source, output).run(every)

@@ -14,7 +14,7 @@ from tests.support import Sample
 
 TENANTS = (1, -7, 2**40, 5, 6, 9)
 UNIT_NAMES = ("Early", "Early", "Late", "Caf\u00e9", "Noon", "", "Dusk", None)
-NEAR_NAMES = ("early attendance", " Late\t Attendance\n", "Cafe\u0301 Attendance", "DUSK Attendance")
+MISSPELT = ("early attendance", " Late\t Attendance\n", "Cafe\u0301 Attendance", "DUSK Attendance")
 PERSON_NAMES = ("Lee", "lee", "", None, "NULL", "\\N", "a\tb\\n\r\n", "\U0001f600", "\uff5e", " é ")
 LABELS = ("Member", "Leader", "Other Unit", "Regular", "Regular", "Guest", "", None)
 FIELD_NAMES = ("Secondary Units", "Secondary Units", "Secondary Units", "secondary units", None)
@@ -33,6 +33,7 @@ TIMES = (
 )
 SAVED_AT = (time(0), time(2, 30), time(9, 9, 59, 999999), time(9, 10), time(23, 59, 59))
 HEADS = (None, 0, 2, 5, 9, 14, 90, 2**31 - 1)
+REPEATING = ("custom_field_value", "membership", "attendance", "group_headcount", "unit_headcount")
 ROWS_PER_TENANT = {
     "unit": 6,
     "category": 9,
@@ -75,7 +76,7 @@ class _OddSample(Sample):
             self.category(category_id, pick(CATEGORY_NAMES), parent)
         exact = [f"{name} Attendance" for name in names[:4] if name is not None]
         for group_id in self.own("group"):
-            name = pick([*exact, *NEAR_NAMES, "Choir", None])
+            name = pick([*exact, *MISSPELT, "Choir", None])
             self.group(group_id, name, pick(MASKS), pick([0, 0, 0, 1, None]), self.link("category"))
         for status_id in self.own("status"):
             kind = pick(["person", "member"])
@@ -100,8 +101,10 @@ class _OddSample(Sample):
         pick, link = self.pick, self.link
         for group_id in {0, *(link("group", False) for _ in range(10))}:
             for person_id in {link("person", False) for _ in range(pick([1, 4, 20, 40]))}:
-                saved = datetime.combine(day + timedelta(pick([0, 0, 0, -1, 1, 70])), pick(SAVED_AT))
-                self.mark(person_id, group_id, pick([1, 1, 0, 0, None]), day, pick([None, 7]), saved)
+                delay = timedelta(pick([0, 0, 0, -1, 1, 70]))
+                saved = datetime.combine(day + delay, pick(SAVED_AT))
+                present = pick([1, 1, 0, 0, None])
+                self.mark(person_id, group_id, present, day, pick([None, 7]), saved)
         for _ in range(pick([0, 3, 12])):
             self.group_count(link("group", False), pick(HEADS), day)
             self.unit_count(link("unit", False), pick(HEADS), day)
@@ -124,7 +127,7 @@ def odd_sample(seed: int = 1) -> Sample:
         sample.remove(table, 6)
     for table in ("person", "unit"):
         sample.remove(table, 9)
-    for table in ("custom_field_value", "membership", "attendance", "group_headcount", "unit_headcount"):
+    for table in REPEATING:
         rows = sample.rows[table]
         rows += sample.random.choices(rows, k=len(rows) // 8) + rows[:1] * 50
         sample.random.shuffle(rows)

@@ -73,7 +73,8 @@ def test_likelihoods_beat_the_overall_rate(spark, request, export):
     rows = learn_attendance_likelihood(spark, folder).toPandas()
     learned = f"SELECT avg(present) FROM attendance_group_marks WHERE meet_date < '{CUTOFF}'"
     [(rate,)] = listed(ask(folder, learned))
-    assert ((rows.likelihood - rows.present) ** 2).mean() <= 0.8 * ((rate - rows.present) ** 2).mean()
+    error = ((rows.likelihood - rows.present) ** 2).mean()
+    assert error <= 0.8 * ((rate - rows.present) ** 2).mean()
 
 
 @pytest.mark.parametrize("export", EXPORTS)

@@ -38,7 +38,7 @@ def test_an_export_replaces_the_days_that_it_holds(spark, tmp_path, output):
 
 def test_every_text_survives_a_dump(spark, tmp_path, output):
     # Made-up names: every sequence of three awkward pieces.
-    pieces = ["", "\\", "\t", "\n", "\r", "N", "t", "n", '"', " ", "\ufeff", "\0", "e\u0301", "NULL"]
+    pieces = ["", *'\\\t\n\rNtn" \ufeff\0', "e\u0301", "NULL"]
     names = [None, *(a + b + c for a in pieces for b in pieces for c in pieces)]
     sample = Sample()
     for number, name in enumerate(names):

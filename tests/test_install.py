@@ -81,7 +81,8 @@ def test_teardown_is_whole_repeatable_and_keeps_its_record(spark, tmp_path, outp
     first = teardown_attendance_groups(spark, warehouse)
     assert listed(first.where("rows_kept > 0")) == [(1, "attendance", 2, 1, 1)]
     assert listed(teardown_attendance_groups(spark, warehouse)) == [(1, "attendance", 1, 0, 1)]
-    assert listed(warehouse.read(SENTENCES), "sentence") == [("Ann Lee was in Secondary Units: Late",)]
+    record = listed(warehouse.read(SENTENCES), "sentence")
+    assert record == [("Ann Lee was in Secondary Units: Late",)]
     assert UNIT_GROUP_MAP not in warehouse
 
 

@@ -82,12 +82,14 @@ def test_among_equal_labels_the_lowest_id_wins(spark, tmp_path):
 
 
 def test_a_status_map_in_the_rules_decides_the_stored_statuses(spark, tmp_path, output):
-    sample = two_services().status(22, "person", "Staff", rank=3).status(23, "person", "New", rank=4)
+    sample = two_services().status(22, "person", "Staff", rank=3)
+    sample.status(23, "person", "New", rank=4)
     rules = Rules(status_map=StatusMap({3: "Host"}, default="Guest"), other_status="Away")
     export = Export(spark, sample.person(103, EARLY, 22).write(tmp_path), rules)
     warehouse = open_warehouse(spark, export, output)
     early = regenerate_memberships(spark, warehouse).where(f"group_id = {EARLY_GROUP}")
-    assert listed(early, "person_id", "status_label") == [(ANN, "Guest"), (BEN, "Away"), (103, "Host")]
+    labels = listed(early, "person_id", "status_label")
+    assert labels == [(ANN, "Guest"), (BEN, "Away"), (103, "Host")]
     added = warehouse.tables().status_option.where("status_kind = 'member'")
     assert listed(added, "status_label") == [("Away",), ("Guest",), ("Host",)]
 

@@ -118,7 +118,8 @@ def test_the_overlap_of_someone_in_more_groups_than_a_tile_holds(spark, tmp_path
     for group_id in range(1, 20):
         sample.group(group_id, "Class")
         for number in range(0, 30, group_id % 3 + 1):
-            sample.mark(1, group_id, 1, week(number)).mark(group_id % 4 + 2, group_id, 1, week(number))
+            sample.mark(1, group_id, 1, week(number))
+            sample.mark(group_id % 4 + 2, group_id, 1, week(number))
     source = sample.write(tmp_path)
     expected = run_sql(source, library_statements()["group_overlap"])
     assert_same_table(group_links.group_overlap(spark, source), expected)

@@ -10,7 +10,7 @@ from musterline.plans.rollup import (
     regenerate_unit_headcounts,
     undo_rollup,
 )
-from musterline.plans.safety_copies import keep_safety_copies, safety_copy
+from musterline.plans.safety_copies import BEFORE_ROLLUP, keep_safety_copies
 from musterline.reports.headcounts import unit_headcount_explained
 from musterline.reports.migration import rollup_drift
 from musterline.sources.warehouse import GROUP_MARKS, open_warehouse
@@ -34,8 +34,8 @@ def test_every_unit_gets_its_attenders_plus_the_whole_days_extras(spark, tmp_pat
     sample = Sample().unit(1, "Dawn").unit(2, "Noon").unit(3, "Dusk")
     sample.group(11, "Dawn Attendance").group(12, "Noon Attendance").group(13, "Dusk Attendance")
     for unit_id, people in {1: 70, 2: 25, 3: 10}.items():
-        for number in range(people):
-            sample.person(unit_id * 100 + number, unit_id).mark(unit_id * 100 + number, 10 + unit_id)
+        for person_id in range(unit_id * 100, unit_id * 100 + people):
+            sample.person(person_id, unit_id).mark(person_id, 10 + unit_id)
     for visitor in (200, 201, 300):
         sample.mark(visitor, 11)
     sample.group_count(11, 80).group_count(12, 24).group_count(13, 15)
@@ -59,7 +59,8 @@ def test_presence_anywhere_wins_and_undecided_marks_are_absences(spark, tmp_path
 
 def test_the_rules_can_nominate_further_groups(spark, tmp_path):
     folder = two_services().group(13, "Youth", days=32).mark(BEN, 13).write(tmp_path)
-    marks = regenerate_unit_attendance(spark, Export(spark, folder, Rules(nominated_groups=("Youth",))))
+    export = Export(spark, folder, Rules(nominated_groups=("Youth",)))
+    marks = regenerate_unit_attendance(spark, export)
     assert listed(marks, "group_id", "present") == [(0, 1), (13, 1)]
 
 
@@ -74,7 +75,7 @@ def test_a_second_rollup_changes_nothing_and_undo_restores_the_input(spark, odd_
     assert bag(regenerate_unit_headcounts(spark, warehouse)) == estimates
     assert bag(warehouse.tables().attendance) == marks
     assert warehouse.folders(GROUP_MARKS) == folders
-    assert bag(safety_copy(warehouse, "attendance")) == bag(source.attendance)
+    assert bag(warehouse.kept(BEFORE_ROLLUP, "attendance")) == bag(source.attendance)
 
     undo_rollup(spark, warehouse)
     for table in ("attendance", "unit_headcount"):
@@ -99,7 +100,7 @@ def test_undo_needs_both_copies(spark, tmp_path, output):
 
 
 def test_the_first_whole_copy_is_the_one_that_is_kept(spark, tmp_path, output):
-    sources = [Sample().unit_count(EARLY, heads).write(tmp_path / str(heads)) for heads in (1, 2, 3)]
+    sources = [Sample().unit_count(EARLY, n).write(tmp_path / str(n)) for n in (1, 2, 3)]
     with stopped_at("unit_headcount_before_rollup"):
         keep_safety_copies(spark, sources[0], output)
     for source in sources[1:]:
