@@ -20,15 +20,8 @@ def loose_name(name: Column | str) -> Column:
     return F.trim(F.regexp_replace(composed_lower_case(name), "[ \t\n\r]+", " "))
 
 
-def escaped(text: Column) -> Column:
-    """Text with backslashes, tabs and line ends escaped, so that it fits one field of a line."""
-    for plain, written in {BACKSLASH: BACKSLASH * 2, **ESCAPES}.items():
-        text = F.replace(text, F.lit(plain), F.lit(written))
-    return text
-
-
 def unescaped(text: Column) -> Column:
-    """The inverse of ``escaped``."""
+    """A field of a dump with its escaped backslashes, tabs and line ends restored."""
 
     def with_control_characters(piece: Column) -> Column:
         for plain, written in ESCAPES.items():
@@ -46,9 +39,3 @@ def seconds_text(time: Column) -> Column:
     ``date_format`` would pass through the session's zone and move times in a daylight saving gap.
     """
     return F.substring_index(time.cast("string"), ".", 1)
-
-
-def microseconds_text(time: Column) -> Column:
-    """A zoneless time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
-    fraction = F.split_part(time.cast("string"), F.lit("."), F.lit(2))
-    return F.concat(seconds_text(time), F.lit("."), F.rpad(fraction, 6, "0"))

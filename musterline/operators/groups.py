@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from musterline.functions.text import loose_name
 from musterline.keys import CATEGORY, GROUP, GROUP_NAME, TENANT, UNIT
-from musterline.operators.joins import lookup_join
+from musterline.operators.joins import add_up, lookup_join
 from musterline.operators.numbering import with_new_ids
 from musterline.rules import Rules
 from musterline.sources.tables import Tables
@@ -46,24 +46,31 @@ def unit_group_map(tables: Tables) -> DataFrame:
     return pairs.select(*GROUP, "unit_id", "group_name")
 
 
+def name_uses(tables: Tables) -> DataFrame:
+    """Per group name, its numbers of ``groups``, of ``units`` and of ``unrecorded_units``."""
+    one = F.lit(1)
+    unrecorded = (F.zeroifnull("recording_days") == 0).cast("int").alias("unrecorded_units")
+    return add_up(
+        GROUP_NAME,
+        tables.grp.select(*GROUP_NAME, one.alias("groups")),
+        named_units(tables).select(*GROUP_NAME, one.alias("units"), unrecorded),
+    )
+
+
 def near_misses(tables: Tables) -> DataFrame:
-    """Every pair of a unit and a group whose name only comes close to its ``wanted_name``."""
-    taken = tables.grp.select(*GROUP_NAME, F.lit(True).alias("is_taken")).distinct()
-    units = (
-        named_units(tables)
-        .join(taken, GROUP_NAME, "left")
-        .select(
-            *UNIT,
-            loose_name("group_name").alias("loose_name"),
-            F.col("group_name").alias("wanted_name"),
-            F.col("is_taken").isNotNull().alias("unit_has_group"),
-        )
+    """Each group with every ``wanted_name`` of a unit's group that its own only comes close to."""
+    of_units = name_uses(tables).where(F.col("units") > 0)
+    wanted = of_units.select(
+        "tenant_id",
+        loose_name("group_name").alias("loose_name"),
+        F.col("group_name").alias("wanted_name"),
+        (F.col("groups") > 0).alias("unit_has_group"),
     )
     groups = tables.grp.select(*GROUP, "group_name", loose_name("group_name").alias("loose_name"))
     return (
-        groups.join(units, ["tenant_id", "loose_name"])
+        lookup_join(groups, wanted, ["tenant_id", "loose_name"])
         .where(F.col("group_name") != F.col("wanted_name"))
-        .select(*UNIT, "group_id", "group_name", "wanted_name", "unit_has_group")
+        .select(*GROUP, "group_name", "wanted_name", "unit_has_group")
     )
 
 

@@ -34,6 +34,9 @@ def derive_unit_tables(warehouse: Warehouse, tenants: DataFrame | None = None) -
     """Replace the unit marks and unit headcounts, of the listed tenants or of all."""
     marks, tables = warehouse.read(GROUP_MARKS), warehouse.tables().of_tenants(tenants)
     with warehouse.transaction():
+        if tenants is None and GROUP_MARKS not in warehouse:
+            # A full run stores the whole attendance table. The safety copy shares these files.
+            warehouse.write(GROUP_MARKS, marks)
         warehouse.keep_once(BEFORE_ROLLUP, *PROTECTED)
         # The marks are read once; the roll-up and both halves of the estimate share this form.
         packed = registers_of(marks, rollup_groups(tables), scope=tenants).drop("absent")
@@ -71,11 +74,7 @@ def regenerate_unit_headcounts(
     extras. Both tables are published together, and those from before the first run are kept.
     """
     warehouse = open_warehouse(spark, source, output)
-    with warehouse.transaction():
-        if GROUP_MARKS not in warehouse:
-            # Written once, these serve both the new attendance table and the safety copy.
-            warehouse.write(GROUP_MARKS, warehouse.read(GROUP_MARKS))
-        derive_unit_tables(warehouse)
+    derive_unit_tables(warehouse)
     return warehouse.read("unit_headcount").select(*UNIT_DAY, "headcount")
 
 

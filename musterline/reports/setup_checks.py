@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterline.keys import CATEGORY, GROUP, GROUP_NAME, MEETING, OPTION
+from musterline.keys import CATEGORY, GROUP, GROUP_NAME, MEETING, OPTION, UNIT
 from musterline.operators.groups import (
     attendance_categories,
     group_name_for,
     meets_on_rollup_days,
+    name_uses,
     named_units,
     near_misses,
     rollup_groups,
     unit_group_map,
 )
-from musterline.operators.joins import add_up, lookup_join, union_all
+from musterline.operators.joins import lookup_join, union_all
 from musterline.operators.registers import merge, pack, unpack, with_unknowns
 from musterline.operators.secondary import in_secondary_field, secondary_fields
 from musterline.operators.statuses import member_statuses, person_statuses
@@ -40,7 +41,11 @@ def near_miss_group_names(spark: SparkSession, source: Source) -> DataFrame:
     Renaming one to ``wanted_name`` before the setup keeps its history; ``unit_has_group`` warns
     that the name is already taken.
     """
-    return near_misses(open_tables(spark, source))
+    tables = open_tables(spark, source)
+    units = named_units(tables).select(*UNIT, F.col("group_name").alias("wanted_name"))
+    return lookup_join(near_misses(tables), units, ["tenant_id", "wanted_name"]).select(
+        *UNIT, "group_id", "group_name", "wanted_name", "unit_has_group"
+    )
 
 
 def check_setup(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,12 +68,7 @@ def _issues(rows: DataFrame, subject: str, **tests: Column) -> DataFrame:
 def _naming_issues(tables: Tables) -> list[DataFrame]:
     """Units, groups and options, each judged by how many units and groups share its name."""
     units = named_units(tables)
-    unrecorded = F.coalesce("recording_days", F.lit(0)) == 0
-    names = add_up(
-        GROUP_NAME,
-        units.select(*GROUP_NAME, F.lit(1).alias("units"), unrecorded.cast("int").alias("idle")),
-        tables.grp.select(*GROUP_NAME, F.lit(1).alias("groups")),
-    )
+    names = name_uses(tables)
     groups = lookup_join(
         tables.grp.select(*GROUP, "group_name", "category_id"),
         attendance_categories(tables).withColumn("is_filed", F.lit(True)),
@@ -86,14 +86,14 @@ def _naming_issues(tables: Tables) -> list[DataFrame]:
         _issues(
             units,
             "unit_id",
-            unit_without_group=~unrecorded & (F.col("groups") == 0),
+            unit_without_group=(F.col("recording_days") != 0) & (F.col("groups") == 0),
             unit_with_several_groups=F.col("groups") > 1,
         ),
         _issues(
             groups,
             "group_id",
             group_with_several_units=F.col("units") > 1,
-            group_of_unrecorded_unit=F.col("idle") > 0,
+            group_of_unrecorded_unit=F.col("unrecorded_units") > 0,
             group_without_unit=F.col("is_filed") & (F.col("units") == 0),
         ),
         _issues(options, "option_id", option_without_unit=F.col("units") == 0),

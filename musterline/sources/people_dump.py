@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from musterline.functions.text import escaped, microseconds_text, unescaped
+from musterline.functions.text import unescaped
 from musterline.sources.schemas import ID, SCHEMAS, TEXT, TIME
 
 NULL = "\\N"
@@ -18,20 +18,6 @@ PATTERNS = {ID: r"\A-?\d+\z", TIME: r"\A[+-]?\d{4,6}-\d\d-\d\d \d\d:\d\d:\d\d(\.
 FIELDS = SCHEMAS["person"].fields
 
 
-def _written(field: StructField) -> Column:
-    value = F.col(field.name)
-    if field.dataType == TEXT:
-        value = escaped(value)
-    elif field.dataType == TIME:
-        value = microseconds_text(value)
-    return F.coalesce(value.cast("string"), F.lit(NULL))
-
-
-def write_people_dump(person: DataFrame, folder: str) -> None:
-    """Write people as a dump, for instance to load them back into a database."""
-    person.select(F.concat_ws("\t", *map(_written, FIELDS))).write.text(folder, lineSep="\n")
-
-
 def _parsed(cell: Column, field: StructField) -> Column:
     """A cell's value; null both for the null marker and for what cannot be read."""
     if field.dataType == TEXT:

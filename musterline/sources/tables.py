@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +80,9 @@ class Export(Tables):
     def _read(self, name: str) -> DataFrame | None:
         if not files.exists(self.spark, self.location(name)):
             return None
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        # Spark moves the columns that a table's folders are partitioned by to the end.
+        return rows if rows.columns == SCHEMAS[name].names else rows.select(SCHEMAS[name].names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream: every file added to its folder is more input."""
@@ -94,22 +94,19 @@ class Export(Tables):
         # As a glob, the location may be a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
-    def check_columns(self) -> None:
-        """Fail unless the tables that are there have their declared columns and types.
+    def checked(self) -> Tables:
+        """The same tables, each failing on first use unless it has its declared columns and types.
 
         A declared schema alone would read a missing column as nulls.
         """
 
-        @inheritable_thread_target(self.spark)
-        def misfits_of(name: str) -> list[str]:
-            if not files.exists(self.spark, self.location(name)):
-                return []
-            return misfits(name, self.spark.read.parquet(self.location(name)).schema)
+        def find(name: str) -> DataFrame | None:
+            if name in self:
+                if problems := misfits(name, self.spark.read.parquet(self.location(name)).schema):
+                    raise ExportMisfit("; ".join(problems))
+            return self.find(name)
 
-        with ThreadPoolExecutor(len(SCHEMAS)) as pool:
-            problems = [problem for found in pool.map(misfits_of, SCHEMAS) for problem in found]
-        if problems:
-            raise ExportMisfit("; ".join(problems))
+        return Tables(find, self.rules)
 
 
 # What a report reads: the folder of an export, or any set of tables.

@@ -107,7 +107,7 @@ Target = Source | Warehouse
 
 
 def open_warehouse(spark: SparkSession, source: Target, output: str | None = None) -> Warehouse:
-    """Open the folder ``output`` over a source whose columns fit their declared schemas.
+    """Open the folder ``output`` over a source, whose tables are checked as they are used.
 
     Without an output folder, the job is a rehearsal: it does all its work in a scratch folder that
     goes when the application ends.
@@ -118,5 +118,5 @@ def open_warehouse(spark: SparkSession, source: Target, output: str | None = Non
         return source
     tables = open_tables(spark, source)
     if isinstance(tables, Export):
-        tables.check_columns()
+        tables = tables.checked()
     return Warehouse(spark, output or scratch_folder(spark), tables)

@@ -1,8 +1,9 @@
 """Plain SQL statements of what the queries return, which the tests hold them to.
 
-Each lies in the ``sql`` folder beside its query and is named after it. They are written for DuckDB,
-over views named after the tables, and may use the terms that ``terms.sql`` defines. They are meant
-to be obviously right rather than fast, and no job runs them.
+Each lies in the ``sql`` folder beside its query and is named after it. Where a result has open
+values, such as new ids or estimates, ``sql/partial`` states the rest of it. All are written for
+DuckDB, over views named after the tables, and may use the terms that ``terms.sql`` defines. They
+are meant to be obviously right rather than fast, and no job runs them.
 """
 
 from __future__ import annotations
@@ -12,21 +13,30 @@ from importlib import resources
 PACKAGES = ("musterline.plans", "musterline.reports", "musterline.streaming")
 
 
+def _text(package: str, file: str) -> str:
+    return (resources.files(package) / file).read_text(encoding="utf-8")
+
+
 def with_terms(statement: str) -> str:
     """A statement made complete by the shared terms."""
-    terms = resources.files("musterline").joinpath("terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{statement}\n)"
+    return f"{_text('musterline', 'terms.sql')}SELECT * FROM (\n{statement}\n)"
 
 
 def statements_in(package: str) -> dict[str, str]:
-    """The complete statements of one package's queries, by query name."""
-    files = resources.files(package).joinpath("sql").iterdir()
+    """The statements of one package's queries, by query name."""
+    files = sorted(file.name for file in (resources.files(package) / "sql").iterdir())
     return {
-        file.name.removesuffix(".sql"): with_terms(file.read_text(encoding="utf-8"))
-        for file in sorted(files, key=lambda file: file.name)
+        file.removesuffix(".sql"): with_terms(_text(package, f"sql/{file}"))
+        for file in files
+        if file.endswith(".sql")
     }
 
 
 def library_statements() -> dict[str, str]:
-    """The complete statements of all queries that have one, by query name."""
+    """The statements of all queries that have one, by query name."""
     return {name: sql for package in PACKAGES for name, sql in statements_in(package).items()}
+
+
+def partial_statement(subpackage: str, name: str) -> str:
+    """One of the statements in ``sql/partial``."""
+    return with_terms(_text(f"musterline.{subpackage}", f"sql/partial/{name}.sql"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from musterline.sources.schemas import SCHEMAS
-from musterline.statements import with_terms
+from musterline.statements import partial_statement, with_terms
 
 SUNDAY = date(2026, 2, 1)
 
@@ -130,6 +130,11 @@ def ask(folder: str, statement: str) -> pa.Table:
     return run_sql(folder, with_terms(statement))
 
 
+def stated(folder: str, subpackage: str, name: str) -> pa.Table:
+    """The rows of a partial statement."""
+    return run_sql(folder, partial_statement(subpackage, name))
+
+
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     """The same column names, types and rows, in any order of rows."""
     actual = result.toArrow()

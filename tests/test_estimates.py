@@ -11,57 +11,23 @@ from musterline.models.likelihood import learn_attendance_likelihood
 from musterline.models.meetings import forecast_group_attendance, impute_missing_headcounts
 from musterline.models.segments import cluster_attendance_patterns, weighted_kmeans
 from musterline.reports.sketches import approx_distinct_attenders, approx_extras_quantiles
-from tests.support import ask, bag, listed
+from tests.support import ask, bag, listed, stated
 
 CUTOFF = date(2026, 3, 1)
 EXPORTS = ["small_export", "medium_export"]
 
 ROWS_AND_ESTIMATES = {
-    learn_attendance_likelihood: (
-        f"""
-        SELECT tenant_id, meet_date, person_id, group_id, present FROM attendance_group_marks
-        WHERE present IS NOT NULL AND meet_date >= '{CUTOFF}'
-        """,
-        "likelihood BETWEEN 0 AND 1",
-    ),
-    impute_missing_headcounts: (
-        """
-        SELECT tenant_id, meet_date, group_id, total_present, max(headcount) AS counted
-        FROM meeting_totals LEFT JOIN group_headcount USING (tenant_id, meet_date, group_id)
-        GROUP BY ALL
-        """,
-        "estimate BETWEEN 0 AND 1e12",
-    ),
-    forecast_group_attendance: (
-        f"""
-        SELECT * FROM meeting_totals JOIN (
-            SELECT tenant_id, group_id, arg_max(total_present, meet_date) AS baseline
-            FROM meeting_totals WHERE meet_date < '{CUTOFF}' GROUP BY ALL
-        ) USING (tenant_id, group_id)
-        WHERE meet_date >= '{CUTOFF}'
-        """,
-        "forecast BETWEEN 0 AND 1e12",
-    ),
-    cluster_attendance_patterns: (
-        """
-        SELECT tenant_id, person_id,
-               count(DISTINCT meet_date) FILTER (present = 1 AND group_name IS NOT NULL)
-                   / count(DISTINCT meet_date) AS home_share,
-               count(DISTINCT meet_date) FILTER (present = 1 AND group_name IS NULL)
-                   / count(DISTINCT meet_date) AS away_share
-        FROM rollup_marks JOIN person USING (tenant_id, person_id)
-        LEFT JOIN unit_groups USING (tenant_id, unit_id, group_id)
-        GROUP BY ALL HAVING count(DISTINCT meet_date) >= 4
-        """,
-        "segment BETWEEN 0 AND 3",
-    ),
+    learn_attendance_likelihood: ("held_out_marks", "likelihood BETWEEN 0 AND 1"),
+    impute_missing_headcounts: ("meetings_with_counts", "estimate BETWEEN 0 AND 1e12"),
+    forecast_group_attendance: ("held_out_meetings", "forecast BETWEEN 0 AND 1e12"),
+    cluster_attendance_patterns: ("attendance_shares", "segment BETWEEN 0 AND 3"),
 }
 
 
 @pytest.mark.parametrize("model", ROWS_AND_ESTIMATES)
 def test_every_row_gets_a_sound_estimate(spark, odd_export, at_scale, model):
     statement, is_sound = ROWS_AND_ESTIMATES[model]
-    expected = ask(odd_export, statement)
+    expected = stated(odd_export, "models", statement)
     result = model(spark, odd_export).withColumn("is_sound", F.expr(is_sound)).toArrow()
     assert bag(result, *expected.column_names) == bag(expected)
     assert set(bag(result, "is_sound")) == {(True,)}
@@ -128,12 +94,8 @@ def test_fewer_points_than_clusters():
 @pytest.mark.parametrize("export", ["odd_export", "medium_export"])
 def test_distinct_attenders_are_close_to_the_truth(spark, request, export):
     folder = request.getfixturevalue(export)
-    exact = """
-        SELECT tenant_id, date_trunc('month', meet_date)::DATE AS month,
-               count(DISTINCT (tenant_id, person_id))
-        FROM attendance WHERE present = 1 GROUP BY CUBE (tenant_id, month)
-    """
-    truth, estimates = listed(ask(folder, exact)), listed(approx_distinct_attenders(spark, folder))
+    truth = listed(stated(folder, "reports", "exact_distinct_attenders"))
+    estimates = listed(approx_distinct_attenders(spark, folder))
     assert [row[:2] for row in estimates] == [row[:2] for row in truth]
     for (*_, estimate), (*_, count) in zip(estimates, truth):
         assert estimate == pytest.approx(count, rel=0.05, abs=1)
@@ -142,11 +104,8 @@ def test_distinct_attenders_are_close_to_the_truth(spark, request, export):
 @pytest.mark.parametrize("export", ["odd_export", "medium_export"])
 def test_quantiles_hold_nearly_their_position(spark, request, export):
     folder = request.getfixturevalue(export)
-    exact = """
-        SELECT meet_date, list(extras ORDER BY extras) AS extras
-        FROM meeting_extras WHERE extras IS NOT NULL GROUP BY ALL
-    """
-    values = {row["meet_date"]: row["extras"] for row in ask(folder, exact).to_pylist()}
+    exact = stated(folder, "reports", "sorted_extras").to_pylist()
+    values = {row["meet_date"]: row["extras"] for row in exact}
     rows = listed(approx_extras_quantiles(spark, folder))
     assert [row[:2] for row in rows] == sorted((day, len(it)) for day, it in values.items())
     for day, count, *estimates in rows:

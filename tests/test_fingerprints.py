@@ -4,31 +4,14 @@ from datetime import datetime
 
 from musterline import Export
 from musterline.reports.changes import membership_fingerprint, people_fingerprint
-from tests.support import Sample, ask, bag, listed
-
-ENTRIES = """
-    WITH picks AS (
-        SELECT DISTINCT tenant_id, person_id, option_value, true AS picked
-        FROM custom_field_option
-        JOIN secondary_fields USING (tenant_id, field_id)
-        JOIN custom_field_value USING (tenant_id, option_id)
-    )
-    SELECT tenant_id, unnest(['with_secondary', 'all']) AS scope,
-           unnest([count(picked), count(*)]) AS entries
-    FROM person LEFT JOIN picks USING (tenant_id, person_id)
-    GROUP BY tenant_id
-"""
+from tests.support import Sample, bag, listed, stated
 
 
 def test_entries_are_counted_once(spark, odd_export):
     people = people_fingerprint(spark, odd_export).drop("fingerprint")
-    assert bag(people) == bag(ask(odd_export, ENTRIES))
-    counted = """
-        SELECT tenant_id, count(*) FILTER (group_id <> 0)
-        FROM (SELECT DISTINCT * FROM membership) GROUP BY ALL
-    """
+    assert bag(people) == bag(stated(odd_export, "reports", "people_entry_counts"))
     members = membership_fingerprint(spark, odd_export).drop("fingerprint")
-    assert bag(members) == bag(ask(odd_export, counted))
+    assert bag(members) == bag(stated(odd_export, "reports", "membership_entry_counts"))
 
 
 def test_order_repeats_and_partitions_play_no_role(spark, odd_export):

@@ -4,7 +4,6 @@ from pathlib import Path
 
 from musterline import Export
 from musterline.plans import ingest
-from musterline.sources.people_dump import write_people_dump
 from musterline.sources.store import TableStore
 from tests.odd_tables import TIMES
 from tests.support import ANN, BEN, EARLY_GROUP, Sample, bag, listed, two_services, week
@@ -36,6 +35,12 @@ def test_an_export_replaces_the_days_that_it_holds(spark, tmp_path, output):
     assert listed(store.read(ingest.QUARANTINED_MARKS), "outcome") == [("unknown_group",)]
 
 
+def dumped(person: dict) -> str:
+    escapes = str.maketrans({"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"})
+    cells = (r"\N" if cell is None else str(cell).translate(escapes) for cell in person.values())
+    return "\t".join(cells) + "\n"
+
+
 def test_every_text_survives_a_dump(spark, tmp_path, output):
     # Made-up names: every sequence of three awkward pieces.
     pieces = ["", *'\\\t\n\rNtn" \ufeff\0', "e\u0301", "NULL"]
@@ -44,19 +49,12 @@ def test_every_text_survives_a_dump(spark, tmp_path, output):
     for number, name in enumerate(names):
         sample.person(number - 9, None, -(2**63), name, names[-number], TIMES[number % len(TIMES)])
     export = Export(spark, sample.write(tmp_path / "source"))
-    dump = str(tmp_path / "dump")
-    write_people_dump(export.person, dump)
-    assert bag(ingest.ingest_people_dump(spark, export, dump, output)) == bag(export.person)
+    dump = tmp_path / "people.txt"
+    dump.write_bytes("".join(map(dumped, sample.rows["person"])).encode())
+    assert bag(ingest.ingest_people_dump(spark, export, str(dump), output)) == bag(export.person)
     assert TableStore(spark, output).read(ingest.QUARANTINED_PEOPLE).isEmpty()
 
 
-def test_a_dump_has_one_plain_line_per_person(spark, tmp_path):
-    sample = Sample().person(7, None, 3, "a\tb\\", "", TIMES[-1])
-    write_people_dump(Export(spark, sample.write(tmp_path)).person, str(tmp_path / "dump"))
-    text = "".join(file.read_text() for file in (tmp_path / "dump").glob("part-*"))
-    assert text == "7\t1\ta\\tb\\\\\t\t\\N\t3\t2026-03-08 02:30:00.000000\n"
-
-
 def test_damaged_lines_are_quarantined(spark, tmp_path, output):
     # These lines are deliberately corrupted for the test.
     lines = {

@@ -13,39 +13,16 @@ from tests.support import (
     ask,
     bag,
     listed,
+    stated,
     stopped_at,
     two_services,
 )
 
-STATUSES_AFTERWARDS = """
-    WITH copied AS (
-        SELECT tenant_id, status_label, sort_rank, is_default, false AS is_new FROM member_statuses
-        UNION ALL
-        SELECT tenant_id, status_label, sort_rank, is_default, true
-        FROM person_statuses ANTI JOIN member_statuses USING (tenant_id, status_label)
-        WHERE require_unit = 1
-    )
-    FROM copied
-    UNION ALL
-    SELECT tenant_id, 'Other Unit', max(sort_rank) + 1, 0, true
-    FROM (SELECT DISTINCT tenant_id FROM status_option) LEFT JOIN copied USING (tenant_id)
-    GROUP BY tenant_id
-    HAVING count(*) FILTER (status_label = 'Other Unit') = 0
-"""
-MEMBERSHIPS_AFTERWARDS = """
-    FROM placements
-    UNION ALL
-    SELECT tenant_id, person_id, group_id, status_label, created_at
-    FROM (SELECT DISTINCT * FROM membership)
-    ANTI JOIN attendance_groups USING (tenant_id, group_id)
-    LEFT JOIN member_statuses USING (tenant_id, status_id)
-"""
-
 
 def test_missing_statuses_are_added_above_all_ids_in_use(spark, odd_export, output):
     warehouse = open_warehouse(spark, odd_export, output)
     result = sync_member_statuses(spark, warehouse)
-    expected = ask(odd_export, STATUSES_AFTERWARDS)
+    expected = stated(odd_export, "plans", "member_statuses_after_sync")
     assert bag(result, *expected.column_names) == bag(expected)
 
     stored = warehouse.tables().status_option.where("status_kind = 'member'")
@@ -59,7 +36,7 @@ def test_missing_statuses_are_added_above_all_ids_in_use(spark, odd_export, outp
 def test_the_refill_places_everyone_and_can_be_repeated(spark, odd_export, output, at_scale):
     warehouse = open_warehouse(spark, odd_export, output)
     first = regenerate_memberships(spark, warehouse)
-    expected = ask(odd_export, MEMBERSHIPS_AFTERWARDS)
+    expected = stated(odd_export, "plans", "memberships_after_refill")
     assert bag(first, *expected.column_names) == bag(expected)
     assert membership_regeneration_diff(spark, warehouse.tables()).isEmpty()
     assert bag(regenerate_memberships(spark, warehouse)) == bag(first)

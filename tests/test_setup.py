@@ -5,7 +5,7 @@ from collections import defaultdict
 from musterline import Export, Rules
 from musterline.plans import legacy_groups, setup
 from musterline.sources.warehouse import open_warehouse
-from tests.support import ANN, LATE, LATE_GROUP, Sample, ask, bag, listed, two_services
+from tests.support import ANN, LATE, LATE_GROUP, Sample, ask, bag, listed, stated, two_services
 
 
 def assert_fresh(new_ids, folder, *uses):
@@ -19,11 +19,7 @@ def test_every_recording_unit_without_a_group_gets_one(spark, odd_export, output
     created = setup.create_attendance_groups(spark, warehouse).toArrow()
     after = warehouse.tables()
 
-    lacking = """
-        SELECT tenant_id, unit_id, unit_name || ' Attendance' AS group_name, recording_days
-        FROM unit ANTI JOIN unit_groups USING (tenant_id, unit_id) WHERE recording_days <> 0
-    """
-    expected = ask(odd_export, lacking)
+    expected = stated(odd_export, "plans", "units_without_group")
     assert bag(created, *expected.column_names) == bag(expected)
     flags = bag(created, "is_archived", "owner_id", "show_add_family", "share_member_details")
     assert set(flags) == {(0, None, "no", 0)}
@@ -60,31 +56,7 @@ def test_names_follow_the_rules(spark, tmp_path):
 def test_the_field_offers_every_recording_unit(spark, odd_export, output):
     warehouse = open_warehouse(spark, odd_export, output)
     result = setup.create_secondary_field(spark, warehouse)
-    expected = ask(
-        odd_export,
-        """
-        WITH fields AS (
-            SELECT tenant_id, min(field_id) FILTER (field_name = 'Secondary Units') AS field_id,
-                   max(sort_rank) + 1 AS next_rank
-            FROM (FROM custom_field UNION ALL BY NAME SELECT tenant_id FROM unit) GROUP BY ALL
-        ),
-        kept AS (
-            SELECT tenant_id, option_value
-            FROM custom_field_option JOIN fields USING (tenant_id, field_id)
-        ),
-        options AS (
-            SELECT *, false AS option_is_new FROM kept
-            UNION ALL
-            SELECT u.tenant_id, unit_name, true FROM unit u
-            ANTI JOIN kept k ON k.tenant_id = u.tenant_id AND option_value = unit_name
-            WHERE recording_days > 0
-        )
-        SELECT tenant_id, if(field_id IS NULL, next_rank, sort_rank) AS field_rank,
-               field_id IS NULL AS field_is_new, option_value, option_is_new
-        FROM fields LEFT JOIN custom_field USING (tenant_id, field_id)
-        LEFT JOIN options USING (tenant_id)
-        """,
-    )
+    expected = stated(odd_export, "plans", "options_after_setup")
     assert bag(result, *expected.column_names) == bag(expected)
 
     new_options = result.where("option_is_new").toArrow()

@@ -105,7 +105,7 @@ def test_a_warehouse_reads_unwritten_rows_from_its_source(spark, tmp_path, outpu
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"unit_id": ["1"], "tenant_id": [1]}), tmp_path / "unit.parquet")
     with pytest.raises(ExportMisfit, match="unit_id is string, not bigint.*unit_name is missing"):
-        Export(spark, str(tmp_path)).check_columns()
+        Export(spark, str(tmp_path)).checked().unit.count()
 
 
 def test_nulls_in_required_columns_are_refused(spark, tmp_path):
