@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from musterline.operators.joins import lookup_join
 from musterline.sources.scratch import materialize
 
+# The size of the largest graph that a task takes on, and of the usual bundle of smaller ones.
 EDGES_PER_TASK = 500_000
+EDGES_PER_BUNDLE = 20_000
 
 
 def connected_components(
@@ -36,7 +38,7 @@ def connected_components(
         for end in ("node", "neighbour"):
             edges = _relabel(edges, end, contractions[-1], graph)
 
-    labels = _solve_in_tasks(edges, graph, bundles=total // edges_per_task + 1)
+    labels = _solve_in_tasks(edges, graph, bundles=total // EDGES_PER_BUNDLE + 1)
     if not contractions:
         return labels
     for delegates in reversed(contractions):

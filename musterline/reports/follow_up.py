@@ -22,7 +22,7 @@ def person_attendance_history(spark: SparkSession, source: Source) -> DataFrame:
     """Everyone's record: counts, first and last attendance, and a 'P' or 'A' per marked day."""
     tables = open_tables(spark, source)
     attended_on = F.when(F.col("present") == 1, F.col("meet_date"))
-    # One number per day, with the flag as its lowest bit, sorts far faster than a struct would.
+    # One number per day, with the flag as its lowest bit, is cheaper to sort than a struct.
     days = F.sort_array(F.collect_list(F.unix_date("meet_date") * 2 + F.col("present")))
     letters = F.transform(days, lambda day: F.when(day % 2 == 0, "A").otherwise("P"))
     records = (
@@ -35,11 +35,10 @@ def person_attendance_history(spark: SparkSession, source: Source) -> DataFrame:
             F.max(attended_on).alias("last_attended"),
             F.array_join(letters, "").alias("history"),
         )
-        .drop("person_block")
     )
     return (
         tables.person.select(PERSON)
-        .join(records, PERSON, "left")
+        .join(records.drop("person_block"), PERSON, "left")
         .fillna({"days_marked": 0, "days_attended": 0, "history": ""})
     )
 

@@ -57,7 +57,8 @@ def tenant_headcount(spark: SparkSession, source: Source) -> DataFrame:
     Unlike the unit estimates, it takes in unknown people and the extras of all rolled-up groups.
     """
     tables = open_tables(spark, source)
-    registers = merge(rollup_presence(tables), *MEETING)
+    # The join below implies this filter. Stated for both branches, it lets them share one scan.
+    registers = merge(rollup_presence(tables).where(F.col("meet_date").isNotNull()), *MEETING)
     people = registers.groupBy(*DAY, "person_block").agg(
         bitsets.total("present").alias("present_marks"),
         F.bit_count(F.bit_or("present")).alias("attenders"),

@@ -80,8 +80,8 @@ class TableStore:
             raise JobRefused(f"there is no table {name} in {self.folder}")
         return rows
 
-    def last_appended(self, name: str) -> DataFrame:
-        """The rows of a table's latest append; all rows if that wrote the table afresh."""
+    def last_written(self, name: str) -> DataFrame:
+        """The rows of a table's latest change; all rows if that wrote the table afresh."""
         columns = list(self._listings[name].types)
         return self._scan(name, "rows", columns, from_part=-1).select(columns)
 

@@ -1,4 +1,4 @@
-"""Running a stream into a stored table, in either of the two ways that the jobs keep state."""
+"""Running a stream into a stored table."""
 
 from __future__ import annotations
 
@@ -119,7 +119,7 @@ class LedgerTable(LiveTable):
             store.append(self.LEDGER, self.condense(batch).sortWithinPartitions("meet_date"))
             ledger = store.read(self.LEDGER)
             if has_history:
-                touched = store.last_appended(self.LEDGER).select(DAY).distinct()
+                touched = store.last_written(self.LEDGER).select(DAY).distinct()
                 days = scratch.enter_context(materialized(touched))
                 ledger = lookup_join(on_dates_of(ledger, days), days, DAY, "semi")
             store.replace(self.name, self.derive(ledger), DAY)

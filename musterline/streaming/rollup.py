@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterline.keys import DAY, GROUP, PERSON, PERSON_DAY, UNIT_LEVEL
+from musterline.functions import bitsets
+from musterline.keys import DAY, MARK, PERSON, PERSON_DAY
 from musterline.operators.groups import rollup_groups
-from musterline.operators.joins import lookup_join
-from musterline.operators.registers import merge, registers_of
+from musterline.operators.joins import union_all
+from musterline.operators.registers import BLOCK, merge, registers_of
 from musterline.operators.rollup import day_flags
 from musterline.sources.scratch import materialized
 from musterline.sources.tables import Export
@@ -35,34 +36,55 @@ def stream_rollup_attendance(
     return LiveRollup(spark, source, output).run(every)
 
 
+def _since_last_presence(registers: DataFrame) -> DataFrame:
+    """Day registers without the marks that a person's later presence has made irrelevant."""
+    latest_first = Window.partitionBy(BLOCK).orderBy(F.desc("meet_date"))
+    came_later = F.bit_or("present").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        merge(registers, *DAY)
+        .withColumns({word: bitsets.without(word, came_later) for word in ("marked", "present")})
+        .where(F.col("marked") != 0)
+    )
+
+
 class LiveAbsenceAlerts(LiveTable):
     """Known people with ``min_days`` or more marked days since they last came.
 
-    A person's state is their last attendance and their other marked dates, which the calendar
-    bounds however many marks they have.
+    The state is a table of each person's last presence and the marked days after it. However late
+    a mark arrives, nothing before that presence can matter again, so it is forgotten.
     """
 
     name = "live_absence_alerts"
+    OPEN_DAYS = "open_days"
     min_days = 3
 
     def changes(self) -> DataFrame:
-        marks = self.arriving("attendance").where(F.col("group_id") != UNIT_LEVEL)
-        marks = marks.select(*PERSON_DAY, "group_id", "present")
-        came, day = F.col("present").eqNullSafe(1), F.col("meet_date")
-        last = F.max(F.when(came, day))
-        missed = F.filter(F.collect_set(F.when(~came, day)), lambda it: last.isNull() | (it > last))
+        return self.arriving("attendance").select(*MARK, "present")
+
+    def apply(self, batch: DataFrame) -> None:
+        store = self.store
+        registers = registers_of(batch, rollup_groups(self.export)).drop("absent")
+        with materialized(merge(registers, *DAY)) as days, store.transaction():
+            if self.OPEN_DAYS in store:
+                touched = days.select(BLOCK).distinct()
+                days = union_all(days, store.read(self.OPEN_DAYS).join(touched, BLOCK, "semi"))
+            store.replace(self.OPEN_DAYS, _since_last_presence(days), BLOCK)
+            open_days = store.last_written(self.OPEN_DAYS)
+            store.replace(self.name, self._alerts(open_days), PERSON, vacate=day_flags(open_days))
+
+    def _alerts(self, open_days: DataFrame) -> DataFrame:
+        came = F.col("present") == 1
         return (
-            lookup_join(marks, rollup_groups(self.export), GROUP, "semi")
+            day_flags(open_days)
             .groupBy(PERSON)
-            .agg(last.alias("last_attended"), F.size(missed).cast("bigint").alias("days_missed"))
+            .agg(
+                F.max(F.when(came, F.col("meet_date"))).alias("last_attended"),
+                F.count_if(~came).alias("days_missed"),
+            )
+            .where(F.col("days_missed") >= self.min_days)
+            .join(self.export.person.select(PERSON), PERSON)
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        with materialized(batch) as people:
-            alerts = people.where(F.col("days_missed") >= self.min_days)
-            known = alerts.join(self.export.person, PERSON, "semi")
-            self.store.replace(self.name, known, PERSON, vacate=people)
-
 
 def stream_absence_alerts(
     spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None

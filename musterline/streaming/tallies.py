@@ -30,14 +30,18 @@ class LiveGroupTotals(LedgerTable):
         return pack(_group_marks(self), checked_in.alias("checked_in"), "marked_at")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*MEETING, "person_block").agg(
+        return in_attendance_groups(self.export, self._merged(batch))
+
+    @staticmethod
+    def _merged(registers: DataFrame) -> DataFrame:
+        return registers.groupBy(*MEETING, "person_block").agg(
             *bitsets.merged(*WORDS, "checked_in"), F.max("marked_at").alias("marked_at")
         )
 
     def derive(self, ledger: DataFrame) -> DataFrame:
         marked, present, absent = map(bitsets.total, WORDS)
         return (
-            self.condense(in_attendance_groups(self.export, ledger))
+            self._merged(ledger)
             .groupBy(MEETING)
             .agg(
                 present.alias("total_present"),
@@ -70,13 +74,13 @@ class LiveUnitHeadcounts(LedgerTable):
         return union_all(presences, self.arriving("group_headcount"))
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return merge(batch.drop("marked", "absent"), *MEETING, "headcount")
+        rows = merge(batch.drop("marked", "absent"), *MEETING, "headcount")
+        return lookup_join(rows, rollup_groups(self.export), GROUP)
 
     def derive(self, ledger: DataFrame) -> DataFrame:
         is_count = F.col("person_block").isNull()
-        presences = ledger.where(~is_count).drop("headcount")
-        registers = lookup_join(presences, rollup_groups(self.export), GROUP)
-        return estimated_headcounts(registers, self.export.person, ledger.where(is_count))
+        registers, counts = ledger.where(~is_count), ledger.where(is_count)
+        return estimated_headcounts(registers, self.export.person, counts)
 
 
 def stream_unit_headcounts(
