@@ -62,6 +62,9 @@ def extended_group_headcounts(tables: Tables) -> DataFrame:
     """The group headcounts, each once, followed by each unit headcount as a ``copied`` row."""
     stored = tables.group_headcount.distinct().withColumn("copied", F.lit(False))
     copies = _for_each_group_of_unit(tables, tables.unit_headcount.distinct())
+    if tables.rules.backport_only_uncounted:
+        counted = stored.where(F.col("headcount").isNotNull())
+        copies = copies.join(counted, MEETING, "anti")
     return stored.unionByName(copies.withColumn("copied", F.lit(True))).select(
         *MEETING, "headcount", "copied"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from musterline.functions import bitsets
 from musterline.keys import DAY, MEETING, UNIT_DAY
 from musterline.operators.registers import attenders_by, merge
+from musterline.sources.tables import Tables
 
 
 def present_per_meeting(registers: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def present_per_meeting(registers: DataFrame) -> DataFrame:
 
 
 def present_per_attendance_group(registers: DataFrame) -> DataFrame:
-    """``present_per_meeting`` for the attendance groups, whose extras enter the estimate."""
+    """``present_per_meeting`` for the attendance groups alone."""
     return present_per_meeting(registers.where("is_attendance_group"))
 
 
@@ -45,34 +46,31 @@ def extras_per_count(meetings: DataFrame, group_headcount: DataFrame) -> DataFra
     )
 
 
-def extras_per_day(registers: DataFrame, group_headcount: DataFrame) -> DataFrame:
-    """The attendance groups' extras as ``sum_extras``, spelled out in ``sum_explained``."""
-    extras = extras_per_count(present_per_attendance_group(registers), group_headcount)
+def extras_per_day(registers: DataFrame, tables: Tables) -> DataFrame:
+    """The extras that enter the estimate as ``sum_extras``, spelled out in ``sum_explained``."""
+    counting = registers.where(F.col("is_attendance_group") | tables.rules.extras_of_all_groups)
+    extras = extras_per_count(present_per_meeting(counting), tables.group_headcount)
     terms = F.expr("listagg(string(extras), '+') WITHIN GROUP (ORDER BY group_id, extras)")
     return extras.groupBy(DAY).agg(
         F.sum("extras").alias("sum_extras"), terms.alias("sum_explained")
     )
 
 
-def explained_headcounts(
-    registers: DataFrame, person: DataFrame, group_headcount: DataFrame
-) -> DataFrame:
+def explained_headcounts(registers: DataFrame, tables: Tables) -> DataFrame:
     """Each unit's estimate with its parts, on the days that have extras.
 
     Extras cannot be traced to a unit, so every unit gets the whole day's. Adding the estimates of a
     tenant's units would therefore count them several times.
     """
     return (
-        present_per_unit(registers, person)
-        .join(extras_per_day(registers, group_headcount), DAY)
+        present_per_unit(registers, tables.person)
+        .join(extras_per_day(registers, tables), DAY)
         .withColumn("headcount", F.col("total_present") + F.col("sum_extras"))
     )
 
 
-def estimated_headcounts(
-    registers: DataFrame, person: DataFrame, group_headcount: DataFrame
-) -> DataFrame:
+def estimated_headcounts(registers: DataFrame, tables: Tables) -> DataFrame:
     """The estimated ``headcount`` per unit and day. Attenders without a unit are left out."""
-    with_unit = person.where(F.col("unit_id").isNotNull())
-    explained = explained_headcounts(registers, with_unit, group_headcount)
+    with_unit = tables.person.where(F.col("unit_id").isNotNull())
+    explained = explained_headcounts(registers, tables.replacing(person=with_unit))
     return explained.select(*UNIT_DAY, "headcount")

@@ -121,7 +121,7 @@ def missing_fields(tables: Tables) -> DataFrame:
 def missing_options(tables: Tables) -> DataFrame:
     """A new ``custom_field_option`` row for each recording unit that the field does not offer.
 
-    A tenant's new options are ranked from 0, whatever ranks its stored options have.
+    Unless the rules say otherwise, they are ranked from 0 whatever ranks the stored ones have.
     """
     units = tables.unit.where(F.col("recording_days") > 0).select(
         *UNIT, F.col("unit_name").alias("option_value")
@@ -130,10 +130,15 @@ def missing_options(tables: Tables) -> DataFrame:
     wanted = lookup_join(units, first_secondary_fields(tables).select(FIELD), TENANT)
     lacking = wanted.join(tables.custom_field_option.select(offer), offer, "anti")
     numbered = with_new_ids(lacking, "option_id", tables, UNIT)
-    # A tenant's new ids are consecutive, so their distance from its first one is the rank.
-    firsts = numbered.groupBy(TENANT).agg(F.min("option_id").alias("first_id"))
-    rank = (F.col("option_id") - F.col("first_id")).cast("int").alias("sort_rank")
-    return lookup_join(numbered, firsts, TENANT).select("option_id", *offer, rank)
+    # A field's new ids are consecutive, so their distance from its first one gives the rank.
+    first_rank = F.zeroifnull(F.max("sort_rank") + 1) if tables.rules.rank_new_options_last else 0
+    origins = (
+        union_all(numbered, tables.custom_field_option.select(*FIELD, "sort_rank"))
+        .groupBy(FIELD)
+        .agg((F.min("option_id") - first_rank).alias("origin"))
+    )
+    rank = (F.col("option_id") - F.col("origin")).cast("int").alias("sort_rank")
+    return lookup_join(numbered, origins.dropna(), FIELD).select("option_id", *offer, rank)
 
 
 def report_definitions(tables: Tables) -> DataFrame:

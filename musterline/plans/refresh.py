@@ -56,7 +56,7 @@ def _rollup_inputs(tables: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Job:
-    """A recurring job, with the fingerprints of its usual signal and of all that it reads."""
+    """A recurring job, with the fingerprints of its usual signal and of its actual inputs."""
 
     name: str
     run: Callable[[Warehouse, DataFrame], None]
@@ -86,7 +86,8 @@ def refresh(
 
     The signals are cheap: 'members' watches the people who have a secondary unit, and 'rollup' the
     memberships. They miss other changes, such as a new mark, until the next one they do see. With
-    ``thorough``, each job watches everything it reads, at the price of a scan of the marks.
+    ``thorough``, the jobs instead watch all people, units, groups, person statuses, group marks and
+    group headcounts, at the price of a scan of the marks.
 
     ``tenants`` defaults to those that have people. Returns a row per tenant and job that says
     whether it ``ran`` and for what ``reason``; the runs are also added to ``refresh_log``.

@@ -42,7 +42,7 @@ def derive_unit_tables(warehouse: Warehouse, tenants: DataFrame | None = None) -
         packed = registers_of(marks, rollup_groups(tables), scope=tenants).drop("absent")
         registers = materialize(merge(packed, *MEETING, "is_attendance_group"))
         warehouse.replace_tenants(UNIT_MARKS, unit_marks(registers), tenants)
-        headcounts = estimated_headcounts(registers, tables.person, tables.group_headcount)
+        headcounts = estimated_headcounts(registers, tables)
         warehouse.replace_tenants("unit_headcount", headcounts, tenants)
         warehouse.note(ROLLED_UP, True)
 

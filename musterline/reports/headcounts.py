@@ -34,7 +34,7 @@ def group_extras(spark: SparkSession, source: Source) -> DataFrame:
 def daily_extras(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's extras summed over the attendance groups, with the sum spelled out: '4+-1+0'."""
     tables = open_tables(spark, source)
-    return headcounts.extras_per_day(rollup_presence(tables), tables.group_headcount)
+    return headcounts.extras_per_day(rollup_presence(tables), tables)
 
 
 def unit_total_present(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,9 +46,7 @@ def unit_total_present(spark: SparkSession, source: Source) -> DataFrame:
 def unit_headcount_explained(spark: SparkSession, source: Source) -> DataFrame:
     """Each estimated unit headcount with its parts; attenders without a unit get a row too."""
     tables = open_tables(spark, source)
-    return headcounts.explained_headcounts(
-        rollup_presence(tables), tables.person, tables.group_headcount
-    )
+    return headcounts.explained_headcounts(rollup_presence(tables), tables)
 
 
 def tenant_headcount(spark: SparkSession, source: Source) -> DataFrame:

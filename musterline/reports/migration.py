@@ -176,8 +176,7 @@ def unit_headcount_reconciliation(spark: SparkSession, source: Source) -> DataFr
     stored = tables.unit_headcount.groupBy(UNIT_DAY).agg(
         F.max("headcount").cast("bigint").alias("stored_count"), F.lit(True).alias("is_stored")
     )
-    estimates = estimated_headcounts(rollup_presence(tables), tables.person, tables.group_headcount)
-    estimated = estimates.select(
+    estimated = estimated_headcounts(rollup_presence(tables), tables).select(
         *UNIT_DAY, F.col("headcount").alias("estimated_count"), F.lit(True).alias("is_estimated")
     )
     outcome = (

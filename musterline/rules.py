@@ -30,6 +30,9 @@ class Rules:
         rollup_days: Active groups with exactly this weekday mask are rolled up too.
         nominated_groups: Names of further groups to roll up, whatever their mask.
         status_map: Gives people their member status; without one they keep their own label.
+        extras_of_all_groups: Take extras from every rolled-up group, not attendance groups alone.
+        backport_only_uncounted: Copy a unit's headcount only to meetings without one of their own.
+        rank_new_options_last: Rank a field's new options after its stored ones, not from 0.
     """
 
     group_suffix: str = " Attendance"
@@ -40,6 +43,9 @@ class Rules:
     rollup_days: int = SUNDAY_ONLY
     nominated_groups: tuple[str, ...] = ()
     status_map: StatusMap | None = None
+    extras_of_all_groups: bool = False
+    backport_only_uncounted: bool = False
+    rank_new_options_last: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> Rules:

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The number of bytes in a folder and all that lies below it."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The location that sorts last among those matching a glob pattern, if any does."""
     system, path = _resolve(spark, pattern)

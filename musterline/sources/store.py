@@ -116,7 +116,7 @@ class TableStore:
             listing = dataclasses.replace(self._listings[name], key=key)
             typed = rows.select([F.col(it).cast(listing.types[it]) for it in rows.columns])
             self._add_part(name, listing, typed, vacate)
-            if len(self.folders(name)) > MAX_PARTS:
+            if self._is_overgrown(name):
                 self.write(name, self.read(name), listing.partition_by)
 
     def copy(self, name: str, copy_name: str) -> None:
@@ -166,6 +166,13 @@ class TableStore:
             return False
         return set(rows.dtypes) <= listing.types.items()
 
+    def _is_overgrown(self, name: str) -> bool:
+        """Whether a table has too many parts, or half of its bytes may be rows long replaced."""
+        folders = self.folders(name)
+        published = set(folders) - self._writes.keys() if self._listings[name].key else ()
+        sizes = [files.size(self.spark, folder) for folder in published]
+        return len(folders) > MAX_PARTS or sum(sizes) > 2 * max(sizes, default=0)
+
     def _base(self, name: str, kind: str) -> str:
         return f"{self.folder}/{self._listings[name].home}/{kind}"
 

@@ -80,7 +80,7 @@ class LiveUnitHeadcounts(LedgerTable):
     def derive(self, ledger: DataFrame) -> DataFrame:
         is_count = F.col("person_block").isNull()
         registers, counts = ledger.where(~is_count), ledger.where(is_count)
-        return estimated_headcounts(registers, self.export.person, counts)
+        return estimated_headcounts(registers, self.export.replacing(group_headcount=counts))
 
 
 def stream_unit_headcounts(

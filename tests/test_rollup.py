@@ -64,6 +64,25 @@ def test_the_rules_can_nominate_further_groups(spark, tmp_path):
     assert listed(marks, "group_id", "present") == [(0, 1), (13, 1)]
 
 
+def test_the_rules_can_take_extras_from_sunday_groups_too(spark, tmp_path):
+    folder = two_services().group(13, "Class").mark(ANN, 13).group_count(13, 6).write(tmp_path)
+    assert unit_headcount_explained(spark, folder).isEmpty()
+    export = Export(spark, folder, Rules(extras_of_all_groups=True))
+    assert listed(unit_headcount_explained(spark, export), "sum_extras", "headcount") == [(5, 6)]
+
+
+def test_the_rules_can_spare_meetings_that_have_their_own_count(spark, tmp_path):
+    sample = two_services().group_count(EARLY_GROUP, 5).unit_count(EARLY, 6)
+    folder = sample.unit_count(EARLY, 7, week(1)).write(tmp_path)
+    counts = backport_headcounts(spark, Export(spark, folder, Rules(backport_only_uncounted=True)))
+    assert listed(counts, "headcount", "copied") == [(5, False), (7, True)]
+
+
+def test_a_mark_of_an_unknown_kind_stops_the_rewrite(spark, tmp_path):
+    with pytest.raises(Exception, match="other than 0, 1 and null"):
+        regenerate_unit_attendance(spark, two_services().mark(ANN, LATE_GROUP, 2).write(tmp_path))
+
+
 def test_a_second_rollup_changes_nothing_and_undo_restores_the_input(spark, odd_export, output):
     warehouse = open_warehouse(spark, odd_export, output)
     source = warehouse.source

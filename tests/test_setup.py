@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from musterline import Export, Rules
 from musterline.plans import legacy_groups, setup
 from musterline.sources.warehouse import open_warehouse
@@ -88,6 +90,14 @@ def test_field_and_report_are_created_once(spark, tmp_path, output):
         assert listed(reports, "tenant_id", "field_id") == [(1, 1)]
 
 
+@pytest.mark.parametrize(("last", "rank"), [(False, 0), (True, 8)])
+def test_where_new_options_are_ranked(spark, tmp_path, last, rank):
+    folder = two_services().field(5).option(6, 5, "Early", rank=7).write(tmp_path)
+    export = Export(spark, folder, Rules(rank_new_options_last=last))
+    options = setup.create_secondary_field(spark, export)
+    assert listed(options, "option_value", "option_rank") == [("Early", 7), ("Late", rank)]
+
+
 def test_only_unambiguous_near_misses_are_renamed(spark, tmp_path, output):
     sample = Sample().unit(1, "Early").unit(2, "Late").unit(3, "Noon")
     names = ["early  attendance", "late attendance", "LATE Attendance", "noon attendance"]

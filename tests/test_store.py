@@ -81,6 +81,13 @@ def test_a_change_writes_only_its_own_rows(spark, store, pairs):
     assert listed(before) == [(1, "a"), (2, "b")]
 
 
+def test_replaced_rows_do_not_pile_up(store, pairs):
+    for number in range(7):
+        store.replace("words", pairs((1, str(number))), ["id"])
+        assert len(store.folders("words")) <= 3
+    assert listed(store.read("words")) == [(1, "6")]
+
+
 def test_rows_of_a_wider_type_widen_the_table(store, pairs):
     store.write("words", pairs((1, "a")))
     store.append("words", pairs((2**40, "b")))
