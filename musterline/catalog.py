@@ -50,7 +50,7 @@ def _by_name(*functions: Query) -> dict[str, Query]:
     return {function.__name__: function for function in functions}
 
 
-# These take a source and an output folder, and write tables there.
+# These take a source and work on an output folder.
 JOBS = _by_name(
     install.install_all_steps,
     legacy_groups.rename_near_miss_groups,
@@ -71,6 +71,8 @@ JOBS = _by_name(
     ingest.ingest_attendance,
     ingest.ingest_people_dump,
     exchange.adopt_export,
+    exchange.read_table,
+    exchange.unlisted_folders,
     rollup.undo_rollup,
     teardown.secondary_unit_listing,
     teardown.purge_group_attendance,

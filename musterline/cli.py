@@ -22,6 +22,7 @@ from musterline.sources.warehouse import open_warehouse
 OPTION_KINDS = {
     "bool": {"action": "store_true"},
     "int": {"type": int},
+    "int | None": {"type": int},
     "float": {"type": float},
     "str": {},
     "str | None": {},

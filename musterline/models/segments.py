@@ -17,6 +17,7 @@ from musterline.operators.groups import rollup_groups
 from musterline.operators.registers import (
     BLOCK,
     PERSON_IN_BLOCK,
+    gather_blocks,
     merge,
     registers_of,
     unpack,
@@ -34,8 +35,7 @@ SHARES = ("home_share", "away_share")
 def _attendance_shares(tables: Tables, min_days: int) -> DataFrame:
     registers = registers_of(tables.attendance, rollup_groups(tables, "group_name"))
     days = (
-        with_residents(merge(registers, *DAY, "group_name"), tables)
-        .repartition(*BLOCK)
+        gather_blocks(with_residents(merge(registers, *DAY, "group_name"), tables))
         .groupBy(*BLOCK, "meet_date")
         .agg(
             *bitsets.merged("marked"),

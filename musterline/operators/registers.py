@@ -106,13 +106,22 @@ def unpack(registers: DataFrame, people: str, *flags: str) -> DataFrame:
     )
 
 
+def gather_blocks(registers: DataFrame, *keys: str) -> DataFrame:
+    """Bring all rows of a block and ``keys`` to one task, where they are about to be unpacked.
+
+    The number of tasks is fixed, because adaptive execution would size them by the packed rows.
+    """
+    tasks = int(registers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return registers.repartition(tasks, *BLOCK, *keys)
+
+
 def by_person(registers: DataFrame, *keys: str) -> DataFrame:
     """One row per marked person and ``keys``, with ``present`` as 1 or 0.
 
     Rows are unpacked only after they have reached the task of their block. Aggregates and windows
     over ``PERSON_IN_BLOCK`` then run in place, so single marks never cross the network.
     """
-    gathered = merge(registers, "tenant_id", *keys).repartition(*BLOCK)
+    gathered = gather_blocks(merge(registers, "tenant_id", *keys))
     return unpack(gathered, "marked", "present").select(*PERSON_IN_BLOCK, *keys, "present")
 
 

@@ -23,6 +23,19 @@ def _row_counts(tables: Tables, names: Sequence[str]) -> DataFrame:
     return add_up(["table_name"], *rows)
 
 
+def read_table(
+    spark: SparkSession, source: Target, table: str, output: str | None = None
+) -> DataFrame:
+    """The current rows of any table in an output folder, such as a log or a quarantine."""
+    return open_warehouse(spark, source, output).read(table)
+
+
+def unlisted_folders(spark: SparkSession, source: Target, output: str | None = None) -> DataFrame:
+    """The folders that no table uses any more, which can be deleted while no job is running."""
+    folders = open_warehouse(spark, source, output).unlisted_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def write_export(
     spark: SparkSession, source: Source, folder: str, tables: Sequence[str] = tuple(SCHEMAS)
 ) -> DataFrame:

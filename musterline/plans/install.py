@@ -70,7 +70,7 @@ def _steps_to_run(warehouse: Warehouse, step: str | None) -> list[str]:
     if step is None:
         return still_open
     if step not in STEPS:
-        raise ValueError(f"unknown step {step}; the steps are {', '.join(STEPS)}")
+        raise JobRefused(f"unknown step {step}; the steps are {', '.join(STEPS)}")
     if step in still_open[1:]:
         raise JobRefused(f"step {still_open[0]} has to come before {step}")
     return [step]
@@ -81,10 +81,12 @@ def install_all_steps(
 ) -> DataFrame:
     """Back up, create groups and field, fill the groups, backport history and roll up.
 
-    Each step is published together with the note that it is done, so calling again resumes with the
-    first open step. Naming a ``step`` runs that one alone: the next open one, or a finished one
-    once more. The backport is never repeated and never follows the roll-up. Nothing is written
-    unless all tables fit their schemas. Returns each tenant's figures as they stand afterwards.
+    The steps are backup, create_groups, list_groups, create_field, fill_groups, backport and
+    rollup. Each is published together with the note that it is done, so calling again resumes with
+    the first open one. Naming a ``step`` runs it alone, if it is next or has run before.
+
+    The backport is never repeated and never follows the roll-up. Nothing is written unless all
+    tables fit their schemas. Returns each tenant's figures as they stand afterwards.
     """
     warehouse = open_warehouse(spark, source, output)
     steps = _steps_to_run(warehouse, step)

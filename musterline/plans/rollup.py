@@ -34,9 +34,9 @@ def derive_unit_tables(warehouse: Warehouse, tenants: DataFrame | None = None) -
     """Replace the unit marks and unit headcounts, of the listed tenants or of all."""
     marks, tables = warehouse.read(GROUP_MARKS), warehouse.tables().of_tenants(tenants)
     with warehouse.transaction():
-        if tenants is None and GROUP_MARKS not in warehouse:
+        if tenants is None:
             # A full run stores the whole attendance table. The safety copy shares these files.
-            warehouse.write(GROUP_MARKS, marks)
+            warehouse.take_over(GROUP_MARKS)
         warehouse.keep_once(BEFORE_ROLLUP, *PROTECTED)
         # The marks are read once; the roll-up and both halves of the estimate share this form.
         packed = registers_of(marks, rollup_groups(tables), scope=tenants).drop("absent")

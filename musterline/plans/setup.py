@@ -20,8 +20,9 @@ def create_attendance_groups(
     """Give every unit that records attendance a group of its own, and return the new groups.
 
     They are filed under one category per tenant, which is added where it is missing. The pairs of
-    groups and units are published as the table ``unit_group_map``. Running again adds nothing,
-    except for units without a name, which no group can ever match.
+    groups and units are published as the table ``unit_group_map``; the jobs here match the names
+    afresh, so they also follow later renames. Running again adds nothing, except for units without
+    a name, which no group can ever match.
     """
     warehouse = open_warehouse(spark, source, output)
     with warehouse.transaction():

@@ -11,7 +11,7 @@ from musterline.operators.joins import add_up, lookup_join
 from musterline.operators.secondary import secondary_fields, secondary_sentences
 from musterline.plans.install import forget_installation
 from musterline.sources.tables import Tables
-from musterline.sources.warehouse import Target, Warehouse, open_warehouse
+from musterline.sources.warehouse import GROUP_MARKS, UNIT_MARKS, Target, Warehouse, open_warehouse
 
 SENTENCES = "secondary_unit_sentence"
 TABLES_OF_GROUPS = ("attendance", "group_headcount", "membership", "grp")
@@ -32,10 +32,18 @@ def secondary_unit_listing(
     return warehouse.read(SENTENCES)
 
 
-def _purge(warehouse: Warehouse, table: str) -> DataFrame:
-    tables = warehouse.tables()
-    warehouse.write_table(table, outside_attendance_groups(tables, tables[table]))
-    return warehouse.tables()[table]
+def _remove_group_rows(warehouse: Warehouse, before: Tables, name: str) -> None:
+    if name == "attendance":
+        # Marks on units always stay, so only the other half has to go through the join.
+        warehouse.take_over(UNIT_MARKS)
+        name = GROUP_MARKS
+    warehouse.write(name, outside_attendance_groups(before, warehouse.read(name)))
+
+
+def _purge(warehouse: Warehouse, name: str) -> DataFrame:
+    with warehouse.transaction():
+        _remove_group_rows(warehouse, warehouse.tables(), name)
+    return warehouse.tables()[name]
 
 
 def purge_group_attendance(
@@ -59,15 +67,10 @@ def purge_group_memberships(
     return _purge(open_warehouse(spark, source, output), "membership")
 
 
-def _reduced_tables(tables: Tables) -> dict[str, DataFrame]:
-    """The rows that stay. All are judged by the tables before any removal, so order is no issue."""
-    kept = {name: outside_attendance_groups(tables, tables[name]) for name in TABLES_OF_GROUPS}
-    for name in TABLES_OF_FIELDS:
-        kept[name] = lookup_join(tables[name], secondary_fields(tables), FIELD, "anti")
-    in_use = kept["grp"].select(CATEGORY).distinct()
+def _remaining_categories(tables: Tables) -> DataFrame:
+    in_use = outside_attendance_groups(tables, tables.grp).select(CATEGORY).distinct()
     emptied = attendance_categories(tables).join(in_use, CATEGORY, "anti")
-    kept["grp_category"] = tables.grp_category.join(emptied, CATEGORY, "anti")
-    return kept
+    return tables.grp_category.join(emptied, CATEGORY, "anti")
 
 
 def teardown_attendance_groups(
@@ -80,17 +83,21 @@ def teardown_attendance_groups(
     published together. Returns the rows removed and kept per tenant and table, repeats included.
     """
     warehouse = open_warehouse(spark, source, output)
+    # Everything is judged by the tables before any removal, so the order below does not matter.
     before = warehouse.tables()
-    reduced = _reduced_tables(before)
     with warehouse.transaction():
         _record_sentences(warehouse)
-        for name, rows in reduced.items():
-            warehouse.write_table(name, rows)
+        for name in TABLES_OF_GROUPS:
+            _remove_group_rows(warehouse, before, name)
+        for name in TABLES_OF_FIELDS:
+            kept = lookup_join(before[name], secondary_fields(before), FIELD, "anti")
+            warehouse.write_table(name, kept)
+        warehouse.write_table("grp_category", _remaining_categories(before))
         forget_installation(warehouse)
     counts = [
         tables[name].select("tenant_id", F.lit(name).alias("table_name"), F.lit(1).alias(figure))
         for figure, tables in (("rows_before", before), ("rows_kept", warehouse.tables()))
-        for name in reduced
+        for name in (*TABLES_OF_GROUPS, *TABLES_OF_FIELDS, "grp_category")
     ]
     removed = F.col("rows_before") - F.col("rows_kept")
     return add_up([*TENANT, "table_name"], *counts).select(

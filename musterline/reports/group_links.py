@@ -12,6 +12,7 @@ from musterline.operators.joins import lookup_join
 from musterline.operators.registers import (
     BLOCK,
     PERSON_IN_BLOCK,
+    gather_blocks,
     merge,
     person_block,
     person_word,
@@ -65,7 +66,7 @@ def _shared_days(presence: DataFrame) -> DataFrame:
     earlier = F.bit_or("present").over(same_day.rowsBetween(Window.unboundedPreceding, -1))
     whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     doubled = (
-        presence.repartition(*BLOCK)
+        gather_blocks(presence)
         .withColumn("earlier", earlier)
         .withColumn("twice", F.bit_or(bitsets.both("present", "earlier")).over(whole_day))
         .withColumn("twice", bitsets.both("twice", "present"))
@@ -101,7 +102,7 @@ def linked_groups(spark: SparkSession, source: Source) -> DataFrame:
     presence = _who_was_where(open_tables(spark, source))
     # Linking each of a person's groups to their lowest one connects them all, without pairs.
     lowest = F.min("group_id").over(Window.partitionBy(*DAY, "person_block", "person_id"))
-    links = unpack(presence.repartition(*DAY, "person_block"), "present").select(
+    links = unpack(gather_blocks(presence, "meet_date"), "present").select(
         *DAY, F.col("group_id").alias("node"), lowest.alias("neighbour")
     )
     labels = materialize(connected_components(links, DAY)).toDF(*MEETING, "cluster_id")

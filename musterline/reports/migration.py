@@ -24,7 +24,7 @@ from musterline.operators.joins import lookup_join
 from musterline.operators.registers import (
     PERSON_IN_BLOCK,
     WORDS,
-    by_person,
+    gather_blocks,
     join_packed,
     merge,
     pack,
@@ -163,7 +163,7 @@ def rollup_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
         F.col("is_attendance_group") | is_recording_day("recording_days", "meet_date")
     )
     return (
-        by_person(counting, "meet_date", "group_id")
+        unpack(gather_blocks(merge(counting, *MEETING), "meet_date"), "marked", "present")
         .groupBy(*PERSON_IN_BLOCK, "meet_date")
         .agg(F.max("present").alias("present"), F.sum("present").alias("groups_present"))
         .select(*PERSON_DAY, "present", "groups_present")

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -26,11 +26,10 @@ def size(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The location that sorts last among those matching a glob pattern, if any does."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The locations that match a glob pattern, starting with the one that sorts last."""
     system, path = _resolve(spark, pattern)
-    matches = system.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    return (it.getPath().toString() for it in reversed(system.globStatus(path) or ()))
 
 
 def read_text(spark: SparkSession, location: str) -> str:

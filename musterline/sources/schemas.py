@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ByteType,
     DataType,
     DateType,
     IntegerType,
     LongType,
+    ShortType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 ID, INT, TEXT, DATE, TIME = LongType(), IntegerType(), StringType(), DateType(), TimestampNTZType()
+# Other stored types that Parquet reads as a declared one without loss. Instants become UTC times.
+ALSO_READABLE = {
+    ID: (INT, ShortType(), ByteType()),
+    INT: (ShortType(), ByteType()),
+    TIME: (TimestampType(),),
+}
 
 
 def _schema(never_null: str, **columns: DataType) -> StructType:
@@ -138,7 +147,7 @@ def misfits(table: str, found: StructType) -> list[str]:
         kind = kinds.get(field.name)
         if kind is None:
             problems.append(f"{table}.{field.name} is missing")
-        elif kind != field.dataType:
+        elif kind not in (field.dataType, *ALSO_READABLE.get(field.dataType, ())):
             wanted = field.dataType.simpleString()
             problems.append(f"{table}.{field.name} is {kind.simpleString()}, not {wanted}")
     return problems

@@ -61,6 +61,12 @@ class TableStore:
         base, tokens = self._base(name, kind), self._listings[name].tokens
         return [f"{base}/part={part}/attempt={token}" for part, token in enumerate(tokens)]
 
+    def unlisted_folders(self) -> list[str]:
+        """The folders of earlier versions and of stopped or running jobs, which no table uses."""
+        tokens = {token for listing in self._listings.values() for token in listing.tokens}
+        found = files.matches(self.spark, f"{self.folder}/*/*/part=*/attempt=*")
+        return [folder for folder in found if folder.rpartition("=")[2] not in tokens]
+
     def find(self, name: str) -> DataFrame | None:
         """A table's current rows, or None. Later changes do not affect the returned DataFrame."""
         if name not in self:
@@ -204,7 +210,7 @@ class TableStore:
             self._writes[folder] = self._pool.submit(save, folder, self.folders(name, "keys")[-1])
 
     def _load_last_commit(self) -> None:
-        latest = files.last_match(self.spark, f"{self.folder}/_commits/*.json")
+        latest = next(files.matches(self.spark, f"{self.folder}/_commits/*.json"), None)
         commit = json.loads(files.read_text(self.spark, latest)) if latest else {}
         self.version: int = commit.get("version", 0)
         self.notes: dict[str, Any] = commit.get("notes", {})

@@ -31,11 +31,14 @@ def _stored_names(table: str) -> tuple[str, ...]:
 
 
 class Warehouse(TableStore):
-    """An output folder in which a table that no job has written yet is read from ``source``."""
+    """An output folder in which a table that no job has written yet is read from ``source``.
+
+    An export's tables are held to their declared columns as they are used.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, source: Tables):
         super().__init__(spark, folder)
-        self.source = source
+        self.source = source.checked() if isinstance(source, Export) else source
 
     def tables(self) -> Tables:
         """The twelve tables as they are now, unaffected by later writes."""
@@ -63,6 +66,11 @@ class Warehouse(TableStore):
             else:
                 self.write(name, rows)
 
+    def take_over(self, name: str) -> None:
+        """Store a table, or a half of ``attendance``, as it is, unless it is stored already."""
+        if name not in self:
+            self.write(name, self.read(name))
+
     def drop_table(self, name: str) -> None:
         """Give up the written version of one of the twelve tables, so that the source's shows."""
         with self.transaction():
@@ -107,7 +115,7 @@ Target = Source | Warehouse
 
 
 def open_warehouse(spark: SparkSession, source: Target, output: str | None = None) -> Warehouse:
-    """Open the folder ``output`` over a source, whose tables are checked as they are used.
+    """Open the folder ``output`` over a source.
 
     Without an output folder, the job is a rehearsal: it does all its work in a scratch folder that
     goes when the application ends.
@@ -116,7 +124,4 @@ def open_warehouse(spark: SparkSession, source: Target, output: str | None = Non
         if output is not None:
             raise ValueError("an open warehouse already has its output folder")
         return source
-    tables = open_tables(spark, source)
-    if isinstance(tables, Export):
-        tables = tables.checked()
-    return Warehouse(spark, output or scratch_folder(spark), tables)
+    return Warehouse(spark, output or scratch_folder(spark), open_tables(spark, source))

@@ -6,5 +6,5 @@ change a result.
 
 Each job is a ``LiveTable``, whose ``start`` returns the running query. The ``stream_*`` function
 beside it takes in what has arrived so far and returns the table; given an interval as ``every``,
-it keeps following the export instead.
+it keeps following the export instead. ``files_per_batch`` cuts a large backlog into batches.
 """

@@ -42,7 +42,8 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 class LiveTable(ABC):
     """A table that follows an export. It is kept, with its checkpoint, in ``<output>/<name>``.
 
-    Opening it again on the same output folder resumes where it stopped.
+    Opening it again on the same output folder resumes where it stopped. The tables that it does not
+    stream are taken as they are when it starts.
     """
 
     name: str

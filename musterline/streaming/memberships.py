@@ -48,7 +48,11 @@ class LiveMemberships(LiveTable):
 
 
 def stream_memberships(
-    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str | Export,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Put people into the attendance groups as soon as they or their secondary units arrive."""
-    return LiveMemberships(spark, source, output).run(every)
+    return LiveMemberships(spark, source, output, files_per_batch).run(every)

@@ -30,10 +30,14 @@ class LiveRollup(LiveTable):
 
 
 def stream_rollup_attendance(
-    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str | Export,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Roll marks up as they arrive: ``present`` turns 1 at a person's first presence of a day."""
-    return LiveRollup(spark, source, output).run(every)
+    return LiveRollup(spark, source, output, files_per_batch).run(every)
 
 
 def _since_last_presence(registers: DataFrame) -> DataFrame:
@@ -87,7 +91,11 @@ class LiveAbsenceAlerts(LiveTable):
 
 
 def stream_absence_alerts(
-    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str | Export,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """List who has missed three or more times since last coming; a late mark withdraws an alert."""
-    return LiveAbsenceAlerts(spark, source, output).run(every)
+    return LiveAbsenceAlerts(spark, source, output, files_per_batch).run(every)

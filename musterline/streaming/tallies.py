@@ -54,10 +54,14 @@ class LiveGroupTotals(LedgerTable):
 
 
 def stream_group_totals(
-    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str | Export,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Tally the present, absent, undecided and checked-in of each meeting while marks come in."""
-    return LiveGroupTotals(spark, source, output).run(every)
+    return LiveGroupTotals(spark, source, output, files_per_batch).run(every)
 
 
 class LiveUnitHeadcounts(LedgerTable):
@@ -84,10 +88,14 @@ class LiveUnitHeadcounts(LedgerTable):
 
 
 def stream_unit_headcounts(
-    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str | Export,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep estimated unit headcounts current while marks and group headcounts arrive separately."""
-    return LiveUnitHeadcounts(spark, source, output).run(every)
+    return LiveUnitHeadcounts(spark, source, output, files_per_batch).run(every)
 
 
 class LiveRefreshWindows(LedgerTable):
@@ -113,7 +121,11 @@ class LiveRefreshWindows(LedgerTable):
 
 
 def stream_refresh_windows(
-    spark: SparkSession, source: str | Export, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str | Export,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Turn arriving marks into a ten-minute work list of the days whose roll-up is out of date."""
-    return LiveRefreshWindows(spark, source, output).run(every)
+    return LiveRefreshWindows(spark, source, output, files_per_batch).run(every)

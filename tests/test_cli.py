@@ -29,8 +29,9 @@ def test_a_report_sees_what_a_job_wrote_under_custom_rules(spark, tmp_path, outp
     common = ["--input", source, "--output", output, "--rules", str(rules)]
     assert main(["create_attendance_groups", *common]) == 0
     capsys.readouterr()
-    assert main(["list_attendance_groups", *common]) == 0
-    assert "Early Roll" in capsys.readouterr().out
+    for command in (["list_attendance_groups"], ["read_table", "--table", "unit_group_map"]):
+        assert main([*command, *common]) == 0
+        assert "Early Roll" in capsys.readouterr().out
 
 
 def test_parameters_become_options_and_results_can_be_saved(spark, tmp_path, output):

@@ -1,6 +1,6 @@
 """Stored tables change together or not at all, and exports are held to their schemas."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -88,6 +88,16 @@ def test_replaced_rows_do_not_pile_up(store, pairs):
     assert listed(store.read("words")) == [(1, "6")]
 
 
+def test_a_copy_keeps_its_folders_listed_when_the_table_moves_on(store, pairs):
+    store.write("words", pairs((1, "a")))
+    store.copy("words", "kept")
+    store.write("words", pairs((1, "b")))
+    [superseded] = store.folders("words")
+    store.write("words", pairs((1, "c")))
+    assert store.unlisted_folders() == [f"file:{superseded}"]
+    assert listed(store.read("kept")) == [(1, "a")]
+
+
 def test_rows_of_a_wider_type_widen_the_table(store, pairs):
     store.write("words", pairs((1, "a")))
     store.append("words", pairs((2**40, "b")))
@@ -115,6 +125,21 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         Export(spark, str(tmp_path)).checked().unit.count()
 
 
+def test_narrower_types_other_orders_and_partitioned_folders_are_read_as_declared(spark, tmp_path):
+    noon = datetime(2026, 1, 4, 12)
+    columns = {
+        "created_at": pa.array([noon], pa.timestamp("us", "UTC")),
+        "remark": ["not declared"],
+        "status_id": pa.array([3], pa.int8()),
+        "group_id": pa.array([2], pa.int32()),
+        "person_id": [ANN],
+        "tenant_id": [1],
+    }
+    pq.write_to_dataset(pa.table(columns), tmp_path / "membership.parquet", ["tenant_id"])
+    membership = Export(spark, str(tmp_path)).checked().membership
+    assert listed(membership) == [(ANN, 1, 2, 3, noon)]
+
+
 def test_nulls_in_required_columns_are_refused(spark, tmp_path):
     export = Export(spark, Sample().group_count(None, 5, date(2026, 1, 4)).write(tmp_path))
     export.check_required_values("unit", "attendance")
