@@ -106,7 +106,7 @@ def linked_groups(spark: SparkSession, source: Source) -> DataFrame:
         *DAY, F.col("group_id").alias("node"), lowest.alias("neighbour")
     )
     labels = materialize(connected_components(links, DAY)).toDF(*MEETING, "cluster_id")
-    clustered = lookup_join(presence, labels, MEETING, "left", salts=2).withColumn(
+    clustered = lookup_join(presence, labels, MEETING, "left").withColumn(
         "cluster_id", F.coalesce("cluster_id", "group_id")
     )
     cluster, group_id = [*DAY, "cluster_id"], F.col("group_id")
