@@ -31,7 +31,7 @@ from musterline.reports import (
     members,
     migration,
     people,
-    setup_checks,
+    preflight,
     sketches,
     units,
 )
@@ -94,11 +94,11 @@ STREAMS = _by_name(
 
 # These only read their source, which may be a warehouse's tables.
 REPORTS = _by_name(
-    setup_checks.list_attendance_groups,
-    setup_checks.rollup_group_set,
-    setup_checks.near_miss_group_names,
-    setup_checks.check_setup,
-    setup_checks.check_references,
+    preflight.list_attendance_groups,
+    preflight.rollup_group_set,
+    preflight.near_miss_group_names,
+    preflight.check_setup,
+    preflight.check_references,
     people.person_count,
     people.person_eligibility,
     people.secondary_unit_pairs,
