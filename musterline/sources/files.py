@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and from its root, so that it means the same on any machine."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The number of bytes in a folder and all that lies below it."""
     system, path = _resolve(spark, location)
