@@ -5,7 +5,9 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import string
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,15 +22,12 @@ from musterline.llm.arrays import binary_rows, byte_view, slices
 
 # Wherever a binary column holds token ids, they are little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
-CACHED_WORDS = 300_000
-WORDS_PER_CALL = 4096
+CACHED_WORDS = 600_000
+LONGEST_CACHED_WORD = 48
+WORDS_PER_CALL = 128
+_PUNCTUATION = ",.;:!?#*$%&"
 
-# First bytes of UTF-8 characters that are never white space, nor the start of a special token.
-_STARTS_WORD = np.zeros(256, bool)
-_STARTS_WORD[list((string.ascii_letters + string.digits).encode())] = True
-_STARTS_WORD[[*range(0xC3, 0xE1), *range(0xE4, 0xEE)]] = True
-
-# The steps of a tokenizer that are known never to look across the blank before a word.
+# The steps of a tokenizer that are known never to look across the cuts of ``_word_cuts``.
 _WORD_LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -37,6 +36,17 @@ _WORD_LOCAL_NORMALIZERS = (
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
+def _byte_set(*members: int) -> np.ndarray:
+    return np.isin(np.arange(256), members)
+
+
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+_ENDS_WORD = _byte_set(*_ALPHANUMERIC)
+# First bytes of UTF-8 characters that are never white space, nor the start of a special token.
+_STARTS_WORD = _byte_set(*_ALPHANUMERIC, *range(0xC3, 0xE1), *range(0xE4, 0xEE))
+_SEPARATES = _byte_set(*f" \n{_PUNCTUATION}".encode())
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -52,12 +62,21 @@ def id_count(definition: str) -> int:
     return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
 
+def _word_cuts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text that no token spans: around words, each with the blank before it."""
+    at = np.flatnonzero(_SEPARATES[data[1:-1]]) + 1
+    before, here, starts_word = data[at - 1], data[at], _STARTS_WORD[data[at + 1]]
+    in_front = np.where(here == ord(" "), starts_word, _ENDS_WORD[before])
+    after_lone_line_feed = (here == ord("\n")) & starts_word & (before > ord(" ")) & (before < 0x7F)
+    return np.concatenate([at[in_front], at[after_lone_line_feed] + 1])
+
+
 def _steps(part: dict | None, key: str) -> list[dict]:
     return [] if part is None else part.get(key, [part])
 
 
 def _is_word_local(settings: dict) -> bool:
-    """Whether a text's ids are sure to be those of its words, each with the blank before it."""
+    """Whether a text's ids are sure to be those of its parts between ``_word_cuts``."""
     splitters = _steps(settings["pre_tokenizer"], "pretokenizers")
     if not splitters or settings["model"].get("dropout"):
         return False
@@ -74,7 +93,7 @@ def _is_word_local(settings: dict) -> bool:
             it in _WORD_LOCAL_NORMALIZERS for it in _steps(settings["normalizer"], "normalizers")
         )
         and all(
-            it["content"][0] in "<[" and " " not in it["content"] and not it["rstrip"]
+            re.fullmatch(r"[<\[][\w|/]+[>\]]", it["content"]) and not it["rstrip"]
             for it in settings["added_tokens"]
         )
     )
@@ -83,8 +102,8 @@ def _is_word_local(settings: dict) -> bool:
 class Encoder:
     """Gives exactly the tokenizer's ids, but asks it about a frequent word only once.
 
-    Texts are cut before the blanks that precede words, and the pieces are looked up in a cache of
-    bounded size. A tokenizer for which such cuts could matter gets whole texts instead.
+    Texts are cut around their words, and the parts are looked up in a cache of bounded size. A
+    tokenizer for which such cuts could matter gets whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -94,8 +113,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_local = _is_word_local(json.loads(definition))
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._cache: dict[bytes, bytes] = {}
+        self._misses = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as one binary value."""
@@ -103,12 +122,10 @@ class Encoder:
             return pa.array(self._ask(texts.to_pylist()), pa.binary())
         data, bounds = byte_view(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[blanks[_STARTS_WORD[data[blanks + 1]]]] = True
-        is_cut[bounds] = True
+        is_cut[_word_cuts(data)] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_rows(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids, word_bounds = byte_view(self._look_up(distinct).take(words.indices))
         return binary_rows(ids, word_bounds[np.searchsorted(cuts, bounds)])
 
@@ -116,21 +133,20 @@ class Encoder:
         for start in range(0, len(texts), WORDS_PER_CALL):
             some = texts[start : start + WORDS_PER_CALL]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, ID).tobytes()
-
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if len(self._recent) > CACHED_WORDS:
-            self._recent, self._older = {}, self._recent
-        recent, older = self._recent, self._older
-        missing = [word for word in words if word not in recent]
-        recent.update((word, older[word]) for word in missing if word in older)
-        new = [word for word in missing if word not in older]
-        recent.update(zip(new, self._ask(new)))
-        found = pa.array([recent[word] for word in words], pa.binary())
-        for word in new:
-            if len(word) > 32:
-                del recent[word]
-        return found
+                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+
+    def _look_up(self, words: list[bytes]) -> pa.Array:
+        # Frequent words come early, so a full cache stays as it is until the texts have moved on.
+        if self._misses > 8 * CACHED_WORDS:
+            self._cache, self._misses = {}, 0
+        found = list(map(self._cache.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        self._misses += len(missing)
+        for place, ids in zip(missing, self._ask([words[place].decode() for place in missing])):
+            found[place] = ids
+            if len(self._cache) < CACHED_WORDS and len(words[place]) <= LONGEST_CACHED_WORD:
+                self._cache[words[place]] = ids
+        return pa.array(found, pa.binary())
 
 
 _encoder = functools.lru_cache(maxsize=1)(Encoder)
