@@ -7,6 +7,11 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The columns that tell the rows of a hot key apart best.
+SPREADING = ("person_id", "person_block", "meet_date")
+# Eight megabytes of bits, which let few wrong rows through for up to ten million keys.
+FILTER_WORDS = 1 << 20
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
@@ -45,15 +50,32 @@ def lookup_join(
     partitioning, adaptive execution is then also free to split what is still too large.
 
     ``lookup`` must not have more rows than the tables it is made from; materialize one that does.
-    Filter and narrow ``rows`` first, as the salt is a hash of all its columns.
+    The salt is a hash of two columns of ``rows``, so filters pass the join and others are pruned.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    # The partition id separates exact copies. Unlike a random salt, it is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    others = [name for name in rows.columns if name not in on]
+    others.sort(key=lambda name: name not in SPREADING)
+    # A salt that cannot be null adds no test of its own to the scan.
+    salt = F.coalesce(F.pmod(F.hash(*others[:2] or on), F.lit(salts)), F.lit(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     return (
         rows.withColumn("_salt", salt)
         .join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
         .drop("_salt")
     )
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """All ``rows`` that have one of the ``keys``, and few others, found without a shuffle.
+
+    The keys are folded into a Bloom filter of at most ``FILTER_WORDS`` rows, which is broadcast.
+    They must have the same types as in ``rows``.
+    """
+    key_hash = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod(shiftright({key_hash}, 18), {FILTER_WORDS})").alias("_word")
+    places = (f"int(shiftright({key_hash}, {at}) & 63)" for at in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    found = rows.select("*", word).join(words, "_word")
+    return found.where(F.col("_bits").bitwiseAND(bits) == bits).select(rows.columns)
