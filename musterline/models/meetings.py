@@ -64,15 +64,13 @@ def impute_missing_headcounts(
     )
     present = F.col("total_present")
     extras = F.when(F.col("meet_date") < cutoff, F.col("counted") - present)
-    # As whole percents within limits, there are few distinct values for the exact median to hold.
-    percent = F.greatest(F.lit(-100), F.least(F.floor(100 * extras / present), F.lit(1000)))
-    usual_percent = meetings.where(extras.isNotNull()).agg(F.median(percent)).first()[0] or 0
+    usual_share = meetings.agg(F.percentile_approx(extras / present, 0.5)).first()[0] or 0
     group = Window.partitionBy(GROUP)
     seen = F.count(extras).over(group)
     expected = shrunk_mean(
         F.percentile(extras, 0.5).over(group) * seen,
         seen,
-        present * usual_percent / 100,
+        present * round(usual_share, 2),
         USUAL_EXTRAS_WEIGHT,
     )
     return meetings.withColumn("estimate", F.greatest(present + expected, F.lit(0.0)))

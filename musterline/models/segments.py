@@ -7,6 +7,8 @@ further pass over the data.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +28,12 @@ from musterline.operators.registers import (
 from musterline.sources.scratch import materialize
 from musterline.sources.tables import Source, Tables, open_tables
 
-GRID_STEPS = 100
 STARTS = 12
 MAX_ITERATIONS = 100
 SHARES = ("home_share", "away_share")
 
+log = logging.getLogger(__name__)
+
 
 def _attendance_shares(tables: Tables, min_days: int) -> DataFrame:
     registers = registers_of(tables.attendance, rollup_groups(tables, "group_name"))
@@ -73,11 +76,11 @@ def _spread_centres(
 
 
 def _settle(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int
 ) -> tuple[float, np.ndarray]:
     """Lloyd's iteration: the cost reached, and labels numbered in the order of their centres."""
     labels = None
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         nearest = _squared_distances(points, centres).argmin(axis=1)
         if np.array_equal(nearest, labels):
             break
@@ -85,36 +88,49 @@ def _settle(
         for label in np.unique(labels):
             members = labels == label
             centres[label] = np.average(points[members], axis=0, weights=weights[members])
+    else:
+        log.warning("a start of the clustering has not settled in %d iterations", max_iterations)
     cost = weights @ ((points - centres[labels]) ** 2).sum(axis=1)
     ranks = np.lexsort(centres.T[::-1]).argsort()
     return cost, ranks[labels]
 
 
-def weighted_kmeans(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
+def weighted_kmeans(
+    points: np.ndarray, weights: np.ndarray, clusters: int, max_iterations: int = MAX_ITERATIONS
+) -> np.ndarray:
     """The labels of the best of several seeded starts, numbered by rising centre."""
     random = np.random.default_rng(0)
     starts = (_spread_centres(points, weights, clusters, random) for _ in range(STARTS))
-    return min((_settle(points, weights, start) for start in starts), key=lambda it: it[0])[1]
+    fits = (_settle(points, weights, start, max_iterations) for start in starts)
+    return min(fits, key=lambda it: it[0])[1]
 
 
 def cluster_attendance_patterns(
-    spark: SparkSession, source: Source, segments: int = 4, min_days: int = 4
+    spark: SparkSession,
+    source: Source,
+    segments: int = 4,
+    min_days: int = 4,
+    grid_steps: int = 100,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Give each known person with ``min_days`` marked days a ``segment`` by their habits.
 
     ``home_share`` is the part of those days on which they attended their own unit's groups, and
     ``away_share`` any other rolled-up group. One clustering covers all tenants, and its segments
     are numbered by rising mean home share.
+
+    People whose shares fall into the same of ``grid_steps`` steps get the same segment. A start
+    that has not settled after ``max_iterations`` is used as it is, with a warning.
     """
     people = materialize(_attendance_shares(open_tables(spark, source), min_days))
-    column, row = (F.floor(F.col(share) * GRID_STEPS).cast("int") for share in SHARES)
-    cell = column * (GRID_STEPS + 1) + row
+    column, row = (F.floor(F.col(share) * grid_steps).cast("int") for share in SHARES)
+    cell = column * (grid_steps + 1) + row
     histogram = people.groupBy(cell).agg(F.count("*"), *map(F.avg, SHARES)).collect()
-    segment_of_cell = np.zeros((GRID_STEPS + 1) ** 2, dtype=int)
+    segment_of_cell = np.zeros((grid_steps + 1) ** 2, dtype=int)
     if histogram:
         cells = np.array(sorted(histogram))
         segment_of_cell[cells[:, 0].astype(int)] = weighted_kmeans(
-            cells[:, 2:], cells[:, 1], segments
+            cells[:, 2:], cells[:, 1], segments, max_iterations
         )
     lookup = F.from_json(F.lit(str(segment_of_cell.tolist())), "array<int>")
     return people.withColumn("segment", lookup[cell])
