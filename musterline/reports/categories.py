@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterline.functions import bitsets
 from musterline.keys import CATEGORY, GROUP, MEETING
 from musterline.operators.hierarchy import ancestors, paths_to_top
-from musterline.operators.joins import lookup_join
-from musterline.operators.registers import merge, presence_in, set_sizes
+from musterline.operators.joins import add_up, lookup_join
+from musterline.operators.registers import PERSON_IN_BLOCK, by_person, merge, presence_in
+from musterline.sources.scratch import materialize
 from musterline.sources.tables import Source, open_tables
 
 
@@ -22,18 +22,30 @@ def category_paths(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_attendance(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct attenders and groups that met per category and day, subcategories included."""
+    """The distinct attenders and groups that met per category and day, subcategories included.
+
+    People are first counted by the set of categories that they attended on a day. Only those counts
+    are carried up the tree, so its depth does not multiply the marks.
+    """
     tables = open_tables(spark, source)
     groups = tables.grp.select(*GROUP, "category_id").where(F.col("category_id").isNotNull())
-    presence = merge(presence_in(tables.attendance, groups), *MEETING, "category_id")
-    above = ancestors(tables.grp_category, groups)
-    inherited = lookup_join(presence.drop("marked", "absent"), above, CATEGORY).withColumn(
-        "category_id", F.col("ancestor_id")
+    presence = materialize(merge(presence_in(tables.attendance, groups), *MEETING, "category_id"))
+    people = (
+        by_person(presence, "meet_date", "category_id")
+        .groupBy(*PERSON_IN_BLOCK, "meet_date")
+        .agg(F.sort_array(F.collect_list("category_id")).alias("categories"))
+    )
+    meetings = presence.select(*MEETING, F.array("category_id").alias("categories")).distinct()
+    kind = ["tenant_id", "categories"]
+    counts = materialize(
+        add_up(
+            [*kind, "meet_date"],
+            people.select(*kind, "meet_date", F.lit(1).alias("attenders")),
+            meetings.select(*kind, "meet_date", F.lit(1).alias("groups_met")),
+        )
     )
-    key, group_id = [*CATEGORY, "meet_date"], F.col("group_id")
-    return set_sizes(
-        inherited,
-        key,
-        attenders=(F.col("person_block"), F.col("present")),
-        groups_met=(bitsets.block(group_id), bitsets.word(group_id)),
-    ).select(*key, "attenders", "groups_met")
+    members = counts.select(kind).distinct().withColumn("category_id", F.explode("categories"))
+    above = lookup_join(members, ancestors(tables.grp_category, groups), CATEGORY)
+    covering = materialize(above.selectExpr(*kind, "ancestor_id AS category_id").distinct())
+    inherited = lookup_join(counts, covering, kind, salts=2).drop("categories")
+    return add_up([*CATEGORY, "meet_date"], inherited)

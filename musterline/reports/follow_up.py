@@ -15,6 +15,7 @@ from musterline.operators.joins import lookup_join
 from musterline.operators.memberships import eligible_people
 from musterline.operators.registers import PERSON_IN_BLOCK, attenders_by, by_person, merge
 from musterline.operators.rollup import rollup_presence, rollup_registers, tenant_periods
+from musterline.sources.scratch import materialize
 from musterline.sources.tables import Source, open_tables
 
 
@@ -51,10 +52,13 @@ def low_attendance_report(
     Recent means the ``weeks`` up to their tenant's last marked day.
     """
     tables = open_tables(spark, source)
-    days = merge(rollup_registers(tables), *DAY).drop("absent")
-    recent = lookup_join(days, tenant_periods(tables.attendance), TENANT).where(
-        F.date_diff("last_day", "meet_date") < weeks * 7
-    )
+    start = F.date_sub("last_day", weeks * 7 - 1).alias("start")
+    windows = materialize(tenant_periods(tables.attendance).select("tenant_id", start))
+    # As a plain filter, the earliest start of any tenant lets the scan skip all older dates.
+    earliest = F.lit(windows.agg(F.min("start").cast("string")).first()[0]).cast("date")
+    marks = tables.attendance.where(F.col("meet_date") >= earliest)
+    days = merge(rollup_registers(tables.replacing(attendance=marks)), *DAY).drop("absent")
+    recent = lookup_join(days, windows, TENANT).where(F.col("meet_date") >= F.col("start"))
     marked, attended = F.col("days_marked"), F.col("days_attended")
     return (
         by_person(recent, "meet_date")
