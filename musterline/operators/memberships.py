@@ -12,7 +12,7 @@ from musterline.operators.groups import (
     named_units,
     outside_attendance_groups,
 )
-from musterline.operators.joins import lookup_join
+from musterline.operators.joins import fits_broadcast, lookup_join
 from musterline.operators.secondary import secondary_group_names, unpicked_units
 from musterline.operators.statuses import (
     member_statuses,
@@ -22,6 +22,9 @@ from musterline.operators.statuses import (
 )
 from musterline.sources.tables import Tables
 
+# A tenant's groups are repeated once for so many of its people, which bounds what is shuffled.
+PEOPLE_PER_PART = 32
+
 
 def _people_of_recording_units(tables: Tables) -> DataFrame:
     people = tables.person.select(*PERSON, "unit_id", "status_id", "created_at")
@@ -40,19 +43,44 @@ def eligible_people(tables: Tables) -> DataFrame:
     return eligible.select(*PERSON, "unit_id")
 
 
+def _in_every_group(people: DataFrame, groups: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Pair people with their tenant's groups, dealing a large tenant out over many tasks.
+
+    The number of tasks is fixed, because adaptive execution cannot see how the rows multiply.
+    """
+    tasks = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(groups):
+        return people.repartition(tasks, *PERSON).join(F.broadcast(groups), TENANT)
+    parts = F.least(F.ceil(F.count("*") / PEOPLE_PER_PART), F.lit(4 * tasks)).alias("parts")
+    sizes = everyone.groupBy(TENANT).agg(parts)
+    people, groups = (
+        lookup_join(rows, sizes, TENANT)
+        .withColumn("part", F.expr(part))
+        .drop("parts")
+        .repartition(tasks, "tenant_id", "part")
+        for rows, part in (
+            (people, "pmod(xxhash64(person_id), parts)"),
+            (groups, "explode(sequence(0, parts - 1))"),
+        )
+    )
+    return people.join(groups.hint("shuffle_hash"), ["tenant_id", "part"])
+
+
 def placements(tables: Tables) -> DataFrame:
     """One membership, with its ``status_label``, per eligible person and attendance group.
 
     Anyone may turn up at any of their tenant's meetings, so everyone is listed everywhere; the
-    status tells the marker where they are expected. Each joined row is a row of the result.
+    status tells the marker where they are expected. All that is known of a person is joined first,
+    so that the product of people and groups is never shuffled.
     """
+    names = F.collect_list("group_name").alias("secondary_names")
     people = lookup_join(_people_of_recording_units(tables), placement_statuses(tables), STATUS)
-    listed = lookup_join(people, attendance_groups(tables, "group_name"), TENANT)
-    secondary = secondary_group_names(tables).withColumn("is_secondary", F.lit(True))
-    expected = (F.col("group_name") == F.col("home_group_name")) | F.col("is_secondary")
+    people = people.join(secondary_group_names(tables).groupBy(PERSON).agg(names), PERSON, "left")
+    name = F.col("group_name")
+    expected = (name == F.col("home_group_name")) | F.array_contains("secondary_names", name)
     status_id = F.when(expected, F.col("home_status_id")).otherwise(F.col("other_status_id"))
     label = F.when(expected, F.col("home_label")).otherwise(tables.rules.other_status)
-    return listed.join(secondary, [*PERSON, "group_name"], "left").select(
+    return _in_every_group(people, attendance_groups(tables, "group_name"), tables.person).select(
         *MEMBER, status_id.alias("status_id"), label.alias("status_label"), "created_at"
     )
 

@@ -93,9 +93,28 @@ def placement_statuses(tables: Tables) -> DataFrame:
     )
     wanted = unit_statuses(tables).select(*STATUS, _wanted_label(tables.rules))
     unlabelled = F.col("status_label").isNull()
-    return lookup_join(wanted.join(by_label, LABEL, "left"), by_tenant, TENANT, "left").select(
+    usual = lookup_join(wanted.join(by_label, LABEL, "left"), by_tenant, TENANT, "left").select(
         *STATUS,
         F.coalesce("status_label", "first_label").alias("home_label"),
         F.when(unlabelled, F.col("first_id")).otherwise(F.col("twin_id")).alias("home_status_id"),
         "other_status_id",
     )
+    mapping = tables.rules.tenant_statuses
+    return usual if mapping is None else _mapped(usual, mapping, members)
+
+
+def _mapped(usual: DataFrame, mapping: DataFrame, members: DataFrame) -> DataFrame:
+    """Let the tenants' own mapping decide, where it names a stored member status."""
+    targets = members.selectExpr("tenant_id", "status_id AS member_status_id", "status_label")
+    chosen = (
+        mapping.select(*STATUS, "member_status_id")
+        .join(targets, ["tenant_id", "member_status_id"])
+        .groupBy(STATUS)
+        .agg(F.min(F.struct("member_status_id", "status_label")).alias("chosen"))
+    )
+    return usual.join(chosen, STATUS, "left").select(
+        *STATUS,
+        F.expr("if(chosen IS NULL, home_label, chosen.status_label)").alias("home_label"),
+        F.coalesce("chosen.member_status_id", "home_status_id").alias("home_status_id"),
+        "other_status_id",
+    )

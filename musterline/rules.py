@@ -6,6 +6,8 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 SUNDAY_ONLY = 1
 
 
@@ -33,6 +35,10 @@ class Rules:
         extras_of_all_groups: Take extras from every rolled-up group, not attendance groups alone.
         backport_only_uncounted: Copy a unit's headcount only to meetings without one of their own.
         rank_new_options_last: Rank a field's new options after its stored ones, not from 0.
+        tenant_statuses: Rows of ``tenant_id``, a person's ``status_id`` and the stored
+            ``member_status_id`` that such people get. Other statuses follow the rules above.
+        tenant_groups: Rows of ``tenant_id`` and ``group_id``. A tenant that has any gets these
+            rolled up beside its attendance groups, in place of those that the rules above choose.
     """
 
     group_suffix: str = " Attendance"
@@ -46,10 +52,12 @@ class Rules:
     extras_of_all_groups: bool = False
     backport_only_uncounted: bool = False
     rank_new_options_last: bool = False
+    tenant_statuses: DataFrame | None = None
+    tenant_groups: DataFrame | None = None
 
     @classmethod
     def from_json(cls, text: str) -> Rules:
-        """Read a JSON object with any of the attributes above; the rest keep their defaults."""
+        """Read a JSON object with any attributes but the tables; the rest keep their defaults."""
         values = json.loads(text)
         values["nominated_groups"] = tuple(values.get("nominated_groups", ()))
         if mapping := values.get("status_map"):

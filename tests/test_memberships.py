@@ -10,6 +10,7 @@ from tests.support import (
     EARLY,
     EARLY_GROUP,
     LATE_GROUP,
+    Sample,
     ask,
     bag,
     listed,
@@ -71,6 +72,17 @@ def test_a_status_map_in_the_rules_decides_the_stored_statuses(spark, tmp_path,
     assert listed(added, "status_label") == [("Away",), ("Guest",), ("Host",)]
 
 
+def test_two_tenants_get_different_mappings_in_one_run(spark, tmp_path):
+    sample = Sample()
+    for sample.tenant in (1, 2, 3):
+        sample.unit(EARLY, "Early").group(EARLY_GROUP, "Early Attendance").person(ANN, EARLY, 21)
+        sample.status(21, "person", "Regular").status(31, "member", "A").status(32, "member", "B")
+    mapping = spark.sql("VALUES (1, 21, 31), (2, 21, 32), (3, 21, 99)")
+    rules = Rules(tenant_statuses=mapping.toDF("tenant_id", "status_id", "member_status_id"))
+    result = regenerate_memberships(spark, Export(spark, sample.write(tmp_path), rules))
+    assert listed(result, "tenant_id", "status_label") == [(1, "A"), (2, "B"), (3, "Regular")]
+
+
 def test_a_stopped_refill_leaves_the_groups_as_they_were(spark, tmp_path, output):
     source = two_services().member(ANN, EARLY_GROUP).write(tmp_path)
     with stopped_at("membership"):
