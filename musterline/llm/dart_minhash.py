@@ -73,7 +73,7 @@ def _hits_in_region(
 def _hits(
     sets: WeightedSets, limits: np.ndarray, seed: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """All darts that hit a set below its rank limit, from regions that double in both directions."""
+    """All darts that hit a set below its rank limit, from regions of doubling size."""
     across = 0
     while len(sets.row):
         reaching, up = sets, 0

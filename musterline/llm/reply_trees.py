@@ -1,4 +1,4 @@
-"""The depth-first order of reply trees, any of which may be too large, wide or deep for one task."""
+"""The depth-first order of reply trees, any of which may be too wide or deep for one task."""
 
 from __future__ import annotations
 
