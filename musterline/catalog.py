@@ -28,6 +28,7 @@ from musterline.reports import (
     follow_up,
     group_links,
     headcounts,
+    installation,
     members,
     migration,
     people,
@@ -35,6 +36,7 @@ from musterline.reports import (
     sketches,
     units,
 )
+from musterline.streaming.installation import stream_installed_tables
 from musterline.streaming.memberships import stream_memberships
 from musterline.streaming.rollup import stream_absence_alerts, stream_rollup_attendance
 from musterline.streaming.tallies import (
@@ -65,6 +67,7 @@ JOBS = _by_name(
     safety_copies.keep_safety_copies,
     rollup.regenerate_unit_attendance,
     rollup.regenerate_unit_headcounts,
+    incremental.update_unit_headcounts,
     refresh.refresh,
     incremental.roll_up_new_marks,
     incremental.find_changed_days,
@@ -82,8 +85,9 @@ JOBS = _by_name(
     install.restore_backup,
 )
 
-# These follow the files of an export, and keep one table each in the output folder.
+# These follow the files of an export, and keep tables in the output folder current.
 STREAMS = _by_name(
+    stream_installed_tables,
     stream_rollup_attendance,
     stream_group_totals,
     stream_unit_headcounts,
@@ -99,6 +103,8 @@ REPORTS = _by_name(
     preflight.near_miss_group_names,
     preflight.check_setup,
     preflight.check_references,
+    installation.installation_figures,
+    installation.person_figures,
     people.person_count,
     people.person_eligibility,
     people.secondary_unit_pairs,

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,10 @@ OPTION_KINDS = {
     "str | None": {},
     "Sequence[str]": {"nargs": "+"},
     "date": {"type": date.fromisoformat},
-    "datetime | None": {"type": datetime.fromisoformat},
+    "TenantChoice": {"nargs": "+", "type": int},
 }
+RULE_TABLES = ("tenant_statuses", "tenant_groups")
+SHOWN_ROWS = 20
 
 log = logging.getLogger("musterline")
 
@@ -65,6 +68,8 @@ def _add_command(commands: argparse._SubParsersAction, name: str, query: catalog
     command.add_argument(
         "--rules", type=_rules_file, default=DEFAULT_RULES, help="a JSON file of names and mappings"
     )
+    for table in RULE_TABLES:
+        command.add_argument(f"--{table.replace('_', '-')}", help="a Parquet table of these rules")
     command.add_argument("--save", help="write the result to this new folder instead of showing it")
     for option in _options(query):
         required = option.default is option.empty
@@ -91,10 +96,22 @@ def build_parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     query = catalog.ALL[arguments.name]
     options = {option.name: getattr(arguments, option.name) for option in _options(query)}
-    export = Export(spark, arguments.input, arguments.rules)
-    if arguments.name in catalog.REPORTS:
-        return query(spark, open_warehouse(spark, export, arguments.output).tables(), **options)
-    return query(spark, export, output=arguments.output, **options)
+    given = {name: path for name in RULE_TABLES if (path := getattr(arguments, name))}
+    tables = {name: spark.read.parquet(path) for name, path in given.items()}
+    export = Export(spark, arguments.input, dataclasses.replace(arguments.rules, **tables))
+    if arguments.name not in catalog.REPORTS:
+        return query(spark, export, output=arguments.output, **options)
+    # A report writes nothing, so it cannot take up the export's changes itself.
+    warehouse = open_warehouse(spark, export, arguments.output, reads=())
+    if behind := warehouse.behind_export():
+        log.warning("the export has changed %s since the last job", ", ".join(behind))
+    return query(spark, warehouse.tables(), **options)
+
+
+def _show(result: DataFrame) -> None:
+    result.show(SHOWN_ROWS, truncate=False)
+    count = result.count()
+    print(f"{count} rows" + ("; use --save to get them all" if count > SHOWN_ROWS else ""))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -110,5 +127,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
-        result.show(truncate=False)
+        _show(result)
     return 0

@@ -34,6 +34,13 @@ def holds(bits: str, number: Column) -> Column:
     return F.getbit(bits, _place(number)).cast("int")
 
 
+def span(bits: str) -> Column:
+    """The places from a word's lowest bit to its highest, which may be one too high."""
+    lowest = f"ifnull(bit_count(~{bits} & try_subtract({bits}, 1)), {BLOCK_SIZE - 1})"
+    highest = f"least(int(log2({bits}) + 1e-9), {BLOCK_SIZE - 1})"
+    return F.expr(f"sequence({lowest}, {highest})")
+
+
 def both(left: str, right: str) -> Column:
     """The numbers that two words have in common."""
     return F.col(left).bitwiseAND(F.col(right))

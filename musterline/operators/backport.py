@@ -38,7 +38,7 @@ def merged_group_marks(tables: Tables) -> DataFrame:
     Where a copy meets a stored mark, only ``present`` changes: to the OR of both, or to null if
     either is undecided. Any other copy becomes a mark of its own.
     """
-    stored = to_sheets(tables.attendance.where(F.col("group_id") != UNIT_LEVEL))
+    stored = to_sheets(tables.attendance.where(~F.col("group_id").eqNullSafe(UNIT_LEVEL)))
     sheets = union_all(stored.withColumn("is_stored", F.lit(True)), _copied_sheets(tables))
     # Each of a block's people is on at most one stored and one copied sheet of a meeting.
     same_people = Window.partitionBy(*MEETING, "person_block")

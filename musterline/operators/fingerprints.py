@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from musterline.functions import bitsets
 from musterline.functions.hashing import set_fingerprint
-from musterline.keys import DAY, MEETING, PERSON, TENANT, UNIT_LEVEL
-from musterline.operators.joins import union_all
-from musterline.operators.registers import WORDS, merge, pack
+from musterline.keys import DAY, GROUP, MEETING, PERSON, TENANT, UNIT_LEVEL
+from musterline.operators.groups import rollup_groups
+from musterline.operators.joins import lookup_join, union_all
+from musterline.operators.registers import BLOCK, WORDS, merge, pack, rosters
+from musterline.operators.rollup import rollup_registers
 from musterline.operators.secondary import choices_of_secondary_options
 from musterline.sources.tables import Tables
 
@@ -49,22 +51,48 @@ def of_memberships(membership: DataFrame) -> DataFrame:
     return membership.distinct().groupBy(TENANT).agg(*_summary(MEMBERSHIP_FACTS, in_group))
 
 
+def of_registers(registers: DataFrame) -> DataFrame:
+    """Per tenant and day, the number of ``marks`` and who was marked how in which group."""
+    return (
+        merge(registers, *MEETING)
+        .groupBy(DAY)
+        .agg(
+            bitsets.total("marked").alias("marks"),
+            set_fingerprint(["group_id", "person_block", *WORDS]).alias("fingerprint"),
+        )
+    )
+
+
 def of_days(attendance: DataFrame) -> DataFrame:
-    """Per tenant and day, the number of group ``marks`` and who was marked how in which group."""
-    registers = merge(pack(attendance.where(F.col("group_id") != UNIT_LEVEL)), *MEETING)
-    return registers.groupBy(DAY).agg(
-        bitsets.total("marked").alias("marks"),
-        set_fingerprint(["group_id", "person_block", *WORDS]).alias("fingerprint"),
+    """``of_registers`` for all group marks."""
+    return of_registers(pack(attendance.where(F.col("group_id") != UNIT_LEVEL)))
+
+
+def of_rollup_days(tables: Tables) -> DataFrame:
+    """Per tenant and day, all that its unit marks and unit headcounts depend on.
+
+    That is the marks in rolled-up groups, their attenders' units, and the counts that give extras.
+    """
+    units = rosters(tables.person, "unit_id").withColumnsRenamed({it: f"_{it}" for it in BLOCK})
+    attenders = bitsets.both("present", "roster")
+    meets = [*(F.col(it) == F.col(f"_{it}") for it in BLOCK), attenders != 0]
+    marks = merge(rollup_registers(tables), *MEETING).join(units, meets, "left")
+    gives_extras = F.col("is_attendance_group") | tables.rules.extras_of_all_groups
+    counted = rollup_groups(tables).where(gives_extras).select(GROUP)
+    return of_sets(
+        DAY,
+        marks=marks.select(*MEETING, "person_block", *WORDS, "unit_id", attenders.alias("of_unit")),
+        headcounts=lookup_join(tables.group_headcount, counted, GROUP, "semi").distinct(),
     )
 
 
-def of_sets(**sets: DataFrame) -> DataFrame:
-    """One fingerprint per tenant over several named sets, each given as distinct rows."""
+def of_sets(keys: list[str], **sets: DataFrame) -> DataFrame:
+    """One fingerprint per ``keys`` over several named sets, each given as distinct rows."""
     parts = [
-        rows.groupBy(TENANT)
-        .agg(set_fingerprint(rows.columns).alias("of_set"))
+        rows.groupBy(keys)
+        .agg(set_fingerprint(sorted(rows.columns)).alias("of_set"))
         .withColumn("set_name", F.lit(name))
         for name, rows in sets.items()
     ]
     combined = set_fingerprint(["set_name", "of_set"])
-    return union_all(*parts).groupBy(TENANT).agg(combined.alias("fingerprint"))
+    return union_all(*parts).groupBy(keys).agg(combined.alias("fingerprint"))

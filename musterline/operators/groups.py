@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from musterline.functions.text import loose_name
 from musterline.keys import CATEGORY, GROUP, GROUP_NAME, TENANT, UNIT
-from musterline.operators.joins import add_up, lookup_join
+from musterline.operators.joins import add_up, fits_broadcast, likely_among, lookup_join
 from musterline.operators.numbering import with_new_ids
 from musterline.rules import Rules
 from musterline.sources.tables import Tables
@@ -93,6 +93,13 @@ def rollup_groups(tables: Tables, *columns: Column | str) -> DataFrame:
     """The groups whose marks count towards unit attendance, each once."""
     rules = tables.rules
     others = meets_on_rollup_days(rules) | F.col("group_name").isin(*rules.nominated_groups)
+    if rules.tenant_groups is not None:
+        groups = tables.grp
+        for key, flag in ((GROUP, "is_chosen"), (TENANT, "tenant_chooses")):
+            listed = rules.tenant_groups.select(*key, F.lit(True).alias(flag)).distinct()
+            groups = lookup_join(groups, listed, key, "left")
+        tables = tables.replacing(grp=groups)
+        others = F.when(F.col("tenant_chooses"), F.col("is_chosen")).otherwise(others)
     return attendance_groups_and(tables, others).select(*GROUP, "is_attendance_group", *columns)
 
 
@@ -102,8 +109,15 @@ def in_attendance_groups(tables: Tables, rows: DataFrame) -> DataFrame:
 
 
 def outside_attendance_groups(tables: Tables, rows: DataFrame) -> DataFrame:
-    """All other rows, including those of unknown groups and of the units themselves."""
-    return lookup_join(rows, attendance_groups(tables), GROUP, "anti").select(rows.columns)
+    """All other rows, including those of unknown groups and of the units themselves.
+
+    These are usually the few. So where the join has to shuffle, the groups that stay are worked out
+    first, and nearly all rows of the others are dropped as they are read.
+    """
+    groups = attendance_groups(tables)
+    if not fits_broadcast(groups):
+        rows = likely_among(rows, rows.select(GROUP).distinct().join(groups, GROUP, "anti"), GROUP)
+    return lookup_join(rows, groups, GROUP, "anti").select(rows.columns)
 
 
 def attendance_categories(tables: Tables) -> DataFrame:

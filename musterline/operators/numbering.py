@@ -92,7 +92,7 @@ def with_new_ids(
     shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
     if ranges:
         sizes = [it.size for it in ranges]
-        start = _first_free_id(ids_in_use(tables, column), sum(sizes))
+        start = _first_free_id(ids_in_use(tables.whole, column), sum(sizes))
         for it, first_id in zip(ranges, itertools.accumulate(sizes, initial=start)):
             shifts[it["_range"]] = first_id - it.first_serial
     new_id = F.col("_serial") + F.lit(shifts)[F.col("_range")]

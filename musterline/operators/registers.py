@@ -6,7 +6,8 @@ same block and meeting, so always ``merge`` before counting.
 
 A meeting's marks are saved together and a tenant's people have neighbouring ids. Merging therefore
 shrinks the data several times over before it is shuffled, repeated rows vanish on the way, and
-even the largest meeting is spread over as many keys as it has blocks.
+even the largest meeting is spread over as many keys as it has blocks. Where ids lie far apart, a
+register holds one person, and costs what a single mark would.
 """
 
 from __future__ import annotations
@@ -69,6 +70,8 @@ def registers_of(marks: DataFrame, groups: DataFrame, scope: DataFrame | None =
     ``scope`` narrows them to the tenants, or the tenants and dates, that it lists.
     """
     registers = pack(marks.where(F.col("group_id") != UNIT_LEVEL))
+    # Later joins imply this for some users of the result; stated here, they all share one scan.
+    registers = registers.where("meet_date IS NOT NULL AND person_block IS NOT NULL")
     if scope is not None:
         registers = join_packed(registers, scope, scope.columns, "semi")
     return join_packed(registers, groups, GROUP)
@@ -79,22 +82,12 @@ def presence_in(marks: DataFrame, groups: DataFrame) -> DataFrame:
     return registers_of(marks.where(F.col("present") == 1), groups)
 
 
-def on_dates_of(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows whose ``meet_date`` occurs in ``days``, for any tenant.
-
-    The calendar bounds the dates, so they become a plain filter by which the scan skips files.
-    """
-    dates = [day.meet_date for day in days.select("meet_date").distinct().collect()]
-    return rows.where(F.col("meet_date").isin(dates))
-
-
 def unpack(registers: DataFrame, people: str, *flags: str) -> DataFrame:
     """One row per ``person_id`` in the word ``people``. The words in ``flags`` become 1 or 0."""
-    places = F.explode(F.sequence(F.lit(0), F.lit(bitsets.BLOCK_SIZE - 1)))
     place = F.col("_place")
     return (
         registers.where(F.col(people) != 0)
-        .withColumn("_place", places)
+        .withColumn("_place", F.explode(bitsets.span(people)))
         .where(bitsets.holds(people, place) == 1)
         .withColumns(
             {

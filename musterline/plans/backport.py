@@ -8,45 +8,53 @@ from musterline.errors import JobRefused
 from musterline.keys import MARK
 from musterline.operators import backport
 from musterline.operators.marks import distinct_marks
-from musterline.plans.rollup import ROLLED_UP
-from musterline.sources.tables import Tables
-from musterline.sources.warehouse import GROUP_MARKS, UNIT_MARKS, Target, Warehouse, open_warehouse
+from musterline.operators.scopes import TenantChoice, Tenants
+from musterline.plans.rollup import READS
+from musterline.plans.safety_copies import tenants_with_units
+from musterline.sources import progress
+from musterline.sources.warehouse import GROUP_MARKS, UNIT_MARKS, Target, open_warehouse
 
 
-def _tables_before_rollup(warehouse: Warehouse) -> Tables:
-    if warehouse.notes.get(ROLLED_UP):
+def refuse_after_rollup(steps: DataFrame) -> None:
+    """Stop if any of the tenants whose ``steps`` are given has unit marks from the roll-up."""
+    if found := steps.where(progress.has(progress.ROLLED_UP)).first():
         raise JobRefused(
-            "the roll-up has run: a backport would now mark visitors as present at home as well"
+            f"the roll-up has run for tenant {found.tenant_id}: a backport would now mark visitors "
+            "as present at home as well, so undo the roll-up first"
         )
-    return warehouse.tables()
 
 
 def backport_unit_history(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Merge unit marks and unit headcounts into the attendance groups; return ``attendance``.
 
     A mark goes to the groups of the person's current unit, and presence in either place wins. Both
-    tables are published together. Refuses to run once the roll-up has replaced the unit marks.
+    tables are published together. Refuses a tenant whose unit marks come from the roll-up.
     """
-    warehouse = open_warehouse(spark, source, output)
-    tables = _tables_before_rollup(warehouse)
+    warehouse, tenants = open_warehouse(spark, source, output, READS), Tenants.of(tenants)
+    refuse_after_rollup(tenants.inside(progress.recorded(warehouse)))
+    tables, known = warehouse.tables(tenants), tenants_with_units(warehouse, tenants)
     with warehouse.transaction():
-        warehouse.write(GROUP_MARKS, backport.merged_group_marks(tables))
-        warehouse.write(UNIT_MARKS, distinct_marks(warehouse.read(UNIT_MARKS)))
-        warehouse.write("group_headcount", backport.extended_group_headcounts(tables))
-    return warehouse.read("attendance").select(*MARK, "present", "checkin_id")
+        counts = backport.extended_group_headcounts(tables)
+        warehouse.replace_tenants("group_headcount", counts, tenants)
+        progress.update(warehouse, known, [progress.BACKPORTED], undone=[progress.TORN_DOWN])
+        warehouse.replace_tenants(GROUP_MARKS, backport.merged_group_marks(tables), tenants)
+    marks = warehouse.read(GROUP_MARKS).unionByName(distinct_marks(warehouse.read(UNIT_MARKS)))
+    return marks.select(*MARK, "present", "checkin_id")
 
 
 def backport_headcounts(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Append each unit headcount to its unit's attendance groups; return ``group_headcount``.
 
     Nothing is merged, even if the group has a count of its own that day. ``copied`` marks the
     appended rows.
     """
-    warehouse = open_warehouse(spark, source, output)
-    tables = _tables_before_rollup(warehouse)
-    warehouse.write("group_headcount", backport.extended_group_headcounts(tables))
+    reads = ["unit", "grp", "group_headcount", "unit_headcount"]
+    warehouse, tenants = open_warehouse(spark, source, output, reads), Tenants.of(tenants)
+    refuse_after_rollup(tenants.inside(progress.recorded(warehouse)))
+    counts = backport.extended_group_headcounts(warehouse.tables(tenants))
+    warehouse.replace_tenants("group_headcount", counts, tenants)
     return warehouse.read("group_headcount")

@@ -1,7 +1,7 @@
 """Moving tables between a warehouse and the application's exports.
 
-Once a job has written a table, the warehouse's version hides the export's. The usual cycle is to
-``write_export`` for the application to load, and to ``adopt_export`` when its next one arrives.
+Jobs follow a changing export by themselves. If the application loads what ``write_export`` gives
+it, its next export holds the jobs' work too, and ``adopt_export`` saves keeping that twice.
 """
 
 from __future__ import annotations
@@ -27,12 +27,12 @@ def read_table(
     spark: SparkSession, source: Target, table: str, output: str | None = None
 ) -> DataFrame:
     """The current rows of any table in an output folder, such as a log or a quarantine."""
-    return open_warehouse(spark, source, output).read(table)
+    return open_warehouse(spark, source, output, reads=()).read(table)
 
 
 def unlisted_folders(spark: SparkSession, source: Target, output: str | None = None) -> DataFrame:
     """The folders that no table uses any more, which can be deleted while no job is running."""
-    folders = open_warehouse(spark, source, output).unlisted_folders()
+    folders = open_warehouse(spark, source, output, reads=()).unlisted_folders()
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
@@ -54,9 +54,9 @@ def adopt_export(
 ) -> DataFrame:
     """Read the given tables from the export again from now on; return their sizes.
 
-    No data is moved. Progress notes, fingerprints, backups and safety copies all stay.
+    No data is moved. Progress, fingerprints, backups and safety copies all stay.
     """
-    warehouse = open_warehouse(spark, source, output)
+    warehouse = open_warehouse(spark, source, output, reads=())
     warehouse.source.check_required_values(*tables)
     with warehouse.transaction():
         for name in tables:

@@ -1,64 +1,127 @@
-"""Keeping the roll-up current by redoing only the days that have changed."""
+"""Keeping the roll-up current by redoing only the days that have changed.
 
-from __future__ import annotations
+Changes are found by fingerprints of each tenant's days, never by ``marked_at``. So they are noticed
+however late they reach the export, and also if rows are altered or deleted, or the groups change.
+"""
 
-from datetime import datetime
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterline.keys import DAY, GROUP, MEETING
+from musterline.keys import DAY, UNIT_DAY
 from musterline.operators import fingerprints
 from musterline.operators.groups import rollup_groups
-from musterline.operators.joins import lookup_join
-from musterline.operators.registers import on_dates_of, registers_of
-from musterline.operators.rollup import roll_up
+from musterline.operators.joins import lookup_join, union_all
+from musterline.operators.registers import registers_of
+from musterline.operators.rollup import roll_up, rollup_registers
+from musterline.operators.scopes import ALL_TENANTS, BY_DATE, Scope, TenantChoice, Tenants
+from musterline.plans import rollup
+from musterline.plans.safety_copies import PROTECTED
+from musterline.sources import progress
 from musterline.sources.scratch import materialize
-from musterline.sources.warehouse import Target, open_warehouse
+from musterline.sources.tables import Tables
+from musterline.sources.warehouse import UNIT_MARKS, Target, Warehouse, open_warehouse
 
 DAILY_ROLLUP = "daily_rollup"
 DAY_FINGERPRINTS = "day_fingerprint"
+# For each job, the ``fingerprint`` of each day and the ``run_no`` that last computed it.
+DAYS_OF_DAILY_ROLLUP = "daily_rollup_day"
+DAYS_OF_UNIT_TABLES = "unit_table_day"
+
+
+def _next_run(warehouse: Warehouse, state: str) -> int:
+    warehouse.note(state, warehouse.notes.get(state, 0) + 1)
+    return warehouse.notes[state]
 
 
-def _time(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def _record_changed_days(
+    warehouse: Warehouse, state: str, current: DataFrame, tenants: Tenants, *also: DataFrame
+) -> Scope:
+    """Store the ``current`` fingerprints of some tenants; give the days that differ or are gone."""
+    before = tenants.inside(warehouse.read(state)) if state in warehouse else current.limit(0)
+    versions = union_all(
+        current,
+        before.select(*DAY, F.col("fingerprint").alias("before")),
+        *(days.select(*DAY, F.lit("unknown").alias("before")) for days in also),
+    )
+    changed = materialize(
+        versions.groupBy(DAY)
+        .agg(F.max("fingerprint").alias("fingerprint"), F.max("before").alias("before"))
+        .where("fingerprint IS DISTINCT FROM before")
+        .select(*DAY, "fingerprint", F.lit(_next_run(warehouse, state)).alias("run_no"))
+    )
+    days = Scope(changed.select(DAY), BY_DATE)
+    warehouse.replace(state, changed.where("fingerprint IS NOT NULL"), days)
+    return days
 
 
-def _just_after_last_mark(attendance: DataFrame) -> str | None:
-    just_after = F.max("marked_at") + F.expr("INTERVAL 1 MICROSECOND")
-    return attendance.agg(just_after.cast("string")).first()[0]
+def _registers_on(days: Scope, tables: Tables) -> DataFrame:
+    return registers_of(days.near(tables.attendance), rollup_groups(tables), days.keys)
 
 
-def roll_up_new_marks(
-    spark: SparkSession,
-    source: Target,
-    output: str | None = None,
-    saved_before: datetime | None = None,
+def redo_days(warehouse: Warehouse, days: Scope) -> None:
+    """Replace the unit marks and headcounts of some days. Other dates are not read or written."""
+    tables = rollup.rollup_tables(warehouse, Tenants(days.keys))
+    tables = tables.replacing(group_headcount=days.near(tables.group_headcount))
+    with warehouse.transaction():
+        for name, rows in rollup.derived_tables(_registers_on(days, tables), tables).items():
+            warehouse.replace(name, rows, days)
+
+
+def redo_changed_days(warehouse: Warehouse, tenants: Tenants = ALL_TENANTS) -> None:
+    """Bring the unit marks and headcounts of some tenants to what a full roll-up would give."""
+    with rollup.rolling_up(warehouse, tenants, PROTECTED, by_days=True) as (tenants, steps):
+        tables = rollup.rollup_tables(warehouse, tenants)
+        current = fingerprints.of_rollup_days(tables)
+        is_known = progress.has(progress.DAYS_KNOWN)
+        if steps.where(is_known).isEmpty():
+            run_no = F.lit(_next_run(warehouse, DAYS_OF_UNIT_TABLES))
+            days = current.withColumn("run_no", run_no)
+            warehouse.replace_tenants(DAYS_OF_UNIT_TABLES, days, tenants)
+            for name, rows in rollup.derived_tables(rollup_registers(tables), tables).items():
+                warehouse.replace_tenants(name, rows, tenants)
+            return
+        # What a new tenant has stored, or one that another job has rolled up, is redone in full.
+        others = Tenants(steps.where(~is_known))
+        stored = (UNIT_MARKS, "unit_headcount", DAYS_OF_UNIT_TABLES)
+        unknown = [others.inside(warehouse.read(name).select(DAY).distinct()) for name in stored]
+        days = _record_changed_days(warehouse, DAYS_OF_UNIT_TABLES, current, tenants, *unknown)
+        if days.partitions:
+            redo_days(warehouse, days)
+
+
+def update_unit_headcounts(
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
-    """Redo the days touched by marks saved since the last run; return the table ``daily_rollup``.
+    """Like ``regenerate_unit_headcounts``, but rewrite only the days whose inputs have changed.
+
+    Those are its marks in rolled-up groups, its group headcounts and the units of its attenders.
+    Finding them takes one scan of the marks. Returns the unit headcounts, each with the ``run_no``
+    that last computed its day. Progress is published together with both tables.
+    """
+    warehouse = open_warehouse(spark, source, output, rollup.READS)
+    redo_changed_days(warehouse, Tenants.of(tenants))
+    runs = warehouse.read(DAYS_OF_UNIT_TABLES).select(*DAY, "run_no")
+    headcounts = lookup_join(warehouse.read("unit_headcount"), runs, DAY, "left", salts=2)
+    return headcounts.select(*UNIT_DAY, "headcount", "run_no")
+
+
+def roll_up_new_marks(spark: SparkSession, source: Target, output: str | None = None) -> DataFrame:
+    """Keep the roll-up in a table of its own, ``daily_rollup``, by redoing the changed days.
 
-    Progress goes by ``marked_at``, so a late mark reopens its day however old that is. ``run_no``
-    tells which run last computed a day. If the export can lag behind, pass a time up to which it is
-    complete as ``saved_before``. Progress is published together with the rows, so a stopped run can
-    simply be repeated. Edits that leave ``marked_at`` alone are found by ``find_changed_days``.
+    The marks on units stay as they are, so this suits tenants that still enter those by hand.
+    ``run_no`` tells which run last computed a day. Progress is published together with the rows, so
+    a stopped run can simply be repeated.
     """
-    warehouse = open_warehouse(spark, source, output)
+    warehouse = open_warehouse(spark, source, output, reads=["attendance", "unit", "grp"])
     tables = warehouse.tables()
-    progress = warehouse.notes.get(DAILY_ROLLUP, {"runs": 0, "saved_before": None})
-    run_no, start = progress["runs"] + 1, progress["saved_before"]
-    end = str(saved_before) if saved_before else _just_after_last_mark(tables.attendance) or start
-    marks = tables.attendance.where(F.col("marked_at") < _time(end))
-    groups = rollup_groups(tables)
-    touched_days = None
-    if start:
-        new_marks = marks.where(F.col("marked_at") >= _time(start))
-        meetings = lookup_join(new_marks.select(MEETING).distinct(), groups, GROUP, "semi")
-        touched_days = materialize(meetings.select(DAY).distinct())
-        marks = on_dates_of(marks, touched_days)
-    rows = roll_up(registers_of(marks, groups, touched_days)).withColumn("run_no", F.lit(run_no))
+    current = fingerprints.of_registers(rollup_registers(tables)).drop("marks")
     with warehouse.transaction():
-        warehouse.replace(DAILY_ROLLUP, rows, DAY)
-        warehouse.note(DAILY_ROLLUP, {"runs": run_no, "saved_before": end})
+        days = _record_changed_days(warehouse, DAYS_OF_DAILY_ROLLUP, current, ALL_TENANTS)
+        run_no = F.lit(warehouse.notes[DAYS_OF_DAILY_ROLLUP])
+        rows = roll_up(_registers_on(days, tables)).withColumn("run_no", run_no)
+        warehouse.replace(DAILY_ROLLUP, rows, days)
     return warehouse.read(DAILY_ROLLUP)
 
 
@@ -68,7 +131,7 @@ def find_changed_days(spark: SparkSession, source: Target, output: str | None =
     ``day_state`` is 'new', 'changed' or 'same'. Altered and deleted marks are changes too, and a
     day that lost all its marks is reported once, as changed, with ``marks_now`` of 0.
     """
-    warehouse = open_warehouse(spark, source, output)
+    warehouse = open_warehouse(spark, source, output, reads=["attendance"])
     stored = warehouse.find(DAY_FINGERPRINTS)
     warehouse.write(DAY_FINGERPRINTS, fingerprints.of_days(warehouse.tables().attendance))
     current = warehouse.read(DAY_FINGERPRINTS)

@@ -11,8 +11,10 @@ from musterline.keys import DAY, MEETING
 from musterline.operators.joins import lookup_join
 from musterline.operators.marks import SHEET, from_sheets, to_sheets
 from musterline.operators.registers import WORDS, person_block, with_unknowns
+from musterline.operators.scopes import BY_DATE, Scope
 from musterline.sources.people_dump import read_people_dump
 from musterline.sources.scratch import materialize
+from musterline.sources.store import in_few_files
 from musterline.sources.tables import Tables
 from musterline.sources.warehouse import Target, open_warehouse
 
@@ -80,14 +82,16 @@ def ingest_attendance(spark: SparkSession, source: Target, output: str | None =
     unknown people or groups go to ``attendance_quarantine`` with their ``outcome``, where equal
     rows are stored once with their number of ``copies``. Returns the counts per day and outcome.
     """
-    warehouse = open_warehouse(spark, source, output)
+    warehouse = open_warehouse(spark, source, output, reads=["person", "grp"])
     warehouse.source.check_required_values("attendance")
     marks = warehouse.source.attendance
     sheets = materialize(_judged_sheets(warehouse.tables().replacing(attendance=marks)))
+    days, landed = Scope(sheets.select(DAY).distinct(), BY_DATE), _accepted_marks(sheets)
+    if LANDED_MARKS in warehouse:
+        landed = landed.union(in_few_files(days.beside(warehouse.read(LANDED_MARKS)), BY_DATE))
     with warehouse.transaction():
-        accepted = _accepted_marks(sheets)
-        warehouse.replace(LANDED_MARKS, accepted, DAY, vacate=sheets, partition_by=["meet_date"])
-        warehouse.replace(QUARANTINED_MARKS, _quarantined_marks(marks, sheets), DAY, vacate=sheets)
+        warehouse.replace(QUARANTINED_MARKS, _quarantined_marks(marks, sheets), days)
+        warehouse.write_partitions(LANDED_MARKS, landed, BY_DATE, days.partitions)
     return _outcome_counts(sheets)
 
 
@@ -99,7 +103,7 @@ def ingest_people_dump(
     Lines with a wrong field count or an unreadable value go, unchanged and with their ``problem``,
     to ``person_quarantine``.
     """
-    warehouse = open_warehouse(spark, source, output)
+    warehouse = open_warehouse(spark, source, output, reads=["person"])
     lines = materialize(read_people_dump(spark, dump))
     sound = F.col("problem").isNull()
     with warehouse.transaction():

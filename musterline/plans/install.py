@@ -1,53 +1,60 @@
-"""The whole installation, as steps that can be stopped and resumed."""
+"""The whole installation, tenant by tenant, as steps that can be stopped and resumed."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.errors import JobRefused
-from musterline.keys import DAY, MEETING, TENANT, UNIT_LEVEL
-from musterline.operators.groups import attendance_groups, in_attendance_groups
-from musterline.operators.joins import add_up
-from musterline.operators.registers import merge, pack, registers_of
+from musterline.keys import TENANT
+from musterline.operators.joins import union_all
+from musterline.operators.scopes import TenantChoice, Tenants
 from musterline.plans import backport, memberships, refresh, rollup, setup
+from musterline.plans.safety_copies import add_to_copy, read_copy, tenants_in
+from musterline.reports.installation import installation_figures
+from musterline.sources import progress
+from musterline.sources.progress import BACKPORTED, DAYS_KNOWN, ROLLED_UP, TORN_DOWN, has
 from musterline.sources.schemas import SCHEMAS
-from musterline.sources.tables import Tables
-from musterline.sources.warehouse import Target, Warehouse, open_warehouse
+from musterline.sources.scratch import materialize
+from musterline.sources.warehouse import Target, Warehouse, open_warehouse, stored_names
 
 BEFORE_INSTALL = "before_install"
-# The note that lists the steps that are complete.
-INSTALLED_STEPS = "installed_steps"
+# The step which says that the backup holds a tenant. Unlike 'backup', it outlasts an installation.
+IN_BACKUP = "in_backup"
 
 log = logging.getLogger(__name__)
 
 
-def _back_up(warehouse: Warehouse) -> None:
-    """Keep the first backup for good: any later state is already partly derived."""
-    warehouse.keep_once(BEFORE_INSTALL, *SCHEMAS)
+def _back_up(warehouse: Warehouse, tenants: Tenants) -> None:
+    """Add the tenants to the backup. One that holds any of them already stays, under a number."""
+    if not tenants.inside(progress.recorded(warehouse)).where(has(IN_BACKUP)).isEmpty():
+        for name in (f"{it}_{BEFORE_INSTALL}" for it in stored_names(*SCHEMAS)):
+            warehouse.copy(name, f"{name}_{warehouse.version}")
+            warehouse.remove_tenants(name, tenants)
+    for table in SCHEMAS:
+        add_to_copy(warehouse, BEFORE_INSTALL, table, tenants)
+    warehouse.note(rollup.INSTALLS_TENANTS, True)
 
 
-def _create_groups(warehouse: Warehouse) -> None:
-    setup.create_attendance_groups(warehouse.spark, warehouse)
+def _create_groups(warehouse: Warehouse, tenants: Tenants) -> None:
+    setup.create_attendance_groups(warehouse.spark, warehouse, tenants=tenants)
 
 
-def _list_groups(warehouse: Warehouse) -> None:
-    pairs = warehouse.read(setup.UNIT_GROUP_MAP).count()
+def _list_groups(warehouse: Warehouse, tenants: Tenants) -> None:
+    pairs = tenants.inside(warehouse.read(setup.UNIT_GROUP_MAP)).count()
     log.info("table %s lists %d pairs of attendance group and unit", setup.UNIT_GROUP_MAP, pairs)
 
 
-def _create_field(warehouse: Warehouse) -> None:
-    setup.create_secondary_field(warehouse.spark, warehouse)
-    setup.register_secondary_report(warehouse.spark, warehouse)
+def _create_field(warehouse: Warehouse, tenants: Tenants) -> None:
+    setup.create_secondary_field(warehouse.spark, warehouse, tenants=tenants)
+    setup.register_secondary_report(warehouse.spark, warehouse, tenants=tenants)
 
 
-def _backport_once(warehouse: Warehouse) -> None:
-    if "backport" in _done(warehouse) or warehouse.notes.get(rollup.ROLLED_UP):
-        log.warning("the backport is left out, since it or the roll-up has already run")
-    else:
-        backport.backport_unit_history(warehouse.spark, warehouse)
+def _backport(warehouse: Warehouse, tenants: Tenants) -> None:
+    backport.backport_unit_history(warehouse.spark, warehouse, tenants=tenants)
 
 
 STEPS = {
@@ -56,90 +63,116 @@ STEPS = {
     "list_groups": _list_groups,
     "create_field": _create_field,
     "fill_groups": memberships.refill_groups,
-    "backport": _backport_once,
-    "rollup": rollup.derive_unit_tables,
+    BACKPORTED: _backport,
+    ROLLED_UP: rollup.derive_unit_tables,
 }
+ONCE_ONLY = ("backup", BACKPORTED)
 
 
-def _done(warehouse: Warehouse) -> list[str]:
-    return warehouse.notes.get(INSTALLED_STEPS, [])
-
-
-def _steps_to_run(warehouse: Warehouse, step: str | None) -> list[str]:
-    still_open = [name for name in STEPS if name not in _done(warehouse)]
+def _steps_to_run(still_open: list[str], step: str | None) -> list[str]:
     if step is None:
         return still_open
     if step not in STEPS:
         raise JobRefused(f"unknown step {step}; the steps are {', '.join(STEPS)}")
-    if step in still_open[1:]:
+    if still_open and list(STEPS).index(still_open[0]) < list(STEPS).index(step):
         raise JobRefused(f"step {still_open[0]} has to come before {step}")
-    return [step]
+    return [step] if step in still_open or step not in ONCE_ONLY else []
 
 
 def install_all_steps(
-    spark: SparkSession, source: Target, output: str | None = None, step: str | None = None
+    spark: SparkSession,
+    source: Target,
+    output: str | None = None,
+    step: str | None = None,
+    tenants: TenantChoice = None,
 ) -> DataFrame:
     """Back up, create groups and field, fill the groups, backport history and roll up.
 
     The steps are backup, create_groups, list_groups, create_field, fill_groups, backport and
-    rollup. Each is published together with the note that it is done, so calling again resumes with
-    the first open one. Naming a ``step`` runs it alone, if it is next or has run before.
+    rollup. Each is published together with the record of the tenants that it is done for. Calling
+    again therefore resumes a stopped run, installs tenants that have joined since, and leaves the
+    others alone. Naming a ``step`` runs it alone, if those before it are done.
 
-    The backport is never repeated and never follows the roll-up. Nothing is written unless all
-    tables fit their schemas. Returns each tenant's figures as they stand afterwards.
+    A tenant's backport is never repeated, and a tenant that was rolled up without one is refused
+    until that is undone. Nothing is written unless all tables fit their schemas. Returns each
+    tenant's figures as they stand afterwards.
     """
-    warehouse = open_warehouse(spark, source, output)
-    steps = _steps_to_run(warehouse, step)
+    warehouse, chosen = open_warehouse(spark, source, output, reads=()), Tenants.of(tenants)
     warehouse.source.check_required_values(*SCHEMAS)
-    for name in steps:
+    if warehouse.version:
+        warehouse.take_up_export(SCHEMAS)
+    steps = materialize(progress.of(warehouse, tenants_in(warehouse, SCHEMAS, chosen)))
+    total, *counts = steps.agg(F.count("*"), *(F.count_if(has(it)) for it in STEPS)).first()
+    done_for = dict(zip(STEPS, counts))
+    names = _steps_to_run([it for it in STEPS if done_for[it] < max(total, 1)], step)
+    if done_for[ROLLED_UP]:
+        backport.refuse_after_rollup(steps.where(~has(BACKPORTED)))
+    for name in names:
         log.info("installation step %s", name)
+        is_for_some = 0 < done_for[name] < total
         with warehouse.transaction():
-            STEPS[name](warehouse)
-            warehouse.note(INSTALLED_STEPS, list(dict.fromkeys([*_done(warehouse), name])))
-    return installation_figures(warehouse.tables())
+            STEPS[name](warehouse, Tenants(steps.where(~has(name))) if is_for_some else chosen)
+            progress.update(warehouse, steps, done=[IN_BACKUP, name])
+    return installation_figures(spark, warehouse.tables())
+
 
+def forget_installation(
+    warehouse: Warehouse,
+    tenants: Tenants,
+    listed: DataFrame,
+    done: Sequence[str] = (),
+    undone: Sequence[str] = (),
+) -> None:
+    """Withdraw what only makes sense while the groups exist, so that one can install anew.
 
-def forget_installation(warehouse: Warehouse) -> None:
-    """Withdraw what only makes sense while the groups exist, so that one can install anew."""
+    ``listed`` names the same tenants as a table; ``done`` and ``undone`` are further steps.
+    """
     with warehouse.transaction():
-        warehouse.drop(setup.UNIT_GROUP_MAP)
-        refresh.forget_fingerprints(warehouse)
-        warehouse.note(INSTALLED_STEPS, [])
+        for name in (setup.UNIT_GROUP_MAP, *(job.state_table for job in refresh.JOBS)):
+            warehouse.remove_tenants(name, tenants)
+        progress.update(warehouse, listed, done, [*STEPS.keys() - {ROLLED_UP}, DAYS_KNOWN, *undone])
+
+
+def _differences(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    columns = [name for name in SCHEMAS[table].names if name != "marked_at"]
+    return (
+        union_all(before.select(columns), after.select(*columns, F.lit(True).alias("is_after")))
+        .groupBy(columns)
+        .agg(F.count("is_after").alias("after"), F.count("*").alias("both"))
+        .groupBy(TENANT)
+        .agg(
+            F.lit(table).alias("table_name"),
+            F.count_if(F.col("after") == 0).alias("rows_removed"),
+            F.count_if(F.col("after") == F.col("both")).alias("rows_returned"),
+            F.sum("after").alias("rows_after"),
+        )
+    )
 
 
-def restore_backup(spark: SparkSession, source: Target, output: str | None = None) -> DataFrame:
-    """Put all twelve tables back as they were before the first installation; return the figures."""
-    warehouse = open_warehouse(spark, source, output)
-    backups = {table: warehouse.kept(BEFORE_INSTALL, table) for table in SCHEMAS}
+def restore_backup(
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
+) -> DataFrame:
+    """Put all twelve tables back as they were before each tenant's latest installation.
+
+    The backup is enough; the export may be gone. As with any restore, what was entered since is
+    dropped; ``adopt_export`` goes back to today's export instead. A later installation starts
+    afresh. Returns, per tenant and table, the distinct rows that went and came, and all rows now.
+    """
+    warehouse, chosen = open_warehouse(spark, source, output), Tenants.of(tenants)
+    backups = {table: read_copy(warehouse, BEFORE_INSTALL, table) for table in SCHEMAS}
+    before = warehouse.tables()
+    present = progress.of(warehouse, tenants_in(warehouse, stored_names(*SCHEMAS), chosen))
+    backed_up = chosen.inside(progress.recorded(warehouse)).where(has(IN_BACKUP))
+    if lacking := present.where(~has(IN_BACKUP)).first():
+        if not chosen.is_all:
+            raise JobRefused(f"the backup does not hold tenant {lacking.tenant_id}")
+        chosen = Tenants(backed_up)
     with warehouse.transaction():
-        for table, rows in backups.items():
-            warehouse.write_table(table, rows)
-        warehouse.drop(setup.SAVED_REPORTS)
-        warehouse.note(rollup.ROLLED_UP, False)
-        forget_installation(warehouse)
-    return installation_figures(warehouse.tables())
-
-
-def installation_figures(tables: Tables) -> DataFrame:
-    """For each tenant with units, how many groups, members, marks and headcounts it has."""
-    groups = attendance_groups(tables)
-    group_marks = merge(registers_of(tables.attendance, groups), *MEETING)
-    unit_marks = merge(pack(tables.attendance.where(F.col("group_id") == UNIT_LEVEL)), *DAY)
-    members = in_attendance_groups(tables, tables.membership).distinct()
-    one = F.lit(1)
-    figures = add_up(
-        TENANT,
-        tables.unit.select("tenant_id", one.alias("units")),
-        groups.select("tenant_id", one.alias("attendance_groups")),
-        members.select("tenant_id", one.alias("memberships")),
-        group_marks.select("tenant_id", F.bit_count("marked").alias("group_marks")),
-        unit_marks.select(
-            "tenant_id",
-            F.bit_count("marked").alias("unit_marks"),
-            F.bit_count("present").alias("unit_present"),
-        ),
-        tables.unit_headcount.distinct().select(
-            "tenant_id", one.alias("headcount_rows"), F.col("headcount").alias("headcount_sum")
-        ),
-    )
-    return figures.where(F.col("units") > 0).drop("units")
+        for name in stored_names(*SCHEMAS):
+            rows = chosen.inside(warehouse.read(f"{name}_{BEFORE_INSTALL}"))
+            warehouse.replace_tenants(name, rows, chosen)
+        warehouse.remove_tenants(setup.SAVED_REPORTS, chosen)
+        forget_installation(warehouse, chosen, backed_up, undone=[ROLLED_UP, TORN_DOWN])
+    held = {table: before[table] if table in before else backups[table] for table in SCHEMAS}
+    after = warehouse.tables()
+    return union_all(*(_differences(table, held[table], after[table]) for table in SCHEMAS))

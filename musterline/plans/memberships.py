@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterline.keys import MEMBER, STATUS
 from musterline.operators.memberships import refilled_memberships
 from musterline.operators.numbering import with_new_ids
+from musterline.operators.scopes import ALL_TENANTS, TenantChoice, Tenants
 from musterline.operators.statuses import (
     member_statuses,
     missing_member_statuses,
@@ -15,8 +16,19 @@ from musterline.operators.statuses import (
 )
 from musterline.sources.warehouse import Target, Warehouse, open_warehouse
 
+READS = (
+    "unit",
+    "grp",
+    "person",
+    "status_option",
+    "membership",
+    "custom_field",
+    "custom_field_option",
+    "custom_field_value",
+)
+
 
-def _add_member_statuses(warehouse: Warehouse, tenants: DataFrame | None = None) -> DataFrame:
+def _add_member_statuses(warehouse: Warehouse, tenants: Tenants = ALL_TENANTS) -> DataFrame:
     tables = warehouse.tables()
     missing = missing_member_statuses(tables.of_tenants(tenants))
     order = ["tenant_id", "status_label", "sort_rank", "is_default"]
@@ -25,8 +37,8 @@ def _add_member_statuses(warehouse: Warehouse, tenants: DataFrame | None = None)
     return added
 
 
-def refill_groups(warehouse: Warehouse, tenants: DataFrame | None = None) -> None:
-    """Add the missing member statuses and refill the groups, for the listed tenants or for all."""
+def refill_groups(warehouse: Warehouse, tenants: Tenants = ALL_TENANTS) -> None:
+    """Add the missing member statuses and refill the groups of some tenants."""
     with warehouse.transaction():
         _add_member_statuses(warehouse, tenants)
         memberships = refilled_memberships(warehouse.tables().of_tenants(tenants))
@@ -40,7 +52,7 @@ def sync_member_statuses(
 
     Returns all member statuses afterwards, with ``is_new`` set on the added ones.
     """
-    warehouse = open_warehouse(spark, source, output)
+    warehouse = open_warehouse(spark, source, output, READS)
     stored = member_statuses(warehouse.tables())
     added = _add_member_statuses(warehouse)
     columns = [*STATUS, "status_label", "sort_rank", "is_default"]
@@ -50,7 +62,7 @@ def sync_member_statuses(
 
 
 def regenerate_memberships(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Refill every attendance group with all eligible people; return the new ``membership`` table.
 
@@ -59,8 +71,8 @@ def regenerate_memberships(
     groups are lost; other groups keep their members. The groups are never seen empty, since the old
     table stays in place until the new one is complete.
     """
-    warehouse = open_warehouse(spark, source, output)
-    refill_groups(warehouse)
+    warehouse = open_warehouse(spark, source, output, READS)
+    refill_groups(warehouse, Tenants.of(tenants))
     tables = warehouse.tables()
     return with_member_status(tables, tables.membership).select(
         *MEMBER, "status_id", "status_label", "created_at"

@@ -5,24 +5,32 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.functions.hashing import EMPTY_FINGERPRINT
-from musterline.keys import PERSON, TENANT
+from musterline.keys import TENANT
 from musterline.operators import fingerprints
-from musterline.operators.groups import attendance_groups, rollup_groups
 from musterline.operators.joins import union_all
-from musterline.operators.secondary import secondary_group_names
-from musterline.operators.statuses import unit_statuses
-from musterline.plans.memberships import refill_groups
-from musterline.plans.rollup import derive_unit_tables
+from musterline.operators.marks import to_sheets
+from musterline.operators.scopes import Partitioning, Scope, Tenants
+from musterline.plans import memberships, rollup
+from musterline.plans.incremental import redo_changed_days
 from musterline.sources.scratch import materialize
 from musterline.sources.tables import Tables
-from musterline.sources.warehouse import Target, Warehouse, open_warehouse
+from musterline.sources.warehouse import (
+    GROUP_MARKS,
+    UNIT_MARKS,
+    Target,
+    Warehouse,
+    open_warehouse,
+    stored_names,
+)
 
 REFRESH_LOG = "refresh_log"
+BY_RUN_DATE = Partitioning("run_date", "run_date", "date")
 
 log = logging.getLogger(__name__)
 
@@ -35,43 +43,52 @@ def _memberships(tables: Tables) -> DataFrame:
     return fingerprints.of_memberships(tables.membership)
 
 
-def _membership_inputs(tables: Tables) -> DataFrame:
-    return fingerprints.of_sets(
-        people=tables.person.select(*PERSON, "unit_id", "status_id", "created_at"),
-        secondary_units=secondary_group_names(tables),
-        units=tables.unit,
-        groups=attendance_groups(tables, "group_name"),
-        statuses=unit_statuses(tables),
-    )
-
-
-def _rollup_inputs(tables: Tables) -> DataFrame:
-    return fingerprints.of_sets(
-        marks=fingerprints.of_days(tables.attendance),
-        headcounts=tables.group_headcount.distinct(),
-        people=tables.person.select(*PERSON, "unit_id"),
-        groups=rollup_groups(tables),
-    )
-
-
 @dataclass(frozen=True)
 class _Job:
-    """A recurring job, with the fingerprints of its usual signal and of its actual inputs."""
+    """A recurring job, with the fingerprint of its usual signal and the tables that it uses."""
 
     name: str
-    run: Callable[[Warehouse, DataFrame], None]
+    run: Callable[[Warehouse, Tenants], None]
     signal: Callable[[Tables], DataFrame]
-    inputs: Callable[[Tables], DataFrame]
+    reads: tuple[str, ...]
+    writes: tuple[str, ...]
+    rule_table: str
 
     @property
     def state_table(self) -> str:
         """Where each tenant's fingerprint from the job's last success is kept."""
         return f"refresh_state_{self.name}"
 
+    def inputs(self, warehouse: Warehouse) -> DataFrame:
+        """The fingerprint of all that it reads; of what it also writes, in the export's version."""
+        sets = {}
+        for name in stored_names(*self.reads):
+            rows = warehouse.exported(name) if name in self.writes else warehouse.find(name)
+            if rows is not None:
+                is_marks = name in (GROUP_MARKS, UNIT_MARKS)
+                sets[name] = to_sheets(rows).drop("row_count") if is_marks else rows.distinct()
+        if (own_rules := getattr(warehouse.source.rules, self.rule_table)) is not None:
+            sets[self.rule_table] = own_rules.distinct()
+        return fingerprints.of_sets(TENANT, **sets)
+
 
 JOBS = (
-    _Job("members", refill_groups, _people_with_secondary_units, _membership_inputs),
-    _Job("rollup", derive_unit_tables, _memberships, _rollup_inputs),
+    _Job(
+        name="members",
+        run=memberships.refill_groups,
+        signal=_people_with_secondary_units,
+        reads=memberships.READS,
+        writes=("status_option", "membership"),
+        rule_table="tenant_statuses",
+    ),
+    _Job(
+        name="rollup",
+        run=redo_changed_days,
+        signal=_memberships,
+        reads=rollup.READS,
+        writes=(UNIT_MARKS, "unit_headcount"),
+        rule_table="tenant_groups",
+    ),
 )
 
 
@@ -86,15 +103,17 @@ def refresh(
 
     The signals are cheap: 'members' watches the people who have a secondary unit, and 'rollup' the
     memberships. They miss other changes, such as a new mark, until the next one they do see. With
-    ``thorough``, the jobs instead watch all people, units, groups, person statuses, group marks and
-    group headcounts, at the price of a scan of the marks.
+    ``thorough``, each job instead watches every table that it reads, at the price of a scan of the
+    marks. Either way, the roll-up rewrites only the days that have changed.
 
-    ``tenants`` defaults to those that have people. Returns a row per tenant and job that says
-    whether it ``ran`` and for what ``reason``; the runs are also added to ``refresh_log``.
+    ``tenants`` defaults to those that have units or people. Returns a row per tenant and job that
+    says whether it ``ran`` and for what ``reason``; the runs are also added to ``refresh_log``.
     """
-    warehouse = open_warehouse(spark, source, output)
-    tenants = warehouse.tables().person if tenants is None else tenants
-    decisions = [_run_where_changed(warehouse, job, tenants, thorough) for job in JOBS]
+    reads = {*memberships.READS, *(rollup.READS if thorough else ())}
+    warehouse = open_warehouse(spark, source, output, reads)
+    if tenants is None:
+        tenants = union_all(*(warehouse.read(it).select(TENANT) for it in ("unit", "person")))
+    decisions = [_run_where_changed(warehouse, job, tenants, thorough, reads) for job in JOBS]
     return (
         union_all(*decisions)
         .where("is_wanted")
@@ -102,13 +121,6 @@ def refresh(
     )
 
 
-def forget_fingerprints(warehouse: Warehouse) -> None:
-    """Have the next refresh run both jobs for every tenant."""
-    with warehouse.transaction():
-        for job in JOBS:
-            warehouse.drop(job.state_table)
-
-
 def _decide(tenants: DataFrame, watched: DataFrame, state: DataFrame | None) -> DataFrame:
     """Per tenant, the ``reason`` to run, if there is one, and the ``fingerprint`` to store then."""
     state = watched.where("false") if state is None else state
@@ -127,10 +139,17 @@ def _decide(tenants: DataFrame, watched: DataFrame, state: DataFrame | None) ->
     )
 
 
+def _add_to_log(warehouse: Warehouse, due: DataFrame) -> None:
+    now = datetime.now(timezone.utc)
+    entries = due.withColumns({"started_at": F.lit(now), "run_date": F.lit(now.date())})
+    this_run = entries.select("run_date", "started_at", "job").limit(1)
+    warehouse.replace(REFRESH_LOG, entries, Scope(this_run, BY_RUN_DATE))
+
+
 def _run_where_changed(
-    warehouse: Warehouse, job: _Job, tenants: DataFrame, thorough: bool
+    warehouse: Warehouse, job: _Job, tenants: DataFrame, thorough: bool, up_to_date: set[str]
 ) -> DataFrame:
-    watched = (job.inputs if thorough else job.signal)(warehouse.tables())
+    watched = job.inputs(warehouse) if thorough else job.signal(warehouse.tables())
     decisions = materialize(_decide(tenants, watched, warehouse.find(job.state_table)))
     decisions = decisions.withColumn("job", F.lit(job.name))
     due = decisions.where(F.col("reason").isNotNull()).drop("is_wanted")
@@ -138,11 +157,12 @@ def _run_where_changed(
     if not reasons:
         log.info("%s: nothing has changed", job.name)
         return decisions
+    if further := set(job.reads) - up_to_date:
+        warehouse.take_up_export(further)
     # One commit holds the new rows and their fingerprints, so a stopped job stays due.
     with warehouse.transaction():
         warehouse.write(job.state_table, decisions.select("tenant_id", "fingerprint").dropna())
-        warehouse.append(REFRESH_LOG, due.withColumn("started_at", F.current_timestamp()))
-        # On their own, the few tenants that are usually due are small enough to broadcast.
-        job.run(warehouse, materialize(due.select(TENANT)))
+        _add_to_log(warehouse, due)
+        job.run(warehouse, Tenants(due))
     log.info("%s: regenerated tenants, by reason: %s", job.name, reasons)
     return decisions

@@ -2,105 +2,152 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterline.errors import JobRefused
 from musterline.keys import DAY, MARK, MEETING, UNIT_DAY, UNIT_LEVEL
-from musterline.operators.groups import rollup_groups
 from musterline.operators.headcounts import estimated_headcounts
 from musterline.operators.joins import add_up
 from musterline.operators.marks import distinct_marks
-from musterline.operators.registers import merge, pack, registers_of
+from musterline.operators.registers import merge, pack
 from musterline.operators.rollup import rollup_registers, unit_marks
-from musterline.plans.safety_copies import BEFORE_ROLLUP, PROTECTED
+from musterline.operators.scopes import ALL_TENANTS, TenantChoice, Tenants
+from musterline.plans import safety_copies
+from musterline.plans.safety_copies import BEFORE_ROLLUP, PROTECTED, copied, read_copy
+from musterline.sources import progress
+from musterline.sources.progress import BACKPORTED, DAYS_KNOWN, ROLLED_UP, TORN_DOWN, has
 from musterline.sources.scratch import materialize
+from musterline.sources.tables import Tables
 from musterline.sources.warehouse import GROUP_MARKS, UNIT_MARKS, Target, Warehouse, open_warehouse
 
-# The note that says the stored unit marks are derived, no longer entered by hand.
-ROLLED_UP = "rolled_up"
-# The note that names the folders of group marks that are known to hold no repeats.
-WITHOUT_REPEATS = "group_marks_without_repeats"
+READS = ("attendance", "person", "unit", "grp", "group_headcount", "unit_headcount")
+# The note which says that tenants get their groups by an installation, which backports history.
+INSTALLS_TENANTS = "installs_tenants"
+
+log = logging.getLogger(__name__)
+
 
+def _ready(warehouse: Warehouse, tenants: Tenants, steps: DataFrame) -> Tenants:
+    """Leave out the tenants whose history lies on their units alone and awaits a backport."""
+    waits = has(TORN_DOWN)
+    if warehouse.notes.get(INSTALLS_TENANTS):
+        waits |= ~has(BACKPORTED) & ~has(ROLLED_UP)
+    if waiting := steps.where(waits).count():
+        log.warning("%d tenants are not rolled up until they are installed", waiting)
+        return Tenants(steps.where(~waits))
+    return tenants
 
-def _drop_repeated_group_marks(warehouse: Warehouse) -> None:
-    """Store each group mark once. Later runs have nothing to write until these marks change."""
-    clean_folders = warehouse.notes.get(WITHOUT_REPEATS)
-    if GROUP_MARKS not in warehouse or warehouse.folders(GROUP_MARKS) != clean_folders:
-        warehouse.write(GROUP_MARKS, distinct_marks(warehouse.read(GROUP_MARKS)))
-        warehouse.note(WITHOUT_REPEATS, warehouse.folders(GROUP_MARKS))
 
+@contextmanager
+def rolling_up(
+    warehouse: Warehouse, tenants: Tenants, tables: Iterable[str], by_days: bool = False
+) -> Iterator[tuple[Tenants, DataFrame]]:
+    """A transaction in which the unit rows of ``tables`` may be replaced, as copies hold them.
 
-def derive_unit_tables(warehouse: Warehouse, tenants: DataFrame | None = None) -> None:
-    """Replace the unit marks and unit headcounts, of the listed tenants or of all."""
-    marks, tables = warehouse.read(GROUP_MARKS), warehouse.tables().of_tenants(tenants)
+    Gives those of the tenants that may be rolled up, and their ``steps`` so far.
+    """
+    steps = progress.of(warehouse, safety_copies.tenants_with_units(warehouse, tenants))
+    if progress.TABLE in warehouse:
+        steps = materialize(steps)
+        tenants = _ready(warehouse, tenants, steps)
+        steps = tenants.inside(steps)
     with warehouse.transaction():
-        if tenants is None:
-            # A full run stores the whole attendance table. The safety copy shares these files.
-            warehouse.take_over(GROUP_MARKS)
-        warehouse.keep_once(BEFORE_ROLLUP, *PROTECTED)
-        # The marks are read once; the roll-up and both halves of the estimate share this form.
-        packed = registers_of(marks, rollup_groups(tables), scope=tenants).drop("absent")
-        registers = materialize(merge(packed, *MEETING, "is_attendance_group"))
-        warehouse.replace_tenants(UNIT_MARKS, unit_marks(registers), tenants)
-        headcounts = estimated_headcounts(registers, tables)
-        warehouse.replace_tenants("unit_headcount", headcounts, tenants)
-        warehouse.note(ROLLED_UP, True)
+        for table in tables:
+            safety_copies.protect(warehouse, table, tenants, steps)
+        done = [*map(copied, tables), ROLLED_UP, *[DAYS_KNOWN] * by_days]
+        progress.update(warehouse, steps, done, undone=[DAYS_KNOWN])
+        yield tenants, steps
+
+
+def rollup_tables(warehouse: Warehouse, tenants: Tenants) -> Tables:
+    """The tables of some tenants. Many tenants' marks are only narrowed once they are packed."""
+    tables = warehouse.tables()
+    return tables.of_tenants(tenants).replacing(attendance=tenants.near(tables.attendance))
+
+
+def derived_tables(registers: DataFrame, tables: Tables) -> dict[str, DataFrame]:
+    """The unit marks and unit headcounts that follow from the registers of rolled-up groups."""
+    # The marks are read once; the roll-up and both halves of the estimate share this form.
+    registers = materialize(merge(registers.drop("absent"), *MEETING, "is_attendance_group"))
+    return {
+        UNIT_MARKS: unit_marks(registers),
+        "unit_headcount": estimated_headcounts(registers, tables),
+    }
+
+
+def derive_unit_tables(warehouse: Warehouse, tenants: Tenants = ALL_TENANTS) -> None:
+    """Replace all unit marks and unit headcounts of some tenants. No group mark is written."""
+    with rolling_up(warehouse, tenants, PROTECTED) as (tenants, _):
+        tables = rollup_tables(warehouse, tenants)
+        for name, rows in derived_tables(rollup_registers(tables), tables).items():
+            warehouse.replace_tenants(name, rows, tenants)
 
 
 def regenerate_unit_attendance(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
-    """Replace the marks on units by the roll-up, and return the new ``attendance`` table.
+    """Replace the marks on units by the roll-up, and return the new ``attendance``, each row once.
 
     A person is present on their unit if they were present in any rolled-up group that day, even if
-    their own unit's group marked them absent. The table from before the first run is kept.
+    their own unit's group marked them absent. A tenant's marks from before its first run are kept.
     """
-    warehouse = open_warehouse(spark, source, output)
-    registers = rollup_registers(warehouse.tables())
-    with warehouse.transaction():
-        warehouse.keep_once(BEFORE_ROLLUP, "attendance")
-        _drop_repeated_group_marks(warehouse)
-        warehouse.write(UNIT_MARKS, unit_marks(registers))
-        warehouse.note(ROLLED_UP, True)
-    return warehouse.read("attendance").select(*MARK, "present", "checkin_id")
+    warehouse = open_warehouse(spark, source, output, READS)
+    with rolling_up(warehouse, Tenants.of(tenants), ["attendance"]) as (ready, _):
+        registers = rollup_registers(rollup_tables(warehouse, ready))
+        warehouse.replace_tenants(UNIT_MARKS, unit_marks(registers), ready)
+    marks = distinct_marks(warehouse.read(GROUP_MARKS)).unionByName(warehouse.read(UNIT_MARKS))
+    return marks.select(*MARK, "present", "checkin_id")
 
 
 def regenerate_unit_headcounts(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Roll attendance up, replace all unit headcounts by estimates, and return these.
 
     A unit's estimate is the number of its people who attended anything plus the day's unnamed
-    extras. Both tables are published together, and those from before the first run are kept.
+    extras. Both tables are published together, and a tenant's rows from before its first run are
+    kept. Where tenants are installed, one that is not yet or no longer installed is left alone.
     """
-    warehouse = open_warehouse(spark, source, output)
-    derive_unit_tables(warehouse)
+    warehouse = open_warehouse(spark, source, output, READS)
+    derive_unit_tables(warehouse, Tenants.of(tenants))
     return warehouse.read("unit_headcount").select(*UNIT_DAY, "headcount")
 
 
-def undo_rollup(spark: SparkSession, source: Target, output: str | None = None) -> DataFrame:
+def undo_rollup(
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
+) -> DataFrame:
     """Bring the hand-entered unit marks and headcounts back from the safety copies.
 
-    Group marks stay as they are. Refuses to run if a copy is missing. Returns, per tenant and day,
-    how many derived marks went and how many marks and headcounts came back, repeats counted once.
+    Group marks, and tenants that were never rolled up, stay as they are. Refuses to run if a copy
+    is missing. Returns, per tenant and day, how many derived marks went and how many marks and
+    headcounts came back, repeats counted once.
     """
-    warehouse = open_warehouse(spark, source, output)
-    derived = warehouse.read(UNIT_MARKS)
-    marks = warehouse.kept(BEFORE_ROLLUP, "attendance").where(F.col("group_id") == UNIT_LEVEL)
-    headcounts = warehouse.kept(BEFORE_ROLLUP, "unit_headcount")
+    warehouse = open_warehouse(spark, source, output, PROTECTED)
+    marks = read_copy(warehouse, BEFORE_ROLLUP, "attendance").where(F.col("group_id") == UNIT_LEVEL)
+    headcounts = read_copy(warehouse, BEFORE_ROLLUP, "unit_headcount")
+    steps = Tenants.of(tenants).inside(progress.recorded(warehouse)).where(has(ROLLED_UP))
+    if lacking := steps.where(~has(copied("unit_headcount"))).first():
+        raise JobRefused(f"tenant {lacking.tenant_id} has no safety copy of unit_headcount")
+    restored = Tenants(steps)
+    derived = restored.inside(warehouse.read(UNIT_MARKS))
     with warehouse.transaction():
-        warehouse.write(UNIT_MARKS, marks)
-        warehouse.write("unit_headcount", headcounts)
-        warehouse.note(ROLLED_UP, False)
+        warehouse.replace_tenants(UNIT_MARKS, restored.inside(marks), restored)
+        warehouse.replace_tenants("unit_headcount", restored.inside(headcounts), restored)
+        progress.update(warehouse, steps, undone=[ROLLED_UP, DAYS_KNOWN])
     return add_up(
         DAY,
         merge(pack(derived), *DAY).select(*DAY, F.bit_count("marked").alias("marks_removed")),
-        merge(pack(warehouse.read(UNIT_MARKS)), *DAY).select(
+        merge(pack(restored.inside(warehouse.read(UNIT_MARKS))), *DAY).select(
             *DAY,
             F.bit_count("marked").alias("marks_restored"),
             F.bit_count("present").alias("present_restored"),
         ),
-        warehouse.read("unit_headcount")
+        restored.inside(warehouse.read("unit_headcount"))
         .distinct()
         .select(*DAY, F.lit(1).alias("headcounts_restored")),
     )

@@ -1,28 +1,85 @@
-"""The copies that are taken before the roll-up first wipes what was entered on units by hand."""
+"""Copies that are taken, tenant by tenant, before a job first wipes what was entered by hand."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterline.keys import DAY
+from musterline.errors import JobRefused
+from musterline.keys import DAY, TENANT
 from musterline.operators.joins import union_all
-from musterline.sources.warehouse import Target, open_warehouse
+from musterline.operators.scopes import ALL_TENANTS, Tenants
+from musterline.sources import progress
+from musterline.sources.warehouse import UNIT_MARKS, Target, Warehouse, open_warehouse, stored_names
 
 BEFORE_ROLLUP = "before_rollup"
 # The tables that the roll-up overwrites, each with the column that its copy is checked by.
 PROTECTED = {"attendance": "present", "unit_headcount": "headcount"}
 
 
+def tenants_in(warehouse: Warehouse, names: Iterable[str], among: Tenants) -> DataFrame:
+    """The distinct tenants that have a row in any of some stored or exported tables."""
+    found = [rows.select(TENANT) for name in names if (rows := warehouse.find(name)) is not None]
+    if not found:
+        raise JobRefused(f"there are no tables in {warehouse.folder} or its export")
+    return among.inside(union_all(*found).distinct())
+
+
+def tenants_with_units(warehouse: Warehouse, among: Tenants) -> DataFrame:
+    """The tenants that a roll-up can affect."""
+    return tenants_in(warehouse, ["unit", "grp", UNIT_MARKS, "unit_headcount"], among)
+
+
+def add_to_copy(warehouse: Warehouse, label: str, table: str, tenants: Tenants) -> None:
+    """Add the rows of some tenants to ``<table>_<label>``, or make it a copy of the whole table."""
+    with warehouse.transaction():
+        for name in stored_names(table):
+            if tenants.is_all:
+                warehouse.copy(name, f"{name}_{label}")
+            elif not tenants.is_empty:
+                warehouse.append(f"{name}_{label}", tenants.inside(warehouse.read(name)))
+
+
+def has_copy(warehouse: Warehouse, label: str, table: str) -> bool:
+    """Whether there is a published copy, and hence a whole one, for any tenant."""
+    return all(f"{name}_{label}" in warehouse for name in stored_names(table))
+
+
+def read_copy(warehouse: Warehouse, label: str, table: str) -> DataFrame:
+    """What ``add_to_copy`` has kept of a table."""
+    if not has_copy(warehouse, label, table):
+        raise JobRefused(f"there is no safety copy of {table} ({label}) in {warehouse.folder}")
+    return union_all(*(warehouse.read(f"{name}_{label}") for name in stored_names(table)))
+
+
+def copied(table: str) -> str:
+    """The step which says that a tenant's rows of a protected table are in its safety copy."""
+    return f"{table}_{BEFORE_ROLLUP}"
+
+
+def protect(warehouse: Warehouse, table: str, tenants: Tenants, steps: DataFrame) -> None:
+    """Copy the rows of the tenants whose ``steps`` lack ``copied(table)``, which is then due."""
+    if has_copy(warehouse, BEFORE_ROLLUP, table):
+        tenants = Tenants(steps.where(~progress.has(copied(table))))
+    add_to_copy(warehouse, BEFORE_ROLLUP, table, tenants)
+
+
 def keep_safety_copies(spark: SparkSession, source: Target, output: str | None = None) -> DataFrame:
-    """Copy ``attendance`` and ``unit_headcount`` once; later calls leave the first copies alone.
+    """Copy each tenant's ``attendance`` and ``unit_headcount`` once; later calls leave them alone.
 
     Returns the copies' row counts and value sums per table, tenant and day.
     """
-    warehouse = open_warehouse(spark, source, output)
-    warehouse.keep_once(BEFORE_ROLLUP, *PROTECTED)
+    warehouse = open_warehouse(spark, source, output, reads=PROTECTED)
+    known = tenants_in(warehouse, PROTECTED, ALL_TENANTS)
+    steps = progress.of(warehouse, known)
+    with warehouse.transaction():
+        for table in PROTECTED:
+            protect(warehouse, table, ALL_TENANTS, steps)
+        progress.update(warehouse, known, done=[copied(table) for table in PROTECTED])
     figures = [
-        warehouse.kept(BEFORE_ROLLUP, table)
+        read_copy(warehouse, BEFORE_ROLLUP, table)
         .groupBy(DAY)
         .agg(F.count("*").alias("row_count"), F.coalesce(F.sum(value), F.lit(0)).alias("value_sum"))
         .select(F.lit(table).alias("table_name"), "*")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterline.keys import FIELD
 from musterline.operators import groups, secondary
 from musterline.operators.joins import lookup_join, union_all
+from musterline.operators.scopes import TenantChoice, Tenants
 from musterline.sources.warehouse import Target, open_warehouse
 
 UNIT_GROUP_MAP = "unit_group_map"
@@ -15,7 +16,7 @@ SAVED_REPORTS = "saved_report"
 
 
 def create_attendance_groups(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Give every unit that records attendance a group of its own, and return the new groups.
 
@@ -24,28 +25,29 @@ def create_attendance_groups(
     afresh, so they also follow later renames. Running again adds nothing, except for units without
     a name, which no group can ever match.
     """
-    warehouse = open_warehouse(spark, source, output)
+    warehouse, tenants = open_warehouse(spark, source, output), Tenants.of(tenants)
     with warehouse.transaction():
-        warehouse.add_rows("grp_category", groups.missing_categories(warehouse.tables()))
-        new_groups = groups.missing_groups(warehouse.tables())
+        warehouse.add_rows("grp_category", groups.missing_categories(warehouse.tables(tenants)))
+        new_groups = groups.missing_groups(warehouse.tables(tenants))
         warehouse.add_rows("grp", new_groups)
-        warehouse.write(UNIT_GROUP_MAP, groups.unit_group_map(warehouse.tables()))
+        pairs = groups.unit_group_map(warehouse.tables(tenants))
+        warehouse.replace_tenants(UNIT_GROUP_MAP, pairs, tenants)
     return new_groups
 
 
 def create_secondary_field(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Create the multi-choice field for secondary units, with an option per recording unit.
 
     Returns each tenant's field with all the options it has afterwards, and which of them are new.
     """
-    warehouse = open_warehouse(spark, source, output)
-    before = warehouse.tables()
+    warehouse, tenants = open_warehouse(spark, source, output), Tenants.of(tenants)
+    before = warehouse.tables(tenants)
     with warehouse.transaction():
         new_fields = secondary.missing_fields(before)
         warehouse.add_rows("custom_field", new_fields)
-        new_options = secondary.missing_options(warehouse.tables())
+        new_options = secondary.missing_options(warehouse.tables(tenants))
         warehouse.add_rows("custom_field_option", new_options)
 
     fields = _flagged(
@@ -69,15 +71,15 @@ def _flagged(stored: DataFrame, new: DataFrame, flag: str) -> DataFrame:
 
 
 def register_secondary_report(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Save the report on people in secondary units for each tenant that has the field.
 
     A tenant that already has a report of that name keeps it. Returns all saved reports; the rows of
     the report itself come from ``reports.people.people_with_secondary_units``.
     """
-    warehouse = open_warehouse(spark, source, output)
-    reports = secondary.report_definitions(warehouse.tables())
+    warehouse, tenants = open_warehouse(spark, source, output), Tenants.of(tenants)
+    reports = secondary.report_definitions(warehouse.tables(tenants))
     if SAVED_REPORTS in warehouse:
         reports = reports.join(warehouse.read(SAVED_REPORTS), ["tenant_id", "report_name"], "anti")
     warehouse.append(SAVED_REPORTS, reports)

@@ -5,98 +5,110 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterline.keys import CATEGORY, FIELD, PERSON, TENANT
+from musterline.keys import CATEGORY, FIELD, TENANT
 from musterline.operators.groups import attendance_categories, outside_attendance_groups
 from musterline.operators.joins import add_up, lookup_join
 from musterline.operators.secondary import secondary_fields, secondary_sentences
+from musterline.operators.scopes import BY_TENANT, Scope, TenantChoice, Tenants
 from musterline.plans.install import forget_installation
+from musterline.plans.safety_copies import tenants_with_units
+from musterline.sources.progress import TORN_DOWN
+from musterline.sources.scratch import materialize
 from musterline.sources.tables import Tables
-from musterline.sources.warehouse import GROUP_MARKS, UNIT_MARKS, Target, Warehouse, open_warehouse
+from musterline.sources.warehouse import GROUP_MARKS, Target, Warehouse, open_warehouse
 
 SENTENCES = "secondary_unit_sentence"
-TABLES_OF_GROUPS = ("attendance", "group_headcount", "membership", "grp")
+TABLES_OF_GROUPS = ("grp", "membership", "group_headcount", "attendance")
 TABLES_OF_FIELDS = ("custom_field", "custom_field_option", "custom_field_value")
 
 
-def _record_sentences(warehouse: Warehouse) -> None:
+def _record_sentences(warehouse: Warehouse, tables: Tables) -> None:
     """Add to the record rather than replace it: after a teardown there is nothing left to list."""
-    warehouse.replace(SENTENCES, secondary_sentences(warehouse.tables()), [*PERSON, "option_id"])
+    sentences = secondary_sentences(tables)
+    if SENTENCES in warehouse:
+        sentences = materialize(sentences)
+    warehouse.replace(SENTENCES, sentences, Scope(sentences.drop("sentence"), BY_TENANT))
 
 
 def secondary_unit_listing(
     spark: SparkSession, source: Target, output: str | None = None
 ) -> DataFrame:
     """Put everyone's secondary units on record as sentences, which outlast the field itself."""
-    warehouse = open_warehouse(spark, source, output)
-    _record_sentences(warehouse)
+    warehouse = open_warehouse(spark, source, output, reads=["person", *TABLES_OF_FIELDS])
+    _record_sentences(warehouse, warehouse.tables())
     return warehouse.read(SENTENCES)
 
 
-def _remove_group_rows(warehouse: Warehouse, before: Tables, name: str) -> None:
+def _remove_group_rows(warehouse: Warehouse, before: Tables, name: str, tenants: Tenants) -> None:
+    """Remove the rows of the attendance groups that ``before`` has."""
     if name == "attendance":
-        # Marks on units always stay, so only the other half has to go through the join.
-        warehouse.take_over(UNIT_MARKS)
-        name = GROUP_MARKS
-    warehouse.write(name, outside_attendance_groups(before, warehouse.read(name)))
+        # Marks on units always stay. In date order, later jobs can skip dates and pack tightly.
+        kept = outside_attendance_groups(before, tenants.inside(warehouse.read(GROUP_MARKS)))
+        warehouse.replace_tenants(GROUP_MARKS, kept.sortWithinPartitions("meet_date"), tenants)
+    else:
+        warehouse.replace_tenants(name, outside_attendance_groups(before, before[name]), tenants)
 
 
-def _purge(warehouse: Warehouse, name: str) -> DataFrame:
-    with warehouse.transaction():
-        _remove_group_rows(warehouse, warehouse.tables(), name)
+def _purge(warehouse: Warehouse, name: str, tenants: TenantChoice) -> DataFrame:
+    tenants = Tenants.of(tenants)
+    _remove_group_rows(warehouse, warehouse.tables(tenants), name, tenants)
     return warehouse.tables()[name]
 
 
 def purge_group_attendance(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Delete only the attendance groups' marks, say to redo a bad backport; return what is left."""
-    return _purge(open_warehouse(spark, source, output), "attendance")
+    return _purge(open_warehouse(spark, source, output), "attendance", tenants)
 
 
 def purge_group_headcounts(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Delete only the attendance groups' headcounts, the other half of a bad backport."""
-    return _purge(open_warehouse(spark, source, output), "group_headcount")
+    return _purge(open_warehouse(spark, source, output), "group_headcount", tenants)
 
 
 def purge_group_memberships(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Empty the attendance groups but keep them and their history, to fill them by hand again."""
-    return _purge(open_warehouse(spark, source, output), "membership")
+    return _purge(open_warehouse(spark, source, output), "membership", tenants)
 
 
 def _remaining_categories(tables: Tables) -> DataFrame:
     in_use = outside_attendance_groups(tables, tables.grp).select(CATEGORY).distinct()
     emptied = attendance_categories(tables).join(in_use, CATEGORY, "anti")
-    return tables.grp_category.join(emptied, CATEGORY, "anti")
+    return tables.grp_category.join(emptied, CATEGORY, "anti").select(tables.grp_category.columns)
 
 
 def teardown_attendance_groups(
-    spark: SparkSession, source: Target, output: str | None = None
+    spark: SparkSession, source: Target, output: str | None = None, tenants: TenantChoice = None
 ) -> DataFrame:
     """Delete the attendance groups with all they hold, their category and the secondary field.
 
     The category stays if another group uses it. Unit marks, statuses, saved reports and safety
     copies stay too. People's secondary units are first saved as sentences, and everything is
     published together. Returns the rows removed and kept per tenant and table, repeats included.
+
+    The unit marks and headcounts are then a tenant's only history, so roll-ups leave it alone until
+    it is installed again.
     """
-    warehouse = open_warehouse(spark, source, output)
+    warehouse, tenants = open_warehouse(spark, source, output), Tenants.of(tenants)
     # Everything is judged by the tables before any removal, so the order below does not matter.
-    before = warehouse.tables()
+    before, known = warehouse.tables(tenants), tenants_with_units(warehouse, tenants)
     with warehouse.transaction():
-        _record_sentences(warehouse)
-        for name in TABLES_OF_GROUPS:
-            _remove_group_rows(warehouse, before, name)
+        _record_sentences(warehouse, before)
+        forget_installation(warehouse, tenants, known, done=[TORN_DOWN])
+        warehouse.replace_tenants("grp_category", _remaining_categories(before), tenants)
         for name in TABLES_OF_FIELDS:
             kept = lookup_join(before[name], secondary_fields(before), FIELD, "anti")
-            warehouse.write_table(name, kept)
-        warehouse.write_table("grp_category", _remaining_categories(before))
-        forget_installation(warehouse)
+            warehouse.replace_tenants(name, kept.select(before[name].columns), tenants)
+        for name in TABLES_OF_GROUPS:
+            _remove_group_rows(warehouse, before, name, tenants)
     counts = [
         tables[name].select("tenant_id", F.lit(name).alias("table_name"), F.lit(1).alias(figure))
-        for figure, tables in (("rows_before", before), ("rows_kept", warehouse.tables()))
+        for figure, tables in (("rows_before", before), ("rows_kept", warehouse.tables(tenants)))
         for name in (*TABLES_OF_GROUPS, *TABLES_OF_FIELDS, "grp_category")
     ]
     removed = F.col("rows_before") - F.col("rows_kept")

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The multi-step jobs compile several hundred classes, and later steps reuse many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader for all sessions, streams reuse those classes too.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -26,16 +26,17 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The number of bytes in a folder and all that lies below it."""
-    system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern."""
+    system, path = _resolve(spark, pattern)
+    return [it.getPath().toString() for it in system.globStatus(path) or ()]
 
 
-def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The locations that match a glob pattern, starting with the one that sorts last."""
-    system, path = _resolve(spark, pattern)
-    return (it.getPath().toString() for it in reversed(system.globStatus(path) or ()))
+def make_folders(spark: SparkSession, parent: str, names: Iterable[str]) -> None:
+    """Make those of some subfolders that are not there yet."""
+    system, path = _resolve(spark, parent)
+    for name in names:
+        system.mkdirs(path.suffix(f"/{name}"))
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -23,6 +23,24 @@ ALSO_READABLE = {
     INT: (ShortType(), ByteType()),
     TIME: (TimestampType(),),
 }
+# What a column that a file lacks is read as, where that must be told from a column of nulls.
+STAND_INS = {
+    ID: "-9223372036854775783L",
+    INT: "-2147483629",
+    TEXT: "'missing column 7c1f0e52'",
+    DATE: "DATE '9876-05-04'",
+    TIME: "TIMESTAMP_NTZ '9876-05-04 03:02:01.123456'",
+}
+
+
+def with_stand_ins(schema: StructType) -> StructType:
+    """A schema under which Spark reads a missing column as its type's stand-in."""
+    return StructType(
+        [
+            StructField(it.name, it.dataType, metadata={"EXISTS_DEFAULT": STAND_INS[it.dataType]})
+            for it in schema
+        ]
+    )
 
 
 def _schema(never_null: str, **columns: DataType) -> StructType:

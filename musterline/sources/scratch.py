@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,16 +27,27 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 _application_folder = functools.cache(files.make_application_folder)
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused location under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused location under ``spark.checkpoint.dir``.
 
+    It lasts as long as the application, or as the enclosing block of ``temporary_scratch``.
+    """
+    parent = _block_folder.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{parent}/{uuid.uuid4().hex}"
 
-def _via_folder(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's intermediate results only until it ends, as an endless stream must."""
+    with files.temporary_folder(spark, _application_folder(spark, _shared_folder(spark))) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,12 +56,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint, but later plans also get column pruning and the
     result's true size, which decides whether it may be broadcast.
     """
-    return _via_folder(rows, scratch_folder(rows.sparkSession))
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for just a block, so that an endless stream leaves nothing behind."""
-    spark = rows.sparkSession
-    with files.temporary_folder(spark, _application_folder(spark, _shared_folder(spark))) as folder:
-        yield _via_folder(rows, f"{folder}/rows")
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,17 +1,18 @@
 """Parquet tables in an output folder that change together or not at all.
 
 Plain Parquet cannot overwrite a table that is being read, nor two tables at once. So every write
-goes to a new folder, ``<table>/rows/part=<n>/attempt=<token>``, and one small commit file, written
-last, lists the folders that make up each table. A job that stops early leaves only unlisted folders
-behind. Nothing is ever overwritten or deleted.
+goes to a new folder, ``table=<name>/attempt=<token>``, and one small commit file, written last,
+maps each table and each replaced partition to its folder. Reading a table is a plain scan. A job
+that stops early leaves only unlisted folders behind, and nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import bisect
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -21,27 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.errors import ConcurrentChange, JobRefused
-from musterline.operators.joins import lookup_join, union_all
+from musterline.operators.joins import union_all
+from musterline.operators.scopes import Partitioning, Scope
 from musterline.sources import files
 
-# A table with more parts than this is written afresh: daily, at one change every ten minutes.
-MAX_PARTS = 144
 PARALLEL_WRITES = 8
 
 
 @dataclasses.dataclass(frozen=True)
 class _Listing:
-    """A table's entry in the commit file.
+    """A table's entry in the commit file. ``folders`` hold all but the mapped ``partitions``."""
 
-    With a ``key``, each part after the first replaces older rows, whose key values it lists in a
-    twin folder under ``<home>/keys``.
-    """
+    types: Mapping[str, str]
+    folders: Sequence[str] = ()
+    by: Sequence[str] = ()
+    partitions: dict[str, str] = dataclasses.field(default_factory=dict)
 
-    home: str
-    types: dict[str, str]
-    partition_by: Sequence[str]
-    tokens: Sequence[str] = ()
-    key: Sequence[str] = ()
+
+def in_few_files(rows: DataFrame, by: Partitioning) -> DataFrame:
+    """Bring each partition's rows together; adaptive execution still splits a very large one."""
+    placed = rows.withColumn("_partition", F.expr(by.expression))
+    return placed.hint("rebalance", "_partition").drop("_partition")
 
 
 class TableStore:
@@ -56,28 +57,35 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._listings
 
-    def folders(self, name: str, kind: str = "rows") -> list[str]:
-        """The folders that make up a table, oldest first."""
-        base, tokens = self._base(name, kind), self._listings[name].tokens
-        return [f"{base}/part={part}/attempt={token}" for part, token in enumerate(tokens)]
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a table."""
+        listing = self._listings[name]
+        return [f"{self.folder}/{it}" for it in (*listing.folders, *listing.partitions.values())]
 
     def unlisted_folders(self) -> list[str]:
         """The folders of earlier versions and of stopped or running jobs, which no table uses."""
-        tokens = {token for listing in self._listings.values() for token in listing.tokens}
-        found = files.matches(self.spark, f"{self.folder}/*/*/part=*/attempt=*")
-        return [folder for folder in found if folder.rpartition("=")[2] not in tokens]
+        root = files.qualified(self.spark, self.folder)
+        used = (folder for name in self._listings for folder in self.folders(name))
+        listed = {root + folder.removeprefix(self.folder) for folder in used}
+        partly_listed = {it.rpartition("/")[0] for it in listed}
+        found = []
+        for folder in files.matches(self.spark, f"{root}/table=*/attempt=*"):
+            is_split = folder in partly_listed
+            found += files.matches(self.spark, f"{folder}/*=*") if is_split else [folder]
+        return sorted(set(found) - listed)
 
     def find(self, name: str) -> DataFrame | None:
         """A table's current rows, or None. Later changes do not affect the returned DataFrame."""
         if name not in self:
             return None
-        columns, key = list(self._listings[name].types), list(self._listings[name].key)
-        rows = self._scan(name, "rows", columns)
-        if key:
-            replaced = self._scan(name, "keys", key, from_part=1)
-            newest = replaced.groupBy(key).agg(F.max("part").alias("newest_part"))
-            rows = lookup_join(rows, newest, key, "left").where("part = ifnull(newest_part, 0)")
-        return rows.select(columns)
+        listing = self._listings[name]
+        if not listing.partitions:
+            return self._scan(listing.types, listing.folders)
+        mapped = self._scan(listing.types, listing.partitions.values())
+        if not listing.folders:
+            return mapped
+        is_mapped = Partitioning(*listing.by).among(listing.partitions)
+        return self._scan(listing.types, listing.folders).where(~is_mapped).union(mapped)
 
     def read(self, name: str) -> DataFrame:
         """Like ``find``, for a table that must exist."""
@@ -86,52 +94,56 @@ class TableStore:
             raise JobRefused(f"there is no table {name} in {self.folder}")
         return rows
 
-    def last_written(self, name: str) -> DataFrame:
-        """The rows of a table's latest change; all rows if that wrote the table afresh."""
-        columns = list(self._listings[name].types)
-        return self._scan(name, "rows", columns, from_part=-1).select(columns)
-
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table, optionally with a subfolder per value of some columns."""
-        self._add_part(name, _Listing(name, dict(rows.dtypes), partition_by), rows)
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        with self.transaction():
+            self._list(name, _Listing(dict(rows.dtypes), [self._start(name, rows.write.parquet)]))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. Columns that they lack are null."""
-        self.replace(name, rows, key=[])
-
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: list[str],
-        vacate: DataFrame | None = None,
-        partition_by: Sequence[str] = (),
+        listing = self._listings.get(name)
+        if listing is None or listing.partitions:
+            stored = self.find(name)
+            self.write(name, rows if stored is None else union_all(stored, rows))
+            return
+        rows = self._with_stored_types(listing, rows)
+        with self.transaction():
+            folders = [*listing.folders, self._start(name, rows.write.parquet)]
+            self._list(name, _Listing(dict(rows.dtypes), folders))
+
+    def write_partitions(
+        self, name: str, rows: DataFrame, by: Partitioning, values: Collection[str]
     ) -> None:
-        """Put ``rows`` in the place of all stored rows that share a ``key`` value with them.
+        """Make ``rows`` all that the named partitions hold. The others keep their files."""
+        listing = self._listings.get(name, _Listing(dict(rows.dtypes)))
+        if listing.partitions and tuple(listing.by) != by:
+            raise ValueError(f"table {name} is partitioned by {listing.by[0]}")
+        rows = self._with_stored_types(listing, rows)
+
+        def save(folder: str) -> None:
+            placed = rows.withColumn(by.column, F.expr(by.expression))
+            placed.write.partitionBy(by.column).parquet(folder)
+            files.make_folders(self.spark, folder, [f"{by.column}={it}" for it in values])
 
-        Rows with a key listed in ``vacate`` go too, even if nothing takes their place. Key columns
-        must not be null. Only the change is written, so the cost does not grow with the table.
-        """
-        if name not in self and self.find(name) is None:
-            self.write(name, rows, partition_by)
-            return
         with self.transaction():
-            if not self._can_grow(name, rows, key):
-                # No row is added yet: the union only widens the table to the new rows' types.
-                self.write(name, union_all(self.read(name), rows.where("false")), partition_by)
-            listing = dataclasses.replace(self._listings[name], key=key)
-            typed = rows.select([F.col(it).cast(listing.types[it]) for it in rows.columns])
-            self._add_part(name, listing, typed, vacate)
-            if self._is_overgrown(name):
-                self.write(name, self.read(name), listing.partition_by)
+            folder = self._start(name, save) if values else None
+            partitions = listing.partitions | {it: f"{folder}/{by.column}={it}" for it in values}
+            self._list(name, _Listing(dict(rows.dtypes), listing.folders, by, partitions))
+
+    def replace(self, name: str, rows: DataFrame, scope: Scope) -> None:
+        """Make ``rows`` all that a table has within a scope, by rewriting its partitions alone."""
+        stored = self.find(name)
+        if stored is None:
+            # In this order, Parquet statistics let a later change skip the other partitions.
+            self.write(name, rows.sortWithinPartitions(F.expr(scope.by.expression)))
+        elif scope.partitions:
+            together = in_few_files(union_all(scope.beside(stored), rows), scope.by)
+            self.write_partitions(name, together, scope.by, scope.partitions)
 
     def copy(self, name: str, copy_name: str) -> None:
-        """Keep a table as it is now. Files never change, so a stored table shares its own."""
+        """Keep a stored table as it is now. Files never change, so the copy shares them."""
         with self.transaction():
-            if name in self:
-                self._listings = {**self._listings, copy_name: self._listings[name]}
-            else:
-                self.write(copy_name, self.read(name))
+            self._list(copy_name, self._listings[name])
 
     def drop(self, name: str) -> None:
         """Stop listing a table, if it is there. Its files stay."""
@@ -143,6 +155,11 @@ class TableStore:
         with self.transaction():
             self.notes = {**self.notes, name: value}
 
+    @property
+    def in_transaction(self) -> bool:
+        """Whether changes are being gathered for one commit."""
+        return self._pool is not None
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes made in the block as one, or none if the block or a write fails.
@@ -150,78 +167,75 @@ class TableStore:
         The block's writes run side by side; reading a table waits for its own. A nested block
         joins the outer one, and a change made outside any block is published at once.
         """
-        if self._pool:
+        if self.in_transaction:
             yield
             return
+        before = self._listings, self.notes
         try:
             with ThreadPoolExecutor(PARALLEL_WRITES) as self._pool:
                 yield
                 for write in self._writes.values():
                     write.result()
-            self._commit()
+            if (self._listings, self.notes) != before:
+                self._commit()
         except BaseException:
             self._load_last_commit()
             raise
         finally:
             self._pool = None
 
-    def _can_grow(self, name: str, rows: DataFrame, key: list[str]) -> bool:
-        """Whether ``rows`` can be one more part, or the table has to be written afresh first."""
-        listing = self._listings.get(name)
-        if listing is None or (len(listing.tokens) > 1 and listing.key != key):
-            return False
-        return set(rows.dtypes) <= listing.types.items()
-
-    def _is_overgrown(self, name: str) -> bool:
-        """Whether a table has too many parts, or half of its bytes may be rows long replaced."""
-        folders = self.folders(name)
-        published = set(folders) - self._writes.keys() if self._listings[name].key else ()
-        sizes = [files.size(self.spark, folder) for folder in published]
-        return len(folders) > MAX_PARTS or sum(sizes) > 2 * max(sizes, default=0)
-
-    def _base(self, name: str, kind: str) -> str:
-        return f"{self.folder}/{self._listings[name].home}/{kind}"
-
-    def _scan(self, name: str, kind: str, columns: list[str], from_part: int = 0) -> DataFrame:
-        for folder in self._writes.keys() & self.folders(name):
-            self._writes[folder].result()
-        fields = [f"`{column}` {self._listings[name].types[column]}" for column in columns]
+    def _list(self, name: str, listing: _Listing) -> None:
+        self._listings = {**self._listings, name: listing}
+
+    def _start(self, name: str, save: Callable[[str], None]) -> str:
+        """Begin to write a new folder for a table, and give its name."""
+        folder = f"table={name}/attempt={uuid.uuid4().hex}"
+        in_thread = inheritable_thread_target(self.spark)(save)
+        self._writes[folder] = self._pool.submit(in_thread, f"{self.folder}/{folder}")
+        return folder
+
+    def _with_stored_types(self, listing: _Listing, rows: DataFrame) -> DataFrame:
+        """Where ``rows`` have a wider type, it wins: Parquet reads the older files as that too."""
+        if rows.dtypes == list(listing.types.items()):
+            return rows
+        return union_all(self._scan(listing.types, ()), rows)
+
+    def _scan(self, types: Mapping[str, str], folders: Collection[str]) -> DataFrame:
+        if not folders:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        for written, write in self._writes.items():
+            if any(it.startswith(written) for it in folders):
+                write.result()
         return (
-            self.spark.read.schema(", ".join([*fields, "part int", "attempt string"]))
-            .option("basePath", self._base(name, kind))
-            .parquet(*self.folders(name, kind)[from_part:])
+            self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+            .option("basePath", self.folder)
+            .parquet(*(f"{self.folder}/{it}" for it in folders))
+            .select(*types)
         )
 
-    def _add_part(
-        self, name: str, listing: _Listing, rows: DataFrame, vacate: DataFrame | None = None
-    ) -> None:
-        @inheritable_thread_target(self.spark)
-        def save(rows_folder: str, keys_folder: str) -> None:
-            rows.write.partitionBy(*listing.partition_by).parquet(rows_folder)
-            if listing.key:
-                written = self.spark.read.schema(rows.schema).parquet(rows_folder)
-                keys = (it.select(*listing.key) for it in (written, vacate) if it is not None)
-                union_all(*keys).distinct().write.parquet(keys_folder)
-
-        with self.transaction():
-            grown = dataclasses.replace(listing, tokens=[*listing.tokens, uuid.uuid4().hex])
-            self._listings = {**self._listings, name: grown}
-            folder = self.folders(name)[-1]
-            self._writes[folder] = self._pool.submit(save, folder, self.folders(name, "keys")[-1])
+    def _commit_file(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version:012d}.json"
 
     def _load_last_commit(self) -> None:
-        latest = next(files.matches(self.spark, f"{self.folder}/_commits/*.json"), None)
-        commit = json.loads(files.read_text(self.spark, latest)) if latest else {}
-        self.version: int = commit.get("version", 0)
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        # Versions have no gaps, so the last is found without listing them.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        self.version = bisect.bisect(range(1, beyond), False, key=is_missing)
+        last = self._commit_file(self.version)
+        commit = json.loads(files.read_text(self.spark, last)) if self.version else {}
         self.notes: dict[str, Any] = commit.get("notes", {})
         self._listings = {name: _Listing(**it) for name, it in commit.get("tables", {}).items()}
         self._writes: dict[str, Future] = {}
 
     def _commit(self) -> None:
-        version = self.version + 1
         tables = {name: dataclasses.asdict(listing) for name, listing in self._listings.items()}
-        text = json.dumps({"version": version, "notes": self.notes, "tables": tables})
-        if not files.create_text(self.spark, f"{self.folder}/_commits/{version:012d}.json", text):
+        text = json.dumps({"notes": self.notes, "tables": tables})
+        if not files.create_text(self.spark, self._commit_file(self.version + 1), text):
             raise ConcurrentChange(f"{self.folder} was changed while this job ran")
-        self.version = version
+        self.version += 1
         self._writes = {}

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.errors import ExportMisfit
-from musterline.keys import TENANT
-from musterline.operators.joins import lookup_join, union_all
+from musterline.operators.joins import union_all
+from musterline.operators.scopes import Tenants
 from musterline.rules import DEFAULT_RULES, Rules
 from musterline.sources import files
-from musterline.sources.schemas import SCHEMAS, misfits
+from musterline.sources.schemas import SCHEMAS, STAND_INS, misfits, with_stand_ins
 
 
 class Tables:
@@ -27,6 +27,7 @@ class Tables:
     def __init__(self, find: Callable[[str], DataFrame | None], rules: Rules = DEFAULT_RULES):
         self.find = functools.cache(find)
         self.rules = rules
+        self.whole = self
 
     def __contains__(self, name: str) -> bool:
         return self.find(name) is not None
@@ -41,16 +42,21 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def read_afresh(self) -> None:
+        """Ask for each table again when it is next used, so that files added since are seen."""
+        self.find.cache_clear()
+
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same set with some tables swapped for the given DataFrames."""
         return Tables(lambda name: frames[name] if name in frames else self.find(name), self.rules)
 
-    def of_tenants(self, tenants: DataFrame | None) -> Tables:
-        """The rows of the listed tenants only; None stands for all tenants."""
-        if tenants is None:
+    def of_tenants(self, tenants: Tenants) -> Tables:
+        """The rows of some tenants only. Those of all remain at hand as ``whole``."""
+        if tenants.is_all:
             return self
-        wanted = tenants.select(TENANT)
-        return Tables(lambda name: lookup_join(self[name], wanted, TENANT, "semi"), self.rules)
+        part = Tables(lambda name: tenants.inside(self[name]) if name in self else None, self.rules)
+        part.whole = self.whole
+        return part
 
     def check_required_values(self, *names: str) -> None:
         """Fail if a named table is missing or has a null where none is allowed.
@@ -66,7 +72,11 @@ class Tables:
 
 
 class Export(Tables):
-    """A folder in which each table is a Parquet file or folder called ``<table>.parquet``."""
+    """A folder in which each table is a Parquet file or folder called ``<table>.parquet``.
+
+    A table fails on first use unless it has its declared columns and types. A declared schema alone
+    would read a missing column as nulls.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(self._read, rules)
@@ -80,33 +90,35 @@ class Export(Tables):
     def _read(self, name: str) -> DataFrame | None:
         if not files.exists(self.spark, self.location(name)):
             return None
+        if problems := misfits(name, self.spark.read.parquet(self.location(name)).schema):
+            raise ExportMisfit("; ".join(problems))
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
         # Spark moves the columns that a table's folders are partitioned by to the end.
         return rows if rows.columns == SCHEMAS[name].names else rows.select(SCHEMAS[name].names)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table as a stream: every file added to its folder is more input."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+    def stream(
+        self, name: str, files_per_batch: int | None = None, columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """Read a table as a stream: every file added to its folder is more input.
+
+        The stream fails at a file that lacks a declared column. ``columns`` are further ones to
+        select, such as fields of ``_metadata``.
+        """
+        declared = self[name].columns
+        reader = self.spark.readStream.schema(with_stand_ins(SCHEMAS[name]))
         # By default, a file that is a week older than the newest one would be skipped.
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob, the location may be a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
-
-    def checked(self) -> Tables:
-        """The same tables, each failing on first use unless it has its declared columns and types.
-
-        A declared schema alone would read a missing column as nulls.
-        """
-
-        def find(name: str) -> DataFrame | None:
-            if name in self:
-                if problems := misfits(name, self.spark.read.parquet(self.location(name)).schema):
-                    raise ExportMisfit("; ".join(problems))
-            return self.find(name)
-
-        return Tables(find, self.rules)
+        rows = reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        lacking = " ".join(
+            f"WHEN {it.name} = {STAND_INS[it.dataType]} "
+            f"THEN raise_error('{name}.{it.name} is missing in a new file')"
+            for it in SCHEMAS[name]
+        )
+        plain = [F.col(it).alias(it, metadata={"declared": True}) for it in declared]
+        return rows.where(f"CASE {lacking} ELSE true END").select(*plain, *columns)
 
 
 # What a report reads: the folder of an export, or any set of tables.

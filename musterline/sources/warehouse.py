@@ -1,109 +1,277 @@
-"""The state that jobs work on: the tables they have written, laid over a read-only export."""
+"""The state that jobs work on: the tables they have written, laid over a read-only export.
+
+Whatever no job has changed is read from the export as it is now. When a job first changes a table,
+the export's version is remembered too. Every later job starts by carrying over the rows that the
+export has since gained, altered or lost, so that it sees both today's data and the earlier work.
+"""
 
 from __future__ import annotations
 
 import copy
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.errors import JobRefused
-from musterline.keys import TENANT, UNIT_LEVEL
+from musterline.keys import CATEGORY, FIELD, GROUP, MARK, OPTION, PERSON, STATUS, UNIT, UNIT_LEVEL
+from musterline.operators import differences
 from musterline.operators.joins import union_all
+from musterline.operators.scopes import (
+    ALL_TENANTS,
+    BY_DATE,
+    BY_TENANT,
+    Partitioning,
+    Scope,
+    Tenants,
+)
+from musterline.sources import progress
 from musterline.sources.schemas import SCHEMAS
-from musterline.sources.scratch import scratch_folder
-from musterline.sources.store import TableStore
-from musterline.sources.tables import Export, Source, Tables, open_tables
+from musterline.sources.scratch import materialize, scratch_folder
+from musterline.sources.store import TableStore, in_few_files
+from musterline.sources.tables import Source, Tables, open_tables
 
 # The attendance table is stored in two halves, so that the recurring roll-up can replace the
-# marks on units without rewriting the marks on groups.
+# marks on units without touching the marks on groups.
 GROUP_MARKS = "attendance_of_groups"
 UNIT_MARKS = "attendance_of_units"
 
+# The note that names the last date of the stored group marks. Later ones stay in the export.
+STORED_UNTIL = "group_marks_stored_until"
+# The note that holds the checksums of the export's tables as they were last seen.
+CHECKSUMS = "export_checksums"
+
+# What makes an exported row the new version of a stored one. In other tables, all columns do.
+_KEYS_WITH_NEW_IDS = {
+    "grp_category": CATEGORY,
+    "grp": GROUP,
+    "status_option": STATUS,
+    "custom_field": FIELD,
+    "custom_field_option": OPTION,
+}
+_KEYS = {**_KEYS_WITH_NEW_IDS, "unit": UNIT, "person": PERSON, GROUP_MARKS: MARK, UNIT_MARKS: MARK}
+
+
+def stored_names(*tables: str) -> list[str]:
+    """The names under which some of the twelve tables are stored."""
+    halves = {"attendance": (GROUP_MARKS, UNIT_MARKS)}
+    return [name for table in tables for name in halves.get(table, (table,))]
+
+
+_FOLLOWING_THE_EXPORT = stored_names(*SCHEMAS)
+
 
 def _half(attendance: DataFrame, name: str) -> DataFrame:
-    on_unit = F.col("group_id") == UNIT_LEVEL
-    return attendance.where(on_unit if name == UNIT_MARKS else ~on_unit)
+    group_id = F.col("group_id")
+    on_group = (group_id != UNIT_LEVEL) | group_id.isNull()
+    return attendance.where(on_group if name == GROUP_MARKS else group_id == UNIT_LEVEL)
 
 
-def _stored_names(table: str) -> tuple[str, ...]:
-    return (GROUP_MARKS, UNIT_MARKS) if table == "attendance" else (table,)
+def _as_seen(name: str) -> str:
+    return f"{name}_as_exported"
 
 
 class Warehouse(TableStore):
-    """An output folder in which a table that no job has written yet is read from ``source``.
-
-    An export's tables are held to their declared columns as they are used.
-    """
+    """An output folder over ``source``, in which the twelve tables follow their export."""
 
     def __init__(self, spark: SparkSession, folder: str, source: Tables):
         super().__init__(spark, folder)
-        self.source = source.checked() if isinstance(source, Export) else source
+        self.source = source
 
-    def tables(self) -> Tables:
+    def tables(self, tenants: Tenants = ALL_TENANTS) -> Tables:
         """The twelve tables as they are now, unaffected by later writes."""
-        return Tables(copy.copy(self)._declared_columns, self.source.rules)
+        return Tables(copy.copy(self)._declared_columns, self.source.rules).of_tenants(tenants)
 
     def find(self, name: str) -> DataFrame | None:
-        if name in self:
-            return super().find(name)
-        if name in (GROUP_MARKS, UNIT_MARKS):
-            return _half(self.source.attendance, name)
         if name == "attendance" and (GROUP_MARKS in self or UNIT_MARKS in self):
             # The literal lets the optimizer drop this half from any plan that wants group marks.
             level = F.lit(UNIT_LEVEL).cast("bigint")
             unit_marks = self.read(UNIT_MARKS).withColumn("group_id", level)
             return self.read(GROUP_MARKS).unionByName(unit_marks)
+        if name not in self:
+            return self.exported(name)
+        later = self._later_marks() if name == GROUP_MARKS else None
+        return super().find(name) if later is None else super().find(name).unionByName(later)
+
+    def exported(self, name: str) -> DataFrame | None:
+        """The source's own version of a table or of a half of ``attendance``, or None."""
+        if name in (GROUP_MARKS, UNIT_MARKS):
+            return _half(self.source.attendance, name) if "attendance" in self.source else None
         return self.source.find(name) if name in SCHEMAS else None
 
+    def write(self, name: str, rows: DataFrame) -> None:
+        with self.transaction():
+            is_taken_over = name == GROUP_MARKS or name not in self
+            super().write(name, rows)
+            if is_taken_over and name in _FOLLOWING_THE_EXPORT:
+                self._remember_export(name)
+            if name == GROUP_MARKS:
+                marks = super().find(name).unionByName(self.read(_as_seen(name)))
+                self.note(STORED_UNTIL, marks.agg(F.max("meet_date").cast("string")).first()[0])
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        with self.transaction():
+            self._take_over(name)
+            super().append(name, rows)
+
+    def write_partitions(
+        self, name: str, rows: DataFrame, by: Partitioning, values: Collection[str]
+    ) -> None:
+        with self.transaction():
+            self._take_over(name)
+            super().write_partitions(name, rows, by, values)
+
+    def copy(self, name: str, copy_name: str) -> None:
+        with self.transaction():
+            if name not in self:
+                self._remember_export(name)
+                super().copy(_as_seen(name), copy_name)
+                return
+            super().copy(name, copy_name)
+            later = self._later_marks() if name == GROUP_MARKS else None
+            if later is not None and not later.isEmpty():
+                self.append(copy_name, later)
+
     def write_table(self, name: str, rows: DataFrame) -> None:
         """Replace one of the twelve tables, keeping its declared column order."""
         rows = rows.select(SCHEMAS[name].names)
         with self.transaction():
-            if name == "attendance":
-                self.write(GROUP_MARKS, _half(rows, GROUP_MARKS))
-                self.write(UNIT_MARKS, _half(rows, UNIT_MARKS))
-            else:
-                self.write(name, rows)
-
-    def take_over(self, name: str) -> None:
-        """Store a table, or a half of ``attendance``, as it is, unless it is stored already."""
-        if name not in self:
-            self.write(name, self.read(name))
+            for stored in stored_names(name):
+                self.write(stored, rows if stored == name else _half(rows, stored))
 
     def drop_table(self, name: str) -> None:
         """Give up the written version of one of the twelve tables, so that the source's shows."""
         with self.transaction():
-            for stored in _stored_names(name):
+            for stored in stored_names(name):
                 self.drop(stored)
+                self.drop(_as_seen(stored))
+                self._just_seen.discard(stored)
 
     def add_rows(self, name: str, rows: DataFrame) -> None:
         """Append to one of the twelve tables, leaving out the columns that it does not declare."""
-        self.append(name, rows.select([it for it in SCHEMAS[name].names if it in rows.columns]))
+        if name not in self or not rows.isEmpty():
+            self.append(name, rows.select([it for it in SCHEMAS[name].names if it in rows.columns]))
 
-    def replace_tenants(self, name: str, rows: DataFrame, tenants: DataFrame | None) -> None:
-        """Make ``rows`` all that the listed tenants (None: all tenants) have in a table."""
-        if tenants is None:
+    def replace_tenants(self, name: str, rows: DataFrame, tenants: Tenants) -> None:
+        """Make ``rows`` all that some tenants have in a table."""
+        stored = None if tenants.is_all else self.find(name)
+        if stored is None:
             self.write(name, rows)
+        elif name == "membership" and name in self:
+            # The one large table that recurring jobs replace tenant by tenant.
+            self.replace(name, rows, Scope(tenants.as_table(self.spark), BY_TENANT))
         else:
-            self.replace(name, rows, TENANT, vacate=tenants)
+            self.write(name, union_all(tenants.outside(stored), rows))
+
+    def remove_tenants(self, name: str, tenants: Tenants) -> None:
+        """Withdraw the rows of some tenants from a table that jobs have added, if it is there."""
+        if tenants.is_all:
+            self.drop(name)
+        elif name in self:
+            self.write(name, tenants.outside(self.read(name)))
 
-    def keep_once(self, label: str, *names: str) -> None:
-        """Copy tables to ``<table>_<label>``, except those that have such a copy already.
+    def take_up_export(self, tables: Iterable[str], dates: Collection[str] | None = None) -> None:
+        """Carry the export's changes over to those of the ``tables`` that jobs have written.
 
-        Only a published copy, and hence a whole one, counts as existing.
+        Only changed tables are written, and of dated ones only the changed dates, which ``dates``
+        may limit. A new or altered row replaces the stored one with its key. What is entered on the
+        units of a tenant after its roll-up is ignored, as the next roll-up would wipe it.
         """
+        self.source.read_afresh()
+        self._just_seen.clear()
         with self.transaction():
-            for stored in (stored for name in names for stored in _stored_names(name)):
-                if f"{stored}_{label}" not in self:
-                    self.copy(stored, f"{stored}_{label}")
+            changed, checksums = self._compare_with_export(tables, dates)
+            for name, days in changed.items():
+                self._take_up(name, days)
+            if checksums:
+                self.note(CHECKSUMS, checksums)
+
+    def behind_export(self) -> list[str]:
+        """The written tables whose export has changes that no job has taken up yet."""
+        return list(self._compare_with_export(SCHEMAS, None)[0])
+
+    def _load_last_commit(self) -> None:
+        super()._load_last_commit()
+        # The tables whose export this job has already stored, so that copies can share the files.
+        self._just_seen: set[str] = set()
 
-    def kept(self, label: str, name: str) -> DataFrame:
-        """The copy that ``keep_once`` made of a table."""
-        copies = [f"{stored}_{label}" for stored in _stored_names(name)]
-        if not all(it in self for it in copies):
-            raise JobRefused(f"there is no safety copy of {name} ({label}) in {self.folder}")
-        return union_all(*map(self.read, copies))
+    def _remember_export(self, name: str) -> None:
+        if name in self._just_seen:
+            return
+        if (rows := self.exported(name)) is not None:
+            self.write(_as_seen(name), rows)
+        elif name in self:
+            super().copy(name, _as_seen(name))
+        else:
+            raise JobRefused(f"there is no table {name} in {self.folder} or its export")
+        checksums = self.notes.get(CHECKSUMS, {})
+        self.note(CHECKSUMS, {other: it for other, it in checksums.items() if other != name})
+        self._just_seen.add(name)
+
+    def _take_over(self, name: str) -> None:
+        if name not in self and self.exported(name) is not None:
+            if name == GROUP_MARKS:
+                self.write(name, self.read(name))
+            else:
+                self.copy(name, name)
+
+    def _is_later(self) -> str:
+        until = self.notes[STORED_UNTIL]
+        return "meet_date IS NOT NULL" + (f" AND meet_date > DATE '{until}'" if until else "")
+
+    def _later_marks(self) -> DataFrame | None:
+        marks = self.exported(GROUP_MARKS)
+        return None if marks is None else marks.where(self._is_later())
+
+    def _compare_with_export(
+        self, tables: Iterable[str], dates: Collection[str] | None
+    ) -> tuple[dict[str, list[str]], dict[str, dict[str, str]]]:
+        """The changed dates of each written table, and the checksums once they are taken up."""
+        written = [name for name in stored_names(*tables) if name in self]
+        current = {name: rows for name in written if (rows := self.exported(name)) is not None}
+        checksums = dict(self.notes.get(CHECKSUMS, {}))
+        if not current:
+            return {}, checksums
+        if GROUP_MARKS in current:
+            current[GROUP_MARKS] = current[GROUP_MARKS].where(f"NOT ({self._is_later()})")
+        for name, rows in current.items():
+            if dates is not None and "meet_date" in rows.columns:
+                current[name] = rows.where(BY_DATE.among(dates))
+        unknown = [_as_seen(name) for name in current if name not in checksums]
+        found = differences.date_checksums({**current, **{it: self.read(it) for it in unknown}})
+        changed = {}
+        for name in current:
+            old, new = checksums.get(name, found.get(_as_seen(name))), found[name]
+            if dates is not None and "meet_date" in current[name].columns:
+                new = {**{day: it for day, it in old.items() if day not in dates}, **new}
+            if days := [day for day in {*old, *new} if old.get(day) != new.get(day)]:
+                changed[name] = days
+            checksums[name] = new
+        return changed, checksums
+
+    def _take_up(self, name: str, days: list[str]) -> None:
+        versions = self.read(_as_seen(name)), self.exported(name), super().find(name)
+        is_dated = days != [differences.UNDATED]
+        old, new, stored = (it.where(BY_DATE.among(days)) if is_dated else it for it in versions)
+        changes = differences.changed_rows(old, new)
+        if name in (UNIT_MARKS, "unit_headcount"):
+            rolled_up = progress.recorded(self).where(progress.has(progress.ROLLED_UP))
+            changes = Tenants(rolled_up).outside(changes)
+        changes, key = materialize(changes), _KEYS.get(name, new.columns)
+        if name in _KEYS_WITH_NEW_IDS:
+            if clash := differences.clashing_rows(stored, changes, key).first():
+                raise JobRefused(
+                    f"the export now gives another row of {name} the id of {clash}; if the "
+                    "application has loaded the written tables, run adopt_export"
+                )
+        updates = {_as_seen(name): new}
+        if not changes.isEmpty():
+            updates[name] = differences.with_changes(stored, changes, key)
+        for table, rows in updates.items():
+            if is_dated:
+                self.write_partitions(table, in_few_files(rows, BY_DATE), BY_DATE, days)
+            else:
+                self.write(table, rows)
 
     def _declared_columns(self, name: str) -> DataFrame | None:
         rows = self.find(name)
@@ -114,14 +282,21 @@ class Warehouse(TableStore):
 Target = Source | Warehouse
 
 
-def open_warehouse(spark: SparkSession, source: Target, output: str | None = None) -> Warehouse:
-    """Open the folder ``output`` over a source.
+def open_warehouse(
+    spark: SparkSession,
+    source: Target,
+    output: str | None = None,
+    reads: Iterable[str] = tuple(SCHEMAS),
+) -> Warehouse:
+    """Open the folder ``output`` over a source, with the tables that a job ``reads`` up to date.
 
     Without an output folder, the job is a rehearsal: it does all its work in a scratch folder that
     goes when the application ends.
     """
-    if isinstance(source, Warehouse):
-        if output is not None:
-            raise ValueError("an open warehouse already has its output folder")
-        return source
-    return Warehouse(spark, output or scratch_folder(spark), open_tables(spark, source))
+    if not isinstance(source, Warehouse):
+        source = Warehouse(spark, output or scratch_folder(spark), open_tables(spark, source))
+    elif output is not None:
+        raise ValueError("an open warehouse already has its output folder")
+    if not source.in_transaction:
+        source.take_up_export(reads)
+    return source

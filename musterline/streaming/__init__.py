@@ -2,9 +2,10 @@
 
 Marks can be saved many weeks after their day and none may be dropped, so there are no watermarks.
 Every update is idempotent instead: repeats, arrival order, batch boundaries and restarts cannot
-change a result.
+change a result. No stream keeps a state store. A batch reads and rewrites only the partitions of
+the stored tables that it touches.
 
-Each job is a ``LiveTable``, whose ``start`` returns the running query. The ``stream_*`` function
+Each job is a ``LiveJob``, whose ``start`` returns the running query. The ``stream_*`` function
 beside it takes in what has arrived so far and returns the table; given an interval as ``every``,
 it keeps following the export instead. ``files_per_batch`` cuts a large backlog into batches.
 """

@@ -1,49 +1,31 @@
-"""Running a stream into a stored table."""
+"""Running a stream into stored tables."""
 
 from __future__ import annotations
 
+import functools
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from musterline.keys import DAY
-from musterline.operators.joins import lookup_join
-from musterline.operators.registers import on_dates_of
-from musterline.sources.scratch import materialized, scratch_folder
+from musterline.operators.joins import union_all
+from musterline.operators.scopes import BY_DATE, Scope, Tenants
+from musterline.sources.scratch import materialize, scratch_folder, temporary_scratch
 from musterline.sources.store import TableStore
-from musterline.sources.tables import Export
-
-# State lives off the heap, and a batch uploads only its changes to the checkpoint.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves open."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in open_keys:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
-
-
-class LiveTable(ABC):
-    """A table that follows an export. It is kept, with its checkpoint, in ``<output>/<name>``.
+from musterline.sources.tables import Export, Tables
+from musterline.sources.warehouse import Warehouse
+
+# What a stream follows: the folder of an export, the export, or a warehouse that lies over one.
+Followed = str | Export | Warehouse
+
+
+class LiveJob(ABC):
+    """A job that follows the files of an export. Its checkpoint lies in ``<output>/<name>``.
 
     Opening it again on the same output folder resumes where it stopped. The tables that it does not
-    stream are taken as they are when it starts.
+    stream are those of the warehouse in ``output`` when it starts, so it sees the groups that an
+    installation has made there.
     """
 
     name: str
@@ -51,76 +33,100 @@ class LiveTable(ABC):
     def __init__(
         self,
         spark: SparkSession,
-        source: str | Export,
+        source: Followed,
         output: str | None = None,
         files_per_batch: int | None = None,
     ):
+        if isinstance(source, Warehouse):
+            source, output = source.source, output or source.folder
         self.spark = spark
         self.export = source if isinstance(source, Export) else Export(spark, source)
-        self.store = TableStore(spark, f"{output or scratch_folder(spark)}/{self.name}")
+        self.warehouse = Warehouse(spark, output or scratch_folder(spark), self.export)
+        self.tables = self.warehouse.tables()
+        self.folder = f"{self.warehouse.folder}/{self.name}"
         self.files_per_batch = files_per_batch
 
     @abstractmethod
     def changes(self) -> DataFrame:
-        """The streaming DataFrame whose updated rows are handed to ``apply``."""
+        """The streaming DataFrame whose rows are handed to ``apply``. It keeps no state."""
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Bring the store up to date. After a restart, the same batch may come a second time.
+        """Bring the tables up to date. After a restart, the same batch may come a second time."""
 
-        Computing a batch updates the stream's state, so materialize it to use it more than once.
-        """
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has to show so far."""
 
-    def arriving(self, table: str) -> DataFrame:
-        """A table of the export as a stream."""
-        return self.export.stream(table, self.files_per_batch)
+    def arriving(self, table: str, *columns: str) -> DataFrame:
+        """A table of the export as a stream, with further ``columns`` such as ``_metadata``."""
+        return self.export.stream(table, self.files_per_batch, columns)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute', or else until none is left."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+
+        def apply(batch: DataFrame, _batch_id: int) -> None:
+            with temporary_scratch(self.spark):
+                self.apply(batch)
+
+        return (
             self.changes()
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.folder}/_checkpoint")
-            .foreachBatch(lambda batch, _batch_id: self.apply(batch))
-            .trigger(**trigger)
+            .writeStream.option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .foreachBatch(apply)
+            .trigger(**{"processingTime": every} if every else {"availableNow": True})
+            .start()
         )
-        with _defaults(self.spark, STATE_SETTINGS):
-            return writer.start()
 
     def run(self, every: str | None = None) -> DataFrame:
-        """Like ``start``, but wait for the query to end and return the table."""
+        """Like ``start``, but wait for the query to end and return the result."""
         self.start(every).awaitTermination()
+        return self.result()
+
+
+class LiveTable(LiveJob):
+    """A live job that keeps one table of its own."""
+
+    @functools.cached_property
+    def store(self) -> TableStore:
+        """Where the table lies: beside the checkpoint."""
+        return TableStore(self.spark, self.folder)
+
+    def result(self) -> DataFrame:
         return self.store.read(self.name)
 
 
 class LedgerTable(LiveTable):
-    """A live table of distinct counts per day, whose state is a table rather than a state store.
+    """A live table that cannot be updated from its own rows, such as one of distinct counts.
 
-    A stream can only count distinct marks by remembering each one. Here every batch instead appends
-    its marks to a ledger, packed into registers, and the days it touches are worked out again from
-    that ledger. Ledger and result are published together.
+    What it must remember lies, condensed, in a second table. A batch is combined with the ledger
+    rows of the keys that it touches, and their results are worked out again. Only the partitions of
+    those keys are read and written, and both tables are published together.
     """
 
     LEDGER = "ledger"
+    key = DAY
+    partitioning = BY_DATE
 
     @abstractmethod
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """The ledger rows for a batch. Having one twice must not change what is derived."""
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Ledger rows in their shortest form. Having a row twice must not change that."""
 
     @abstractmethod
-    def derive(self, ledger: DataFrame) -> DataFrame:
-        """The result rows for the days whose whole ledger is given."""
+    def derive(self, ledger: DataFrame, tables: Tables) -> DataFrame:
+        """The result rows for the keys whose whole ledger is given, from their tenants' tables."""
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """The ledger rows for a batch."""
+        return self.combine(batch)
 
     def apply(self, batch: DataFrame) -> None:
-        store = self.store
-        has_history = self.LEDGER in store
-        with ExitStack() as scratch, store.transaction():
-            # In date order, Parquet statistics let later batches skip the dates they do not touch.
-            store.append(self.LEDGER, self.condense(batch).sortWithinPartitions("meet_date"))
-            ledger = store.read(self.LEDGER)
-            if has_history:
-                touched = store.last_written(self.LEDGER).select(DAY).distinct()
-                days = scratch.enter_context(materialized(touched))
-                ledger = lookup_join(on_dates_of(ledger, days), days, DAY, "semi")
-            store.replace(self.name, self.derive(ledger), DAY)
+        store, tables = self.store, self.tables
+        ledger = materialize(self.condense(batch))
+        touched = Scope(ledger.select(self.key).distinct(), self.partitioning)
+        if self.LEDGER in store:
+            tables = tables.of_tenants(Tenants(ledger))
+            earlier = touched.inside(store.read(self.LEDGER))
+            ledger = materialize(self.combine(union_all(ledger, earlier)))
+        with store.transaction():
+            store.replace(self.LEDGER, ledger, touched)
+            store.replace(self.name, self.derive(ledger, tables), touched)

@@ -8,48 +8,45 @@ from pyspark.sql import functions as F
 from musterline.keys import PERSON
 from musterline.operators.joins import union_all
 from musterline.operators.memberships import placements
-from musterline.operators.secondary import secondary_choices
-from musterline.sources.scratch import materialized
-from musterline.sources.tables import Export
-from musterline.streaming.live_table import LiveTable
+from musterline.operators.scopes import BY_TENANT
+from musterline.sources.tables import Tables
+from musterline.streaming.live_table import Followed, LedgerTable
 
+ORIGIN = ("file_modification_time", "file_path", "row_index")
 
-class LiveMemberships(LiveTable):
+
+class LiveMemberships(LedgerTable):
     """Every eligible person's status in each attendance group.
 
-    People and their secondary units meet in one aggregation per person, so either may arrive first.
-    Its state is the person's latest row and the distinct options that they picked.
+    The ledger holds each person's newest row and, as the rows with a ``field_id``, their distinct
+    field values, so either may arrive first. Of several rows of a person, the newest is the last
+    one in the file that was written last, whichever batch brings it.
     """
 
     name = "live_memberships"
+    key = PERSON
+    partitioning = BY_TENANT
 
     def changes(self) -> DataFrame:
-        # The batch's time, which a replay repeats, lets a person's newest row win.
-        details = F.struct(F.current_timestamp(), "unit_id", "status_id", "created_at")
-        people = self.arriving("person").select(*PERSON, details.alias("details"))
-        values = self.export.replacing(custom_field_value=self.arriving("custom_field_value"))
-        picks = secondary_choices(values).select(
-            *PERSON, F.struct("field_id", "option_id").alias("pick")
-        )
-        return (
-            union_all(people, picks)
-            .groupBy(PERSON)
-            .agg(F.max("details").alias("details"), F.collect_set("pick").alias("picks"))
+        people = self.arriving("person", *(f"_metadata.{it}" for it in ORIGIN))
+        details = F.struct(*ORIGIN, "unit_id", "status_id", "created_at")
+        values = self.arriving("custom_field_value").where(F.col("option_id").isNotNull())
+        return union_all(people.select(*PERSON, details.alias("details")), values)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PERSON, "field_id", "option_id").agg(F.max("details").alias("details"))
+
+    def derive(self, ledger: DataFrame, tables: Tables) -> DataFrame:
+        affected = tables.replacing(
+            person=ledger.where("details IS NOT NULL").select(*PERSON, "details.*"),
+            custom_field_value=ledger.where("details IS NULL").drop("details"),
         )
-
-    def apply(self, batch: DataFrame) -> None:
-        with materialized(batch) as people:
-            affected = self.export.replacing(
-                person=people.select(*PERSON, "details.*"),
-                custom_field_value=people.select(*PERSON, F.inline("picks")),
-            )
-            rows = placements(affected).drop("status_id")
-            self.store.replace(self.name, rows, PERSON, vacate=people)
+        return placements(affected).drop("status_id")
 
 
 def stream_memberships(
     spark: SparkSession,
-    source: str | Export,
+    source: Followed,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,

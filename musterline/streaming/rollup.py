@@ -6,32 +6,46 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterline.functions import bitsets
-from musterline.keys import DAY, MARK, PERSON, PERSON_DAY
+from musterline.keys import DAY, MARK, PERSON, UNIT_LEVEL
 from musterline.operators.groups import rollup_groups
 from musterline.operators.joins import union_all
-from musterline.operators.registers import BLOCK, merge, registers_of
-from musterline.operators.rollup import day_flags
-from musterline.sources.scratch import materialized
-from musterline.sources.tables import Export
-from musterline.streaming.live_table import LiveTable
+from musterline.operators.registers import BLOCK, merge, pack, person_block, registers_of
+from musterline.operators.rollup import day_flags, roll_up
+from musterline.operators.scopes import BY_DATE, BY_TENANT, Scope
+from musterline.sources.scratch import materialize
+from musterline.sources.tables import Tables
+from musterline.streaming.live_table import Followed, LedgerTable, LiveTable
+
+
+def _day_registers(marks: DataFrame, tables: Tables) -> DataFrame:
+    return merge(registers_of(marks, rollup_groups(tables)).drop("absent"), *DAY)
 
 
 class LiveRollup(LiveTable):
-    """Whether each marked person attended on each day. The state is one row per day and block."""
+    """Whether each marked person attended on each day.
+
+    A batch is ORed into the stored rows of the days that it touches, so there is no other state.
+    """
 
     name = "live_rollup"
 
     def changes(self) -> DataFrame:
-        registers = registers_of(self.arriving("attendance"), rollup_groups(self.export))
-        return day_flags(merge(registers, *DAY))
+        return self.arriving("attendance").select(*MARK, "present")
 
     def apply(self, batch: DataFrame) -> None:
-        self.store.replace(self.name, batch, PERSON_DAY)
+        registers = _day_registers(batch, self.tables)
+        if self.name not in self.store:
+            self.store.write(self.name, day_flags(registers.sortWithinPartitions("meet_date")))
+            return
+        registers = materialize(registers)
+        days = Scope(registers.select(DAY).distinct(), BY_DATE)
+        stored = days.inside(self.store.read(self.name)).withColumn("group_id", F.lit(UNIT_LEVEL))
+        self.store.replace(self.name, roll_up(union_all(registers, pack(stored))), days)
 
 
 def stream_rollup_attendance(
     spark: SparkSession,
-    source: str | Export,
+    source: Followed,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
@@ -51,48 +65,47 @@ def _since_last_presence(registers: DataFrame) -> DataFrame:
     )
 
 
-class LiveAbsenceAlerts(LiveTable):
+class LiveAbsenceAlerts(LedgerTable):
     """Known people with ``min_days`` or more marked days since they last came.
 
-    The state is a table of each person's last presence and the marked days after it. However late
-    a mark arrives, nothing before that presence can matter again, so it is forgotten.
+    The ledger holds each person's last presence and the marked days after it. However late a mark
+    arrives, nothing before that presence can matter again, so it is forgotten.
     """
 
     name = "live_absence_alerts"
-    OPEN_DAYS = "open_days"
+    key = BLOCK
+    partitioning = BY_TENANT
     min_days = 3
 
     def changes(self) -> DataFrame:
         return self.arriving("attendance").select(*MARK, "present")
 
-    def apply(self, batch: DataFrame) -> None:
-        store = self.store
-        registers = registers_of(batch, rollup_groups(self.export)).drop("absent")
-        with materialized(merge(registers, *DAY)) as days, store.transaction():
-            if self.OPEN_DAYS in store:
-                touched = days.select(BLOCK).distinct()
-                days = union_all(days, store.read(self.OPEN_DAYS).join(touched, BLOCK, "semi"))
-            store.replace(self.OPEN_DAYS, _since_last_presence(days), BLOCK)
-            open_days = store.last_written(self.OPEN_DAYS)
-            store.replace(self.name, self._alerts(open_days), PERSON, vacate=day_flags(open_days))
-
-    def _alerts(self, open_days: DataFrame) -> DataFrame:
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return self.combine(_day_registers(batch, self.tables))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return _since_last_presence(rows)
+
+    def derive(self, ledger: DataFrame, tables: Tables) -> DataFrame:
         came = F.col("present") == 1
         return (
-            day_flags(open_days)
+            day_flags(ledger)
             .groupBy(PERSON)
             .agg(
                 F.max(F.when(came, F.col("meet_date"))).alias("last_attended"),
                 F.count_if(~came).alias("days_missed"),
             )
             .where(F.col("days_missed") >= self.min_days)
-            .join(self.export.person.select(PERSON), PERSON)
+            .join(tables.person.select(*PERSON, person_block()), PERSON)
         )
 
+    def result(self) -> DataFrame:
+        return super().result().drop("person_block")
+
 
 def stream_absence_alerts(
     spark: SparkSession,
-    source: str | Export,
+    source: Followed,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,

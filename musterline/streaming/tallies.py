@@ -12,8 +12,8 @@ from musterline.operators.groups import in_attendance_groups, rollup_groups
 from musterline.operators.headcounts import estimated_headcounts
 from musterline.operators.joins import lookup_join, union_all
 from musterline.operators.registers import WORDS, merge, pack, person_word
-from musterline.sources.tables import Export
-from musterline.streaming.live_table import LedgerTable, LiveTable
+from musterline.sources.tables import Tables
+from musterline.streaming.live_table import Followed, LedgerTable, LiveTable
 
 
 def _group_marks(table: LiveTable) -> DataFrame:
@@ -30,32 +30,27 @@ class LiveGroupTotals(LedgerTable):
         return pack(_group_marks(self), checked_in.alias("checked_in"), "marked_at")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return in_attendance_groups(self.export, self._merged(batch))
+        return in_attendance_groups(self.tables, self.combine(batch))
 
-    @staticmethod
-    def _merged(registers: DataFrame) -> DataFrame:
-        return registers.groupBy(*MEETING, "person_block").agg(
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*MEETING, "person_block").agg(
             *bitsets.merged(*WORDS, "checked_in"), F.max("marked_at").alias("marked_at")
         )
 
-    def derive(self, ledger: DataFrame) -> DataFrame:
+    def derive(self, ledger: DataFrame, tables: Tables) -> DataFrame:
         marked, present, absent = map(bitsets.total, WORDS)
-        return (
-            self._merged(ledger)
-            .groupBy(MEETING)
-            .agg(
-                present.alias("total_present"),
-                absent.alias("total_absent"),
-                (marked - present - absent).alias("total_undecided"),
-                bitsets.total("checked_in").alias("checked_in"),
-                F.max("marked_at").alias("last_marked_at"),
-            )
+        return ledger.groupBy(MEETING).agg(
+            present.alias("total_present"),
+            absent.alias("total_absent"),
+            (marked - present - absent).alias("total_undecided"),
+            bitsets.total("checked_in").alias("checked_in"),
+            F.max("marked_at").alias("last_marked_at"),
         )
 
 
 def stream_group_totals(
     spark: SparkSession,
-    source: str | Export,
+    source: Followed,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
@@ -79,17 +74,20 @@ class LiveUnitHeadcounts(LedgerTable):
 
     def condense(self, batch: DataFrame) -> DataFrame:
         rows = merge(batch.drop("marked", "absent"), *MEETING, "headcount")
-        return lookup_join(rows, rollup_groups(self.export), GROUP)
+        return lookup_join(rows, rollup_groups(self.tables), GROUP)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge(rows, *MEETING, "headcount", "is_attendance_group")
 
-    def derive(self, ledger: DataFrame) -> DataFrame:
+    def derive(self, ledger: DataFrame, tables: Tables) -> DataFrame:
         is_count = F.col("person_block").isNull()
         registers, counts = ledger.where(~is_count), ledger.where(is_count)
-        return estimated_headcounts(registers, self.export.replacing(group_headcount=counts))
+        return estimated_headcounts(registers, tables.replacing(group_headcount=counts))
 
 
 def stream_unit_headcounts(
     spark: SparkSession,
-    source: str | Export,
+    source: Followed,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
@@ -108,13 +106,12 @@ class LiveRefreshWindows(LedgerTable):
         start = window_start("marked_at", self.minutes).alias("window_start")
         return pack(_group_marks(self), start).drop("present", "absent")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return merge(batch, *MEETING, "window_start")
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge(rows, *MEETING, "window_start")
 
-    def derive(self, ledger: DataFrame) -> DataFrame:
+    def derive(self, ledger: DataFrame, tables: Tables) -> DataFrame:
         return (
-            self.condense(ledger)
-            .groupBy("tenant_id", "window_start", "meet_date")
+            ledger.groupBy("tenant_id", "window_start", "meet_date")
             .agg(bitsets.total("marked").alias("marks"))
             .withColumn("is_late", is_after_day("window_start", "meet_date"))
         )
@@ -122,7 +119,7 @@ class LiveRefreshWindows(LedgerTable):
 
 def stream_refresh_windows(
     spark: SparkSession,
-    source: str | Export,
+    source: Followed,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,

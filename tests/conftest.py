@@ -16,6 +16,12 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs never repay the optimizing compiler or the plan descriptions.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, in which any slip out of zoneless time shows.
             "spark.sql.session.timeZone": "America/New_York",

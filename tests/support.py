@@ -164,7 +164,7 @@ def stopped_at(table: str) -> Iterator[None]:
 
     def write_then_stop(writer, path, *args, **kwargs):
         write(writer, path, *args, **kwargs)
-        if f"/{table}/rows/" in path:
+        if f"/table={table}/" in path:
             raise OSError("stopped for the test")
 
     with mock.patch.object(DataFrameWriter, "parquet", write_then_stop):

@@ -40,6 +40,14 @@ def test_parameters_become_options_and_results_can_be_saved(spark, tmp_path, out
     assert listed(spark.read.parquet(output), "person_id", "first_absent") == [(ANN, week(2))]
 
 
+def test_a_long_result_says_how_to_get_all_rows(spark, tmp_path, capsys):
+    sample = Sample()
+    for sample.tenant in range(25):
+        sample.person(ANN)
+    assert main(["person_count", "--input", sample.write(tmp_path)]) == 0
+    assert "25 rows; use --save" in capsys.readouterr().out
+
+
 def test_a_refusal_is_an_exit_status(spark, tmp_path, output, caplog):
     assert main(["undo_rollup", "--input", Sample().write(tmp_path), "--output", output]) == 1
     assert "no safety copy" in caplog.text

@@ -4,13 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from musterline import Export
+from musterline import Export, Tables
 from musterline.errors import ExportMisfit, JobRefused
+from musterline.operators.scopes import Tenants
 from musterline.plans.exchange import adopt_export, write_export
-from musterline.plans.install import INSTALLED_STEPS, STEPS, install_all_steps, restore_backup
-from musterline.plans.rollup import ROLLED_UP, regenerate_unit_headcounts
+from musterline.plans.install import STEPS, install_all_steps, restore_backup
+from musterline.plans.rollup import regenerate_unit_headcounts, undo_rollup
 from musterline.plans.setup import UNIT_GROUP_MAP, create_attendance_groups
 from musterline.plans.teardown import SENTENCES, teardown_attendance_groups
+from musterline.sources import progress
 from musterline.sources.schemas import SCHEMAS
 from musterline.sources.warehouse import open_warehouse
 from tests.support import (
@@ -36,21 +38,54 @@ def units_only(tmp_path):
     return sample.mark(ANN, 0, 1).mark(BEN, 0, 0).unit_count(EARLY, 4).write(tmp_path / "source")
 
 
+def steps_done(warehouse):
+    return [step for step in progress.recorded(warehouse).first().steps if step in STEPS]
+
+
 def test_a_stopped_installation_resumes_and_can_be_taken_back(spark, units_only, output):
     for table, last_done in [("membership", "create_field"), ("unit_headcount", "backport")]:
         with stopped_at(table):
             install_all_steps(spark, units_only, output)
-        assert open_warehouse(spark, units_only, output).notes[INSTALLED_STEPS][-1] == last_done
+        assert steps_done(open_warehouse(spark, units_only, output, reads=()))[-1] == last_done
 
     warehouse = open_warehouse(spark, units_only, output)
     for step in (None, "backport"):
         assert listed(install_all_steps(spark, warehouse, step=step)) == [(1, 2, 4, 2, 2, 1, 1, 4)]
         assert warehouse.tables().group_headcount.count() == 1
-    assert warehouse.notes[INSTALLED_STEPS] == list(STEPS)
+    assert steps_done(warehouse) == list(STEPS)
 
-    restore_backup(spark, warehouse)
+    changes = restore_backup(spark, Tables({}.get), output)
+    assert (1, "attendance", 2, 0, 2) in listed(changes)
+    warehouse = open_warehouse(spark, units_only, output)
     assert all(bag(warehouse.tables()[name]) == bag(warehouse.source[name]) for name in SCHEMAS)
-    assert warehouse.notes == {INSTALLED_STEPS: [], ROLLED_UP: False}
+    assert steps_done(warehouse) == []
+
+
+def test_a_tenant_that_joins_late_or_is_torn_down_loses_no_history(spark, units_only, output):
+    def history():
+        tables = open_warehouse(spark, units_only, output, reads=()).tables(Tenants([2]))
+        marks = listed(tables.attendance.where("group_id = 0"), "person_id")
+        return marks, listed(tables.unit_headcount, "headcount")
+
+    install_all_steps(spark, units_only, output)
+    late = Sample()
+    late.tenant = 2
+    late.unit(3, "Hall").status(23, "person", "Regular").person(201, 3, 23).person(202)
+    late.mark(201, 0).mark(202, 0).unit_count(3, 6).write(Path(units_only), "late")
+    entered, derived = ([(201,), (202,)], [(6,)]), ([(201,)], [(6,)])
+    regenerate_unit_headcounts(spark, units_only, output)
+    assert history() == entered
+
+    figures = install_all_steps(spark, units_only, output)
+    assert listed(figures) == [(1, 2, 4, 2, 2, 1, 1, 4), (2, 1, 1, 1, 1, 1, 1, 6)]
+    teardown_attendance_groups(spark, units_only, output, tenants=[2])
+    with pytest.raises(JobRefused, match="the roll-up has run for tenant 2"):
+        install_all_steps(spark, units_only, output)
+    estimates = regenerate_unit_headcounts(spark, units_only, output)
+    assert listed(estimates, "tenant_id", "headcount") == [(1, 4), (2, 6)]
+    assert history() == derived
+    assert listed(undo_rollup(spark, units_only, output, tenants=[2]), "tenant_id") == [(2,)]
+    assert history() == entered
 
 
 def test_named_steps_keep_their_order(spark, units_only, output):

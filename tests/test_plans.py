@@ -6,9 +6,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterline import catalog
-from musterline.operators.joins import lookup_join
-from tests.support import Sample, settings
+from musterline import Export, catalog
+from musterline.functions import bitsets
+from musterline.keys import GROUP
+from musterline.operators.groups import outside_attendance_groups
+from musterline.operators.joins import likely_among, lookup_join
+from musterline.operators.memberships import placements
+from musterline.operators.rollup import rollup_registers
+from musterline.operators.scopes import Tenants
+from musterline.plans.ingest import LANDED_MARKS, ingest_attendance
+from musterline.plans.rollup import rollup_tables
+from musterline.sources.warehouse import open_warehouse
+from tests.support import ANN, EARLY, EARLY_GROUP, REGULAR, Sample, settings, two_services, week
 
 READERS = sorted(catalog.REPORTS.keys() - {"write_export"})
 NEVER = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython", "Broadcast")
@@ -18,6 +27,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scans_of(rows: DataFrame, table: str) -> list[str]:
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return re.findall(rf"FileScan.*{table}.*", plan_of(rows))
+
+
 @pytest.mark.parametrize("name", READERS)
 def test_no_step_needs_small_input_and_empty_tables_give_no_rows(spark, tmp_path, at_scale, name):
     result = catalog.REPORTS[name](spark, Sample().write(tmp_path))
@@ -40,6 +54,56 @@ def test_marks_are_unpacked_only_after_their_last_shuffle(spark, small_export):
     assert "Exchange" not in plan.split("Generate")[0]
 
 
+def test_a_lone_person_is_unpacked_without_visiting_the_rest_of_the_block(spark):
+    words = spark.range(64).select("id", bitsets.word(F.col("id")).alias("word"))
+    assert words.where(bitsets.span("word") != F.array(F.col("id").cast("int"))).isEmpty()
+
+
+def test_one_date_is_read_alone_after_several_landings(spark, tmp_path, output, at_scale):
+    for number in range(3):
+        sample = two_services().mark(ANN, EARLY_GROUP).mark(ANN, EARLY_GROUP, 1, week(number + 1))
+        warehouse = open_warehouse(spark, sample.write(tmp_path / str(number)), output)
+        ingest_attendance(spark, warehouse)
+    one_date = warehouse.read(LANDED_MARKS).where(F.col("meet_date") == week(2)).select("present")
+    [scan] = scans_of(one_date, LANDED_MARKS)
+    assert re.search(rf"PartitionFilters: \[[^]]*= {week(2)}", scan) and "marked_at" not in scan
+    assert "Exchange" not in plan_of(one_date) and one_date.count() == 1
+
+
+def test_filters_and_column_pruning_pass_a_salted_join(spark, small_export, at_scale):
+    export = Export(spark, small_export)
+    joined = lookup_join(export.attendance, export.grp, GROUP, "left")
+    [scan] = scans_of(joined.where("checkin_id = 7").select("group_name"), "attendance")
+    assert "EqualTo(checkin_id,7)" in scan and "marked_at" not in scan
+
+
+def test_few_tenants_and_recent_weeks_are_filtered_at_the_scan(spark, small_export, at_scale):
+    tables = rollup_tables(open_warehouse(spark, small_export), Tenants([3]))
+    [scan] = scans_of(rollup_registers(tables), "attendance")
+    assert "EqualTo(tenant_id,3)" in scan
+    [scan] = scans_of(catalog.REPORTS["low_attendance_report"](spark, small_export), "attendance")
+    assert "GreaterThanOrEqual(meet_date," in scan
+
+
+def test_a_purge_drops_nearly_all_that_goes_before_any_shuffle(spark, small_export, at_scale):
+    export = Export(spark, small_export)
+    kept = outside_attendance_groups(export, export.attendance)
+    assert "_bits" in plan_of(kept)
+    passing = likely_among(export.attendance, kept.select(GROUP), GROUP).count()
+    assert kept.count() == passing < export.attendance.count() / 2
+
+
+def test_memberships_fan_out_last_and_a_large_tenant_over_many_tasks(spark, tmp_path, at_scale):
+    sample = two_services()
+    for person in range(1000, 3000):
+        sample.person(person, EARLY, REGULAR)
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        rows = placements(Export(spark, sample.write(tmp_path)))
+        above, _ = re.split(r"Join \[tenant_id#\d+L, part#", plan_of(rows))
+        assert "Exchange" not in above and "Sort" not in above
+        assert rows.select(F.spark_partition_id()).distinct().count() > 16
+
+
 def test_adaptive_execution_splits_a_hot_key_beyond_its_salts(spark, at_scale):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("key")
     rows = spark.range(0, 90_000, 1, 16).select(key, "id")

@@ -1,14 +1,21 @@
 """The jobs that redo only what has changed."""
 
-from datetime import datetime
-
-from musterline.plans.incremental import DAILY_ROLLUP, find_changed_days, roll_up_new_marks
+from musterline.operators import scopes
+from musterline.plans.incremental import (
+    DAILY_ROLLUP,
+    find_changed_days,
+    roll_up_new_marks,
+    update_unit_headcounts,
+)
 from musterline.plans.refresh import REFRESH_LOG, refresh
-from musterline.sources.warehouse import open_warehouse
+from musterline.plans.rollup import regenerate_unit_headcounts
+from musterline.sources.warehouse import UNIT_MARKS, open_warehouse
 from tests.support import (
     ANN,
     BEN,
+    EARLY,
     EARLY_GROUP,
+    LATE,
     LATE_GROUP,
     Sample,
     listed,
@@ -55,7 +62,8 @@ def test_only_changed_tenants_are_redone_and_a_stopped_job_stays_due(spark, tmp_
     ]
 
 
-def test_a_thorough_refresh_notices_a_new_mark(spark, tmp_path, output):
+def test_a_thorough_refresh_notices_a_new_mark(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(scopes, "TENANTS_IN_FILTER", 1)
     folder = tmp_path / "source"
     source = two_tenants().write(folder)
     refresh(spark, source, output, thorough=True)
@@ -69,9 +77,8 @@ def test_a_late_mark_reopens_only_its_own_day(spark, tmp_path, output):
     source = sample.mark(ANN, EARLY_GROUP, 1, week(1)).write(folder)
     roll_up_new_marks(spark, source, output)
 
-    saved = datetime(2026, 5, 1)
-    late = Sample().mark(ANN, LATE_GROUP, 1, week(0), saved=saved)
-    late.mark(ANN, 0, 1, week(1), saved=saved).write(folder, "late")
+    # This mark reaches the export after one that was saved a week later.
+    Sample().mark(ANN, LATE_GROUP, 1, week(0)).mark(ANN, 0, 1, week(1)).write(folder, "late")
     with stopped_at(DAILY_ROLLUP):
         roll_up_new_marks(spark, source, output)
     expected = [(1, week(0), ANN, 1, 2), (1, week(0), BEN, 0, 2), (1, week(1), ANN, 1, 1)]
@@ -79,6 +86,36 @@ def test_a_late_mark_reopens_only_its_own_day(spark, tmp_path, output):
         assert listed(roll_up_new_marks(spark, source, output)) == expected
 
 
+def five_weeks(edited: bool) -> Sample:
+    """The edits are a late mark, a corrected count, a change of unit and a deleted day."""
+    sample = two_services().person(103, LATE if edited else EARLY)
+    for number in range(4 if edited else 5):
+        heads = 9 if edited and number == 2 else 5
+        sample.mark(ANN, EARLY_GROUP, 1, week(number)).group_count(EARLY_GROUP, heads, week(number))
+    if edited:
+        sample.mark(BEN, EARLY_GROUP, 1, week(1)).mark(BEN, 0, 1, week(0))
+    return sample.mark(103, EARLY_GROUP, 1, week(3))
+
+
+def test_the_real_tables_are_kept_current_day_by_day(spark, tmp_path, output):
+    before, after = (five_weeks(edited).write(tmp_path / str(edited)) for edited in (False, True))
+    first = listed(update_unit_headcounts(spark, before, output).drop("run_no"))
+    warehouse = open_warehouse(spark, after, output)
+    assert [row[1:] for row in listed(update_unit_headcounts(spark, warehouse))] == [
+        (week(0), EARLY, 5, 1),
+        (week(1), EARLY, 4, 2),
+        (week(1), LATE, 4, 2),
+        (week(2), EARLY, 9, 2),
+        (week(3), EARLY, 4, 2),
+        (week(3), LATE, 4, 2),
+    ]
+    assert not any(str(week(0)) in folder for folder in warehouse.folders(UNIT_MARKS))
+    marks = listed(warehouse.read(UNIT_MARKS))
+    regenerate_unit_headcounts(spark, warehouse)
+    assert listed(warehouse.read(UNIT_MARKS)) == marks
+    assert listed(update_unit_headcounts(spark, before, output).drop("run_no")) == first
+
+
 def test_altered_moved_and_deleted_marks_change_their_day(spark, tmp_path, output):
     before = Sample()
     for number in range(5):

@@ -10,7 +10,7 @@ from musterline.plans.rollup import (
     regenerate_unit_headcounts,
     undo_rollup,
 )
-from musterline.plans.safety_copies import BEFORE_ROLLUP, keep_safety_copies
+from musterline.plans.safety_copies import BEFORE_ROLLUP, keep_safety_copies, read_copy
 from musterline.reports.headcounts import unit_headcount_explained
 from musterline.reports.migration import rollup_drift
 from musterline.sources.warehouse import GROUP_MARKS, open_warehouse
@@ -80,21 +80,48 @@ def test_the_rules_can_spare_meetings_that_have_their_own_count(spark, tmp_path)
 
 def test_a_mark_of_an_unknown_kind_stops_the_rewrite(spark, tmp_path):
     with pytest.raises(Exception, match="other than 0, 1 and null"):
-        regenerate_unit_attendance(spark, two_services().mark(ANN, LATE_GROUP, 2).write(tmp_path))
+        backport_unit_history(spark, two_services().mark(ANN, LATE_GROUP, 2).write(tmp_path))
+
+
+def test_a_mark_without_a_group_is_kept_and_copied(spark, tmp_path, output):
+    warehouse = open_warehouse(spark, two_services().mark(ANN, None).write(tmp_path), output)
+    backport_unit_history(spark, warehouse)
+    assert listed(regenerate_unit_attendance(spark, warehouse), "group_id") == [(None,)]
+    assert listed(read_copy(warehouse, BEFORE_ROLLUP, "attendance"), "group_id") == [(None,)]
+
+
+def test_people_whose_ids_lie_far_apart_are_rolled_up(spark, tmp_path):
+    people = [-(2**63), -1, 2**63 - 1, *(number * 1_000_003 for number in range(130))]
+    sample = two_services()
+    for person in people:
+        sample.mark(person, EARLY_GROUP, person % 2)
+    marks = regenerate_unit_attendance(spark, sample.write(tmp_path)).where("group_id = 0")
+    assert listed(marks, "person_id", "present") == sorted((it, it % 2) for it in people)
+
+
+def test_a_tenant_can_choose_its_own_groups(spark, tmp_path):
+    sample = Sample()
+    for sample.tenant in (1, 2):
+        sample.group(13, "Class").group(14, "Youth", days=32).mark(ANN, 13).mark(BEN, 14)
+    chosen = spark.sql("SELECT 2 AS tenant_id, 14 AS group_id")
+    export = Export(spark, sample.write(tmp_path), Rules(tenant_groups=chosen))
+    marks = regenerate_unit_attendance(spark, export).where("group_id = 0")
+    assert listed(marks, "tenant_id", "person_id") == [(1, ANN), (2, BEN)]
 
 
 def test_a_second_rollup_changes_nothing_and_undo_restores_the_input(spark, odd_export, output):
     warehouse = open_warehouse(spark, odd_export, output)
     source = warehouse.source
     estimates = bag(regenerate_unit_headcounts(spark, warehouse))
-    marks, folders = bag(warehouse.tables().attendance), warehouse.folders(GROUP_MARKS)
+    copy = f"{GROUP_MARKS}_{BEFORE_ROLLUP}"
+    marks, folders = bag(warehouse.tables().attendance), warehouse.folders(copy)
     drift = rollup_drift(spark, warehouse.tables())
     assert set(bag(drift, "differing", "only_stored", "only_derived")) == {(0, 0, 0)}
 
     assert bag(regenerate_unit_headcounts(spark, warehouse)) == estimates
     assert bag(warehouse.tables().attendance) == marks
-    assert warehouse.folders(GROUP_MARKS) == folders
-    assert bag(warehouse.kept(BEFORE_ROLLUP, "attendance")) == bag(source.attendance)
+    assert warehouse.folders(copy) == folders and GROUP_MARKS not in warehouse
+    assert bag(read_copy(warehouse, BEFORE_ROLLUP, "attendance")) == bag(source.attendance)
 
     undo_rollup(spark, warehouse)
     for table in ("attendance", "unit_headcount"):
@@ -120,7 +147,7 @@ def test_undo_needs_both_copies(spark, tmp_path, output):
 
 def test_the_first_whole_copy_is_the_one_that_is_kept(spark, tmp_path, output):
     sources = [Sample().unit_count(EARLY, n).write(tmp_path / str(n)) for n in (1, 2, 3)]
-    with stopped_at("unit_headcount_before_rollup"):
+    with stopped_at("unit_headcount_as_exported"):
         keep_safety_copies(spark, sources[0], output)
     for source in sources[1:]:
         figures = keep_safety_copies(spark, source, output)

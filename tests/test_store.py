@@ -9,7 +9,7 @@ import pytest
 
 from musterline import Export
 from musterline.errors import ConcurrentChange, ExportMisfit, JobRefused
-from musterline.sources import store as store_module
+from musterline.operators.scopes import Partitioning, Scope
 from musterline.sources.scratch import materialize
 from musterline.sources.store import TableStore
 from musterline.sources.warehouse import UNIT_MARKS, open_warehouse
@@ -59,33 +59,31 @@ def test_the_slower_of_two_writers_is_refused(spark, store, pairs):
     assert listed(rival.read("words")) == [(1, "fast")]
 
 
-@pytest.mark.parametrize("max_parts", [1, 2, 100])
-def test_replacing_by_key_gives_the_same_rows_however_it_is_stored(
-    store, pairs, monkeypatch, max_parts
-):
-    monkeypatch.setattr(store_module, "MAX_PARTS", max_parts)
-    store.replace("words", pairs((1, "a"), (1, "b"), (2, "c"), (3, "d")), ["id"])
-    store.replace("words", pairs((1, "e"), (4, "f")), ["id"], vacate=pairs((2, "")))
-    assert listed(store.read("words")) == [(1, "e"), (3, "d"), (4, "f")]
-    store.replace("words", pairs((2, "g"), (4, "h")), ["id"])
+def replace(store, rows, vacated=None):
+    keys = (rows if vacated is None else rows.union(vacated)).select("id").distinct()
+    store.replace("words", rows, Scope(keys, Partitioning("parity", "id % 2", "int")))
+
+
+def test_a_scope_is_replaced_and_the_rest_of_its_partitions_kept(store, pairs):
+    replace(store, pairs((1, "a"), (1, "b"), (2, "c"), (3, "d")))
+    replace(store, pairs((1, "e")), vacated=pairs((2, "")))
+    assert listed(store.read("words")) == [(1, "e"), (3, "d")]
+    replace(store, pairs((2, "g"), (4, "h")))
     store.append("words", pairs((4, "i")))
     assert listed(store.read("words")) == [(1, "e"), (2, "g"), (3, "d"), (4, "h"), (4, "i")]
-    assert len(store.folders("words")) <= max_parts
 
 
-def test_a_change_writes_only_its_own_rows(spark, store, pairs):
+def test_a_change_writes_only_its_own_partition_however_many_came_before(spark, store, pairs):
     store.write("words", pairs((1, "a"), (2, "b")))
-    before = store.read("words")
-    store.replace("words", pairs((2, "c")), ["id"])
-    assert listed(spark.read.parquet(store.folders("words")[-1])) == [(2, "c")]
-    assert listed(before) == [(1, "a"), (2, "b")]
-
-
-def test_replaced_rows_do_not_pile_up(store, pairs):
-    for number in range(7):
-        store.replace("words", pairs((1, str(number))), ["id"])
-        assert len(store.folders("words")) <= 3
-    assert listed(store.read("words")) == [(1, "6")]
+    replace(store, pairs((3, "c")))
+    before, untouched = store.read("words"), store.folders("words")
+    for number in range(5):
+        replace(store, pairs((2, str(number))))
+        assert store.folders("words")[:-1] == untouched
+    assert listed(spark.read.parquet(store.folders("words")[-1])) == [(2, "4")]
+    assert listed(TableStore(spark, store.folder).read("words")) == [(1, "a"), (2, "4"), (3, "c")]
+    assert listed(before) == [(1, "a"), (2, "b"), (3, "c")]
+    assert len(store.unlisted_folders()) == 4
 
 
 def test_a_copy_keeps_its_folders_listed_when_the_table_moves_on(store, pairs):
@@ -122,7 +120,7 @@ def test_a_warehouse_reads_unwritten_rows_from_its_source(spark, tmp_path, outpu
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"unit_id": ["1"], "tenant_id": [1]}), tmp_path / "unit.parquet")
     with pytest.raises(ExportMisfit, match="unit_id is string, not bigint.*unit_name is missing"):
-        Export(spark, str(tmp_path)).checked().unit.count()
+        Export(spark, str(tmp_path)).unit.count()
 
 
 def test_narrower_types_other_orders_and_partitioned_folders_are_read_as_declared(spark, tmp_path):
@@ -136,7 +134,7 @@ def test_narrower_types_other_orders_and_partitioned_folders_are_read_as_declare
         "tenant_id": [1],
     }
     pq.write_to_dataset(pa.table(columns), tmp_path / "membership.parquet", ["tenant_id"])
-    membership = Export(spark, str(tmp_path)).checked().membership
+    membership = Export(spark, str(tmp_path)).membership
     assert listed(membership) == [(ANN, 1, 2, 3, noon)]
 
 

@@ -1,5 +1,8 @@
 """Streams reach the batch answer however their input is cut up, repeated or interrupted."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from musterline.statements import library_statements
@@ -71,10 +74,13 @@ def test_a_late_presence_withdraws_an_alert(spark, tmp_path, output):
     assert listed(stream_absence_alerts(spark, source, output)) == [(1, BEN, week(0), 3)]
 
 
-def test_a_later_row_of_a_person_moves_or_removes_them(spark, tmp_path, output):
+@pytest.mark.parametrize("batches", [1, 2])
+def test_a_later_row_of_a_person_moves_or_removes_them(spark, tmp_path, output, batches):
     folder = tmp_path / "source"
     source = two_services().write(folder)
-    stream_memberships(spark, source, output)
+    os.utime(folder / "person.parquet" / "rows.parquet", (1e9, 1e9))
+    if batches == 2:
+        stream_memberships(spark, source, output)
     Sample().person(ANN, LATE, REGULAR).person(BEN, None, REGULAR).write(folder, "edits")
     members = stream_memberships(spark, source, output)
     assert listed(members, "person_id", "group_id", "status_label") == [
@@ -83,6 +89,27 @@ def test_a_later_row_of_a_person_moves_or_removes_them(spark, tmp_path, output):
     ]
 
 
+def test_a_batch_leaves_the_files_of_other_dates_alone(spark, tmp_path, output):
+    folder = tmp_path / "source"
+    source = two_services().mark(ANN, EARLY_GROUP, 0).write(folder)
+    LiveRollup(spark, source, output).run()
+    for number in range(1, 5):
+        marks = Sample().mark(ANN, EARLY_GROUP, 1, week(number)).rows["attendance"]
+        write_rows(folder, "attendance", marks, f"week {number}")
+    table = LiveRollup(spark, source, output, files_per_batch=1)
+    assert table.run().count() == 5
+    assert len(table.store.folders(table.name)) == 5 and table.store.unlisted_folders() == []
+
+
+@pytest.mark.parametrize("file", ["rows", "second"])
+def test_a_file_without_a_declared_column_stops_the_stream(spark, tmp_path, output, file):
+    source = two_services().mark(ANN, EARLY_GROUP).write(tmp_path)
+    marks = pq.read_table(tmp_path / "attendance.parquet").rename_columns({"present": "came"})
+    pq.write_table(marks, tmp_path / "attendance.parquet" / f"{file}.parquet")
+    with pytest.raises(Exception, match="attendance.present is missing"):
+        LiveRollup(spark, source, output).run()
+
+
 def test_a_started_stream_keeps_following_the_export(spark, tmp_path, output):
     folder = tmp_path / "source"
     table = LiveRollup(spark, two_services().mark(ANN, EARLY_GROUP, 0).write(folder), output)
