@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterline.operators.joins import fits_broadcast
+from musterline.operators.joins import fits_broadcast, likely_among
 from musterline.sources.scratch import scratch_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -63,6 +63,11 @@ def attach(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner"
     return rows.join(lookup.hint(hint), on, how)
 
 
+def pick(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+    """An inner ``attach`` that few rows survive. Most others are dropped before the shuffle."""
+    return likely_among(rows, lookup, on).join(lookup.hint("shuffle_hash"), on)
+
+
 def take_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Each row of ``docs`` as often as was decided, with all its columns.
 

@@ -30,6 +30,7 @@ from musterline.llm.frames import (
     WORD,
     attach,
     doc_id,
+    pick,
     stored,
     take_copies,
     text_digest,
@@ -91,7 +92,7 @@ def _spokes(nodes: DataFrame) -> DataFrame:
     """Each ``node`` of a ``bucket`` but its ``hub``, with the bucket's ``size``."""
     members = nodes.where("weight > 0").select("node", F.explode("buckets").alias("bucket"))
     crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = stored(attach(members, crowded, ["bucket"]))
+    members = stored(pick(members, crowded, ["bucket"]))
     collisions = members.groupBy("node").agg(F.sum("size").alias("collisions"))
     hub = F.max(F.struct("collisions", "node"))["node"]
     hubs = stored(members.join(collisions, "node").groupBy("bucket").agg(hub.alias("hub")))
@@ -148,7 +149,7 @@ def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
 
     is_own = (F.min("component") == F.max("component")) & (F.count("*") == F.max("nodes"))
     own_weight = (
-        suspects.join(texts, "node")
+        texts.join(suspects.hint("shuffle_hash"), "node")
         .select("component", "nodes", "text")
         .mapInArrow(spell_out, "component long, nodes long, shingle long, uses long")
         .groupBy("shingle")
@@ -175,14 +176,17 @@ def _remaining_tiles(members: DataFrame, weights: DataFrame, likeness: Likeness)
     areas = _components(touching).toDF("component", "area")
     nodes = members.select("node", "component").distinct().join(weights, "node")
     nodes = stored(attach(nodes, areas, ["component"]))
+    anchor_weight = F.sum("weight") - F.max("weight")
+    # Few anchors are cheap to repeat, so their tiles are kept small.
+    column_weight = F.least(anchor_weight, F.lit(likeness.tile_shingles))
     grids = (
         nodes.groupBy("area", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("area")
         .agg(
             F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("weight") - F.max("weight")) / likeness.tile_shingles).alias("rows"),
-            F.ceil(F.sum("weight") / likeness.tile_shingles).alias("columns"),
+            F.ceil(anchor_weight / likeness.tile_shingles).alias("rows"),
+            F.ceil(F.sum("weight") / column_weight).alias("columns"),
         )
     )
     placed = attach(nodes, stored(grids), ["area"])
@@ -203,7 +207,7 @@ def _connect(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame
     spokes = stored(_spokes(nodes))
     tiles = stored(_hub_tiles(spokes, likeness))
     needed = stored(nodes.select("digest", "node", "weight").join(tiles, "node", "semi"))
-    with_text = attach(docs.select(_digest(), whole_text()), needed, ["digest"])
+    with_text = pick(docs.select(_digest(), whole_text()), needed, ["digest"])
     texts = stored(with_text.select("node", "weight", "text").dropDuplicates(["node"]))
 
     def links(some: DataFrame) -> DataFrame:

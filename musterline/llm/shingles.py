@@ -102,7 +102,7 @@ def links_in_tiles(tiles: DataFrame, texts: DataFrame, width: int, similarity: f
             yield pa.record_batch([pa.array(it) for it in zip(*some)], ["node", "neighbour"])
 
     return (
-        tiles.join(texts, "node")
+        texts.join(tiles.hint("shuffle_hash"), "node")
         .select("tile", "node", "is_anchor", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", "is_anchor", ascending=[True, False])
