@@ -2,6 +2,8 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the corpus folder.
 All but the last give rows with the columns of ``documents``, and leave other columns as they are.
+Null ids and sources are values like any other, repeated rows count as copies, texts of any length
+are handled whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from musterline.llm.queries import pack_documents, read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit several of the labelled languages alike.
 
-    The languages are learned from the documents that have a ``lang``; if none has, none stays.
+    The languages are learned from the documents that have a ``lang``. If none has, all texts with a
+    letter stay.
     """
     return language.keep_identified(docs, language.fit_language_model(docs))
 

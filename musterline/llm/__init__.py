@@ -4,6 +4,7 @@ Nothing else in the library depends on this package. Unless an operator says oth
 
 - it reads only the columns that it names, so other columns may be called anything;
 - a null text is an empty one, and a null id or source is a value like any other;
+- a text of any length is handled whole, in memory proportional to that one text;
 - every row counts, also one that repeats another; and
 - an empty table gives an empty result with the usual columns.
 

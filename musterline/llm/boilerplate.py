@@ -58,7 +58,8 @@ def find_boilerplate(
     A line must also be on ``min_pages`` pages, or a small host would lose everything. A page counts
     once however often it has a line, and a page without text counts towards its host's total. With
     ``count_copies_once``, a host's pages with the same text are one page, so that a much-copied
-    page does not erase itself. Null is a host like any other.
+    page does not erase itself. Null is a host like any other, a repeated row is another page, a
+    share that equals ``max_ratio`` stays, and an empty table has no boilerplate.
 
     Only hashes are shuffled, after each task has summed its own, so no host or line is too large.
     """

@@ -262,7 +262,8 @@ def identify_languages(
     ``score`` (0 to 1) is the confidence in ``lang_pred``. ``margin`` is the share by which its loss
     lies below the runner-up's, and under ``min_margin`` the text is ``ambiguous``. A tie goes to
     the language that sorts first. A text that is null or has no letter, and any text if the model
-    knows no language, is ``und`` and ambiguous, with score 0.
+    knows no language, is ``und`` and ambiguous, with score 0. A repeated row is answered again,
+    other columns are ignored, and an empty table gives no rows.
     """
     found = _prediction(docs, model, min_margin)
     return docs.select(doc_id(), found.alias("found")).select("doc_id", "found.*")
@@ -271,5 +272,10 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language is not ambiguous."""
+    """The rows of ``docs``, with all their columns, whose language is not ambiguous.
+
+    A model that knows no language has no grounds to reject a text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     return docs.where(~_prediction(docs, model, min_margin)["ambiguous"])

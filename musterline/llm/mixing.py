@@ -134,6 +134,7 @@ def plan_mix(
 
     Gives ``doc_id``, ``size``, its source's ``source_size`` and ``target``, the tokens ``taken`` of
     it, ``source`` and ``copies``. The same seed gives the same rows under any partitioning.
+    A null text has size 0, other columns are ignored, and an empty table gives no rows.
     """
     return _plan(docs, weights, budget, max_repeats, seed, size).select(
         "key.doc_id",

@@ -37,6 +37,7 @@ def cut_pieces(
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit). All pieces of a document but the first are full. A null
     or empty text is one piece that holds the end id, and a repeated row gives its pieces again.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

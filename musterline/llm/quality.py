@@ -169,6 +169,7 @@ def build_ledger(
 
     The ledger is written as Parquet to ``folder``, or else kept for this application only. A null
     or empty text has no words and so fails ``too_short`` alone. A repeated row is entered again.
+    Long texts are measured whole, other columns are ignored, and no rows give an empty ledger.
     """
     ledger = evaluate(measure(docs), rules)
     if folder is None:

@@ -131,6 +131,8 @@ def link_quotations(messages: DataFrame, follow_on: bool = True) -> DataFrame:
     number), ``place`` and ``depth`` in its thread, the turn that it is a ``reply_to``, and whether
     that was found ``by_quote``. Each message is directly followed by the replies to it. Repeated
     rows count once, a null ``conv_id`` is a value like any other, and null turns come last.
+    Messages of the same turn are ordered by role and then by a hash of their text. A null text is
+    empty, other columns are ignored, and an empty table gives no rows.
     """
     parsed = stored(_parsed(messages))
     nodes = stored(_numbered(parsed))

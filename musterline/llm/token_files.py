@@ -103,6 +103,7 @@ def write_token_files(
     ``folder`` must be new. A null or empty text is the end id alone. Null ids come last, rows with
     the same id are ordered by a hash of their tokens, and a repeated row is written again. There is
     a shard per shuffle partition. A document longer than ``block_tokens`` is a block of its own.
+    Other columns are ignored, and an empty table gives a folder without shards.
     """
     spark = docs.sparkSession
     tokenizer = ship_tokenizer(spark, tokenizer_file)

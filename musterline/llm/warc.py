@@ -95,7 +95,9 @@ def write_warc(
     The payload is ``html`` in UTF-8, or as it is if binary; null is empty. Among equal payloads of
     at least ``min_revisit_bytes``, the rows with the largest ``page_id`` are responses and the
     others revisit one of them. A null id is below all others, and a missing URL is ``about:blank``.
-    Records are dated ``fetched_at``, by default now. A repeated row gives the same record again.
+    Records are dated ``fetched_at``, by default now. A repeated row gives the same record again. A
+    payload may have any size, other columns are ignored, and an empty table gives a folder without
+    archives.
 
     Each task writes one file. Their list (``path``, ``records``, ``bytes``) is returned, and stored
     last, as Parquet, under ``_files``.

@@ -77,6 +77,7 @@ def test_one_language_or_none_and_odd_rows(spark):
     assert bag(found, "lang_pred", "score") == {("xx", 1.0): 10, ("und", 0.0): 5}
     nothing = language.fit_language_model(empty)
     assert bag(language.identify_languages(odd, nothing), "lang_pred") == {("und",): 15}
+    assert language.keep_identified(odd, nothing).count() == 10
     assert language.identify_languages(empty, nothing).isEmpty()
 
 
