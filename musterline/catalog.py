@@ -73,6 +73,7 @@ JOBS = _by_name(
     incremental.find_changed_days,
     ingest.ingest_attendance,
     ingest.ingest_people_dump,
+    exchange.take_up_export,
     exchange.adopt_export,
     exchange.read_table,
     exchange.unlisted_folders,

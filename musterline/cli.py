@@ -101,11 +101,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     export = Export(spark, arguments.input, dataclasses.replace(arguments.rules, **tables))
     if arguments.name not in catalog.REPORTS:
         return query(spark, export, output=arguments.output, **options)
-    # A report writes nothing, so it cannot take up the export's changes itself.
     warehouse = open_warehouse(spark, export, arguments.output, reads=())
-    if behind := warehouse.behind_export():
-        log.warning("the export has changed %s since the last job", ", ".join(behind))
-    return query(spark, warehouse.tables(), **options)
+    return query(spark, warehouse.tables_to_read(), **options)
 
 
 def _show(result: DataFrame) -> None:

@@ -46,6 +46,11 @@ def write_export(
     return _row_counts(export, tables)
 
 
+def take_up_export(spark: SparkSession, source: Target, output: str | None = None) -> DataFrame:
+    """Carry the export's changes over to the written tables, as jobs do first; return the sizes."""
+    return _row_counts(open_warehouse(spark, source, output).tables(), tuple(SCHEMAS))
+
+
 def adopt_export(
     spark: SparkSession,
     source: Target,

@@ -173,6 +173,7 @@ def restore_backup(
             warehouse.replace_tenants(name, rows, chosen)
         warehouse.remove_tenants(setup.SAVED_REPORTS, chosen)
         forget_installation(warehouse, chosen, backed_up, undone=[ROLLED_UP, TORN_DOWN])
+        warehouse.note(rollup.INSTALLS_TENANTS, not chosen.is_all)
     held = {table: before[table] if table in before else backups[table] for table in SCHEMAS}
     after = warehouse.tables()
     return union_all(*(_differences(table, held[table], after[table]) for table in SCHEMAS))

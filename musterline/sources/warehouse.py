@@ -8,6 +8,7 @@ export has since gained, altered or lost, so that it sees both today's data and
 from __future__ import annotations
 
 import copy
+import logging
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,8 @@ _KEYS_WITH_NEW_IDS = {
 }
 _KEYS = {**_KEYS_WITH_NEW_IDS, "unit": UNIT, "person": PERSON, GROUP_MARKS: MARK, UNIT_MARKS: MARK}
 
+log = logging.getLogger(__name__)
+
 
 def stored_names(*tables: str) -> list[str]:
     """The names under which some of the twelve tables are stored."""
@@ -186,9 +189,19 @@ class Warehouse(TableStore):
             if checksums:
                 self.note(CHECKSUMS, checksums)
 
-    def behind_export(self) -> list[str]:
-        """The written tables whose export has changes that no job has taken up yet."""
-        return list(self._compare_with_export(SCHEMAS, None)[0])
+    def tables_to_read(self) -> Tables:
+        """``tables`` for a reader that writes nothing here, and so cannot take up the export.
+
+        Using a written table whose export has changed since the last job gives a warning.
+        """
+        state, tables = copy.copy(self), self.tables()
+
+        def find(name: str) -> DataFrame | None:
+            if state._compare_with_export([name], None)[0]:
+                log.warning("%s lacks changes of the export; run take_up_export or any job", name)
+            return tables.find(name)
+
+        return Tables(find, tables.rules)
 
     def _load_last_commit(self) -> None:
         super()._load_last_commit()

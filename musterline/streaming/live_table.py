@@ -42,7 +42,7 @@ class LiveJob(ABC):
         self.spark = spark
         self.export = source if isinstance(source, Export) else Export(spark, source)
         self.warehouse = Warehouse(spark, output or scratch_folder(spark), self.export)
-        self.tables = self.warehouse.tables()
+        self.tables = self.warehouse.tables_to_read()
         self.folder = f"{self.warehouse.folder}/{self.name}"
         self.files_per_batch = files_per_batch
 

@@ -54,7 +54,7 @@ def test_the_weekly_routine_and_the_streams_build_on_the_installation(spark, tmp
     assert listed(stream_installed_tables(spark, source, output)) == [(1, 1, 3, 3, 3, 2, 2, 7 + 9)]
 
 
-def test_new_altered_and_deleted_marks_replace_backported_ones(spark, tmp_path, output):
+def test_new_altered_and_deleted_marks_replace_backported_ones(spark, tmp_path, output, caplog):
     before, after = two_services(), two_services()
     for number in range(4):
         before.mark(ANN, 0, 1, week(number))
@@ -64,7 +64,8 @@ def test_new_altered_and_deleted_marks_replace_backported_ones(spark, tmp_path,
 
     after.mark(ANN, EARLY_GROUP, 0, week(0)).mark(ANN, EARLY_GROUP, 0, week(1))
     source = after.mark(ANN, EARLY_GROUP, None, week(2)).write(tmp_path / "after")
-    assert open_warehouse(spark, source, output, reads=()).behind_export() == [GROUP_MARKS]
+    assert "attendance" in open_warehouse(spark, source, output, reads=()).tables_to_read()
+    assert "attendance lacks changes of the export" in caplog.text
     warehouse = open_warehouse(spark, source, output)
     marks = listed(warehouse.tables().attendance, "meet_date", "present")
     assert marks == [(week(0), 0), (week(1), 1), (week(2), None)]
