@@ -86,9 +86,9 @@ def placements(tables: Tables) -> DataFrame:
 
 
 def refilled_memberships(tables: Tables) -> DataFrame:
-    """The ``membership`` table with the attendance groups wiped and filled afresh."""
+    """``membership`` with the attendance groups filled afresh, and each row's ``status_label``."""
     hand_kept = outside_attendance_groups(tables, tables.membership).distinct()
-    return hand_kept.unionByName(placements(tables).drop("status_label"))
+    return placements(tables).unionByName(with_member_status(tables, hand_kept))
 
 
 def stored_statuses(tables: Tables) -> DataFrame:

@@ -88,7 +88,8 @@ def ingest_attendance(spark: SparkSession, source: Target, output: str | None =
     sheets = materialize(_judged_sheets(warehouse.tables().replacing(attendance=marks)))
     days, landed = Scope(sheets.select(DAY).distinct(), BY_DATE), _accepted_marks(sheets)
     if LANDED_MARKS in warehouse:
-        landed = landed.union(in_few_files(days.beside(warehouse.read(LANDED_MARKS)), BY_DATE))
+        of_others = days.beside(warehouse.read_near(LANDED_MARKS, days))
+        landed = landed.union(in_few_files(of_others, BY_DATE))
     with warehouse.transaction():
         warehouse.replace(QUARANTINED_MARKS, _quarantined_marks(marks, sheets), days)
         warehouse.write_partitions(LANDED_MARKS, landed, BY_DATE, days.partitions)

@@ -9,11 +9,7 @@ from musterline.keys import MEMBER, STATUS
 from musterline.operators.memberships import refilled_memberships
 from musterline.operators.numbering import with_new_ids
 from musterline.operators.scopes import ALL_TENANTS, TenantChoice, Tenants
-from musterline.operators.statuses import (
-    member_statuses,
-    missing_member_statuses,
-    with_member_status,
-)
+from musterline.operators.statuses import member_statuses, missing_member_statuses
 from musterline.sources.warehouse import Target, Warehouse, open_warehouse
 
 READS = (
@@ -71,9 +67,7 @@ def regenerate_memberships(
     groups are lost; other groups keep their members. The groups are never seen empty, since the old
     table stays in place until the new one is complete.
     """
-    warehouse = open_warehouse(spark, source, output, READS)
-    refill_groups(warehouse, Tenants.of(tenants))
-    tables = warehouse.tables()
-    return with_member_status(tables, tables.membership).select(
-        *MEMBER, "status_id", "status_label", "created_at"
-    )
+    warehouse, tenants = open_warehouse(spark, source, output, READS), Tenants.of(tenants)
+    refill_groups(warehouse, tenants)
+    written = tenants.inside(warehouse.read("membership"))
+    return written.select(*MEMBER, "status_id", "status_label", "created_at")

@@ -76,16 +76,7 @@ class TableStore:
 
     def find(self, name: str) -> DataFrame | None:
         """A table's current rows, or None. Later changes do not affect the returned DataFrame."""
-        if name not in self:
-            return None
-        listing = self._listings[name]
-        if not listing.partitions:
-            return self._scan(listing.types, listing.folders)
-        mapped = self._scan(listing.types, listing.partitions.values())
-        if not listing.folders:
-            return mapped
-        is_mapped = Partitioning(*listing.by).among(listing.partitions)
-        return self._scan(listing.types, listing.folders).where(~is_mapped).union(mapped)
+        return self._rows(self._listings[name]) if name in self else None
 
     def read(self, name: str) -> DataFrame:
         """Like ``find``, for a table that must exist."""
@@ -94,6 +85,15 @@ class TableStore:
             raise JobRefused(f"there is no table {name} in {self.folder}")
         return rows
 
+    def read_near(self, name: str, scope: Scope) -> DataFrame:
+        """The rows of a scope's partitions. The folders of the others are not even listed."""
+        listing = self._listings.get(name)
+        if listing is None or tuple(listing.by) != scope.by:
+            return scope.near(self.read(name))
+        mapped = {it: listing.partitions[it] for it in scope.partitions if it in listing.partitions}
+        folders = listing.folders if len(mapped) < len(scope.partitions) else ()
+        return scope.near(self._rows(_Listing(listing.types, folders, listing.by, mapped)))
+
     def write(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         with self.transaction():
@@ -132,12 +132,12 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame, scope: Scope) -> None:
         """Make ``rows`` all that a table has within a scope, by rewriting its partitions alone."""
-        stored = self.find(name)
-        if stored is None:
+        if name not in self and self.find(name) is None:
             # In this order, Parquet statistics let a later change skip the other partitions.
             self.write(name, rows.sortWithinPartitions(F.expr(scope.by.expression)))
         elif scope.partitions:
-            together = in_few_files(union_all(scope.beside(stored), rows), scope.by)
+            kept = scope.beside(self.read_near(name, scope))
+            together = in_few_files(union_all(kept, rows), scope.by)
             self.write_partitions(name, together, scope.by, scope.partitions)
 
     def copy(self, name: str, copy_name: str) -> None:
@@ -200,6 +200,15 @@ class TableStore:
             return rows
         return union_all(self._scan(listing.types, ()), rows)
 
+    def _rows(self, listing: _Listing) -> DataFrame:
+        if not listing.partitions:
+            return self._scan(listing.types, listing.folders)
+        mapped = self._scan(listing.types, listing.partitions.values())
+        if not listing.folders:
+            return mapped
+        is_mapped = Partitioning(*listing.by).among(listing.partitions)
+        return self._scan(listing.types, listing.folders).where(~is_mapped).union(mapped)
+
     def _scan(self, types: Mapping[str, str], folders: Collection[str]) -> DataFrame:
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())

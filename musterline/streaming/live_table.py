@@ -125,7 +125,7 @@ class LedgerTable(LiveTable):
         touched = Scope(ledger.select(self.key).distinct(), self.partitioning)
         if self.LEDGER in store:
             tables = tables.of_tenants(Tenants(ledger))
-            earlier = touched.inside(store.read(self.LEDGER))
+            earlier = touched.inside(store.read_near(self.LEDGER, touched))
             ledger = materialize(self.combine(union_all(ledger, earlier)))
         with store.transaction():
             store.replace(self.LEDGER, ledger, touched)

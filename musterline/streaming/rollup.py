@@ -39,8 +39,9 @@ class LiveRollup(LiveTable):
             return
         registers = materialize(registers)
         days = Scope(registers.select(DAY).distinct(), BY_DATE)
-        stored = days.inside(self.store.read(self.name)).withColumn("group_id", F.lit(UNIT_LEVEL))
-        self.store.replace(self.name, roll_up(union_all(registers, pack(stored))), days)
+        stored = days.inside(self.store.read_near(self.name, days))
+        earlier = pack(stored.withColumn("group_id", F.lit(UNIT_LEVEL)))
+        self.store.replace(self.name, roll_up(union_all(registers, earlier)), days)
 
 
 def stream_rollup_attendance(

@@ -26,12 +26,14 @@ def test_an_export_replaces_the_days_that_it_holds(spark, tmp_path, output):
             ("unknown_group", 1),
             ("unknown_person", 1),
         ]
-    assert Path(store.folders(ingest.LANDED_MARKS)[0], f"meet_date={week(1)}").is_dir()
+    folders = {Path(folder).name: folder for folder in store.folders(ingest.LANDED_MARKS)}
+    assert folders.keys() == {f"meet_date={week(0)}", f"meet_date={week(1)}"}
 
     ingest.ingest_attendance(spark, two_services().mark(BEN, 0).write(tmp_path / "one_day"), output)
     store = TableStore(spark, output)
     landed = listed(store.read(ingest.LANDED_MARKS), "meet_date", "person_id")
     assert landed == [(week(0), BEN), (week(1), ANN)]
+    assert folders[f"meet_date={week(1)}"] in store.folders(ingest.LANDED_MARKS)
     assert listed(store.read(ingest.QUARANTINED_MARKS), "outcome") == [("unknown_group",)]
 
 
