@@ -39,6 +39,9 @@ from musterline.llm.frames import (
 from musterline.llm.shingles import links_in_tiles, shingle_sets
 from musterline.operators.components import connected_components
 
+# However short its texts are, a side of a tile holds about so many at most.
+TEXTS_PER_BLOCK = 256
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -132,7 +135,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members (``node``, ``weight``) that may have enough in common with another component.
+    """Each ``node`` that may have enough in common with another component: at most ``shareable``.
 
     A shingle that all members of one component have, and no other member, is sure not to be shared.
     """
@@ -161,11 +164,23 @@ def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     weighed = suspects.join(texts.select("node", "weight"), "node")
     return (
         attach(weighed, stored(own_weight), ["component"], "left")
-        .where(F.expr("(weight - ifnull(own, 0)) / weight") >= likeness.similarity)
-        .select("node", "weight")
+        .selectExpr("node", "weight", "weight - ifnull(own, 0) AS shareable")
+        .where(F.col("shareable") / F.col("weight") >= likeness.similarity)
     )
 
 
+def _within_reach(members: DataFrame, able: DataFrame, likeness: Likeness) -> DataFrame:
+    """The able members that could be similar even to the lightest text of their bucket.
+
+    Whatever a partner weighs beyond the shareable part only adds to the union. Copies of a template
+    with too many edits of their own fall out here, so they are not compared with one another.
+    """
+    members = attach(members, able, ["node"])
+    lightest = stored(members.groupBy("bucket").agg(F.min("weight").alias("lightest")))
+    at_most = F.expr("shareable / (weight + greatest(lightest - shareable, 0))")
+    return attach(members, lightest, ["bucket"]).where(at_most >= likeness.similarity)
+
+
 def _remaining_tiles(members: DataFrame, weights: DataFrame, likeness: Likeness) -> DataFrame:
     """Tiles that bring together every two members of different components that share a bucket.
 
@@ -175,6 +190,7 @@ def _remaining_tiles(members: DataFrame, weights: DataFrame, likeness: Likeness)
     touching = members.selectExpr("component AS node", "lowest AS neighbour")
     areas = _components(touching).toDF("component", "area")
     nodes = members.select("node", "component").distinct().join(weights, "node")
+    nodes = nodes.withColumn("weight", F.col("weight") + likeness.tile_shingles // TEXTS_PER_BLOCK)
     nodes = stored(attach(nodes, areas, ["component"]))
     anchor_weight = F.sum("weight") - F.max("weight")
     # Few anchors are cheap to repeat, so their tiles are kept small.
@@ -218,7 +234,7 @@ def _connect(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame
     if members.isEmpty():
         return components
     able = stored(_able_to_link(members, texts, likeness))
-    members = _unsettled(attach(members, able, ["node"], "semi"))
+    members = _unsettled(stored(_within_reach(members, able, likeness)))
     if members.isEmpty():
         return components
     further = links(_remaining_tiles(members, able, likeness))
