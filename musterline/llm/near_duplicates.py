@@ -11,7 +11,8 @@ their signatures puts them in the same bucket, but no bucket is ever expanded in
    other class has are ruled out, which disposes of those that merely share a passage. The rest are
    compared in tiles of bounded size.
 
-So every link rests on an exact comparison, and a link is missed only if no band collides.
+So every link rests on an exact comparison, and a link is missed only if no band collides. The links
+are contracted by joins until what is left of them is known to fit a task.
 """
 
 from __future__ import annotations
@@ -268,7 +269,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     ``class_id`` is the lowest ``doc_id`` among the class's ``class_size`` rows. Exactly one of them
     is ``kept``, also if rows or ids repeat: the one with that id, and one with a null id only if
     the class has no other. Letter case and white space make no difference, and all texts without a
-    word, null among them, are one class.
+    word, null among them, are one class. Texts are compared whole, other columns are ignored, and
+    an empty table gives no rows.
     """
     return _classes(docs, likeness).select("doc_id", "class_id", "class_size", "kept")
 
