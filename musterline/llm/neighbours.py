@@ -4,6 +4,7 @@ Every vector is filed in the list of its nearest centroid, and lists are stored
 size, so that a crowded list is the work of many tasks. A query first scans a few near blocks, which
 bounds the distance of its k-th neighbour. It then scans all lists that it probes with the adaptive
 dimension scan, which abandons most candidates early. Distances of the others are computed exactly.
+Queries with the same vector are searched once, so a group of copies is not compared with itself.
 
 A row takes no part if its ``vec_id`` is null, or if its ``embedding`` is null, zero, holds a null
 or non-finite component, or does not have the length that most others have.
@@ -11,9 +12,9 @@ or non-finite component, or does not have the length that most others have.
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ _FOUND = pa.schema(
 _FOUND_COLUMNS = "query_id long, vec_id long, score double, list long"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class VectorIndex:
     """``blocks`` has a row per ``list`` and ``shard``; ``lists`` has each list's ``shards``."""
 
@@ -167,8 +168,6 @@ def _scan_block(
         vectors, query_ids = _matrix(some["vector"], len(rotation)), some["query_id"].to_numpy()
         rotated = scan.column_blocks(vectors @ rotation)
         query, found = scan.survivors(rotated, columns, some["bound"].to_numpy(), tolerance)
-        is_other = query_ids[query] != ids[found]
-        query, found = query[is_other], found[is_other]
         score = np.sqrt(np.square(vectors[query] - originals[found]).sum(axis=1))
         best = scan.nearest_per_query(query, ids[found], score, k)
         in_list = pa.repeat(block["list"][0], len(best))
@@ -209,9 +208,11 @@ def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, tolerance: float
 
 def _queries(index: VectorIndex, rows: DataFrame) -> DataFrame:
     usable = _usable(rows).where(F.size("vector") == len(index.rotation))
-    return usable.groupBy(F.col("vec_id").alias("query_id")).agg(
-        F.min("vector").alias("vector"), F.lit(math.inf).alias("bound")
-    )
+    return usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
+
+
+def _distinct_vectors(queries: DataFrame) -> DataFrame:
+    return stored(queries.groupBy("vector").agg(F.min("query_id").alias("query_id")))
 
 
 def _brute_force(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
@@ -234,9 +235,9 @@ def _brute_force(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
 
 
 def _recall_curve(index: VectorIndex, queries: DataFrame, k: int, sample: int) -> np.ndarray:
-    drawn = _draw(queries.drop("bound"), queries.count(), sample, F.col("query_id"))
+    drawn = _draw(queries, queries.count(), sample, F.col("query_id"))
     table = drawn.toArrow().sort_by("query_id")
-    truth = _brute_force(index, table, k).select("query_id", "list").toArrow()
+    truth = _brute_force(index, table, k + 1).where("query_id != vec_id").toArrow()
     lists = len(index.centroids)
     if not len(truth):
         return np.ones(lists)
@@ -253,7 +254,28 @@ def recall_by_probes(
 
     The truth is found by brute force over the whole index, for at most ``sample`` of the queries.
     """
-    return _recall_curve(index, stored(_queries(index, queries)), k, sample)
+    return _recall_curve(index, _distinct_vectors(_queries(index, queries)), k, sample)
+
+
+def _nearest(
+    index: VectorIndex, queries: DataFrame, k: int, probes: int, tolerance: float
+) -> DataFrame:
+    """Scout for bounds, scan the probed lists, and scan all where those hold too few vectors."""
+    routed = stored(_with_lists(queries, index.centroids, probes))
+    first_blocks = dataclasses.replace(index, lists=index.lists.selectExpr("list", "1L AS shards"))
+    near = {"lists": F.slice("lists", 1, SCOUTED_LISTS), "bound": F.lit(math.inf)}
+    scouted = _scan_lists(first_blocks, routed.withColumns(near), k, tolerance)
+    bounds = stored(scouted.where(F.col("rank") == k).selectExpr("query_id", "score AS bound"))
+    bounded = attach(routed, bounds, ["query_id"], "left").fillna(math.inf, "bound")
+    found = stored(_scan_lists(index, bounded, k, tolerance))
+
+    complete = found.where(F.col("rank") == k).select("query_id")
+    short = attach(bounded.drop("lists"), complete, ["query_id"], "anti")
+    if short.isEmpty():
+        return found
+    everywhere = _with_lists(short, index.centroids, len(index.centroids))
+    redone = _scan_lists(index, everywhere, k, math.inf)
+    return attach(found, complete, ["query_id"], "semi").unionByName(redone)
 
 
 def search(
@@ -274,24 +296,18 @@ def search(
     ``probes`` is the number of lists to scan. By default it is the lowest that reaches
     ``target_recall`` in ``recall_by_probes``.
     """
-    asked, lists = stored(_queries(index, queries)), len(index.centroids)
+    asked = _queries(index, queries)
+    vectors = _distinct_vectors(asked)
     if probes is None:
-        curve = _recall_curve(index, asked, k, TUNING_QUERIES)
+        curve = _recall_curve(index, vectors, k, TUNING_QUERIES)
         probes = int(curve.searchsorted(target_recall)) + 1
-    routed = stored(_with_lists(asked, index.centroids, probes))
-
-    first_blocks = VectorIndex(
-        index.centroids, index.rotation, index.lists.selectExpr("list", "1L shards"), index.blocks
+    # One more is looked for, as each query may have to leave itself out.
+    found = _nearest(index, vectors, k + 1, probes, tolerance).groupBy("query_id")
+    answers = found.agg(F.sort_array(F.collect_list(F.struct("score", "vec_id"))).alias("found"))
+    by_vector = stored(answers.join(vectors, "query_id").drop("query_id"))
+    others = F.filter("found", lambda it: it["vec_id"] != F.col("query_id"))
+    return (
+        attach(asked, by_vector, ["vector"])
+        .select("query_id", F.posexplode(F.slice(others, 1, k)))
+        .selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "col.score")
     )
-    scouts = routed.withColumn("lists", F.slice("lists", 1, SCOUTED_LISTS))
-    scouted = _scan_lists(first_blocks, scouts, k, tolerance).where(F.col("rank") == k)
-    bounds = stored(scouted.selectExpr("query_id", "score AS bound"))
-    bounded = attach(routed.drop("bound"), bounds, ["query_id"], "left").fillna(math.inf, "bound")
-    found = stored(_scan_lists(index, bounded, k, tolerance))
-
-    complete = found.where(F.col("rank") == k).select("query_id")
-    short = stored(attach(bounded.drop("lists"), complete, ["query_id"], "anti"))
-    if not short.isEmpty():
-        everywhere = _scan_lists(index, _with_lists(short, index.centroids, lists), k, math.inf)
-        found = attach(found, complete, ["query_id"], "semi").unionByName(everywhere)
-    return found.select("query_id", "rank", "vec_id", "score")
