@@ -291,7 +291,8 @@ def search(
     ``queries`` has ``vec_id`` and ``embedding``. ``score`` is the exact distance of the original
     vectors, and ties go to the smaller id. A query does not find its own id, and finds any other id
     once, at its smallest distance; if its own id repeats, the vector that sorts first is asked. A
-    query gets fewer than ``k`` rows only if the index has no more.
+    query gets fewer than ``k`` rows only if the index has no more. Other columns are ignored, and
+    an empty table gives no rows.
 
     ``probes`` is the number of lists to scan. By default it is the lowest that reaches
     ``target_recall`` in ``recall_by_probes``.
