@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import bisect
 import dataclasses
+import functools
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
@@ -27,6 +28,7 @@ from musterline.operators.scopes import Partitioning, Scope
 from musterline.sources import files
 
 PARALLEL_WRITES = 8
+OPEN_SCANS = 64
 
 
 @dataclasses.dataclass(frozen=True)
@@ -45,6 +47,17 @@ def in_few_files(rows: DataFrame, by: Partitioning) -> DataFrame:
     return placed.hint("rebalance", "_partition").drop("_partition")
 
 
+def _open(
+    spark: SparkSession, root: str, types: tuple[tuple[str, str], ...], folders: tuple[str, ...]
+) -> DataFrame:
+    return (
+        spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in types))
+        .option("basePath", root)
+        .parquet(*(f"{root}/{folder}" for folder in folders))
+        .select(*dict(types))
+    )
+
+
 class TableStore:
     """Named tables, plus ``notes`` on progress that are published along with them."""
 
@@ -52,6 +65,8 @@ class TableStore:
         self.spark = spark
         self.folder = str(folder)
         self._pool: ThreadPoolExecutor | None = None
+        # Written folders never change, so their files need listing only once.
+        self._open = functools.lru_cache(OPEN_SCANS)(functools.partial(_open, spark, self.folder))
         self._load_last_commit()
 
     def __contains__(self, name: str) -> bool:
@@ -216,12 +231,7 @@ class TableStore:
         for written, write in self._writes.items():
             if any(it.startswith(written) for it in folders):
                 write.result()
-        return (
-            self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
-            .option("basePath", self.folder)
-            .parquet(*(f"{self.folder}/{it}" for it in folders))
-            .select(*types)
-        )
+        return self._open(tuple(types.items()), tuple(folders))
 
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:012d}.json"
