@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_SPARK_PARQUET = "org.apache.spark.sql.execution.datasources.parquet"
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -39,6 +44,18 @@ def make_folders(spark: SparkSession, parent: str, names: Iterable[str]) -> None
         system.mkdirs(path.suffix(f"/{name}"))
 
 
+def schema_of_a_file(rows: DataFrame) -> StructType:
+    """The columns in the footer of one Parquet file that ``rows`` scans; none if it has no file."""
+    spark, locations = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(locations):
+        return StructType()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    converter = getattr(spark._jvm, f"{_SPARK_PARQUET}.ParquetToSparkSchemaConverter")(spark._jconf)
+    path = _resolve(spark, unquote(locations[0]))[1]
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData()
+    return StructType.fromJson(json.loads(converter.convert(footer.getSchema()).json()))
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)

@@ -90,9 +90,11 @@ class Export(Tables):
     def _read(self, name: str) -> DataFrame | None:
         if not files.exists(self.spark, self.location(name)):
             return None
-        if problems := misfits(name, self.spark.read.parquet(self.location(name)).schema):
-            raise ExportMisfit("; ".join(problems))
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        # Spark's own inference also knows the columns in folder names, but takes a job.
+        if misfits(name, files.schema_of_a_file(rows)):
+            if problems := misfits(name, self.spark.read.parquet(self.location(name)).schema):
+                raise ExportMisfit("; ".join(problems))
         # Spark moves the columns that a table's folders are partitioned by to the end.
         return rows if rows.columns == SCHEMAS[name].names else rows.select(SCHEMAS[name].names)
 
