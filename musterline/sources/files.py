@@ -31,6 +31,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """The ``qualified`` location with its blanks and other special characters escaped."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toString()
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern."""
     system, path = _resolve(spark, pattern)
@@ -64,11 +70,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> bool:
+    """``create_bytes`` for a UTF-8 file."""
+    return create_bytes(spark, location, text.encode())
+
+
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> bool:
     """Make a small file appear whole or not at all. Returns False if the name is taken."""
     system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     return not system.exists(path) and system.rename(draft, path)
 
 

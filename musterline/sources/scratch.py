@@ -30,19 +30,24 @@ _application_folder = functools.cache(files.make_application_folder)
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder under ``spark.checkpoint.dir``, which goes when it ends."""
+    return _application_folder(spark, _shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """An unused location under ``spark.checkpoint.dir``.
 
     It lasts as long as the application, or as the enclosing block of ``temporary_scratch``.
     """
-    parent = _block_folder.get() or _application_folder(spark, _shared_folder(spark))
+    parent = _block_folder.get() or application_folder(spark)
     return f"{parent}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep a block's intermediate results only until it ends, as an endless stream must."""
-    with files.temporary_folder(spark, _application_folder(spark, _shared_folder(spark))) as folder:
+    with files.temporary_folder(spark, application_folder(spark)) as folder:
         outer = _block_folder.set(folder)
         try:
             yield
