@@ -21,6 +21,7 @@ from musterline.llm.frames import (
     text_digest,
     unused_name,
 )
+from musterline.llm.shipping import ship_library
 from musterline.operators.joins import fits_broadcast
 
 MAX_RATIO = 0.01
@@ -81,6 +82,7 @@ def find_boilerplate(
 
 def _places_among(keys: Column, boilerplate: DataFrame) -> Column:
     """The places of the keys that are boilerplate, for a table that may be broadcast."""
+    ship_library(boilerplate.sparkSession)
     known = np.sort(boilerplate.select("line").toArrow()["line"].to_numpy())
     shipped = boilerplate.sparkSession.sparkContext.broadcast(known)
 

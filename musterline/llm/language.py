@@ -31,6 +31,7 @@ from musterline.llm.arrays import (
     words_of,
 )
 from musterline.llm.frames import doc_id, stored, whole_text
+from musterline.llm.shipping import ship_library
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 4000
@@ -209,6 +210,7 @@ def fit_language_model(
     without a letter teach nothing. The model's size depends only on the number of languages, which
     may be up to ``MAX_LANGUAGES``.
     """
+    ship_library(labelled.sparkSession)
     names, sample = _sample(labelled, sample_per_language, seed)
     counts = _gram_counts(sample, len(names))
     learned = np.flatnonzero(counts.any(axis=1))
@@ -244,6 +246,7 @@ def _predict(model: LanguageModel, texts: pa.Array, min_margin: float) -> pa.Str
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, min_margin: float) -> Column:
+    ship_library(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(_PREDICTION)

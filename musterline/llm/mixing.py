@@ -25,6 +25,7 @@ from musterline.llm.frames import (
     word_count,
 )
 from musterline.llm.knapsack import fit_budget
+from musterline.llm.shipping import ship_library
 from musterline.operators.numbering import with_positions
 
 MAX_REPEATS = 3
@@ -70,6 +71,7 @@ def _quotas(histogram: DataFrame, seed: int) -> DataFrame:
             extra[filled] = fit_budget(sizes[filled], counts[filled], rest, rng)
         return rows.append_column("passes", [passes * filled]).append_column("extra", [extra])
 
+    ship_library(histogram.sparkSession)
     columns = "pool string, size long, count long, source_size long, target double"
     return (
         histogram.select("pool", "size", "count", "source_size", "target")

@@ -38,6 +38,7 @@ from musterline.llm.frames import (
     whole_text,
 )
 from musterline.llm.shingles import links_in_tiles, shingle_sets
+from musterline.llm.shipping import ship_library
 from musterline.operators.components import connected_components
 
 # However short its texts are, a side of a tile holds about so many at most.
@@ -243,6 +244,7 @@ def _connect(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    ship_library(docs.sparkSession)
     rows = stored(_sketch(docs, likeness))
     nodes = stored(
         rows.groupBy("digest").agg(

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from musterline.llm import dimension_scan as scan
 from musterline.llm.frames import attach, stored
+from musterline.llm.shipping import ship_library
 
 FIT_SAMPLE = 20_000
 TUNING_QUERIES = 100
@@ -118,6 +119,7 @@ def build_index(
     Only the centroids are fitted on a sample, of at most ``fit_sample`` different vectors. By
     default there are as many lists as a list has rows, but no more than one per 16 sampled vectors.
     """
+    ship_library(vectors.sparkSession)
     rows, rng = _usable(vectors), np.random.default_rng(seed)
     lengths = rows.groupBy(F.size("vector").alias("dimensions")).count()
     dimensions, total = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
@@ -207,6 +209,7 @@ def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, tolerance: float
 
 
 def _queries(index: VectorIndex, rows: DataFrame) -> DataFrame:
+    ship_library(rows.sparkSession)
     usable = _usable(rows).where(F.size("vector") == len(index.rotation))
     return usable.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from musterline.llm.arrays import binary_rows, bounds_of, expand
 from musterline.llm.bin_plan import best_fit_decreasing, reduce_by_dominance
 from musterline.llm.frames import doc_id, stored, whole_text
+from musterline.llm.shipping import ship_library
 from musterline.llm.tokens import encoded, ship_tokenizer
 from musterline.operators.numbering import with_positions
 
@@ -41,6 +42,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    ship_library(docs.sparkSession)
     tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from musterline.llm.arrays import Parts, mix, slices, window_hashes, words_of
 from musterline.llm.frames import WORD, doc_id, stored, whole_text
+from musterline.llm.shipping import ship_library
 
 MEASUREMENTS = {
     "n_words": "words",
@@ -140,6 +141,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``MEASUREMENTS`` of each row's whole ``text``; all 0 if it is null."""
     schema = ", ".join(f"{name} long" for name in ("doc_id", *MEASUREMENTS))
+    ship_library(docs.sparkSession)
     return docs.select(doc_id(), whole_text()).mapInArrow(_measure, schema)
 
 

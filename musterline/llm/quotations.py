@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from musterline.llm.arrays import slices
 from musterline.llm.frames import attach, never_null, stored, text_digest, whole_text
 from musterline.llm.reply_trees import depth_first_order
+from musterline.llm.shipping import ship_library
 from musterline.operators.numbering import with_positions
 
 TURNS_PER_PART = 256
@@ -134,6 +135,7 @@ def link_quotations(messages: DataFrame, follow_on: bool = True) -> DataFrame:
     Messages of the same turn are ordered by role and then by a hash of their text. A null text is
     empty, other columns are ignored, and an empty table gives no rows.
     """
+    ship_library(messages.sparkSession)
     parsed = stored(_parsed(messages))
     nodes = stored(_numbered(parsed))
     previous = nodes.selectExpr("scope", "node + 1 AS node", "node AS previous")

@@ -30,6 +30,7 @@ from musterline.llm import shards
 from musterline.llm.arrays import binary_rows, bounds_of, byte_view, slices
 from musterline.llm.frames import doc_id, stored, whole_text
 from musterline.llm.rans import Coded, Coder, DamagedTokens, scaled_frequencies
+from musterline.llm.shipping import ship_library
 from musterline.llm.tokens import encoded, id_count, ship_tokenizer
 from musterline.sources import files
 
@@ -106,6 +107,7 @@ def write_token_files(
     Other columns are ignored, and an empty table gives a folder without shards.
     """
     spark = docs.sparkSession
+    ship_library(spark)
     tokenizer = ship_tokenizer(spark, tokenizer_file)
     vocabulary = max(id_count(tokenizer.value), end_id + 1)
     narrow = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
@@ -176,6 +178,7 @@ def read_token_files(
     """
     if not files.exists(spark, f"{folder}/manifest.json"):
         raise JobRefused(f"{folder} holds no finished token files")
+    ship_library(spark)
     folder = files.qualified(spark, folder)
     manifest = json.loads(files.read_text(spark, f"{folder}/manifest.json"))
     frequencies, shard_starts = np.array(manifest["frequencies"]), manifest["shard_starts"]

@@ -24,6 +24,7 @@ from musterline.errors import JobRefused
 from musterline.llm import shards, warc_records
 from musterline.llm.arrays import slices
 from musterline.llm.frames import attach, never_null, stored
+from musterline.llm.shipping import ship_library
 
 MIN_REVISIT_BYTES = 1000
 RANGE_BYTES = 4 << 20
@@ -103,6 +104,7 @@ def write_warc(
     last, as Parquet, under ``_files``.
     """
     spark = pages.sparkSession
+    ship_library(spark)
     folder = shards.new_folder(spark, folder)
     rows = (
         pages.select(
@@ -230,6 +232,7 @@ def read_warc(
     must have one gzip member per record. A file whose chain of records breaks off is refused, or
     without ``strict`` read up to that place. An empty file has no records.
     """
+    ship_library(spark)
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc{,.gz}").load(location)
     archives = stored(listed.selectExpr("_metadata.file_path AS path", "length AS size"))
     ranges_per_file = F.ceil(F.col("size") / range_bytes)
