@@ -70,7 +70,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """The different messages, each with a ``row`` id, its own ``text`` and its ``passages``."""
+    """The messages, each with a ``row`` id, its own ``text`` and its ``passages``."""
     rows = messages.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.col("turn").cast("long").alias("turn"),
@@ -82,17 +82,20 @@ def _parsed(messages: DataFrame) -> DataFrame:
         "conv_id long, turn long, role string, digest binary, text string, "
         "passages array<struct<passage long, level int, size long>>"
     )
-    return (
-        rows.mapInArrow(_parse, schema)
-        .dropDuplicates(["conv_id", "turn", "role", "digest"])
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    return rows.mapInArrow(_parse, schema).withColumn("row", F.monotonically_increasing_id())
 
 
 def _numbered(parsed: DataFrame) -> DataFrame:
-    """A ``node`` number for each message, without gaps and in order of ``conv_id`` and ``turn``."""
+    """A ``node`` number for each message, without gaps and in order of ``conv_id`` and ``turn``.
+
+    Of repeated rows only one gets a number, so they drop out without a shuffle of their texts.
+    """
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role", "digest"]
-    keys = parsed.select("conv_id", "turn", "role", "digest", "row", F.lit(0).alias("all"))
+    keys = (
+        parsed.groupBy("conv_id", "turn", "role", "digest")
+        .agg(F.min("row").alias("row"))
+        .withColumn("all", F.lit(0))
+    )
     return with_positions(keys, "node", ["all"], order).select(
         "row", "node", "turn", never_null(F.col("conv_id")).alias("scope")
     )
@@ -100,17 +103,18 @@ def _numbered(parsed: DataFrame) -> DataFrame:
 
 def _quoted_parents(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each ``node`` whose quotes are found, the ``quoted`` node that it replies to."""
-    passages = attach(parsed.select("row", "passages"), nodes, ["row"]).select(
-        "scope", "node", F.inline("passages")
-    )
+    written = parsed.selectExpr("row", "filter(passages, it -> it.level = 0).passage AS passages")
+    quoting = parsed.selectExpr("row", "filter(passages, it -> it.level > 0) AS passages")
+    quotes = attach(quoting, nodes, ["row"]).select("scope", "node", F.inline("passages"))
     # A passage stands for its first author alone, so a common one never multiplies rows.
     originals = (
-        passages.where("level = 0")
+        attach(written, nodes, ["row"])
+        .select("scope", "node", F.explode("passages").alias("passage"))
         .groupBy("scope", "passage")
         .agg(F.min("node").alias("quoted"), F.count("*").alias("authors"))
     )
     return (
-        attach(passages.where("level > 0"), stored(originals), ["scope", "passage"])
+        attach(quotes, stored(originals), ["scope", "passage"])
         .where("quoted < node")
         .groupBy("node", "level", "quoted")
         .agg(F.expr("sum(1024 * size div authors)").alias("evidence"))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterline.llm.frames import stored
+from musterline.llm.shipping import ship_library
 from musterline.operators.joins import union_all
 from musterline.operators.numbering import with_positions
 
+NODES_PER_BLOCK = 1 << 13
+
 
 def _tour(replies: DataFrame) -> DataFrame:
     """The walk around each tree, as a list: step ``2n`` enters node n and ``2n + 1`` leaves it.
@@ -30,44 +35,85 @@ def _tour(replies: DataFrame) -> DataFrame:
     )
 
 
-def depth_first_order(replies: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``root``, its ``place`` in the tree (from 0) and its ``depth``.
-
-    ``replies`` has each ``node`` (a whole number from 0) and its ``parent``, null for a root. A
-    node comes right before its own subtree, and siblings come in the order of their numbers.
+def _follow_within_block(steps: pa.Table) -> pa.Table:
+    """Sum up, for each step, the stretch of the walk that leads to it without leaving the block.
 
-    The walk around a tree is ranked by pointer jumping, which doubles the stretch that each step
-    has summed up. As no two steps point to the same one, the joins have no hot key.
+    A stretch runs from its ``first`` step to ``step``, and follows the step ``before``. Only those
+    that enter a node or that the block does not continue (``is_end``) are given.
     """
-    steps = stored(
-        _tour(replies).selectExpr(
-            "step", "before", "step AS first", "1 - step % 2 AS entered", "step % 2 AS exited"
-        )
+    steps = steps.sort_by("step")
+    step, before = steps["step"].to_numpy(), steps["before"].fill_null(-1).to_numpy()
+    link = np.where(np.isin(before, step), step.searchsorted(before), -1)
+    first, entered, exited = np.arange(len(step)), 1 - step % 2, step % 2
+    while len(unfinished := np.flatnonzero(link >= 0)):
+        earlier = link[unfinished]
+        entered[unfinished] += entered[earlier]
+        exited[unfinished] += exited[earlier]
+        first[unfinished], link[unfinished] = first[earlier], link[earlier]
+    is_end = ~np.isin(step, before)
+    stretches = {
+        "step": step,
+        "before": steps["before"].take(first),
+        "first": step[first],
+        "entered": entered,
+        "exited": exited,
+        "is_end": is_end,
+    }
+    return pa.table(stretches).filter(is_end | (step % 2 == 0))
+
+
+def _extended(stretches: DataFrame, known: DataFrame) -> DataFrame:
+    """Each stretch that does not start at a root, joined to the known one that ends before it."""
+    earlier = known.select(F.col("step").alias("before"), F.struct("*").alias("earlier"))
+    return stretches.join(earlier, "before").selectExpr(
+        "step",
+        "earlier.before",
+        "earlier.first",
+        "entered + earlier.entered AS entered",
+        "exited + earlier.exited AS exited",
     )
+
+
+def _from_roots(stretches: DataFrame) -> DataFrame:
+    """Double the stretches, by pointer jumping, until each starts at a root."""
     finished = []
     while True:
-        finished.append(steps.where("before IS NULL"))
-        unfinished = steps.where("before IS NOT NULL")
-        if unfinished.where("step % 2 = 0").isEmpty():
-            break
-        known = union_all(unfinished, *finished)
-        earlier = known.select(F.col("step").alias("before"), F.struct("*").alias("earlier"))
-        steps = stored(
-            unfinished.join(earlier, "before").selectExpr(
-                "step",
-                "earlier.before",
-                "earlier.first",
-                "entered + earlier.entered AS entered",
-                "exited + earlier.exited AS exited",
-            )
-        )
-    return (
-        union_all(*finished)
-        .where("step % 2 = 0")
-        .selectExpr(
-            "step div 2 AS node",
-            "first div 2 AS root",
-            "entered - 1 AS place",
-            "entered - exited - 1 AS depth",
+        stretches = stored(stretches)
+        finished.append(stretches.where("before IS NULL"))
+        unfinished = stretches.where("before IS NOT NULL")
+        if unfinished.isEmpty():
+            return union_all(*finished)
+        stretches = _extended(unfinished, union_all(unfinished, *finished))
+
+
+def depth_first_order(replies: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
+    """Each ``node`` with its ``root``, its ``place`` in the tree (from 0) and its ``depth``.
+
+    ``replies`` has each ``node`` (a long from 0) and its ``parent``, null for a root. A node comes
+    right before its own subtree, and siblings come in the order of their numbers.
+
+    The walk around a tree is first followed within blocks of ``nodes_per_block`` neighbouring
+    numbers, which settles most trees in one shuffle. Only the steps at which it changes blocks are
+    then ranked by joins. No key of these joins has more rows than a block has steps.
+    """
+    ship_library(replies.sparkSession)
+    stretches = stored(
+        _tour(replies)
+        .withColumn("block", F.expr(f"step div {2 * nodes_per_block}"))
+        .groupBy("block")
+        .applyInArrow(
+            _follow_within_block,
+            "step long, before long, first long, entered long, exited long, is_end boolean",
         )
     )
+    ends = stretches.where("is_end").drop("is_end")
+    crossings = ends.join(ends.selectExpr("before AS step"), "step", "semi")
+    entries = stretches.where("step % 2 = 0").drop("is_end")
+    return union_all(
+        entries.where("before IS NULL"), _extended(entries, _from_roots(crossings))
+    ).selectExpr(
+        "step div 2 AS node",
+        "first div 2 AS root",
+        "entered - 1 AS place",
+        "entered - exited - 1 AS depth",
+    )

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 
 from musterline.llm.quotations import format_conversations, link_quotations, parse_message
 from musterline.llm.reply_trees import depth_first_order
@@ -66,7 +67,8 @@ def test_odd_rows_follow_one_another_and_long_threads_go_on_in_parts(spark):
     assert parts[1:] == [(None, 1, "<|a|>\ntie<|end|>\n"), (0, 0, "<|unknown|>\n%s<|end|>\n")]
 
 
-def test_deep_wide_and_random_trees_are_ordered_as_by_recursion(spark):
+@pytest.mark.parametrize("nodes_per_block", [7, 1000])
+def test_deep_wide_and_random_trees_are_ordered_as_by_recursion(spark, nodes_per_block):
     rng = random.Random(6)
     parents = [None, *range(40), *[5] * 40]
     for node in range(len(parents), 200):
@@ -80,7 +82,7 @@ def test_deep_wide_and_random_trees_are_ordered_as_by_recursion(spark):
     roots = [node for node, parent in enumerate(parents) if parent is None]
     expected = [(n, it, at, depth) for it in roots for at, (n, depth) in enumerate(walk(it, 0))]
     replies = spark.createDataFrame(pa.table({"node": range(200), "parent": parents}))
-    assert listed(depth_first_order(replies)) == sorted(expected)
+    assert listed(depth_first_order(replies, nodes_per_block)) == sorted(expected)
 
 
 def test_an_empty_table_has_no_conversations(spark):
