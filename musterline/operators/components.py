@@ -34,7 +34,8 @@ def connected_components(
         total, largest = (size or 0 for size in sizes)
         if largest <= edges_per_task:
             break
-        contractions.append(materialize(_delegates(edges, graph, seed=len(contractions))))
+        # A new order only halves a star, while the same order twice collapses it at any size.
+        contractions.append(materialize(_delegates(edges, graph, seed=len(contractions) // 2)))
         for end in ("node", "neighbour"):
             edges = _relabel(edges, end, contractions[-1], graph)
 

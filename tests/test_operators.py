@@ -3,12 +3,14 @@
 import hashlib
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from musterline import Export
+from musterline.operators import components
 from musterline.operators.components import connected_components
 from musterline.operators.digest import ordered_md5
 from musterline.operators.joins import fits_broadcast, lookup_join
@@ -98,6 +100,15 @@ def test_components_with_and_without_contraction(spark, edges_per_task):
     assert listed(found) == sorted((*node, min(members)) for node, members in sets.items())
 
 
+def test_stars_collapse_in_two_contractions(spark):
+    edges = [(0, node, node % 3) for node in range(3, 3000)]
+    links = frame(spark, edges, "graph", "node", "neighbour")
+    with mock.patch.object(components, "_delegates", wraps=components._delegates) as contract:
+        found = connected_components(links, ["graph"], edges_per_task=0)
+    assert listed(found) == [(0, node, node % 3) for node in range(3000)]
+    assert contract.call_count == 2
+
+
 @pytest.mark.parametrize("depth", [5, 6, 35, 250])
 def test_category_chains_of_any_depth(spark, tmp_path, depth):
     sample = Sample()
