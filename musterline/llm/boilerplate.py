@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from musterline.llm.arrays import bounds_of, expand
 from musterline.llm.frames import (
     WHITE_SPACE,
+    Skew,
     attach,
     never_null,
     stored,
@@ -76,7 +77,7 @@ def find_boilerplate(
         .agg(F.count("line").alias("pages"))
         .where(F.col("pages") >= max(min_pages, 1))
     )
-    shares = attach(frequent, totals, ["site"])
+    shares = attach(frequent, totals, ["site"], skew=Skew("site_pages", "line"))
     return stored(shares.where(F.col("pages") / F.col("site_pages") > max_ratio).hint("rebalance"))
 
 
@@ -109,7 +110,7 @@ def _places_by_join(
     lines = pages.select(
         key.alias(page), F.posexplode(_line_keys(site, F.col("text"))).alias("place", "line")
     ).withColumn("site", F.col(page)["site"])
-    found = attach(lines, boilerplate.select("site", "line"), ["site", "line"], "semi")
+    found = attach(lines, boilerplate, ["site", "line"], "semi", Skew("pages", page))
     places = stored(found.groupBy(page).agg(F.sort_array(F.collect_set("place")).alias(name)))
     marked = attach(pages.withColumn(page, key), places, [page], "left").drop(page)
     return marked.withColumn(name, F.coalesce(name, F.array()))

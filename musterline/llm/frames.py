@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,17 @@ from musterline.sources.scratch import scratch_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+# A salted join deals out so many of its largest keys. No other key can have a noticeable share.
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 1000
+MAX_SALTS = 1 << 16
+
+
+class Skew(NamedTuple):
+    """The lookup's column that counts a key's rows, and the rows' column that tells them apart."""
+
+    size: str
+    spread_by: str
 
 
 def doc_id() -> Column:
@@ -52,20 +65,50 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, skew: Skew, hint: str | None = None
+) -> DataFrame:
+    """Join ``rows`` (inner, left, semi or anti) to a table with one row per key, hot keys in parts.
+
+    A key has a salt per ``ROWS_PER_SALT`` rows, so the lookup hardly grows. The rows learn their
+    number of salts from a broadcast of at most ``HOT_KEYS`` keys, and all others take the first
+    salt. A wrong size makes the tasks less even, but changes no result.
+    """
+    salt, size = unused_name(rows, "_salt"), F.col(skew.size)
+    salts = F.greatest(F.least(F.ceil(size / ROWS_PER_SALT), F.lit(MAX_SALTS)), F.lit(1))
+    hot = lookup.where(size > ROWS_PER_SALT).orderBy(size.desc(), *on).limit(HOT_KEYS)
+    dealt = rows.join(F.broadcast(hot.select(*on, salts.alias(salt))), on, "left").withColumn(
+        salt, F.coalesce(F.pmod(F.xxhash64(skew.spread_by), F.col(salt)), F.lit(0))
+    )
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated.hint(hint) if hint else repeated, [*on, salt], how).drop(salt)
+
+
+def _hash_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, skew: Skew | None
+) -> DataFrame:
+    if skew is None:
+        return rows.join(lookup.hint("shuffle_hash"), on, how)
+    return salted_join(rows, lookup, on, how, skew, "shuffle_hash")
+
+
+def attach(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", skew: Skew | None = None
+) -> DataFrame:
     """Join ``rows`` to a stored, narrow table that has one row per key.
 
     The lookup is broadcast if it is within Spark's threshold. Otherwise it is hashed partition by
-    partition, so that ``rows``, which may hold the texts, is never sorted. As both sides are plain
-    shuffles, adaptive execution splits the partition of a hot key over many tasks.
+    partition, so that ``rows``, which may hold the texts, is never sorted. With ``skew``, hot keys
+    are salted. As both sides are plain shuffles, adaptive execution splits what is still too large.
     """
-    hint = "broadcast" if fits_broadcast(lookup) else "shuffle_hash"
-    return rows.join(lookup.hint(hint), on, how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    return _hash_join(rows, lookup, on, how, skew)
 
 
-def pick(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+def pick(rows: DataFrame, lookup: DataFrame, on: list[str], skew: Skew | None = None) -> DataFrame:
     """An inner ``attach`` that few rows survive. Most others are dropped before the shuffle."""
-    return likely_among(rows, lookup, on).join(lookup.hint("shuffle_hash"), on)
+    return _hash_join(likely_among(rows, lookup, on), lookup, on, "inner", skew)
 
 
 def take_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterline.llm.frames import (
+    Skew,
     attach,
     doc_id,
     never_null,
@@ -77,7 +78,6 @@ def _quotas(histogram: DataFrame, seed: int) -> DataFrame:
         histogram.select("pool", "size", "count", "source_size", "target")
         .groupBy("pool")
         .applyInArrow(fit, f"{columns}, passes long, extra long")
-        .drop("count")
     )
 
 
@@ -116,7 +116,8 @@ def _plan(
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
     ranked = with_positions(drawn, "rank", ["pool", "size"], ["draw", "row"])
     copies = F.col("passes") + (F.col("rank") <= F.col("extra")).cast("long")
-    return attach(ranked, quotas, ["pool", "size"]).withColumn("copies", copies)
+    with_quotas = attach(ranked, quotas, ["pool", "size"], skew=Skew("count", "row"))
+    return with_quotas.withColumn("copies", copies)
 
 
 def plan_mix(

@@ -29,6 +29,7 @@ from musterline.llm.arrays import slices
 from musterline.llm.dart_minhash import band_keys, signatures
 from musterline.llm.frames import (
     WORD,
+    Skew,
     attach,
     doc_id,
     pick,
@@ -44,6 +45,9 @@ from musterline.operators.components import connected_components
 # However short its texts are, a side of a tile holds about so many at most.
 TEXTS_PER_BLOCK = 256
 
+# One bucket or component may hold a large share of all nodes.
+_CROWDED = Skew(size="size", spread_by="node")
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -68,6 +72,10 @@ def _digest() -> Column:
     return text_digest(F.when(text.rlike(WORD), text).otherwise("")).alias("digest")
 
 
+def _size() -> Column:
+    return F.count("*").alias("size")
+
+
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Per row: ``doc_id``, ``digest``, its shingles' ``weight``, ``buckets`` and a ``row`` id."""
 
@@ -96,12 +104,12 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _spokes(nodes: DataFrame) -> DataFrame:
     """Each ``node`` of a ``bucket`` but its ``hub``, with the bucket's ``size``."""
     members = nodes.where("weight > 0").select("node", F.explode("buckets").alias("bucket"))
-    crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = stored(pick(members, crowded, ["bucket"]))
+    crowded = stored(members.groupBy("bucket").agg(_size()).where("size > 1"))
+    members = stored(pick(members, crowded, ["bucket"], _CROWDED))
     collisions = members.groupBy("node").agg(F.sum("size").alias("collisions"))
-    hub = F.max(F.struct("collisions", "node"))["node"]
-    hubs = stored(members.join(collisions, "node").groupBy("bucket").agg(hub.alias("hub")))
-    return attach(members, hubs, ["bucket"]).where("node != hub")
+    hub = F.max(F.struct("collisions", "node"))["node"].alias("hub")
+    hubs = stored(members.join(collisions, "node").groupBy("bucket").agg(hub, _size()))
+    return attach(members.drop("size"), hubs, ["bucket"], skew=_CROWDED).where("node != hub")
 
 
 def _hub_tiles(spokes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -130,10 +138,11 @@ def _unsettled(members: DataFrame) -> DataFrame:
     members = members.select("bucket", "node", "component")
     mixed = (
         members.groupBy("bucket")
-        .agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
+        .agg(F.min("component").alias("lowest"), F.max("component").alias("highest"), _size())
         .where("lowest < highest")
+        .drop("highest")
     )
-    return stored(attach(members, stored(mixed.drop("highest")), ["bucket"]))
+    return stored(attach(members, stored(mixed), ["bucket"], skew=_CROWDED).drop("size"))
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -142,30 +151,31 @@ def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     A shingle that all members of one component have, and no other member, is sure not to be shared.
     """
     nodes = members.select("node", "component").distinct()
-    sizes = stored(nodes.groupBy("component").agg(F.count("*").alias("nodes")))
-    suspects = attach(nodes, sizes, ["component"])
+    sizes = stored(nodes.groupBy("component").agg(_size()))
+    suspects = attach(nodes, sizes, ["component"], skew=_CROWDED)
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], likeness.shingle_words)
-            rows = batch.select(["component", "nodes"]).take(sets.row)
+            rows = batch.select(["component", "size"]).take(sets.row)
             rows = rows.append_column("shingle", pa.array(sets.element.view(np.int64)))
             yield rows.append_column("uses", pa.array(sets.weight))
 
-    is_own = (F.min("component") == F.max("component")) & (F.count("*") == F.max("nodes"))
+    is_own = (F.min("component") == F.max("component")) & (F.count("*") == F.max("size"))
+    owner = F.when(is_own, F.min("component")).alias("component")
     own_weight = (
         texts.join(suspects.hint("shuffle_hash"), "node")
-        .select("component", "nodes", "text")
-        .mapInArrow(spell_out, "component long, nodes long, shingle long, uses long")
+        .select("component", "size", "text")
+        .mapInArrow(spell_out, "component long, size long, shingle long, uses long")
         .groupBy("shingle")
-        .agg(F.when(is_own, F.min("component")).alias("component"), F.min("uses").alias("uses"))
+        .agg(owner, F.min("uses").alias("uses"), _size())
         .where("component IS NOT NULL")
         .groupBy("component")
-        .agg(F.sum("uses").alias("own"))
+        .agg(F.sum("uses").alias("own"), F.max("size").alias("size"))
     )
-    weighed = suspects.join(texts.select("node", "weight"), "node")
+    weighed = suspects.drop("size").join(texts.select("node", "weight"), "node")
     return (
-        attach(weighed, stored(own_weight), ["component"], "left")
+        attach(weighed, stored(own_weight), ["component"], "left", _CROWDED)
         .selectExpr("node", "weight", "weight - ifnull(own, 0) AS shareable")
         .where(F.col("shareable") / F.col("weight") >= likeness.similarity)
     )
@@ -178,9 +188,10 @@ def _within_reach(members: DataFrame, able: DataFrame, likeness: Likeness) -> Da
     with too many edits of their own fall out here, so they are not compared with one another.
     """
     members = attach(members, able, ["node"])
-    lightest = stored(members.groupBy("bucket").agg(F.min("weight").alias("lightest")))
+    lightest = stored(members.groupBy("bucket").agg(F.min("weight").alias("lightest"), _size()))
     at_most = F.expr("shareable / (weight + greatest(lightest - shareable, 0))")
-    return attach(members, lightest, ["bucket"]).where(at_most >= likeness.similarity)
+    members = attach(members, lightest, ["bucket"], skew=_CROWDED)
+    return members.where(at_most >= likeness.similarity)
 
 
 def _remaining_tiles(members: DataFrame, weights: DataFrame, likeness: Likeness) -> DataFrame:
@@ -191,23 +202,20 @@ def _remaining_tiles(members: DataFrame, weights: DataFrame, likeness: Likeness)
     """
     touching = members.selectExpr("component AS node", "lowest AS neighbour")
     areas = _components(touching).toDF("component", "area")
-    nodes = members.select("node", "component").distinct().join(weights, "node")
-    nodes = nodes.withColumn("weight", F.col("weight") + likeness.tile_shingles // TEXTS_PER_BLOCK)
-    nodes = stored(attach(nodes, areas, ["component"]))
+    nodes = stored(members.select("node", "component").distinct().join(weights, "node"))
+    weight = F.sum(F.col("weight") + likeness.tile_shingles // TEXTS_PER_BLOCK).alias("weight")
+    components = stored(nodes.groupBy("component").agg(weight, _size()).join(areas, "component"))
     anchor_weight = F.sum("weight") - F.max("weight")
     # Few anchors are cheap to repeat, so their tiles are kept small.
     column_weight = F.least(anchor_weight, F.lit(likeness.tile_shingles))
-    grids = (
-        nodes.groupBy("area", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("area")
-        .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            F.ceil(anchor_weight / likeness.tile_shingles).alias("rows"),
-            F.ceil(F.sum("weight") / column_weight).alias("columns"),
-        )
+    grids = components.groupBy("area").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        F.ceil(anchor_weight / likeness.tile_shingles).alias("rows"),
+        F.ceil(F.sum("weight") / column_weight).alias("columns"),
+        F.count("*").alias("components"),
     )
-    placed = attach(nodes, stored(grids), ["area"])
+    on_grid = attach(components, stored(grids), ["area"], skew=Skew("components", "component"))
+    placed = attach(nodes, on_grid.drop("weight"), ["component"], skew=_CROWDED)
     anchors = placed.where("component != largest").selectExpr(
         "*", "pmod(xxhash64(node), rows) AS i", "explode(sequence(0, columns - 1)) AS j"
     )
@@ -251,18 +259,20 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
             F.min("row").alias("node"),
             F.first("weight").alias("weight"),
             F.first("buckets").alias("buckets"),
+            F.count("*").alias("copies"),
         )
     )
-    labels = _labelled(nodes.select("digest", "node"), _connect(docs, nodes, likeness))
-    rows = stored(attach(rows.select("doc_id", "digest", "row"), labels.drop("node"), ["digest"]))
+    labels = _labelled(nodes.select("digest", "node", "copies"), _connect(docs, nodes, likeness))
+    labelled = attach(rows, labels, ["digest"], skew=Skew("copies", "row"))
+    rows = stored(labelled.select("doc_id", "digest", "row", "component"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "row"))
     classes = rows.groupBy("component").agg(
         F.min("doc_id").alias("class_id"),
         F.count("*").alias("class_size"),
         first["row"].alias("first_row"),
     )
-    kept = F.col("row") == F.col("first_row")
-    return attach(rows, stored(classes), ["component"]).withColumn("kept", kept)
+    classed = attach(rows, stored(classes), ["component"], skew=Skew("class_size", "row"))
+    return classed.withColumn("kept", F.col("row") == F.col("first_row"))
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

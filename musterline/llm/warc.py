@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from musterline.errors import JobRefused
 from musterline.llm import shards, warc_records
 from musterline.llm.arrays import slices
-from musterline.llm.frames import attach, never_null, stored
+from musterline.llm.frames import Skew, attach, never_null, salted_join, stored, unused_name
 from musterline.llm.shipping import ship_library
 
 MIN_REVISIT_BYTES = 1000
@@ -121,7 +121,7 @@ def write_warc(
         .agg(F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("rows"))
         .where("rows > 1")
     )
-    records = attach(rows, stored(originals), ["digest"], "left").select(
+    records = attach(rows, stored(originals), ["digest"], "left", Skew("rows", "record_id")).select(
         _record_bytes(fetched_at or datetime.datetime.now()).alias("record")
     )
 
@@ -278,11 +278,15 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     records = stored(records.drop("refers_to"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = records.where(is_revisit), records.where(~is_revisit)
-    responses = (
+    size = unused_name(records, "_revisits")
+    revisited = revisits.groupBy("refers_to_record").agg(F.count("*").alias(size))
+    responses = stored(
         others.select(F.col("record_id").alias("refers_to_record"), "page_id", *inherited)
         .withColumnRenamed("page_id", "refers_to")
-        .join(revisits.select("refers_to_record").distinct(), "refers_to_record", "semi")
+        .join(revisited, "refers_to_record")
         .dropDuplicates(["refers_to_record"])
     )
-    resolved = revisits.drop(*inherited).join(stored(responses), "refers_to_record", "left")
-    return others.unionByName(resolved, allowMissingColumns=True)
+    resolved = salted_join(
+        revisits.drop(*inherited), responses, ["refers_to_record"], "left", Skew(size, "record_id")
+    )
+    return others.unionByName(resolved.drop(size), allowMissingColumns=True)
