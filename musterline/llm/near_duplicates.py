@@ -72,6 +72,11 @@ def _digest() -> Column:
     return text_digest(F.when(text.rlike(WORD), text).otherwise("")).alias("digest")
 
 
+def _origin() -> Column:
+    """A hash, never null, that tells copies of a text apart unless their ids are equal too."""
+    return F.xxhash64(doc_id())
+
+
 def _size() -> Column:
     return F.count("*").alias("size")
 
@@ -228,13 +233,19 @@ def _remaining_tiles(members: DataFrame, weights: DataFrame, likeness: Likeness)
     )
 
 
+def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``weight`` and ``text``. Its other copies stay out of the shuffle."""
+    wanted = stored(nodes.select("origin", "digest", "node", "weight"))
+    copies = docs.select(_origin().alias("origin"), _digest(), whole_text())
+    found = pick(copies, wanted, ["origin", "digest"])
+    return stored(found.select("node", "weight", "text").dropDuplicates(["node"]))
+
+
 def _connect(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of every ``node`` that is linked to another."""
     spokes = stored(_spokes(nodes))
     tiles = stored(_hub_tiles(spokes, likeness))
-    needed = stored(nodes.select("digest", "node", "weight").join(tiles, "node", "semi"))
-    with_text = pick(docs.select(_digest(), whole_text()), needed, ["digest"])
-    texts = stored(with_text.select("node", "weight", "text").dropDuplicates(["node"]))
+    texts = _texts_of(nodes.join(tiles, "node", "semi"), docs)
 
     def links(some: DataFrame) -> DataFrame:
         return links_in_tiles(some, texts, likeness.shingle_words, likeness.similarity)
@@ -257,6 +268,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     nodes = stored(
         rows.groupBy("digest").agg(
             F.min("row").alias("node"),
+            F.min(_origin()).alias("origin"),
             F.first("weight").alias("weight"),
             F.first("buckets").alias("buckets"),
             F.count("*").alias("copies"),
