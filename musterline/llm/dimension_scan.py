@@ -8,11 +8,15 @@ that estimate rejects the hypothesis that it lies within the query's bound.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 COLUMN_BLOCK = 16
 # A candidate within the bound is abandoned with a probability that falls as exp(-c * TOLERANCE**2).
 TOLERANCE = 2.1
+# The share of its length by which storing may move a rotated vector. The tests allow for it.
+ROUNDING = 1e-7
 
 
 def random_rotation(dimensions: int, rng: np.random.Generator) -> np.ndarray:
@@ -32,6 +36,13 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
+def narrowed(vectors: np.ndarray, rounding: float = 0.0) -> np.ndarray:
+    """The vectors in single precision, unless that moves a component by more than this share."""
+    with np.errstate(over="ignore"):
+        single = vectors.astype(np.float32)
+    return single if (np.abs(single - vectors) <= rounding * np.abs(vectors)).all() else vectors
+
+
 def lowest_squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The squared distance of every row of ``a`` to every row of ``b``, less any rounding error."""
     return (squared_lengths(a)[:, None] + squared_lengths(b)) * (1 - 1e-12) - 2 * a @ b.T
@@ -42,7 +53,7 @@ def survivors(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs (query, candidate) that no test rejects. Both come as rotated column blocks."""
     dimensions = sum(block.shape[1] for block in queries)
-    rounding = 1e-9 * (bounds + np.sqrt(sum(map(squared_lengths, queries))))
+    rounding = 10 * ROUNDING * (bounds + np.sqrt(sum(map(squared_lengths, queries))))
     squared_bounds, seen = (bounds + rounding) ** 2, 0
     query = candidate = partial = None
     for ours, theirs in zip(queries, candidates):
@@ -59,9 +70,31 @@ def survivors(
     return query, candidate
 
 
-def nearest_per_query(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
-    """The places of each query's ``k`` lowest scores, one per id, with ties to the smaller id."""
-    order = np.lexsort((ids, score, query))
-    id_number = np.unique(ids, return_inverse=True)[1]
-    order = order[np.sort(np.unique((query * len(ids) + id_number)[order], return_index=True)[1])]
-    return order[np.arange(len(order)) - query[order].searchsorted(query[order]) < k]
+class Found(NamedTuple):
+    """Neighbours: the number of their ``query``, their id, their distance and their list."""
+
+    query: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+    in_list: np.ndarray
+
+    @classmethod
+    def nothing(cls) -> Found:
+        """No neighbours."""
+        return cls(*(np.empty(0, it) for it in (np.int64, np.int64, np.float64, np.int64)))
+
+    def take(self, places: np.ndarray) -> Found:
+        """Only the neighbours at these places."""
+        return Found(*(column[places] for column in self))
+
+    def ranks(self) -> np.ndarray:
+        """Each neighbour's place, from 1, among those of its query. Queries must be in order."""
+        return np.arange(1, len(self.query) + 1) - self.query.searchsorted(self.query)
+
+    def nearest(self, k: int) -> Found:
+        """Each query's ``k`` lowest scores in order, one per id, with ties to the smaller id."""
+        ordered = self.take(np.lexsort((self.vec_id, self.score, self.query)))
+        id_number = np.unique(ordered.vec_id, return_inverse=True)[1]
+        firsts = np.unique(ordered.query * len(id_number) + id_number, return_index=True)[1]
+        distinct = ordered.take(np.sort(firsts))
+        return distinct.take(distinct.ranks() <= k)

@@ -3,7 +3,8 @@
 Every vector is filed in the list of its nearest centroid, and lists are stored in blocks of bounded
 size, so that a crowded list is the work of many tasks. A query first scans a few near blocks, which
 bounds the distance of its k-th neighbour. It then scans all lists that it probes with the adaptive
-dimension scan, which abandons most candidates early. Distances of the others are computed exactly.
+dimension scan, which abandons most candidates early. Distances of the others are computed exactly,
+and tighten the bound from block to block.
 Queries with the same vector are searched once, so a group of copies is not compared with itself.
 
 A row takes no part if its ``vec_id`` is null, or if its ``embedding`` is null, zero, holds a null
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,12 @@ FIT_SAMPLE = 20_000
 TUNING_QUERIES = 100
 TARGET_RECALL = 0.97
 SCOUTED_LISTS = 3
-# The components in a block of the index or a batch of queries, and in a task's largest array.
+# The components in a block of the index, and in a task's largest array.
 BLOCK_COMPONENTS = 1 << 15
 WORK_COMPONENTS = 1 << 22
+# A tile has so many blocks, and as many queries as they have rows. Either side is shuffled once for
+# each tile that it is in, so larger tiles shuffle less.
+BLOCKS_PER_TILE = 32
 
 _FOUND = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "list": pa.int64()}
@@ -52,15 +56,16 @@ class VectorIndex:
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("vector")
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
     finite = F.forall(vector, lambda it: F.coalesce(F.abs(it) < math.inf, F.lit(False)))
     return rows.select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("embedding").cast("array<double>").alias("vector"),
+        F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector"),
     ).where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda it: it != 0))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(-1, dimensions)
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(-1, dimensions)
 
 
 def _draw(rows: DataFrame, total: int, size: int, key: Column) -> DataFrame:
@@ -105,9 +110,9 @@ def _with_lists(rows: DataFrame, centroids: np.ndarray, count: int) -> DataFrame
     return rows.withColumn("lists", nearest("vector"))
 
 
-def _parts_per_list(rows: DataFrame, dimensions: int, name: str) -> DataFrame:
-    """How many parts of bounded size each list's rows need: one row per centroid at most."""
-    size = max(BLOCK_COMPONENTS // dimensions, 64)
+def _parts_per_list(rows: DataFrame, dimensions: int, name: str, blocks: int = 1) -> DataFrame:
+    """How many parts of so many ``blocks`` each list's rows need: one row per centroid at most."""
+    size = max(BLOCK_COMPONENTS // dimensions, 64) * blocks
     return stored(rows.groupBy("list").agg(F.ceil(F.count("*") / size).alias(name)))
 
 
@@ -118,6 +123,7 @@ def build_index(
 
     Only the centroids are fitted on a sample, of at most ``fit_sample`` different vectors. By
     default there are as many lists as a list has rows, but no more than one per 16 sampled vectors.
+    Blocks are stored in single precision as far as that changes no distance that is reported.
     """
     ship_library(vectors.sparkSession)
     rows, rng = _usable(vectors), np.random.default_rng(seed)
@@ -131,13 +137,14 @@ def build_index(
 
     def make_block(members: pa.Table) -> pa.Table:
         originals = _matrix(members["vector"], dimensions)
+        rotated = scan.narrowed(originals @ rotation, scan.ROUNDING)
         return pa.table(
             {
                 "list": members["list"][:1],
                 "shard": members["shard"][:1],
                 "ids": [members["vec_id"].to_numpy()],
-                "columns": [[it.tobytes() for it in scan.column_blocks(originals @ rotation)]],
-                "originals": [originals.tobytes()],
+                "columns": [[it.tobytes() for it in scan.column_blocks(rotated)]],
+                "originals": [scan.narrowed(originals).tobytes()],
             }
         )
 
@@ -155,26 +162,39 @@ def build_index(
     return VectorIndex(centroids, rotation, shards, stored(blocks))
 
 
-def _scan_block(
-    block: pa.Table | pa.RecordBatch,
+def _unpacked(parts: list[bytes], rows: int, dimensions: int) -> list[np.ndarray]:
+    """Column blocks in double precision. Their size tells the precision they were stored in."""
+    stored_as = np.dtype(f"f{sum(map(len, parts)) // (rows * dimensions)}")
+    return [np.frombuffer(it, stored_as).astype(np.float64).reshape(rows, -1) for it in parts]
+
+
+def _scan_blocks(
+    blocks: Iterable[pa.RecordBatch],
     queries: pa.Table,
     rotation: np.ndarray,
     k: int,
     tolerance: float,
-) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` nearest in one block, among those that may lie within its ``bound``."""
-    ids = block["ids"][0].values.to_numpy()
-    columns = [np.frombuffer(it).reshape(len(ids), -1) for it in block["columns"][0].as_py()]
-    originals = np.frombuffer(block["originals"][0].as_py()).reshape(len(ids), -1)
-    for some in queries.combine_chunks().to_batches(max(WORK_COMPONENTS // originals.size, 1)):
-        vectors, query_ids = _matrix(some["vector"], len(rotation)), some["query_id"].to_numpy()
-        rotated = scan.column_blocks(vectors @ rotation)
-        query, found = scan.survivors(rotated, columns, some["bound"].to_numpy(), tolerance)
-        score = np.sqrt(np.square(vectors[query] - originals[found]).sum(axis=1))
-        best = scan.nearest_per_query(query, ids[found], score, k)
-        in_list = pa.repeat(block["list"][0], len(best))
-        columns_found = [query_ids[query[best]], ids[found[best]], score[best], in_list]
-        yield pa.record_batch(columns_found, schema=_FOUND)
+) -> pa.Table:
+    """Each query's ``k`` nearest in some blocks, among those that may lie within its ``bound``."""
+    dimensions, bounds = len(rotation), queries["bound"].to_numpy().copy()
+    vectors = _matrix(queries["vector"], dimensions)
+    rotated = scan.column_blocks(vectors @ rotation)
+    best = scan.Found.nothing()
+    for block in (row for batch in blocks for row in batch.to_struct_array()):
+        ids, in_list = block["ids"].values.to_numpy(), block["list"].as_py()
+        columns = _unpacked(block["columns"].as_py(), len(ids), dimensions)
+        [originals] = _unpacked([block["originals"].as_py()], len(ids), dimensions)
+        parts, step = [best], max(WORK_COMPONENTS // originals.size, 1)
+        for some in np.split(np.arange(len(vectors)), range(step, len(vectors), step)):
+            ours = [it[some] for it in rotated]
+            query, row = scan.survivors(ours, columns, bounds[some], tolerance)
+            score = np.sqrt(np.square(vectors[some[query]] - originals[row]).sum(axis=1))
+            found = scan.Found(some[query], ids[row], score, np.full(len(row), in_list))
+            parts.append(found.nearest(k))
+        best = scan.Found(*map(np.concatenate, zip(*parts))).nearest(k)
+        is_last = best.ranks() == k
+        np.minimum.at(bounds, best.query[is_last], best.score[is_last])
+    return pa.table([queries["query_id"].to_numpy()[best.query], *best[1:]], schema=_FOUND)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -186,26 +206,33 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, tolerance: float) -> DataFrame:
-    """Bring each batch of queries together with each block of the ``lists`` that they name."""
+    """Bring each batch of queries together with each run of blocks in the ``lists`` they name."""
     probes = queries.select("query_id", "vector", "bound", F.explode("lists").alias("list"))
-    grid = _parts_per_list(probes, len(index.rotation), "batches").join(index.lists, "list")
+    per_list = _parts_per_list(probes, len(index.rotation), "batches", BLOCKS_PER_TILE)
+    grid = F.broadcast(per_list.join(index.lists, "list"))
     rotation = queries.sparkSession.sparkContext.broadcast(index.rotation)
-    tile = ["list", "shard", "batch"]
-    blocks = index.blocks.join(F.broadcast(grid), "list").where("shard < shards")
-    blocks = blocks.withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
+    tile = ["list", "run", "batch"]
+    blocks = (
+        index.blocks.join(grid, "list")
+        .where("shard < shards")
+        .withColumn("run", F.expr(f"shard div {BLOCKS_PER_TILE}"))
+        .withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
+    )
     probes = (
-        probes.join(F.broadcast(grid), "list")
+        probes.join(grid, "list")
         .withColumn("batch", F.pmod(F.xxhash64("query_id"), F.col("batches")))
-        .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        .withColumn("run", F.expr(f"explode(sequence(0, (shards - 1) div {BLOCKS_PER_TILE}))"))
     )
 
-    def search_tile(block: pa.Table, batch: pa.Table) -> pa.Table:
-        found = _scan_block(block, batch, rotation.value, k, tolerance) if len(block) else ()
-        return pa.Table.from_batches(found if len(batch) else (), _FOUND)
+    def search_tile(run: pa.Table, batch: pa.Table) -> pa.Table:
+        if not len(run) or not len(batch):
+            return _FOUND.empty_table()
+        # The bounds depend on the order of the blocks, which a repeated task must find the same.
+        return _scan_blocks(run.sort_by("shard").to_batches(), batch, rotation.value, k, tolerance)
 
-    tiles = blocks.select(*tile, "ids", "columns", "originals").groupBy(tile)
+    runs = blocks.select(*tile, "shard", "ids", "columns", "originals").groupBy(tile)
     batches = probes.select(*tile, "query_id", "vector", "bound").groupBy(tile)
-    return _ranked(tiles.cogroup(batches).applyInArrow(search_tile, _FOUND_COLUMNS), k)
+    return _ranked(runs.cogroup(batches).applyInArrow(search_tile, _FOUND_COLUMNS), k)
 
 
 def _queries(index: VectorIndex, rows: DataFrame) -> DataFrame:
@@ -220,19 +247,11 @@ def _distinct_vectors(queries: DataFrame) -> DataFrame:
 
 def _brute_force(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
     """The exact neighbours of a bounded table of queries, from one pass over the index."""
-    shipped = index.blocks.sparkSession.sparkContext.broadcast((queries, index.rotation))
-
-    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, rotation = shipped.value
-        query_ids, bounds = table["query_id"].to_numpy(), np.full(len(table), np.inf)
-        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            bounded = table.append_column("bound", [bounds.copy()])
-            for found in _scan_block(block, bounded, rotation, k, math.inf):
-                # A block's k-th result is a sure bound for all later blocks.
-                place, score = query_ids.searchsorted(found["query_id"]), found["score"].to_numpy()
-                is_last = np.arange(len(place)) - place.searchsorted(place) == k - 1
-                np.minimum.at(bounds, place[is_last], score[is_last])
-                yield found
+    unbounded = queries.append_column("bound", [np.full(len(queries), np.inf)])
+    shipped = index.blocks.sparkSession.sparkContext.broadcast((unbounded, index.rotation))
+
+    def search_all(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _scan_blocks(blocks, *shipped.value, k, math.inf).to_batches()
 
     return _ranked(index.blocks.mapInArrow(search_all, _FOUND_COLUMNS), k)
 

@@ -49,6 +49,7 @@ def test_the_scan_abandons_most_candidates_at_once_and_keeps_the_near_ones():
 
 def test_a_crowded_list_is_split_and_ties_go_to_the_smaller_id(spark, at_scale, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 1)
+    monkeypatch.setattr(neighbours, "BLOCKS_PER_TILE", 2)
     vectors = np.random.default_rng(1).normal(size=(900, 20))
     vectors[::3] = vectors[0]
     ids = list(range(900))
@@ -56,6 +57,7 @@ def test_a_crowded_list_is_split_and_ties_go_to_the_smaller_id(spark, at_scale,
     index = neighbours.build_index(rows)
     sizes = [size for (size,) in listed(index.blocks.selectExpr("size(ids)"))]
     assert sum(sizes) == 900 and max(sizes) < 100
+    assert listed(index.blocks.selectExpr("sum(length(originals))")) == [(900 * 20 * 4,)]
     found = neighbours.search(index, rows.where("vec_id % 4 = 0"), probes=30, tolerance=math.inf)
     assert listed(found) == brute_force(ids, vectors, ids[::4])
 
@@ -69,6 +71,21 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_found(spark):
     assert found == brute_force([1, 2, 3, 4], [[1, 0], [0, 1], [1, 0], [3e38, 0]], [1, 2, 3, 4])
 
 
+def test_vectors_that_differ_only_in_double_precision_keep_their_distances(spark):
+    step = 2.0**-40
+    rows = [(n, [1 + n * n * step, 3.0]) for n in range(6)]
+    doubles = VECTORS.set(1, pa.field("embedding", pa.list_(pa.float64())))
+    vectors = frame(spark, rows, doubles)
+    found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id = 2"), k=3)
+    assert listed(found) == [(2, 1, 1, 3 * step), (2, 2, 0, 4 * step), (2, 3, 3, 5 * step)]
+
+
+@pytest.mark.parametrize(("value", "width"), [(0.1, 4), (0.0, 4), (1e39, 8), (1e-44, 8)])
+def test_rotated_vectors_stay_double_where_single_precision_cannot_hold_them(value, width):
+    vectors = np.array([[1.0, value]])
+    assert dimension_scan.narrowed(vectors, dimension_scan.ROUNDING).itemsize == width
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "single"])
 def test_without_candidates_there_are_no_rows(spark, rows):
     vectors = frame(spark, rows, VECTORS)
