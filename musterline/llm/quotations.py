@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from musterline.llm.arrays import slices
 from musterline.llm.frames import attach, never_null, stored, text_digest, whole_text
+from musterline.llm.quote_sources import best_sources
 from musterline.llm.reply_trees import depth_first_order
 from musterline.llm.shipping import ship_library
 from musterline.operators.numbering import with_positions
@@ -106,21 +107,10 @@ def _quoted_parents(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
     written = parsed.selectExpr("row", "filter(passages, it -> it.level = 0).passage AS passages")
     quoting = parsed.selectExpr("row", "filter(passages, it -> it.level > 0) AS passages")
     quotes = attach(quoting, nodes, ["row"]).select("scope", "node", F.inline("passages"))
-    # A passage stands for its first author alone, so a common one never multiplies rows.
-    originals = (
-        attach(written, nodes, ["row"])
-        .select("scope", "node", F.explode("passages").alias("passage"))
-        .groupBy("scope", "passage")
-        .agg(F.min("node").alias("quoted"), F.count("*").alias("authors"))
-    )
-    return (
-        attach(quotes, stored(originals), ["scope", "passage"])
-        .where("quoted < node")
-        .groupBy("node", "level", "quoted")
-        .agg(F.expr("sum(1024 * size div authors)").alias("evidence"))
-        .groupBy("node")
-        .agg(F.max(F.struct(-F.col("level"), "evidence", "quoted"))["quoted"].alias("quoted"))
+    own = attach(written, nodes, ["row"]).select(
+        "scope", "node", F.explode("passages").alias("passage")
     )
+    return best_sources(quotes, own)
 
 
 def link_quotations(messages: DataFrame, follow_on: bool = True) -> DataFrame:
@@ -128,7 +118,7 @@ def link_quotations(messages: DataFrame, follow_on: bool = True) -> DataFrame:
 
     ``conv_id`` is the list, forum or chat within which messages may quote one another, and ``turn``
     their order in time. If the outermost quote is of no known message, deeper ones are tried. A
-    sentence that several messages have counts less, and for the first of them; a tie goes to the
+    sentence that several messages have counts less, but for every one of them; a tie goes to the
     later message. A message without a known quote replies to the one before it, or without
     ``follow_on`` starts a thread.
 

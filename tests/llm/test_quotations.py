@@ -1,10 +1,12 @@
 """Threads from quotes, on cases worked out by hand. All messages are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
+from musterline.llm import frames, quote_sources
 from musterline.llm.quotations import format_conversations, link_quotations, parse_message
 from musterline.llm.reply_trees import depth_first_order
 from tests.llm.support import LONG_TEXT, frame
@@ -52,6 +54,77 @@ def test_replies_follow_what_they_quote(spark, at_scale):
     assert threads[1].text == "user1: Who has the ladder?\nuser3: I do.\nuser6: Found it.\n"
 
 
+def quoted_turns(spark, *conversations):
+    """The turn that each (conversation, turn) is found to quote."""
+    rows = [
+        (conv_id, turn, "user", text)
+        for conv_id, texts in enumerate(conversations)
+        for turn, text in enumerate(texts)
+    ]
+    linked = link_quotations(frame(spark, rows, MESSAGES), follow_on=False).where("by_quote")
+    return {(it.conv_id, it.turn): it.reply_to for it in linked.collect()}
+
+
+def test_a_sentence_counts_for_every_message_that_has_it(spark):
+    # All turns are made up for the test.
+    draft = "Dear team, the release is delayed because the tests fail. See you %s."
+    revised = [draft % "Monday", "Monday is a holiday.", draft % "Friday", "> " + draft % "Friday"]
+    nothing_new = ["Thanks.", "It still fails.", "Thanks. It still fails.", "It still fails."]
+    nothing_new += ["> Thanks. It still fails.", "Thanks. It still fails."]
+    repeated = ["Any news?", "> Any news?", "Any news?", "> Any news?\nAny news?", "Any news?"]
+    assert quoted_turns(spark, revised, nothing_new, repeated) == {
+        (0, 3): 2,
+        (1, 4): 2,
+        (2, 1): 0,
+        (2, 3): 2,
+    }
+
+
+def test_quotes_are_linked_as_by_comparing_all_pairs(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(quote_sources, "NODES_PER_BLOCK", 7)
+    rng = random.Random(8)
+
+    # The turns are made up for the test, from so few sentences that they overlap and tie.
+    def message(sentences):
+        def line(marks, most):
+            chosen = rng.sample(range(sentences), rng.randint(0, min(most, sentences)))
+            return marks + " ".join(f"{'la' * (it % 3)} {it:03}." for it in chosen)
+
+        return "\n".join([line("> > ", 2), line("> ", 9), line("", 4)])
+
+    conversations = [[message(sentences) for _ in range(80)] for sentences in (2, 5, 15, 60, 400)]
+    expected = {}
+    for conv_id, texts in enumerate(conversations):
+        parsed = [parse_message(text)[1] for text in texts]
+        own = [{key for key, level, _ in passages if level == 0} for passages in parsed]
+        authors = Counter(key for keys in own for key in keys)
+        for turn, passages in enumerate(parsed):
+            evidence = Counter()
+            for key, level, size in passages:
+                for earlier in (it for it in range(turn) if level and key in own[it]):
+                    evidence[level, earlier] += 1024 * size // authors[key]
+            if ranked := [(-level, total, it) for (level, it), total in evidence.items()]:
+                expected[conv_id, turn] = max(ranked)[2]
+    assert quoted_turns(spark, *conversations) == expected
+
+
+def test_a_very_common_sentence_still_counts_and_does_not_multiply_rows(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        sizes.append((kept := frames.stored(rows)).count())
+        return kept
+
+    monkeypatch.setattr(quote_sources, "stored", counted)
+    # The turns are made up for the test.
+    texts, expected = [], {}
+    for at in range(0, 5500, 5):
+        texts += [f"K. Build {at}.", f"Build {at}.", f"> K. Build {at}.", "K.", "> K."]
+        expected |= {(0, at + 2): at, (0, at + 4): at + 3}
+    assert quoted_turns(spark, texts) == expected
+    assert max(sizes) < 2 * len(texts)
+
+
 def test_odd_rows_follow_one_another_and_long_threads_go_on_in_parts(spark):
     rows = [(None, 2, None, None), (None, None, "b", ""), (None, 1, "a", LONG_TEXT)]
     rows += [(None, 2, "a", "tie"), (None, 2, "a", "tie"), (0, 9, None, "%s")]
