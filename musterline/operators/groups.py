@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from musterline.functions.text import loose_name
 from musterline.keys import CATEGORY, GROUP, GROUP_NAME, TENANT, UNIT
-from musterline.operators.joins import add_up, fits_broadcast, likely_among, lookup_join
+from musterline.operators.joins import add_up, join_in_place, likely_among, lookup_join
 from musterline.operators.numbering import with_new_ids
 from musterline.rules import Rules
 from musterline.sources.tables import Tables
@@ -105,7 +105,10 @@ def rollup_groups(tables: Tables, *columns: Column | str) -> DataFrame:
 
 def in_attendance_groups(tables: Tables, rows: DataFrame) -> DataFrame:
     """The rows whose ``group_id`` is an attendance group."""
-    return lookup_join(rows, attendance_groups(tables), GROUP, "semi").select(rows.columns)
+    groups = attendance_groups(tables)
+    if (inside := join_in_place(rows, groups, GROUP, "semi")) is None:
+        inside = lookup_join(rows, groups, GROUP, "semi")
+    return inside.select(rows.columns)
 
 
 def outside_attendance_groups(tables: Tables, rows: DataFrame) -> DataFrame:
@@ -115,9 +118,10 @@ def outside_attendance_groups(tables: Tables, rows: DataFrame) -> DataFrame:
     first, and nearly all rows of the others are dropped as they are read.
     """
     groups = attendance_groups(tables)
-    if not fits_broadcast(groups):
+    if (outside := join_in_place(rows, groups, GROUP, "anti")) is None:
         rows = likely_among(rows, rows.select(GROUP).distinct().join(groups, GROUP, "anti"), GROUP)
-    return lookup_join(rows, groups, GROUP, "anti").select(rows.columns)
+        outside = lookup_join(rows, groups, GROUP, "anti")
+    return outside.select(rows.columns)
 
 
 def attendance_categories(tables: Tables) -> DataFrame:
