@@ -5,6 +5,8 @@ unnamed guests, or extras, are unlikely to. So a meeting's extras are its headco
 marked present, and a unit's headcount is its distinct attenders plus the extras of the day.
 
 The ``registers`` taken here are those of the rolled-up groups, with ``is_attendance_group``.
+A caller that has merged them by meeting says so with ``is_merged``, or by also passing ``days``,
+the same registers merged by day. Neither merge is then repeated.
 """
 
 from __future__ import annotations
@@ -14,14 +16,15 @@ from pyspark.sql import functions as F
 
 from musterline.functions import bitsets
 from musterline.keys import DAY, MEETING, UNIT_DAY
-from musterline.operators.registers import attenders_by, merge
+from musterline.operators.registers import attenders_by, merge, merged_attenders_by
 from musterline.sources.tables import Tables
 
 
-def present_per_meeting(registers: DataFrame) -> DataFrame:
+def present_per_meeting(registers: DataFrame, is_merged: bool = False) -> DataFrame:
     """``total_present`` for every meeting at which someone was marked present."""
+    attended = registers.where(F.col("present") != 0)
     return (
-        merge(registers.where(F.col("present") != 0), *MEETING)
+        (attended if is_merged else merge(attended, *MEETING))
         .groupBy(MEETING)
         .agg(bitsets.total("present").alias("total_present"))
     )
@@ -32,9 +35,14 @@ def present_per_attendance_group(registers: DataFrame) -> DataFrame:
     return present_per_meeting(registers.where("is_attendance_group"))
 
 
-def present_per_unit(registers: DataFrame, person: DataFrame) -> DataFrame:
+def present_per_unit(
+    registers: DataFrame, person: DataFrame, days: DataFrame | None = None
+) -> DataFrame:
     """``total_present`` per day and the attenders' current ``unit_id``, which may be null."""
-    totals = attenders_by(registers, "meet_date", person, "unit_id")
+    if days is None:
+        totals = attenders_by(registers, "meet_date", person, "unit_id")
+    else:
+        totals = merged_attenders_by(days, "meet_date", person, "unit_id")
     return totals.withColumnRenamed("attenders", "total_present")
 
 
@@ -46,31 +54,35 @@ def extras_per_count(meetings: DataFrame, group_headcount: DataFrame) -> DataFra
     )
 
 
-def extras_per_day(registers: DataFrame, tables: Tables) -> DataFrame:
+def extras_per_day(registers: DataFrame, tables: Tables, is_merged: bool = False) -> DataFrame:
     """The extras that enter the estimate as ``sum_extras``, spelled out in ``sum_explained``."""
     counting = registers.where(F.col("is_attendance_group") | tables.rules.extras_of_all_groups)
-    extras = extras_per_count(present_per_meeting(counting), tables.group_headcount)
+    extras = extras_per_count(present_per_meeting(counting, is_merged), tables.group_headcount)
     terms = F.expr("listagg(string(extras), '+') WITHIN GROUP (ORDER BY group_id, extras)")
     return extras.groupBy(DAY).agg(
         F.sum("extras").alias("sum_extras"), terms.alias("sum_explained")
     )
 
 
-def explained_headcounts(registers: DataFrame, tables: Tables) -> DataFrame:
+def explained_headcounts(
+    registers: DataFrame, tables: Tables, days: DataFrame | None = None
+) -> DataFrame:
     """Each unit's estimate with its parts, on the days that have extras.
 
     Extras cannot be traced to a unit, so every unit gets the whole day's. Adding the estimates of a
     tenant's units would therefore count them several times.
     """
     return (
-        present_per_unit(registers, tables.person)
-        .join(extras_per_day(registers, tables), DAY)
+        present_per_unit(registers, tables.person, days)
+        .join(extras_per_day(registers, tables, is_merged=days is not None), DAY)
         .withColumn("headcount", F.col("total_present") + F.col("sum_extras"))
     )
 
 
-def estimated_headcounts(registers: DataFrame, tables: Tables) -> DataFrame:
+def estimated_headcounts(
+    registers: DataFrame, tables: Tables, days: DataFrame | None = None
+) -> DataFrame:
     """The estimated ``headcount`` per unit and day. Attenders without a unit are left out."""
     with_unit = tables.person.where(F.col("unit_id").isNotNull())
-    explained = explained_headcounts(registers, tables.replacing(person=with_unit))
+    explained = explained_headcounts(registers, tables.replacing(person=with_unit), days)
     return explained.select(*UNIT_DAY, "headcount")

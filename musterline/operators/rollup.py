@@ -31,12 +31,13 @@ def roll_up(registers: DataFrame) -> DataFrame:
     return day_flags(merge(registers, *DAY))
 
 
-def unit_marks(registers: DataFrame) -> DataFrame:
+def unit_marks(registers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The roll-up as ``attendance`` rows on the units themselves.
 
     They are dated to the start of their day, so that running again writes the very same rows.
+    ``days`` are the registers merged by day, if they are at hand.
     """
-    return roll_up(registers).select(
+    return (roll_up(registers) if days is None else day_flags(days)).select(
         "person_id",
         "tenant_id",
         F.lit(UNIT_LEVEL).cast("bigint").alias("group_id"),

@@ -61,12 +61,20 @@ def _registers_on(days: Scope, tables: Tables) -> DataFrame:
 
 
 def redo_days(warehouse: Warehouse, days: Scope) -> None:
-    """Replace the unit marks and headcounts of some days. Other dates are not read or written."""
-    tables = rollup.rollup_tables(warehouse, Tenants(days.keys))
-    tables = tables.replacing(group_headcount=days.near(tables.group_headcount))
+    """Replace the unit marks and headcounts of some days. Other dates are not read or written.
+
+    Each of the days' tenants is redone on all of their dates, which are read and written anyway.
+    So no mark has to be shuffled to meet the list of days.
+    """
+    tenants = Tenants(days.keys)
+    tables = rollup.rollup_tables(warehouse, tenants)
+    dated = {name: days.near(tables[name]) for name in ("attendance", "group_headcount")}
+    tables = tables.replacing(**dated)
+    derived = rollup.derived_tables(rollup_registers(tables), tables, by_date=True)
     with warehouse.transaction():
-        for name, rows in rollup.derived_tables(_registers_on(days, tables), tables).items():
-            warehouse.replace(name, rows, days)
+        for name, rows in derived.items():
+            kept = tenants.outside(warehouse.read_near(name, days))
+            warehouse.write_partitions(name, union_all(kept, rows), BY_DATE, days.partitions)
 
 
 def redo_changed_days(warehouse: Warehouse, tenants: Tenants = ALL_TENANTS) -> None:

@@ -13,15 +13,16 @@ from musterline.errors import JobRefused
 from musterline.keys import DAY, MARK, MEETING, UNIT_DAY, UNIT_LEVEL
 from musterline.operators.headcounts import estimated_headcounts
 from musterline.operators.joins import add_up
-from musterline.operators.marks import distinct_marks
-from musterline.operators.registers import merge, pack
+from musterline.operators.marks import distinct_marks, in_date_ranges
+from musterline.operators.registers import BLOCK, merge, pack
 from musterline.operators.rollup import rollup_registers, unit_marks
-from musterline.operators.scopes import ALL_TENANTS, TenantChoice, Tenants
+from musterline.operators.scopes import ALL_TENANTS, BY_DATE, TenantChoice, Tenants
 from musterline.plans import safety_copies
 from musterline.plans.safety_copies import BEFORE_ROLLUP, PROTECTED, copied, read_copy
 from musterline.sources import progress
 from musterline.sources.progress import BACKPORTED, DAYS_KNOWN, ROLLED_UP, TORN_DOWN, has
 from musterline.sources.scratch import materialize
+from musterline.sources.store import in_few_files
 from musterline.sources.tables import Tables
 from musterline.sources.warehouse import GROUP_MARKS, UNIT_MARKS, Target, Warehouse, open_warehouse
 
@@ -70,13 +71,20 @@ def rollup_tables(warehouse: Warehouse, tenants: Tenants) -> Tables:
     return tables.of_tenants(tenants).replacing(attendance=tenants.near(tables.attendance))
 
 
-def derived_tables(registers: DataFrame, tables: Tables) -> dict[str, DataFrame]:
-    """The unit marks and unit headcounts that follow from the registers of rolled-up groups."""
-    # The marks are read once; the roll-up and both halves of the estimate share this form.
+def derived_tables(
+    registers: DataFrame, tables: Tables, by_date: bool = False
+) -> dict[str, DataFrame]:
+    """The unit marks and unit headcounts that follow from the registers of rolled-up groups.
+
+    With ``by_date``, both are laid out to be written in a folder per date.
+    """
+    # The marks are read once; the roll-up and both halves of the estimate share these forms.
     registers = materialize(merge(registers.drop("absent"), *MEETING, "is_attendance_group"))
+    days = materialize(merge(registers, *DAY).sortWithinPartitions("meet_date", *BLOCK))
+    headcounts = estimated_headcounts(registers, tables, days)
     return {
-        UNIT_MARKS: unit_marks(registers),
-        "unit_headcount": estimated_headcounts(registers, tables),
+        UNIT_MARKS: unit_marks(registers, in_date_ranges(days) if by_date else days),
+        "unit_headcount": in_few_files(headcounts, BY_DATE) if by_date else headcounts,
     }
 
 

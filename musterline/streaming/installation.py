@@ -56,7 +56,7 @@ class LiveInstallation(LiveJob):
             warehouse.take_up_export(STREAMED, days.partitions)
             if people.partitions:
                 self._place(people)
-                attended = self._days_attended_by(people.keys)
+                attended = self._days_attended_by(people.keys, days)
                 days = Scope(materialize(days.keys.union(attended).distinct()), BY_DATE)
             if days.partitions:
                 redo_days(warehouse, days)
@@ -73,9 +73,15 @@ class LiveInstallation(LiveJob):
         rows = refilled_memberships(tables.replacing(**theirs))
         self.warehouse.replace("membership", rows, people)
 
-    def _days_attended_by(self, people: DataFrame) -> DataFrame:
-        """The days whose headcounts change if these people are new or have changed unit."""
-        presence = merge(rollup_presence(rollup_tables(self.warehouse, Tenants(people))), *DAY)
+    def _days_attended_by(self, people: DataFrame, due: Scope) -> DataFrame:
+        """The days whose headcounts change if these people are new or have changed unit.
+
+        Those that are redone anyway, along with the ``due`` ones, are left out.
+        """
+        tables = rollup_tables(self.warehouse, Tenants(people))
+        on_other_dates = tables.attendance.where(~BY_DATE.among(due.partitions))
+        marks = on_other_dates.union(Tenants(due.keys).outside(due.near(tables.attendance)))
+        presence = merge(rollup_presence(tables.replacing(attendance=marks)), *DAY)
         theirs = presence.join(rosters(people), BLOCK).where(bitsets.both("present", "roster") != 0)
         return theirs.select(DAY)
 

@@ -170,3 +170,17 @@ def stopped_at(table: str) -> Iterator[None]:
     with mock.patch.object(DataFrameWriter, "parquet", write_then_stop):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+@contextmanager
+def plans_of_writes(table: str) -> Iterator[list[str]]:
+    """Gather the physical plans of the rows that a block writes to ``table``."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_then_write(writer, path, *args, **kwargs):
+        if f"/table={table}/" in path:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_then_write):
+        yield plans
