@@ -5,12 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.errors import JobRefused
-from musterline.keys import TENANT
-from musterline.operators.joins import union_all
+from musterline.functions import bitsets
+from musterline.keys import DAY, MARK, MEETING, TENANT, UNIT_LEVEL
+from musterline.operators.differences import in_differing_parts
+from musterline.operators.joins import add_up, union_all
+from musterline.operators.registers import person_block, person_word
 from musterline.operators.scopes import TenantChoice, Tenants
 from musterline.plans import backport, memberships, refresh, rollup, setup
 from musterline.plans.safety_copies import add_to_copy, read_copy, tenants_in
@@ -133,7 +136,42 @@ def forget_installation(
         progress.update(warehouse, listed, done, [*STEPS.keys() - {ROLLED_UP}, DAYS_KNOWN, *undone])
 
 
+def _mark_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``_differences`` for ``attendance``, whose rows are compared as bit sets of people."""
+    is_new, present = F.col("is_new"), F.col("present")
+    marks = union_all(
+        before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True))
+    )
+    # The roll-up replaces the unit marks of every day, so only group marks are worth narrowing.
+    on_unit = F.col("group_id").eqNullSafe(UNIT_LEVEL)
+    of_groups = in_differing_parts(marks.where(~on_unit), [*MARK, "present", "checkin_id"], DAY)
+    # The lowest bit of ``present`` picks the word and the rest is in the key, so any value counts.
+    is_odd, person = F.getbit(present, F.lit(0)).eqNullSafe(1), F.ifnull(person_word(), F.lit(1))
+    words = [
+        F.bit_or(F.when(in_version & in_half, person).otherwise(0)).alias(f"{version}_{half}")
+        for version, in_version in (("old", ~is_new), ("new", is_new))
+        for half, in_half in (("even", ~is_odd), ("odd", is_odd))
+    ]
+
+    def only(one: str, other: str) -> Column:
+        even, odd = (bitsets.without(f"{one}_{it}", f"{other}_{it}") for it in ("even", "odd"))
+        return F.bit_count(even) + F.bit_count(odd)
+
+    changes = {"rows_removed": only("old", "new"), "rows_returned": only("new", "old")}
+    blocks = (
+        of_groups.union(marks.where(on_unit))
+        .groupBy(*MEETING, person_block(), "checkin_id", F.shiftright(present, 1))
+        .agg(*words)
+        .withColumns(changes)
+        .select("tenant_id", *changes)
+    )
+    sums = add_up(TENANT, blocks, after.groupBy(TENANT).agg(F.count("*").alias("rows_after")))
+    return sums.select("tenant_id", F.lit("attendance").alias("table_name"), *changes, "rows_after")
+
+
 def _differences(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    if table == "attendance":
+        return _mark_differences(before, after)
     columns = [name for name in SCHEMAS[table].names if name != "marked_at"]
     return (
         union_all(before.select(columns), after.select(*columns, F.lit(True).alias("is_after")))
@@ -169,8 +207,7 @@ def restore_backup(
         chosen = Tenants(backed_up)
     with warehouse.transaction():
         for name in stored_names(*SCHEMAS):
-            rows = chosen.inside(warehouse.read(f"{name}_{BEFORE_INSTALL}"))
-            warehouse.replace_tenants(name, rows, chosen)
+            warehouse.restore(name, f"{name}_{BEFORE_INSTALL}", chosen)
         warehouse.remove_tenants(setup.SAVED_REPORTS, chosen)
         forget_installation(warehouse, chosen, backed_up, undone=[ROLLED_UP, TORN_DOWN])
         warehouse.note(rollup.INSTALLS_TENANTS, not chosen.is_all)
