@@ -86,13 +86,22 @@ def of_rollup_days(tables: Tables) -> DataFrame:
     )
 
 
-def of_sets(keys: list[str], **sets: DataFrame) -> DataFrame:
-    """One fingerprint per ``keys`` over several named sets, each given as distinct rows."""
+def of_each_set(keys: list[str], **sets: DataFrame) -> DataFrame:
+    """A fingerprint, ``of_set``, per ``keys`` and ``set_name``. Sets are given as distinct rows."""
     parts = [
         rows.groupBy(keys)
         .agg(set_fingerprint(sorted(rows.columns)).alias("of_set"))
         .withColumn("set_name", F.lit(name))
         for name, rows in sets.items()
     ]
-    combined = set_fingerprint(["set_name", "of_set"])
-    return union_all(*parts).groupBy(keys).agg(combined.alias("fingerprint"))
+    return union_all(*parts)
+
+
+def combined(keys: list[str], parts: DataFrame) -> DataFrame:
+    """One fingerprint per ``keys`` from those that ``of_each_set`` gives."""
+    return parts.groupBy(keys).agg(set_fingerprint(["set_name", "of_set"]).alias("fingerprint"))
+
+
+def of_sets(keys: list[str], **sets: DataFrame) -> DataFrame:
+    """One fingerprint per ``keys`` over several named sets, each given as distinct rows."""
+    return combined(keys, of_each_set(keys, **sets))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from musterline.functions.hashing import EMPTY_FINGERPRINT
 from musterline.keys import TENANT
-from musterline.operators import fingerprints
+from musterline.operators import differences, fingerprints
 from musterline.operators.joins import union_all
 from musterline.operators.marks import to_sheets
 from musterline.operators.scopes import Partitioning, Scope, Tenants
@@ -43,6 +43,30 @@ def _memberships(tables: Tables) -> DataFrame:
     return fingerprints.of_memberships(tables.membership)
 
 
+def _as_set(name: str, rows: DataFrame) -> DataFrame:
+    is_marks = name in (GROUP_MARKS, UNIT_MARKS)
+    return to_sheets(rows).drop("row_count") if is_marks else rows.distinct()
+
+
+def _table_fingerprints(warehouse: Warehouse, memo: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Each tenant's fingerprint of each table. They are kept in the table ``memo``.
+
+    Ignoring repeats takes a shuffle, so it is only done for tables whose checksums have changed.
+    The memo says nothing about a job's success, and stays valid whatever happens to the job.
+    """
+    checksums, known = differences.date_checksums(tables), warehouse.notes.get(memo, {})
+    if checksums != known:
+        same = [name for name in tables if checksums[name] == known.get(name)]
+        sets = {name: _as_set(name, rows) for name, rows in tables.items() if name not in same}
+        parts = [fingerprints.of_each_set(TENANT, **sets)] if sets else []
+        if same:
+            parts.append(warehouse.read(memo).where(F.col("set_name").isin(same)))
+        with warehouse.transaction():
+            warehouse.write(memo, union_all(*parts))
+            warehouse.note(memo, checksums)
+    return warehouse.read(memo)
+
+
 @dataclass(frozen=True)
 class _Job:
     """A recurring job, with the fingerprint of its usual signal and the tables that it uses."""
@@ -61,15 +85,15 @@ class _Job:
 
     def inputs(self, warehouse: Warehouse) -> DataFrame:
         """The fingerprint of all that it reads; of what it also writes, in the export's version."""
-        sets = {}
+        tables = {}
         for name in stored_names(*self.reads):
             rows = warehouse.exported(name) if name in self.writes else warehouse.find(name)
             if rows is not None:
-                is_marks = name in (GROUP_MARKS, UNIT_MARKS)
-                sets[name] = to_sheets(rows).drop("row_count") if is_marks else rows.distinct()
+                tables[name] = rows
         if (own_rules := getattr(warehouse.source.rules, self.rule_table)) is not None:
-            sets[self.rule_table] = own_rules.distinct()
-        return fingerprints.of_sets(TENANT, **sets)
+            tables[self.rule_table] = own_rules
+        parts = _table_fingerprints(warehouse, f"refresh_inputs_{self.name}", tables)
+        return fingerprints.combined(TENANT, parts)
 
 
 JOBS = (
