@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from musterline.functions import bitsets
 from musterline.keys import GROUP, GROUP_NAME, MEETING, UNIT, UNIT_LEVEL
 from musterline.operators.groups import named_units
-from musterline.operators.joins import lookup_join, union_all
-from musterline.operators.marks import from_sheets, to_sheets
+from musterline.operators.joins import likely_among, lookup_join, surely_outside, union_all
+from musterline.operators.marks import SHEET, from_sheets, to_sheets
 from musterline.operators.registers import BLOCK, WORDS, rosters
+from musterline.sources.scratch import materialize
 from musterline.sources.tables import Tables
 
 
@@ -39,7 +40,12 @@ def merged_group_marks(tables: Tables) -> DataFrame:
     either is undecided. Any other copy becomes a mark of its own.
     """
     stored = to_sheets(tables.attendance.where(~F.col("group_id").eqNullSafe(UNIT_LEVEL)))
-    sheets = union_all(stored.withColumn("is_stored", F.lit(True)), _copied_sheets(tables))
+    copied = materialize(_copied_sheets(tables).select(*SHEET, *WORDS))
+    # Meetings without a copy skip the second shuffle. Telling them apart needs equal types.
+    stored = union_all(stored.select(*SHEET, *WORDS), copied.limit(0))
+    copied = union_all(stored.limit(0), copied)
+    met = likely_among(stored, copied, MEETING)
+    sheets = union_all(met.withColumn("is_stored", F.lit(True)), copied)
     # Each of a block's people is on at most one stored and one copied sheet of a meeting.
     same_people = Window.partitionBy(*MEETING, "person_block")
     marked, present, absent = map(F.col, WORDS)
@@ -55,7 +61,8 @@ def merged_group_marks(tables: Tables) -> DataFrame:
         "present": bitsets.without("came", "undecided"),
         "absent": bitsets.without(marked, "came", "undecided"),
     }
-    return from_sheets(pooled.withColumns(merged))
+    unmet = surely_outside(stored, copied, MEETING)
+    return from_sheets(union_all(pooled.withColumns(merged), unmet))
 
 
 def extended_group_headcounts(tables: Tables) -> DataFrame:
